@@ -1,0 +1,59 @@
+"""The labelled matrices that the modelling jobs learn from, each with its dictionary."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from wardlens.operators.features import (
+    MORTALITY_COLUMNS,
+    PERSON_YEAR,
+    YEARLY_COLUMNS,
+    feature_cells,
+    labelled_bags,
+    person_year_bags,
+)
+from wardlens.operators.labels import death_labels, labelled_persons, lagged_label, person_status
+from wardlens.operators.matrix import Dictionary, Matrix
+from wardlens.sources.allow_lists import AllowLists
+from wardlens.sources.extract import Tables
+from wardlens.storage import materialize
+
+
+def status_examples(tables: Tables) -> tuple[Matrix, Dictionary]:
+    """The tested persons with their status, over every feature in the tables."""
+    cells = feature_cells(tables)
+    dictionary = Dictionary.of(cells)
+    return dictionary.matrix(cells, labelled_persons(tables)).materialized(), dictionary
+
+
+def population_examples(tables: Tables) -> tuple[Matrix, Dictionary]:
+    """All persons with their status or null, over just the features that tested persons have."""
+    status = person_status(tables)
+    bags = materialize(labelled_bags(feature_cells(tables), status))
+    dictionary = Dictionary.of(bags.where("label IS NOT NULL"))
+    return dictionary.matrix(bags, status).materialized(), dictionary
+
+
+def mortality_examples(tables: Tables, allow_lists: AllowLists) -> tuple[Matrix, Dictionary]:
+    """All persons with whether they died. Allow-lists act through the dictionary alone."""
+    cells = feature_cells(tables, MORTALITY_COLUMNS)
+    dictionary = Dictionary.of(allow_lists.keep(cells.drop("person_id").distinct()))
+    labels = death_labels(tables).drop("death_year")
+    return dictionary.matrix(cells, labels).materialized(), dictionary
+
+
+def yearly_matrix(tables: Tables, dictionary: Dictionary) -> Matrix:
+    """One row per person-year, even if the dictionary knows none of its features."""
+    return dictionary.matrix(person_year_bags(tables), keys=PERSON_YEAR)
+
+
+def yearly_examples(tables: Tables) -> tuple[Matrix, Dictionary]:
+    """All person-years with their person's ``died`` and ``death_year``, yet without a label."""
+    dictionary = Dictionary.of(feature_cells(tables, YEARLY_COLUMNS))
+    matrix = yearly_matrix(tables, dictionary)
+    deaths = death_labels(tables).withColumnRenamed("label", "died")
+    return matrix.with_rows(matrix.rows.join(deaths, "person_id")).materialized(), dictionary
+
+
+def with_lagged_label(years: Matrix, lags: Sequence[int]) -> Matrix:
+    return years.with_column("label", lagged_label(lags))
