@@ -6,8 +6,4 @@ from pyspark.sql import functions as F
 
 def year_of(date: str) -> Column:
     """The first four characters of the column as a number if all are ASCII digits, else null."""
-    start = f"left({date}, 4)"
-    return F.expr(
-        f"CASE WHEN length({start}) = 4 AND trim(LEADING '0123456789' FROM {start}) = ''"
-        f" THEN int({start}) END"
-    )
+    return F.expr(f"CASE WHEN {date} RLIKE '^[0-9]{{4}}' THEN int(substr({date}, 1, 4)) END")

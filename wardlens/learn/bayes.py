@@ -19,7 +19,7 @@ class NaiveBayes(Learner):
     """Add-one smoothing over the columns that the training rows have; any entry is a presence."""
 
     def fit_on(self, matrix: Matrix, parts: Sequence[Model]) -> NaiveBayesModel:
-        table = BayesTable.fit(matrix.entries("label"), matrix.rows, ["feature_id"])
+        table = BayesTable.fit_matrix(matrix)
         known, weights = table.weights.toArrow(), np.zeros(matrix.width)
         weights[known["feature_id"].to_numpy()] = known["weight"].to_numpy()
         return NaiveBayesModel(weights, table.intercept)

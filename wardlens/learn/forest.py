@@ -25,19 +25,21 @@ class RandomForest(TreeLearner):
     """Gini trees on bootstrap samples, whose class probabilities are averaged.
 
     Each split considers the square root of the number of columns. A leaf holds at least
-    ``min_leaf_share`` of the rows, which keeps the forest's size independent of the data's.
+    ``min_leaf_rows`` rows, so that its class share means something, and at least ``min_leaf_share``
+    of all rows, which keeps the forest's size independent of the data's.
     """
 
     n_trees: int = 200
     depth: int = 100
+    min_leaf_rows: int = 5
     min_leaf_share: float = 0.001
 
     def plant(self, nursery: Nursery) -> Callable[[], TreeEnsemble]:
-        min_rows = max(1.0, self.min_leaf_share * (nursery.negatives + nursery.positives))
-        columns = nursery.tests.supported_columns(min_rows)
-        rule = SplitRule(min_weight=min_rows)
-        fits = [_TreeFit(seed, self.depth, nursery.tests, columns, rule) for seed in self._seeds]
-        nursery.fits.update({(self, seed): fit for seed, fit in zip(self._seeds, fits)})
+        tests, n_rows = nursery.tests, nursery.negatives + nursery.positives
+        rule = SplitRule(min_weight=max(self.min_leaf_rows, self.min_leaf_share * n_rows))
+        columns = tests.supported_columns(rule.min_weight)
+        fits = [_TreeFit(seed, self.depth, tests, columns, rule) for seed in range(self.n_trees)]
+        nursery.fits.update({(self, seed): fit for seed, fit in enumerate(fits)})
 
         def harvest() -> TreeEnsemble:
             trees = [fit.tree for fit in fits if fit.tree.weights[0] > 0]
@@ -48,10 +50,6 @@ class RandomForest(TreeLearner):
 
         return harvest
 
-    @property
-    def _seeds(self) -> range:
-        return range(self.n_trees)
-
 
 @dataclass(frozen=True)
 class _LevelStep:

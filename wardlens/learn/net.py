@@ -1,7 +1,8 @@
 """Feed-forward nets, trained by parameter averaging (McDonald et al. 2010).
 
 In a pass every block runs mini-batch gradient descent from the same weights, and the results are
-averaged. The same pass measures the validation loss of the weights it started from.
+averaged. An average moves only as far as one block does, so with many blocks it is carried further
+by momentum (Chen and Huo 2016). The same pass measures the validation loss of its starting weights.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from wardlens.operators.matrix import Matrix
 LEAKY_SLOPE = 0.01
 MIN_IMPROVEMENT = 1e-5
 MAX_GRADIENT_NORM = 5.0
+MAX_MOMENTUM = 0.9
+# Input weights start small, so that rarely seen features add little noise.
+INPUT_WEIGHT_SCALE = 0.25
 FORWARD_ROWS = 128
 
 
@@ -73,6 +77,14 @@ class NetModel(Model):
     def embedding_width(self) -> int:
         return len(self.weights[-1])
 
+    @property
+    def parameters(self) -> list[np.ndarray]:
+        return [*self.weights, *self.biases]
+
+    def with_parameters(self, parameters: list[np.ndarray]) -> NetModel:
+        n_layers = len(self.weights)
+        return replace(self, weights=parameters[:n_layers], biases=parameters[n_layers:])
+
     def outputs(self, rows: SparseRows) -> np.ndarray:
         """Per row, the probability of label 1 followed by the embedding."""
         embeddings = np.empty((len(rows), self.embedding_width))
@@ -111,24 +123,20 @@ class _DescentStep:
         validation, training = np.flatnonzero(aside), np.flatnonzero(~aside)
         predicted = self.start.outputs(block.inputs.take(validation))[:, 0]
         likelihoods = np.where(block.labels[validation] == 1, predicted, 1 - predicted)
-        tally = np.array([-np.log(likelihoods + 1e-15).sum(), len(validation), len(training)])
+        tally = np.array([-np.log(likelihoods + 1e-15).sum(), len(validation), len(training), 1])
 
-        parameters = [array.copy() for array in (*self.start.weights, *self.start.biases)]
-        model = self._model(parameters)
+        model = self.start.with_parameters([array.copy() for array in self.start.parameters])
         random = np.random.default_rng([self.net.seed, self.number, int(block.draws[0])])
         n_batches = max(1, len(training) // self.net.batch_size)
         for batch in np.array_split(random.permutation(training), n_batches):
             self._descend(model, block.inputs.take(batch), block.labels[batch], random)
-        return [tally, *(array * len(training) for array in parameters)]
+        return [tally, *(array * len(training) for array in model.parameters)]
 
-    def conclude(self, sums: Sums) -> tuple[float, NetModel]:
-        (loss, n_validation, n_training), *parameters = sums
+    def conclude(self, sums: Sums) -> tuple[float, NetModel, int]:
+        """The starting weights' validation loss, the averaged model, and the number of blocks."""
+        (loss, n_validation, n_training, n_blocks), *parameters = sums
         averaged = [array / np.float32(n_training) for array in parameters]
-        return loss / max(n_validation, 1), self._model(averaged)
-
-    def _model(self, parameters: list[np.ndarray]) -> NetModel:
-        n_layers = len(self.start.weights)
-        return replace(self.start, weights=parameters[:n_layers], biases=parameters[n_layers:])
+        return loss / max(n_validation, 1), self.start.with_parameters(averaged), int(n_blocks)
 
     def _descend(
         self, model: NetModel, rows: SparseRows, labels: np.ndarray, random: np.random.Generator
@@ -163,7 +171,7 @@ class _DescentStep:
 class _NetFit:
     def __init__(self, net: NeuralNet, initial: NetModel):
         self.net = net
-        self.current = self.best = initial
+        self.current = self.averaged = self.best = initial
         self.best_loss = np.inf
         self.n_passes = self.best_pass = 0
 
@@ -173,12 +181,17 @@ class _NetFit:
             return None
         return _DescentStep(self.net, self.current, number)
 
-    def apply(self, conclusion: tuple[float, NetModel]) -> None:
-        loss, trained = conclusion
+    def apply(self, conclusion: tuple[float, NetModel, int]) -> None:
+        loss, averaged, n_blocks = conclusion
         self.n_passes += 1
         if loss < self.best_loss * (1 - MIN_IMPROVEMENT):
             self.best, self.best_loss, self.best_pass = self.current, loss, self.n_passes
-        self.current = trained
+        previous, self.current, self.averaged = self.averaged, averaged, averaged
+        # Momentum is dropped as soon as the loss stops falling, which keeps it from overshooting.
+        if n_blocks > 1 and self.best_pass == self.n_passes:
+            momentum = min(1 - 1 / n_blocks, MAX_MOMENTUM)
+            pairs = zip(averaged.parameters, previous.parameters)
+            self.current = averaged.with_parameters([a + momentum * (a - b) for a, b in pairs])
 
 
 def _initial(net: NeuralNet, width: int, seen: np.ndarray, sizes: tuple[int, int]) -> NetModel:
@@ -193,7 +206,7 @@ def _initial(net: NeuralNet, width: int, seen: np.ndarray, sizes: tuple[int, int
         for n_in, n_out in zip(widths, widths[1:])
     ]
     first = np.zeros((width, widths[1]), np.float32)
-    first[seen] = weights[0]
+    first[seen] = INPUT_WEIGHT_SCALE * weights[0]
     biases = [np.full(n_units, 0.1, np.float32) for n_units in net.hidden]
     class_log_shares = np.log(np.float32(sizes) + 1)
     return NetModel([first, *weights[1:]], [*biases, class_log_shares], LEAKY_SLOPE * net.leaky)

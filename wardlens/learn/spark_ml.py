@@ -61,20 +61,22 @@ class TopicRisk(Learner):
     """
 
     n_topics: int = 10
-    n_passes: int = 10
+    n_steps: int = 20
+    batch_share: float = 0.2
     seed: int = 0
 
     def fit_on(self, matrix: Matrix, parts: Sequence[Model]) -> TopicRiskModel:
+        """Online variational Bayes: each step learns from a random ``batch_share`` of the rows."""
         documents = with_vectors(matrix.where("size(feature_ids) > 0")).select("features")
         if documents.isEmpty():
             return TopicRiskModel(None, [None] * self.n_topics)
         topics = LDA(
             k=self.n_topics,
-            maxIter=self.n_passes,
-            seed=self.seed,
-            subsamplingRate=1.0,
-            learningOffset=1e-9,
+            maxIter=self.n_steps,
+            subsamplingRate=self.batch_share,
+            learningOffset=1.0,
             optimizeDocConcentration=False,
+            seed=self.seed,
         ).fit(documents)
         mixtures = TopicRiskModel(topics, [None] * self.n_topics).mixtures(matrix).rows
         weights = factor_weights(mixtures, self.n_topics).orderBy("factor_id")

@@ -20,6 +20,7 @@ from wardlens.functions.sparse import SparseRows, spans
 from wardlens.operators.matrix import Matrix
 
 LADDER_STEPS = 64
+JOINT_LEAVES = 8
 TIE = 1e-12
 
 
@@ -67,7 +68,8 @@ class Tests:
         return np.searchsorted(self.keys >> 32, self.keys >> 32, "right")
 
     def supported_columns(self, min_rows: float) -> np.ndarray:
-        return np.unique(self.columns[self.support >= min_rows])
+        columns = self.columns[self.support >= min_rows]
+        return columns[np.diff(columns, prepend=-1) > 0]
 
     def on_columns(self, columns: np.ndarray) -> Choice:
         """All tests on the given ascending columns."""
@@ -119,15 +121,19 @@ class Postings:
             slots = np.repeat(np.arange(len(starts)), stops - starts)
             self._entries[choice] = self.rows[spans(starts, stops)].astype(np.intp), slots
         rows, slots = self._entries[choice]
-        width, per_entry = len(choice.tests) + 1, contributions[rows]
+        width, per_entry, cells = len(choice.tests) + 1, contributions[rows], np.empty_like(rows)
         histograms = []
-        for leaves, n_leaves in trees:
-            histogram, firsts = np.zeros(n_leaves * width, complex), leaves * width
-            cells = firsts[rows]
+        for bundle in _bundles(trees):
+            leaves, shape = zip(*bundle)
+            firsts = np.ravel_multi_index(leaves, shape) * width
+            np.take(firsts, rows, out=cells, mode="wrap")
             cells += slots
-            np.add.at(histogram, cells, per_entry)
-            np.add.at(histogram, firsts + (width - 1), contributions)
-            histograms.append(histogram.reshape(n_leaves, width))
+            joint = np.zeros((*shape, width), complex)
+            np.add.at(joint.reshape(-1), cells, per_entry)
+            np.add.at(joint.reshape(-1), firsts + (width - 1), contributions)
+            for own in range(len(shape)):
+                others = tuple(axis for axis in range(len(shape)) if axis != own)
+                histograms.append(joint.sum(axis=others) if others else joint)
         return histograms
 
 
@@ -156,21 +162,36 @@ class SplitRule:
 
     def best(self, histogram: np.ndarray, choice: Choice) -> Splits:
         """Each leaf's best split. Gains within ``TIE`` of each other go to the first test."""
-        totals, sums = histogram[:, -1], _up_the_ladders(histogram[:, :-1], choice.rungs)
-        leaves, slots = np.divmod(np.flatnonzero(sums.imag >= self.min_weight), sums.shape[1] or 1)
-        passing = sums[leaves, slots]
+        sums, totals = _up_the_ladders(histogram, choice.rungs), histogram[:, -1]
+        n_leaves, width = sums.shape
+        cells = np.flatnonzero(sums.imag >= self.min_weight)
+        leaves, passing = cells // width, sums.reshape(-1)[cells]
         failing = totals[leaves] - passing
-        gains = (self._fit(passing) + self._fit(failing) - self._fit(totals)[leaves]) / 2
-        gains[failing.imag < self.min_weight] = -np.inf
-        highest = np.full(len(totals), -np.inf)
-        np.maximum.at(highest, leaves, gains)
-        tied = np.flatnonzero(gains >= np.maximum(highest - TIE, self.min_gain)[leaves])
-        chosen = tied[np.diff(leaves[tied], prepend=-1) > 0]
-        columns = (leaves[chosen], choice.tests[slots[chosen]], gains[chosen], passing[chosen])
-        return Splits(totals.tolist(), *(column.tolist() for column in columns))
+        fits = self._fit(passing) + self._fit(failing)
+        fits[failing.imag < self.min_weight] = -np.inf
+        unsplit, highest = self._fit(totals), np.full(n_leaves, -np.inf)
+        np.maximum.at(highest, leaves, fits)
+        needed = np.maximum(highest - 2 * TIE, unsplit + 2 * self.min_gain)
+        tied = np.flatnonzero(fits >= needed[leaves])
+        chosen = tied[np.unique(leaves[tied], return_index=True)[1]]
+        gains = (fits[chosen] - unsplit[leaves[chosen]]) / 2
+        found = (totals, leaves[chosen], choice.tests[cells[chosen] % width], gains, passing[chosen])
+        return Splits(*(array.tolist() for array in found))
 
     def _fit(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (np.maximum(sums.imag, self.min_weight) + self.l2)
+        return np.square(sums.real) / (np.maximum(sums.imag, self.min_weight) + self.l2)
+
+
+def _bundles(trees: list[tuple[np.ndarray, int]]) -> list[list[tuple[np.ndarray, int]]]:
+    """Group small trees, so that one sweep over the entries fills a joint histogram for them."""
+    bundles, size = [], JOINT_LEAVES + 1
+    for leaves, n_leaves in trees:
+        size *= n_leaves
+        if size > JOINT_LEAVES:
+            bundles.append([])
+            size = n_leaves
+        bundles[-1].append((leaves, n_leaves))
+    return bundles
 
 
 def _keys(columns: np.ndarray, values: np.ndarray | int) -> np.ndarray:

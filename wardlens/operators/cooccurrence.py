@@ -1,15 +1,16 @@
 """How many records have both of two features: the upper triangle of XᵀX, computed in tiles.
 
-A self-join would shuffle every pair of every record. Here only the records themselves are
-shuffled. A tile is one *shard* of the records and one *stripe* of the features; its task adds up
-that stripe's counts and emits each sum once. A record with very many features is thereby spread
-over all stripes, and a feature that most records have over all shards.
+A self-join would shuffle every pair of every record. Here pairs never leave a task uncounted. A
+tile is one *shard* of the records and one *stripe* of the features. Its task emits a single row per
+feature, with that feature's partners and counts, and a second step adds up the shards' rows. A
+feature that most records have is thereby spread over all shards, and a record with very many
+features over all stripes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,14 @@ from wardlens.functions.sparse import SparseRows, spans
 from wardlens.operators.matrix import Matrix
 from wardlens.session import ship_package
 
-SHARD_ENTRIES = 8_000_000
-TILE_PAIRS = 200_000_000
-MIN_TILE_PAIRS = 1_000_000
-BUFFER_PAIRS = 2_000_000
-PAIR_SCHEMA = "a INT, b INT, n BIGINT"
+SHARD_ENTRIES = 4_000_000
+MAX_TILE_PAIRS = 200_000_000
+MIN_TILE_PAIRS = 2_000_000
+BUFFER_PAIRS = 1_000_000
+
+# Pairs as a << 32 | b, and their counts; without counts each pair stands for one record.
+Counted = tuple[np.ndarray, np.ndarray | None]
+_SECOND = 2**32 - 1
 
 
 def pair_counts(matrix: Matrix, threshold: int) -> DataFrame:
@@ -33,40 +37,32 @@ def pair_counts(matrix: Matrix, threshold: int) -> DataFrame:
     A pair is no more frequent than either of its features, so leaving features at or below the
     threshold out of the matrix saves work and changes nothing.
     """
+    ship_package(matrix.spark)
     rows = matrix.where("size(feature_ids) > 1").materialized().rows
-    n_entries, n_pairs = rows.selectExpr(
-        "coalesce(sum(size(feature_ids)), 1)", "coalesce(sum(pow(size(feature_ids), 2) / 2), 1)"
-    ).first()
-    n_shards = math.ceil(n_entries / SHARD_ENTRIES)
-    cores = matrix.spark.sparkContext.defaultParallelism
-    n_tiles = max(n_pairs / TILE_PAIRS, min(cores, n_pairs / MIN_TILE_PAIRS))
-    n_stripes = math.ceil(n_tiles / n_shards)
-    # With a single shard a tile's sums are final, so those too small need not leave the task.
-    tile_threshold = threshold if n_shards == 1 else 0
-    width, buffer_pairs = matrix.width, BUFFER_PAIRS
+    (n_shards, n_stripes), buffer_pairs = _tiling(rows), BUFFER_PAIRS
 
     def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = list(batches)
-        if not tile:
-            return
-        records = SparseRows.from_arrow(pa.concat_batches(tile)["feature_ids"])
-        number = tile[0]["tile"][0].as_py()
-        stripe = np.flatnonzero(records.columns % n_stripes == number % n_stripes)
-        for pairs, counts in _stripe_counts(records, stripe, width, buffer_pairs):
-            kept = counts > tile_threshold
-            a, b = np.divmod(pairs[kept], width)
-            yield pa.record_batch({"a": np.int32(a), "b": np.int32(b), "n": counts[kept]})
-
-    ship_package(matrix.spark)
-    first_tile = F.pmod(F.xxhash64(*matrix.keys), F.lit(n_shards)).cast("int") * n_stripes
-    tiles = rows.select(
-        F.explode(F.sequence(first_tile, first_tile + n_stripes - 1)).alias("tile"), "feature_ids"
+        if tile := list(batches):
+            records = SparseRows.from_arrow(pa.concat_batches(tile)["feature_ids"])
+            in_stripe = records.columns % n_stripes == tile[0]["stripe"][0].as_py()
+            for pairs, counts in _add_up(_pairs(records, np.flatnonzero(in_stripe), buffer_pairs)):
+                yield _by_feature(pairs, counts)
+
+    def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs, counts in _add_up(map(_by_pair, batches)):
+            pairs, counts = pairs[counts > threshold], counts[counts > threshold]
+            yield pa.record_batch({"a": np.int32(pairs >> 32), "b": np.int32(pairs), "n": counts})
+
+    stripes = F.expr(f"array_distinct(transform(feature_ids, id -> id % {n_stripes}))")
+    shard = F.pmod(F.xxhash64(*matrix.keys), F.lit(n_shards)).cast("int")
+    return (
+        rows.select(shard.alias("shard"), F.explode(stripes).alias("stripe"), "feature_ids")
+        .repartitionById(n_shards * n_stripes, F.col("shard") * n_stripes + F.col("stripe"))
+        .mapInArrow(count_tile, "a INT, partners BINARY, counts BINARY")
+        .repartition(n_shards * n_stripes, "a")
+        .sortWithinPartitions("a")
+        .mapInArrow(add_shards, "a INT, b INT, n BIGINT")
     )
-    tiles = tiles.repartitionById(n_shards * n_stripes, "tile")
-    partial = tiles.mapInArrow(count_tile, PAIR_SCHEMA)
-    if n_shards == 1:
-        return partial
-    return partial.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") > threshold)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -74,25 +70,67 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "n")
 
 
-def _stripe_counts(
-    records: SparseRows, stripe: np.ndarray, width: int, buffer_pairs: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Count ``a * width + b`` for the entries ``stripe`` and the entries after them in their row.
+def _tiling(rows: DataFrame) -> tuple[int, int]:
+    """Enough shards to fit in memory, and enough stripes to even out the work."""
+    n_entries, n_pairs, most_pairs = rows.selectExpr(
+        "coalesce(sum(size(feature_ids)), 1)",
+        "coalesce(sum(pow(size(feature_ids), 2) / 2), 1)",
+        "coalesce(max(pow(size(feature_ids), 2) / 2), 1)",
+    ).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tile_pairs = min(MAX_TILE_PAIRS, max(MIN_TILE_PAIRS, n_pairs / cores))
+    n_shards = math.ceil(n_entries / SHARD_ENTRIES)
+    heaviest_shard = most_pairs + (n_pairs - most_pairs) / n_shards
+    return n_shards, max(1, round(heaviest_shard / tile_pairs))
+
+
+def _pairs(records: SparseRows, firsts: np.ndarray, buffer_pairs: int) -> Iterator[Counted]:
+    """Pair the entries ``firsts`` with those after them in their row, a buffer at a time."""
+    firsts = firsts[np.argsort(records.columns[firsts], kind="stable")]
+    row_ends = np.repeat(records.offsets[1:], records.sizes)[firsts]
+    cuts = np.flatnonzero(np.diff(np.cumsum(row_ends - firsts - 1) // buffer_pairs)) + 1
+    for entries, ends in zip(np.split(firsts, cuts), np.split(row_ends, cuts)):
+        features = np.repeat(records.columns[entries].astype(np.int64) << 32, ends - entries - 1)
+        yield features | records.columns[spans(entries + 1, ends)], None
 
-    Works through the features in order, about ``buffer_pairs`` at a time. The sums of the feature
-    that a buffer ends in are carried into the next, so that each pair comes out once.
+
+def _add_up(buffers: Iterable[Counted]) -> Iterator[Counted]:
+    """Each pair once with its total, from buffers that come in the order of the first feature.
+
+    Only the feature that a buffer ends in can go on in the next, so only its sums are carried over.
     """
-    stripe = stripe[np.argsort(records.columns[stripe], kind="stable")]
-    row_ends = np.repeat(records.offsets[1:], records.sizes)[stripe]
-    n_partners = row_ends - stripe - 1
-    cuts = np.flatnonzero(np.diff(np.cumsum(n_partners) // buffer_pairs)) + 1
     carried = carried_counts = np.empty(0, np.int64)
-    for entries, ends in zip(np.split(stripe, cuts), np.split(row_ends, cuts)):
-        firsts = records.columns[entries].astype(np.int64) * width
-        pairs = np.repeat(firsts, ends - entries - 1) + records.columns[spans(entries + 1, ends)]
-        pairs, counts = np.unique(np.concatenate([carried, pairs]), return_counts=True)
-        counts[np.searchsorted(pairs, carried)] += carried_counts - 1
-        done = np.searchsorted(pairs, firsts.max(initial=0))
+    for pairs, counts in buffers:
+        if counts is None:
+            pairs, counts = np.unique(pairs, return_counts=True)
+        if not len(pairs):
+            continue
+        pairs, counts = np.concatenate([carried, pairs]), np.concatenate([carried_counts, counts])
+        order = np.argsort(pairs, kind="stable")
+        starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+        pairs, counts = pairs[order[starts]], np.add.reduceat(counts[order], starts)
+        done = np.searchsorted(pairs, pairs[-1] & ~_SECOND)
         yield pairs[:done], counts[:done]
         carried, carried_counts = pairs[done:], counts[done:]
     yield carried, carried_counts
+
+
+def _by_feature(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row per first feature. Its numbers travel as bytes, which Spark copies in one go."""
+    starts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
+
+    def packed(numbers: np.ndarray) -> pa.Array:
+        pieces = np.split(np.int32(numbers), starts)[1:]
+        return pa.array([piece.tobytes() for piece in pieces], pa.binary())
+
+    features = np.int32(pairs[starts] >> 32)
+    return pa.record_batch({"a": features, "partners": packed(pairs), "counts": packed(counts)})
+
+
+def _by_pair(batch: pa.RecordBatch) -> Counted:
+    partners, counts = (
+        [np.frombuffer(piece, np.int32) for piece in batch[column].to_pylist()]
+        for column in ("partners", "counts")
+    )
+    features = np.repeat(batch["a"].to_numpy().astype(np.int64) << 32, list(map(len, partners)))
+    return features | np.concatenate(partners), np.concatenate(counts).astype(np.int64)

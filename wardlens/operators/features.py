@@ -7,7 +7,7 @@ a visit or a person-year), kept as one row per record and feature. Only presence
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,8 @@ from wardlens.sources.catalogue import EVENT_TABLES
 from wardlens.sources.extract import Tables
 
 FeatureColumns = Mapping[str, Sequence[str]]
+# Turns the name of a date column into its year; replace it for fiscal years or other formats.
+YearOf = Callable[[str], Column]
 
 FEATURE = ("feature_col", "feature_val")
 PERSON = ("person_id",)
@@ -80,52 +82,68 @@ def feature_cells(
     return reduce(DataFrame.union, parts)
 
 
-def bags_of(cells: DataFrame, records: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
-    """The distinct cells of the given records.
+def distinct_cells(cells: DataFrame, columns: FeatureColumns = WIDE_COLUMNS) -> DataFrame:
+    """``cells`` of the given columns without repeats.
 
-    Repeats go first, within each task and then by record *and* feature. A record with a large
-    share of all events therefore reaches the join with at most one row per feature.
+    Repeats go within each task first, and then by record *and* feature. A record with a large share
+    of all events is therefore spread over all tasks, and leaves with at most one row per feature.
+    Column names travel as small numbers, which makes the shuffle a third cheaper.
     """
-    return cells.distinct().join(records.select(*keys), list(keys), "left_semi")
+    names = f"array({', '.join(map(repr, column_names(columns)))})"
+    coded = cells.withColumn("feature_col", F.expr(f"int(array_position({names}, feature_col))"))
+    return coded.distinct().withColumn("feature_col", F.expr(f"element_at({names}, feature_col)"))
 
 
-def labelled_bags(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    """The bags of the persons in ``labels``, each row with its person's columns from there."""
-    return cells.distinct().join(labels, "person_id")
+def bags_of(
+    cells: DataFrame,
+    records: DataFrame,
+    keys: Sequence[str] = PERSON,
+    columns: FeatureColumns = WIDE_COLUMNS,
+) -> DataFrame:
+    """The bags of ``records``, which have one row per key, with their other columns attached."""
+    return distinct_cells(cells, columns).join(records, list(keys))
 
 
 def person_bags(tables: Tables, columns: FeatureColumns = DEFAULT_COLUMNS) -> DataFrame:
     """The features of each person in the person table."""
-    return bags_of(feature_cells(tables, columns), tables["person"])
+    persons = tables["person"].select(*PERSON)
+    return bags_of(feature_cells(tables, columns), persons, PERSON, columns)
+
+
+def visits(tables: Tables) -> DataFrame:
+    return tables["visit_occurrence"].select(*VISIT).distinct()
 
 
 def visit_bags(tables: Tables) -> DataFrame:
     """The features of each visit in the visit table."""
-    visits = tables["visit_occurrence"].select(*VISIT).distinct()
-    return bags_of(feature_cells(tables, VISIT_COLUMNS, VISIT), visits, VISIT)
+    return bags_of(feature_cells(tables, VISIT_COLUMNS, VISIT), visits(tables), VISIT)
 
 
-def dated_cells(tables: Tables, columns: FeatureColumns = DATED_COLUMNS) -> DataFrame:
+def dated_cells(
+    tables: Tables, columns: FeatureColumns = DATED_COLUMNS, to_year: YearOf = year_of
+) -> DataFrame:
     """The cells whose row has a year, keyed by person and year."""
 
     def cells(table: str) -> DataFrame:
-        year = year_of(EVENT_TABLES[table].date).alias("event_year")
+        year = to_year(EVENT_TABLES[table].date).alias("event_year")
         return unpivot(tables[table], columns[table], ("person_id", year))
 
     return reduce(DataFrame.union, map(cells, columns)).where("event_year IS NOT NULL")
 
 
-def person_years(tables: Tables) -> DataFrame:
+def person_years(tables: Tables, to_year: YearOf = year_of) -> DataFrame:
     """Each person with each year in which they have a dated feature."""
-    return bags_of(dated_cells(tables).select(*PERSON_YEAR), tables["person"])
+    years = dated_cells(tables, to_year=to_year).select(*PERSON_YEAR).distinct()
+    return years.join(tables["person"], "person_id", "left_semi")
 
 
-def person_year_bags(tables: Tables) -> DataFrame:
+def person_year_bags(tables: Tables, to_year: YearOf = year_of) -> DataFrame:
     """The features of each person-year: that year's events and the person's demographics."""
     # The second grouping set adds one featureless row per person-year, which then turns into the
     # demographics. This way the event tables are read and shuffled once.
     cell = [*PERSON_YEAR, *FEATURE]
-    grouped = dated_cells(tables).groupingSets([cell, PERSON_YEAR], *cell).agg(F.count("*"))
+    cells = dated_cells(tables, to_year=to_year)
+    grouped = cells.groupingSets([cell, PERSON_YEAR], *cell).agg(F.count("*"))
     demographics = ", ".join(
         f"struct('{name}' AS feature_col, bigint({name}) AS feature_val)"
         for name in YEARLY_DEMOGRAPHICS
@@ -138,8 +156,3 @@ def person_year_bags(tables: Tables) -> DataFrame:
         )
         .where("feature_val IS NOT NULL")
     )
-
-
-def prevalence(bags: DataFrame, name: str = "n_persons") -> DataFrame:
-    """The number of records that have each feature."""
-    return bags.groupBy(*FEATURE).agg(F.count("*").alias(name))

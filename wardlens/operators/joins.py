@@ -32,9 +32,6 @@ def lookup_join(
         size = lookup.count()
     if size <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
-    if rows.isStreaming:
-        # A stream can't be searched for hot keys, but its batch size bounds them.
-        return rows.join(lookup, list(on), how)
     return _salted_join(rows, lookup, list(on), how)
 
 

@@ -13,6 +13,8 @@ from wardlens.operators.features import FEATURE, PERSON
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.numbering import number_rows
 
+DICTIONARY_SCHEMA = "feature_col STRING, feature_val BIGINT, feature_id INT"
+
 
 @dataclass(frozen=True)
 class Matrix:
@@ -67,9 +69,20 @@ class Matrix:
     def materialized(self) -> Matrix:
         return self.with_rows(storage.materialize(self.rows))
 
-    def entries(self, *carried: str) -> DataFrame:
-        """One row per non-zero: the ``carried`` columns and feature_id."""
-        return self.rows.select(*carried, F.explode("feature_ids").alias("feature_id"))
+    def spread(self) -> Matrix:
+        """This materialized matrix over at least as many partitions as there are cores.
+
+        Spark sizes partitions by their bytes, which leaves too few for work that is costly per row.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if self.rows.rdd.getNumPartitions() >= cores:
+            return self
+        return self.with_rows(self.rows.repartition(cores, *self.keys)).materialized()
+
+    def entries(self, *carried: str, outer: bool = False) -> DataFrame:
+        """The ``carried`` columns and feature_id per non-zero; ``outer`` keeps empty rows as null."""
+        explode = F.explode_outer if outer else F.explode
+        return self.rows.select(*carried, explode("feature_ids").alias("feature_id"))
 
     def append(self, numbers: Sequence[str]) -> Matrix:
         """This matrix widened by the given numeric DataFrame columns; null counts as 0."""
@@ -98,7 +111,7 @@ class Dictionary:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Dictionary:
-        entries = spark.read.parquet(storage.join(folder, "dictionary.parquet"))
+        entries = storage.load_table(spark, folder, "dictionary", DICTIONARY_SCHEMA)
         return cls(entries, entries.count())
 
     def save(self, folder: str) -> Dictionary:
@@ -129,19 +142,39 @@ class Dictionary:
         outgrow the dictionary.
         """
         ids = F.expr("sort_array(collect_set(feature_id)) AS feature_ids")
-        rows = self.encode(cells, "left" if records is None else "inner").groupBy(*keys).agg(ids)
-        return Matrix(rows if records is None else _rows_of(records, rows, keys), self.size, keys)
+        if records is None:
+            return Matrix(self.encode(cells, "left").groupBy(*keys).agg(ids), self.size, keys)
+        rows = records.join(self.encode(cells).groupBy(*keys).agg(ids), list(keys), "left")
+        or_empty = F.expr("coalesce(feature_ids, CAST(array() AS ARRAY<INT>))")
+        return Matrix(rows.withColumn("feature_ids", or_empty), self.size, keys)
+
+    def recode(self, matrix: Matrix, source: Dictionary, dropped: str = "n_dropped") -> Matrix:
+        """A 0/1 matrix numbered by ``source`` in this dictionary's numbers instead.
 
-    def matrix_with_unknown_count(self, bags: DataFrame, records: DataFrame, name: str) -> Matrix:
-        """The matrix of persons, with the number of features it left out of each as ``name``."""
-        encoded = self.encode(bags, "left")
-        rows = encoded.groupBy(*PERSON).agg(
+        The new column ``dropped`` counts the features of each row that this dictionary lacks.
+        """
+        old_ids = source.entries.select(*FEATURE, F.col("feature_id").alias("old_id"))
+        new_ids = self.entries.join(old_ids, list(FEATURE)).select("old_id", "feature_id")
+        carried = matrix.rows.drop("feature_ids").columns
+        entries = matrix.entries(*carried, outer=True).withColumnRenamed("feature_id", "old_id")
+        rows = lookup_join(entries, new_ids, ["old_id"], "left", self.size).groupBy(*carried).agg(
             F.expr("sort_array(collect_list(feature_id)) AS feature_ids"),
-            F.expr(f"int(count_if(feature_id IS NULL)) AS {name}"),
+            F.expr(f"int(count(old_id) - count(feature_id)) AS {dropped}"),
         )
-        return Matrix(_rows_of(records, rows, PERSON).fillna(0, [name]), self.size)
+        return Matrix(rows, self.size, matrix.keys)
+
+    def counts_in(self, matrix: Matrix, name: str = "n_persons") -> DataFrame:
+        """The entries of the features that ``matrix`` uses, with their number of rows as ``name``."""
+        return self.decode(matrix.entries().groupBy("feature_id").agg(F.count("*").alias(name)))
 
 
-def _rows_of(records: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ids = F.expr("coalesce(feature_ids, CAST(array() AS ARRAY<INT>))")
-    return records.join(rows, list(keys), "left").withColumn("feature_ids", ids)
+def build_matrix(
+    cells: DataFrame, records: DataFrame, keys: tuple[str, ...] = PERSON
+) -> tuple[Matrix, Dictionary]:
+    """The materialized matrix of ``records`` over every feature in ``cells``, and its dictionary.
+
+    This is the cheapest form in which to read bags more than once. The cells are scanned twice, but
+    shuffled only once and as sets of small integers.
+    """
+    dictionary = Dictionary.of(cells)
+    return dictionary.matrix(cells, records, keys).materialized(), dictionary

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlens import storage
 from wardlens.operators.features import FEATURE, PERSON
 from wardlens.operators.joins import lookup_join
+from wardlens.operators.matrix import Matrix
 
 _ABSENT = "log1p(-p_positive) - log1p(-p_negative)"
 _PRESENT = "ln(p_positive) - ln(p_negative)"
@@ -47,9 +48,14 @@ class BayesTable:
             return cls(parameters, size, None)
         return cls(parameters, size, math.log(positives / negatives) + (all_absent or 0.0))
 
+    @classmethod
+    def fit_matrix(cls, matrix: Matrix) -> BayesTable:
+        """Fit on a labelled matrix; the model then knows features by their feature_id."""
+        return cls.fit(matrix.entries("label"), matrix.rows, ["feature_id"])
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BayesTable:
-        parameters = spark.read.parquet(storage.join(folder, "parameters.parquet"))
+        parameters = storage.load_table(spark, folder, "parameters")
         return cls(parameters, **storage.read_json(spark, storage.join(folder, "totals.json")))
 
     def save(self, folder: str) -> BayesTable:
@@ -70,13 +76,15 @@ class BayesTable:
         return self.parameters.selectExpr(*self.feature, f"{_PRESENT} - ({_ABSENT}) AS weight")
 
     def evidence(self, bags: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
-        """The summed weights, as ``evidence``, of each record that has a known feature."""
-        weighted = lookup_join(bags, self.weights, self.feature, size=self.size)
-        return weighted.groupBy(*keys).agg(F.sum("weight").alias("evidence"))
-
-    def log_odds(self, bags: DataFrame, records: DataFrame) -> DataFrame:
-        """Add log_odds to the key table ``records``."""
-        keys = records.columns
-        log_odds = F.lit(self.intercept).cast("double") + F.coalesce("evidence", F.lit(0.0))
-        scored = records.join(self.evidence(bags, keys), keys, "left")
-        return scored.select(*keys, log_odds.alias("log_odds"))
+        """The summed weights of each record in ``bags``; unknown and null features weigh nothing."""
+        weighted = lookup_join(bags, self.weights, self.feature, "left", self.size)
+        return weighted.groupBy(*keys).agg(F.expr("coalesce(sum(weight), 0D) AS evidence"))
+
+    def log_odds(self, bags: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
+        """The log_odds of each record in ``bags``. Give a featureless one a row of nulls."""
+        log_odds = F.lit(self.intercept).cast("double") + F.col("evidence")
+        return self.evidence(bags, keys).select(*keys, log_odds.alias("log_odds"))
+
+    def matrix_log_odds(self, matrix: Matrix) -> DataFrame:
+        """The log_odds of every row of a matrix."""
+        return self.log_odds(matrix.entries(*matrix.keys, outer=True), matrix.keys)

@@ -15,13 +15,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.sampling import random_key
+from wardlens.operators.joins import lookup_join
 from wardlens.operators.similarity import Comparer, Directions, Space
 from wardlens.session import ship_package, small_table
 from wardlens.storage import materialize
@@ -133,17 +135,22 @@ class _Index:
         visits = routed.select("id", "vector", "floor", F.explode("cells").alias("cell"))
         n_visits = dict(visits.groupBy("cell").count().collect())
         cuts = self._cuts(n_visits, spark.sparkContext.defaultParallelism)
-        n_tasks = max(1, sum(n_asking * n_offering for _, n_asking, n_offering in cuts))
-        per_cell = F.broadcast(small_table(spark, cuts, "cell INT, n_asking INT, n_offering INT"))
-
-        def tiles(rows: DataFrame, own: str, other: str):
-            tile = ["cell", "asking", "offering"]
-            placed = rows.join(per_cell, "cell").selectExpr(
-                *(f"{column} AS {column}" for column in rows.columns),
+        n_tiles = [n_asking * n_offering for _, n_asking, n_offering in cuts]
+        numbered = ((*cut, first) for cut, first in zip(cuts, accumulate(n_tiles, initial=0)))
+        per_cell = small_table(spark, numbered, "cell INT, n_asking INT, n_offering INT, first INT")
+
+        def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+            """Each row lies in one part of its own side and meets every part of the other."""
+            placed = lookup_join(rows, per_cell, ["cell"], size=len(cuts)).selectExpr(
+                "*",
                 f"int(pmod(xxhash64(id), n_{own})) AS {own}",
                 f"explode(sequence(0, n_{other} - 1)) AS {other}",
             )
-            return placed.repartition(n_tasks, *tile).groupBy(*tile)
+            tile = "first + asking * n_offering + offering AS tile"
+            tiled = placed.selectExpr(*rows.drop("cell").columns, tile)
+            # Renaming gives the columns identities of their own, as both sides may share a source.
+            tiled = tiled.toDF(*tiled.columns)
+            return tiled.repartitionById(max(1, sum(n_tiles)), "tile").groupBy("tile")
 
         def match_tile(asking: pa.Table, offering: pa.Table) -> pa.Table:
             return _best_matches(asking, offering, comparer, k)

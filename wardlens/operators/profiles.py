@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.features import FEATURE
@@ -19,12 +19,13 @@ def approx_distinct(value: str) -> Column:
     return F.expr(f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))")
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each table: n_rows, n_values, n_distinct and, for text, n_chars.
 
     All cells are counted by value in one aggregation, however many columns there are.
     """
-    cells = (_typed_cells(name, table) for name, table in tables.items() if table.columns)
+    filled_tables = {name: table for name, table in tables.items() if table.columns}
+    cells = (_typed_cells(*named) for named in (filled_tables or {"": spark.range(0)}).items())
     column = ["table_name", "column_name", "is_text"]
     values = reduce(DataFrame.union, cells).groupBy(*column, "text", "whole", "real").count()
     filled = "(text IS NOT NULL OR whole IS NOT NULL OR real IS NOT NULL)"

@@ -44,9 +44,7 @@ def record_risk(matrix: Matrix, threshold: int = SUPPORT_THRESHOLD) -> DataFrame
     """
     labelled = matrix.where("label IS NOT NULL").entries("label")
     risks = feature_risk(labelled, ["feature_id"], threshold=threshold).select("feature_id", "risk")
-    entries = matrix.rows.select(
-        *matrix.keys, "label", F.explode_outer("feature_ids").alias("feature_id")
-    )
+    entries = matrix.entries(*matrix.keys, "label", outer=True)
     return (
         lookup_join(entries, risks, ["feature_id"], "left", matrix.width)
         .groupBy(*matrix.keys, "label")

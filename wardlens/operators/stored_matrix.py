@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import storage
-from wardlens.operators.features import PERSON, bags_of, feature_cells
-from wardlens.operators.matrix import Dictionary
+from wardlens.operators.features import PERSON, feature_cells
+from wardlens.operators.matrix import DICTIONARY_SCHEMA, Dictionary, build_matrix
 from wardlens.sinks.upserts import UpsertTable
 from wardlens.sources.extract import Tables
 
@@ -16,11 +16,7 @@ class StoredMatrix:
     """The matrix and its dictionary in ``folder``; both start out empty."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._features = UpsertTable(
-            spark,
-            storage.join(folder, "dictionary"),
-            "feature_col STRING, feature_val BIGINT, feature_id INT",
-        )
+        self._features = UpsertTable(spark, storage.join(folder, "dictionary"), DICTIONARY_SCHEMA)
         self._rows = UpsertTable(
             spark,
             storage.join(folder, "matrix"),
@@ -45,19 +41,19 @@ class StoredMatrix:
         is missing. A merge can therefore be repeated, whether it finished or stopped halfway.
         """
         stored = self._rows.read().selectExpr("person_id", "feature_ids AS stored_ids")
-        persons = tables["person"].select("person_id").join(stored, "person_id", "full")
-        persons = storage.materialize(persons)
-        bags = storage.materialize(bags_of(feature_cells(tables), persons))
+        persons = tables["person"].select("person_id").union(stored.select("person_id")).distinct()
+        delivered, numbering = build_matrix(feature_cells(tables), persons)
 
-        dictionary = self.dictionary()
-        added = dictionary.additions(bags)
+        added = self.dictionary().additions(numbering.counts_in(delivered))
         if added.size:
             self._features.upsert(added.entries)
-        dictionary = Dictionary(dictionary.entries.union(added.entries), dictionary.size + added.size)
 
         known = "coalesce(stored_ids, array())"
-        merged = dictionary.matrix(bags, persons).rows.withColumn(
-            "new_ids", F.expr(f"array_except(feature_ids, {known})")
+        merged = (
+            self.dictionary()
+            .recode(delivered, numbering)
+            .rows.join(stored, "person_id", "left")
+            .withColumn("new_ids", F.expr(f"array_except(feature_ids, {known})"))
         )
         changed = merged.where("stored_ids IS NULL OR size(new_ids) > 0").select(
             "person_id",

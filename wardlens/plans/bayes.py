@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import storage
 from wardlens.functions.scores import probability
-from wardlens.operators.features import (
-    PERSON_YEAR,
-    feature_cells,
-    labelled_bags,
-    person_year_bags,
-)
-from wardlens.operators.labels import death_labels, labelled_persons, lagged_label, person_status
+from wardlens.operators.features import bags_of, feature_cells
+from wardlens.operators.labels import labelled_persons
 from wardlens.operators.naive_bayes import BayesTable
 from wardlens.operators.risk import for_everyone, risk_from_years
+from wardlens.plans.examples import population_examples, with_lagged_label, yearly_examples
 from wardlens.sources.extract import Extract
 
 
@@ -26,17 +22,14 @@ def naive_bayes_model(
     """Fit naive Bayes on the tested persons and save it; ``BayesTable.load`` reads it back."""
     tables = Extract(spark, input_dir)
     labels = labelled_persons(tables)
-    model = BayesTable.fit(labelled_bags(feature_cells(tables), labels), labels)
+    model = BayesTable.fit(bags_of(feature_cells(tables), labels), labels)
     return model.save(model_dir or storage.new_folder(spark, "bayes")).parameters
 
 
 def naive_bayes_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every person's log odds and probability of a positive status under naive Bayes."""
-    tables = Extract(spark, input_dir)
-    status = person_status(tables)
-    bags = storage.materialize(labelled_bags(feature_cells(tables), status))
-    model = BayesTable.fit(bags.where("label IS NOT NULL"), status)
-    scored = model.log_odds(bags, tables["person"].select("person_id"))
+    matrix, _ = population_examples(Extract(spark, input_dir))
+    scored = BayesTable.fit_matrix(matrix.where("label IS NOT NULL")).matrix_log_odds(matrix)
     return scored.withColumn("score", probability("log_odds"))
 
 
@@ -45,10 +38,8 @@ def yearly_naive_bayes_risk(
 ) -> DataFrame:
     """Learn which person-years lead up to a death, and give every person their rise in risk."""
     tables = Extract(spark, input_dir)
-    bags = person_year_bags(tables).join(death_labels(tables), "person_id")
-    bags = storage.materialize(bags.withColumn("label", lagged_label(lags)).drop("death_year"))
-    years = storage.materialize(bags.select(*PERSON_YEAR, "label").distinct())
-    scored = BayesTable.fit(bags, years).log_odds(bags, years.drop("label"))
+    years = with_lagged_label(yearly_examples(tables)[0], lags)
+    scored = BayesTable.fit_matrix(years).matrix_log_odds(years)
     risks = risk_from_years(scored.withColumn("score", probability("log_odds")), max(lags))
     everyone = for_everyone(tables["person"].select("person_id"), risks)
     return everyone.selectExpr("person_id", "n_years", "round(risk, 6) AS risk")

@@ -9,29 +9,22 @@ from wardlens.operators.features import (
     PERSON_YEAR,
     YEARLY_COLUMNS,
     feature_cells,
-    labelled_bags,
     person_year_bags,
 )
 from wardlens.operators.labels import death_labels, labelled_persons, lagged_label, person_status
-from wardlens.operators.matrix import Dictionary, Matrix
+from wardlens.operators.matrix import Dictionary, Matrix, build_matrix
 from wardlens.sources.allow_lists import AllowLists
 from wardlens.sources.extract import Tables
-from wardlens.storage import materialize
 
 
 def status_examples(tables: Tables) -> tuple[Matrix, Dictionary]:
     """The tested persons with their status, over every feature in the tables."""
-    cells = feature_cells(tables)
-    dictionary = Dictionary.of(cells)
-    return dictionary.matrix(cells, labelled_persons(tables)).materialized(), dictionary
+    return build_matrix(feature_cells(tables), labelled_persons(tables))
 
 
 def population_examples(tables: Tables) -> tuple[Matrix, Dictionary]:
-    """All persons with their status or null, over just the features that tested persons have."""
-    status = person_status(tables)
-    bags = materialize(labelled_bags(feature_cells(tables), status))
-    dictionary = Dictionary.of(bags.where("label IS NOT NULL"))
-    return dictionary.matrix(bags, status).materialized(), dictionary
+    """All persons with their status, which is null for the untested."""
+    return build_matrix(feature_cells(tables), person_status(tables))
 
 
 def mortality_examples(tables: Tables, allow_lists: AllowLists) -> tuple[Matrix, Dictionary]:

@@ -12,15 +12,15 @@ from wardlens.operators.concepts import merge_concepts, twin_concepts
 from wardlens.operators.demographics import one_hot
 from wardlens.operators.features import (
     CLINICAL_COLUMNS,
+    FEATURE,
     MORTALITY_COLUMNS,
     WIDE_COLUMNS,
     column_names,
     feature_cells,
     person_bags,
-    prevalence,
 )
 from wardlens.operators.labels import labelled_persons, person_status
-from wardlens.operators.matrix import Dictionary, Matrix
+from wardlens.operators.matrix import Dictionary, Matrix, build_matrix
 from wardlens.operators.risk import ALLOW_LIST_THRESHOLD
 from wardlens.sinks.reports import write_allow_lists
 from wardlens.sources.allow_lists import read_allow_lists
@@ -53,7 +53,7 @@ def allow_listed_feature_bags(
     """Each person's features as the mortality model sees them: allow-listed, without devices."""
     tables = Extract(spark, input_dir)
     cells = read_allow_lists(tables, allow_list_dir).keep(feature_cells(tables, MORTALITY_COLUMNS))
-    return features.bags_of(cells, tables["person"])
+    return features.bags_of(cells, tables["person"].select("person_id"))
 
 
 def visit_feature_bags(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,13 +83,11 @@ def prevalent_feature_matrix(
 ) -> DataFrame:
     """A narrow matrix without the concepts too rare for an allow-list, and what each row lost."""
     tables = Extract(spark, input_dir)
-    bags = storage.materialize(person_bags(tables, MORTALITY_COLUMNS))
-    rare = F.col("feature_col").isin(column_names(LISTED_COLUMNS)) & (
-        F.col("n_persons") <= threshold
-    )
-    dictionary = Dictionary.of(prevalence(bags).where(~rare))
-    persons = tables["person"].select("person_id")
-    return _with_width(dictionary.matrix_with_unknown_count(bags, persons, "n_dropped"))
+    cells = feature_cells(tables, MORTALITY_COLUMNS)
+    matrix, dictionary = build_matrix(cells, tables["person"].select("person_id"))
+    listed = F.col("feature_col").isin(column_names(LISTED_COLUMNS))
+    kept = dictionary.counts_in(matrix).where(~listed | (F.col("n_persons") > threshold))
+    return _with_width(Dictionary.of(kept).recode(matrix, dictionary))
 
 
 def frozen_dictionary_encoding(
@@ -98,14 +96,12 @@ def frozen_dictionary_encoding(
     """Encode untested persons with the saved dictionary of the tested, counting what it lacks."""
     tables = Extract(spark, input_dir)
     model_dir = model_dir or storage.new_folder(spark, "dictionary")
-    status = person_status(tables)
-    bags = storage.materialize(features.labelled_bags(feature_cells(tables), status))
-    Dictionary.of(bags.where("label IS NOT NULL")).save(model_dir)
+    matrix, dictionary = build_matrix(feature_cells(tables), person_status(tables))
+    Dictionary.of(dictionary.counts_in(matrix.where("label IS NOT NULL"))).save(model_dir)
 
     frozen = Dictionary.load(spark, model_dir)
-    untested = status.where("label IS NULL").select("person_id")
-    matrix = frozen.matrix_with_unknown_count(bags.where("label IS NULL"), untested, "n_unknown")
-    return _with_width(matrix)
+    untested = frozen.recode(matrix.where("label IS NULL"), dictionary, "n_unknown")
+    return _with_width(untested).drop("label")
 
 
 def prepare_train_test_sets(
@@ -129,8 +125,9 @@ def derive_concept_allow_lists(
     The files can be given to the mortality jobs as their allow-lists.
     """
     tables = Extract(spark, input_dir)
-    common = prevalence(person_bags(tables, LISTED_COLUMNS)).where(F.col("n_persons") > threshold)
-    concepts = common.select(
+    bags = person_bags(tables, LISTED_COLUMNS)
+    counts = bags.groupBy(*FEATURE).agg(F.count("*").alias("n_persons"))
+    concepts = counts.where(F.col("n_persons") > threshold).select(
         features.table_of(LISTED_COLUMNS).alias("table_name"),
         "feature_col",
         F.col("feature_val").alias("concept_id"),

@@ -8,26 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.cooccurrence import both_directions, pair_counts
-from wardlens.operators.features import (
-    FEATURE,
-    PERSON,
-    VISIT,
-    feature_cells,
-    person_bags,
-    prevalence,
-    visit_bags,
-)
+from wardlens.operators.features import FEATURE, VISIT, VISIT_COLUMNS, feature_cells, visits
 from wardlens.operators.matrix import Dictionary
+from wardlens.operators.numbering import number_rows
 from wardlens.operators.risk import SUPPORT_THRESHOLD
 from wardlens.sources.extract import Extract
-from wardlens.storage import materialize
 
 
 def visit_feature_cooccurrence(
     spark: SparkSession, input_dir: str, threshold: int = SUPPORT_THRESHOLD
 ) -> DataFrame:
     """The pairs of features that more than ``threshold`` visits have together."""
-    return _named_pairs(visit_bags(Extract(spark, input_dir)), VISIT, threshold, "n_visits")
+    tables = Extract(spark, input_dir)
+    cells = feature_cells(tables, VISIT_COLUMNS, VISIT)
+    return _named(*_edges(cells, visits(tables), threshold), "n_visits")
 
 
 def person_feature_adjacency(
@@ -35,11 +29,8 @@ def person_feature_adjacency(
 ) -> DataFrame:
     """The symmetric matrix, by dictionary number, of how many persons have both features."""
     tables = Extract(spark, input_dir)
-    dictionary = Dictionary.of(feature_cells(tables))
-    bags = materialize(person_bags(tables))
-    entries = dictionary.entries.join(_frequent(bags, threshold), list(FEATURE), "left_semi")
-    matrix = Dictionary(entries, dictionary.size).matrix(bags)
-    return both_directions(pair_counts(matrix, threshold)).toDF("source_id", "target_id", "n_persons")
+    pairs, _ = _edges(feature_cells(tables), tables["person"].select("person_id"), threshold)
+    return both_directions(pairs).toDF("source_id", "target_id", "n_persons")
 
 
 def approx_frequent_pairs(spark: SparkSession, input_dir: str, share: float = 0.05) -> DataFrame:
@@ -48,18 +39,24 @@ def approx_frequent_pairs(spark: SparkSession, input_dir: str, share: float = 0.
     Few features are that common, so their pairs are cheap enough to count without any error.
     """
     tables = Extract(spark, input_dir)
-    threshold = max(math.ceil(round(share * tables["person"].count(), 6)) - 1, 0)
-    return _named_pairs(person_bags(tables), PERSON, threshold, "approx_persons")
+    persons = tables["person"].select("person_id")
+    threshold = max(math.ceil(round(share * persons.count(), 6)) - 1, 0)
+    return _named(*_edges(feature_cells(tables), persons, threshold), "approx_persons")
+
 
+def _edges(cells: DataFrame, records: DataFrame, threshold: int) -> tuple[DataFrame, Dictionary]:
+    """The counted pairs of the key table ``records``, and the dictionary of their ids.
 
-def _frequent(bags: DataFrame, threshold: int) -> DataFrame:
-    return prevalence(bags, "n").where(F.col("n") > threshold)
+    All features are numbered. One with too few cells can't be in enough records, so it is then left
+    out before anything is shuffled by record.
+    """
+    numbered, size = number_rows(cells.groupBy(*FEATURE).count(), FEATURE, "feature_id")
+    dictionary = Dictionary(numbered.where(F.col("count") > threshold).drop("count"), size)
+    matrix = dictionary.matrix(cells, records, tuple(records.columns))
+    return pair_counts(matrix, threshold), dictionary
 
 
-def _named_pairs(bags: DataFrame, keys: tuple[str, ...], threshold: int, count: str) -> DataFrame:
-    bags = materialize(bags)
-    dictionary = Dictionary.of(_frequent(bags, threshold))
-    pairs = pair_counts(dictionary.matrix(bags, keys=keys), threshold)
+def _named(pairs: DataFrame, dictionary: Dictionary, count: str) -> DataFrame:
     for side in "ab":
         pairs = dictionary.decode(pairs, side, (f"col_{side}", f"val_{side}"))
     return pairs.select("col_a", "val_a", "col_b", "val_b", F.col("n").alias(count))

@@ -19,7 +19,7 @@ from wardlens.learn.composite import EmbeddingNeighbours, OnEmbedding, Stack
 from wardlens.learn.forest import RandomForest
 from wardlens.learn.net import NeuralNet
 from wardlens.learn.spark_ml import TopicRisk
-from wardlens.operators.matrix import Matrix
+from wardlens.operators.matrix import Dictionary, Matrix
 from wardlens.plans.examples import population_examples, status_examples
 from wardlens.session import small_table
 from wardlens.sources.extract import Extract
@@ -106,7 +106,9 @@ def net_augmented_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def topic_risk_scores(spark: SparkSession, input_dir: str, n_topics: int = 10) -> DataFrame:
     """Every person's mixture of topics learnt from the tested persons, and the risk it implies."""
-    matrix, _ = population_examples(Extract(spark, input_dir))
+    matrix, dictionary = population_examples(Extract(spark, input_dir))
+    known = Dictionary.of(dictionary.counts_in(matrix.where("label IS NOT NULL")))
+    matrix = known.recode(matrix, dictionary).materialized().spread()
     model = TopicRisk(n_topics).fit(matrix.where("label IS NOT NULL"))
     return model.score(matrix, "risk").rows.select("person_id", "label", "mixture", "risk")
 

@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 from wardlens.functions.scores import is_finite
 from wardlens.operators.auc import approx_roc_auc, roc_auc
 from wardlens.operators.concepts import describe_features
-from wardlens.operators.features import (
-    CLINICAL_COLUMNS,
-    feature_cells,
-    labelled_bags,
-    person_year_bags,
-)
+from wardlens.operators.features import CLINICAL_COLUMNS, bags_of, feature_cells, person_year_bags
 from wardlens.operators.labels import death_labels, labelled_persons, lagged_label, person_status
-from wardlens.operators.matrix import Dictionary
+from wardlens.operators.matrix import build_matrix
 from wardlens.operators.risk import SUPPORT_THRESHOLD, feature_risk, record_risk
 from wardlens.sources.allow_lists import read_allow_lists
 from wardlens.sources.class_matrices import DEFAULT_WIDTH, read_class_matrices
@@ -29,7 +24,7 @@ def empirical_feature_risk(
 ) -> DataFrame:
     """Per feature, the share of positive tests among the tested persons who have it."""
     tables = Extract(spark, input_dir)
-    bags = labelled_bags(feature_cells(tables), labelled_persons(tables))
+    bags = bags_of(feature_cells(tables), labelled_persons(tables))
     return feature_risk(bags, threshold=threshold)
 
 
@@ -48,9 +43,8 @@ def person_mean_risk(
 ) -> DataFrame:
     """Every person's number of features, and the mean and highest status risk among them."""
     tables = Extract(spark, input_dir)
-    cells = feature_cells(tables)
-    matrix = Dictionary.of(cells).matrix(cells, person_status(tables))
-    return record_risk(matrix.materialized(), threshold)
+    matrix, _ = build_matrix(feature_cells(tables), person_status(tables))
+    return record_risk(matrix, threshold)
 
 
 def top_mortality_concepts(
@@ -59,7 +53,7 @@ def top_mortality_concepts(
     """By name, the allowed concepts of each clinical domain whose patients died most often."""
     tables = Extract(spark, input_dir)
     cells = read_allow_lists(tables).keep(feature_cells(tables, CLINICAL_COLUMNS))
-    risks = feature_risk(labelled_bags(cells, death_labels(tables)), threshold=threshold)
+    risks = feature_risk(bags_of(cells, death_labels(tables)), threshold=threshold)
     named = describe_features(risks.where(F.col("n_persons") > threshold), tables["concept"])
     deadliest_first = Window.partitionBy("feature_col").orderBy(
         F.desc("risk"), F.desc("n_persons"), "concept_id"
@@ -80,8 +74,7 @@ def risk_score_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Extract(spark, input_dir)
     status = person_status(tables).withColumnRenamed("label", "status")
     death = death_labels(tables).selectExpr("person_id", "label AS death")
-    cells = feature_cells(tables)
-    matrix = Dictionary.of(cells).matrix(cells, status.join(death, "person_id")).materialized()
+    matrix, _ = build_matrix(feature_cells(tables), status.join(death, "person_id"))
 
     def evaluate(outcome: str) -> DataFrame:
         covered = matrix.with_column("label", F.col(outcome)).where("label IS NOT NULL")

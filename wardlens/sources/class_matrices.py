@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlens import storage
 from wardlens.functions.scores import is_finite
 from wardlens.operators.matrix import Matrix
+from wardlens.sources.npy_files import NpyMatrix
 
 CLASS_LABELS = {"alive": 0, "death": 1}
 DEFAULT_WIDTH = 48
@@ -22,7 +24,8 @@ COMBINED_SCHEMA = f"{DATASET_SCHEMA}, folder STRING, class_file STRING"
 
 def has_class_matrices(spark: SparkSession, input_dir: str, part: str) -> bool:
     """Whether ``input_dir`` holds dense input for ``part`` in a form that can be read."""
-    paths = [f"{COMBINED_TABLE}.parquet", *(f"{part}/{name}.parquet" for name in CLASS_LABELS)]
+    datasets = (f"{part}/{name}.parquet" for name in CLASS_LABELS)
+    paths = [f"{COMBINED_TABLE}.parquet", f"{part}_npy", *datasets]
     return any(storage.exists(spark, storage.join(input_dir, path)) for path in paths)
 
 
@@ -35,14 +38,17 @@ def read_class_matrices(
 ) -> DataFrame:
     """row_id, label and features of the usable rows of one part, stacked over the classes.
 
-    The input is either one table ``class_matrix`` that names each row's part (``folder``) and
-    class (``class_file``), or one dataset ``<part>/<class>.parquet`` per class. ``labels`` maps
-    class names to labels. Stacked rows must share one width, so a row is usable only if it has
-    exactly ``width`` entries, all of them finite.
+    The input is one table ``class_matrix`` that names each row's part (``folder``) and class
+    (``class_file``), or one file ``<part>_npy/<class>.npy`` per class, whose rows are numbered
+    through, or one dataset ``<part>/<class>.parquet`` per class. ``labels`` maps class names to
+    labels. Stacked rows must share one width, so a row is usable only if it has exactly ``width``
+    entries, all of them finite.
     """
     if storage.exists(spark, storage.join(input_dir, f"{COMBINED_TABLE}.parquet")):
         table = storage.load_table(spark, input_dir, COMBINED_TABLE, COMBINED_SCHEMA)
         rows = table.where((F.col("folder") == part) & F.col("class_file").isin(list(labels)))
+    elif storage.exists(spark, folder := storage.join(input_dir, f"{part}_npy")):
+        rows = _read_npy_files(spark, folder, list(labels), width)
     else:
         folder = storage.join(input_dir, part)
         rows = reduce(DataFrame.union, (_read_class(spark, folder, name) for name in labels))
@@ -57,6 +63,19 @@ def to_matrix(rows: DataFrame, width: int = DEFAULT_WIDTH) -> Matrix:
     return matrix.with_rows(matrix.rows.drop("features"))
 
 
+def _read_npy_files(spark: SparkSession, folder: str, names: list[str], width: int) -> DataFrame:
+    files = [NpyMatrix.at(spark, storage.join(folder, f"{name}.npy")) for name in names]
+    for file in files:
+        if file.width != width:
+            raise ValueError(f"{file.uri} has {file.width} columns, not {width}")
+    first_ids = accumulate((file.n_rows for file in files), initial=0)
+    parts = (
+        file.read(spark, first_id).withColumn("class_file", F.lit(name))
+        for name, file, first_id in zip(names, files, first_ids)
+    )
+    return reduce(DataFrame.union, parts)
+
+
 def _read_class(spark: SparkSession, folder: str, name: str) -> DataFrame:
     rows = storage.load_table(spark, folder, name, DATASET_SCHEMA)
     return rows.withColumn("class_file", F.lit(name))

@@ -107,10 +107,9 @@ def _typed(field: str | None, name: str, kind: str) -> str:
         return f"CAST(NULL AS {kind})"
     if kind == "STRING":
         return field
-    number = f"try_cast({field} AS {kind})"
     whole_number = f"try_cast(regexp_replace({field}, '[.]0*$', '') AS {kind})"
     failure = f"raise_error(concat('{name} is not a valid {kind}: ', {field}))"
-    return (
-        f"CASE WHEN lower(trim({field})) NOT IN ('', 'nan')"
-        f" THEN coalesce({number}, {whole_number}, {failure}) END"
-    )
+    filled = f"lower(trim({field})) NOT IN ('', 'nan')"
+    second_try = f"CASE WHEN {filled} THEN coalesce({whole_number}, {failure}) END"
+    number = f"coalesce(try_cast({field} AS {kind}), {second_try})"
+    return f"nanvl({number}, NULL)" if kind == "DOUBLE" else number

@@ -46,15 +46,15 @@ class Extract(Tables):
             return storage.load_table(self.spark, self.folder, name, table.schema)
         if storage.exists(self.spark, f"{stem}.csv"):
             files = CsvDataset.at(self.spark, f"{stem}.csv")
-            check_label_columns(name, files, table.useful_columns)
+            check_label_columns(name, files)
             return files.read(table.types)
         if name in REQUIRED_TABLES:
             raise FileNotFoundError(f"{self.folder} has no {name} table")
         return small_table(self.spark, [], table.schema)
 
 
-def check_label_columns(name: str, files: CsvDataset, columns: Sequence[str]) -> None:
-    """Fail if a label file lacks a column: reading it as null would silently change labels."""
-    missing = [column for column in columns if not files.every_file_has(column)]
-    if name in LABEL_TABLES and missing:
+def check_label_columns(name: str, files: CsvDataset) -> None:
+    """Fail if a label file lacks a useful column, as reading it as null would change labels."""
+    required = TABLES[name].useful_columns if name in LABEL_TABLES else []
+    if missing := [column for column in required if not files.every_file_has(column)]:
         raise ValueError(f"label file {name} lacks {', '.join(missing)}")

@@ -33,9 +33,9 @@ def ingest(
 
     def ingest_table(name: str) -> DataFrame:
         files = CsvDataset.at(spark, paths[name])
-        check_label_columns(name, files, catalogue[name])
+        check_label_columns(name, files)
         columns = [column for column in catalogue[name] if files.some_file_has(column)]
-        types = TABLES[name].types
+        types = TABLES[name].types if name in TABLES else {}
         rows = files.read({c: types.get(c, "STRING") for c in columns or catalogue[name]})
         if name in LABEL_TABLES:
             return storage.store_table(rows, output_dir, name)

@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if configured:
-        if current is None or not current.startswith(_qualified(spark, configured) + "/"):
+        if posixpath.dirname(current or "") != _qualified(spark, configured).toString():
             context.setCheckpointDir(configured)
     elif current is None:
         if not context.master.startswith("local"):
@@ -55,9 +55,10 @@ def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def load_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """A table that ``store_table`` wrote."""
-    return spark.read.schema(schema).parquet(join(folder, f"{name}.parquet"))
+def load_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``. Declaring its schema saves a look at the files."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(join(folder, f"{name}.parquet"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -65,6 +66,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same on every machine."""
+    return _qualified(spark, path).toUri().toASCIIString()
+
+
 def version_folder(folder: str, version: int | str) -> str:
     return join(folder, f"version={version}")
 
@@ -123,9 +129,9 @@ def _create(spark: SparkSession, path: str) -> closing:
     return closing(file_system.create(location, True))
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def _qualified(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.makeQualified(location)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens import storage
+from wardlens.session import small_table
 from wardlens.sinks.upserts import UpsertTable
 from wardlens.sources.catalogue import TABLES
 
@@ -23,6 +24,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -88,7 +90,8 @@ def keep_current(
     A new table starts with the rows ``initial``, and ``finish`` turns each batch into table rows.
     Every batch is one version of the table, so a batch that is repeated is stored only once.
     """
-    schema = (changes if initial is None else initial).schema.toNullable().toDDL()
+    no_changes = small_table(feed.spark, [], changes.schema.toDDL())
+    schema = (finish(no_changes) if finish else no_changes).schema.toNullable().toDDL()
     table = UpsertTable(feed.spark, storage.join(output_dir, "table"), schema, keys)
     if initial is not None:
         table.upsert(initial, version=0)

@@ -7,6 +7,9 @@ order, their batching, repeated deliveries and restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,9 @@ from wardlens.operators.features import (
     PERSON_YEAR,
     dated_cells,
     feature_cells,
-    labelled_bags,
-    person_bags,
 )
 from wardlens.operators.labels import person_status
+from wardlens.operators.matrix import Dictionary, build_matrix
 from wardlens.operators.naive_bayes import BayesTable
 from wardlens.operators.risk import ALLOW_LIST_THRESHOLD, SUPPORT_THRESHOLD, supported_risk
 from wardlens.sources.catalogue import EVENT_TABLES
@@ -71,52 +73,80 @@ def stream_feature_risk(
     A person becomes tested once and positive at most once, and neither is ever undone. Counting
     these two facts lets a retest change a label without anything being taken back.
     """
+    frozen = _frozen(tables, output_dir, _store_features)
+    dictionary = Dictionary.load(feed.spark, frozen)
+    rows = storage.load_table(feed.spark, frozen, "matrix")
     results = feed["goldstandard"].where("status IN (0, 1)")
     facts = results.selectExpr(
         "person_id", "explode(slice(array('tested', 'positive'), 1, status + 1)) AS fact"
     )
-    risks = (
+    counts = (
         first_seen(facts)
-        .join(storage.materialize(person_bags(tables)), "person_id")
-        .groupBy(*FEATURE)
+        .join(rows, "person_id")
+        .selectExpr("fact", "explode(feature_ids) AS feature_id")
+        .groupBy("feature_id")
         .agg(
             F.expr("count_if(fact = 'tested') AS n_persons"),
             F.expr("count_if(fact = 'positive') AS n_positive"),
         )
-        .withColumn("risk", supported_risk("n_persons", threshold))
     )
-    return keep_current(feed, risks, output_dir, FEATURE)
+
+    def with_risk(changed: DataFrame) -> DataFrame:
+        risk = supported_risk("n_persons", threshold).alias("risk")
+        return dictionary.decode(changed).select(*FEATURE, "n_persons", "n_positive", risk)
+
+    return keep_current(feed, counts, output_dir, FEATURE, finish=with_risk)
 
 
 def stream_person_scores(feed: Feed, tables: Tables, output_dir: str) -> LiveTable:
     """Keep the untested persons' log_odds current as their measurements arrive.
 
-    The first start fits naive Bayes on the static tables and freezes it in ``<output_dir>/model``.
-    Log odds are a sum over features, so a new measurement just adds its weight.
+    The first start fits naive Bayes on the static tables, and it is never fitted again. Log odds
+    are a sum over features, so measurements just add their weights to a person's baseline.
     """
-    model_dir = storage.join(output_dir, "model")
-    if not storage.exists(feed.spark, storage.join(model_dir, storage.SUCCESS_MARKER)):
-        _freeze_model(tables, model_dir)
-    model = BayesTable.load(feed.spark, model_dir)
-    baseline = storage.load_table(feed.spark, model_dir, "baseline", "person_id BIGINT, log_odds DOUBLE")
+    frozen = _frozen(tables, output_dir, _store_model)
+    model = BayesTable.load(feed.spark, frozen)
+    baseline = storage.load_table(feed.spark, frozen, "baseline")
+    cells = feature_cells(feed, _MEASUREMENTS).dropna()
+    measured = cells.groupBy("person_id").agg(F.collect_set("feature_val").alias("concept_ids"))
 
     def rescore(changed: DataFrame) -> DataFrame:
-        scores = changed.join(baseline, "person_id")
+        bags = changed.join(baseline, "person_id").selectExpr(
+            *baseline.columns,
+            "'measurement_concept_id' AS feature_col",
+            "explode(concept_ids) AS feature_val",
+        )
+        scores = model.evidence(bags, baseline.columns)
         return scores.selectExpr("person_id", "log_odds + evidence AS log_odds")
 
-    evidence = model.evidence(first_seen(feature_cells(feed, _MEASUREMENTS).dropna()))
-    return keep_current(feed, evidence, output_dir, PERSON, baseline, rescore)
+    return keep_current(feed, measured, output_dir, PERSON, baseline, rescore)
+
+
+def _frozen(tables: Tables, output_dir: str, store: Callable[[Tables, str], None]) -> str:
+    """The folder that ``store`` fills on a job's first start, so that restarts see the same."""
+    spark, folder = tables["person"].sparkSession, storage.join(output_dir, "frozen")
+    marker = storage.join(folder, storage.SUCCESS_MARKER)
+    if not storage.exists(spark, marker):
+        store(tables, folder)
+        storage.write_bytes(spark, marker, b"")
+    return folder
+
+
+def _store_features(tables: Tables, folder: str) -> None:
+    cells = feature_cells(tables)
+    matrix = Dictionary.of(cells).save(folder).matrix(cells, tables["person"].select("person_id"))
+    storage.store_table(matrix.rows, folder, "matrix")
 
 
-def _freeze_model(tables: Tables, model_dir: str) -> None:
+def _store_model(tables: Tables, folder: str) -> None:
     """Save the model, and each untested person's log odds from everything but measurements."""
-    status = person_status(tables)
-    bags = storage.materialize(labelled_bags(feature_cells(tables), status))
-    model = BayesTable.fit(bags.where("label IS NOT NULL"), status).save(model_dir)
-    others = bags.where("label IS NULL AND feature_col != 'measurement_concept_id'")
-    untested = status.where("label IS NULL").select("person_id")
-    storage.store_table(model.log_odds(others, untested), model_dir, "baseline")
-    storage.write_bytes(status.sparkSession, storage.join(model_dir, storage.SUCCESS_MARKER), b"")
+    matrix, dictionary = build_matrix(feature_cells(tables), person_status(tables))
+    model = BayesTable.fit_matrix(matrix.where("label IS NOT NULL"))
+    named = dictionary.decode(model.parameters)
+    replace(model, parameters=named.drop("feature_id")).save(folder)
+    others = named.where("feature_col != 'measurement_concept_id'").drop(*FEATURE)
+    baseline = replace(model, parameters=others).matrix_log_odds(matrix.where("label IS NULL"))
+    storage.store_table(baseline, folder, "baseline")
 
 
 def _of_known_persons(rows: DataFrame, tables: Tables) -> DataFrame:

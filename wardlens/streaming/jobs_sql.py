@@ -1,7 +1,13 @@
-"""DuckDB SQL for the final tables of the replayed streams that have no batch twin."""
+"""What the streaming jobs' tables hold once all rows have arrived, in DuckDB SQL."""
 
 from wardlens.plans.bayes_sql import NAIVE_BAYES_SCORES
 from wardlens.plans.common_sql import YEARS
+from wardlens.plans.features_sql import PERSON_FEATURE_BAGS
+from wardlens.plans.risk_sql import EMPIRICAL_FEATURE_RISK
+
+FEATURE_BAGS = PERSON_FEATURE_BAGS
+
+FEATURE_RISK = EMPIRICAL_FEATURE_RISK
 
 MEASUREMENT_YEARS = f"""
 WITH {YEARS}
