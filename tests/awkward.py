@@ -27,16 +27,18 @@ CONCEPTS = [None, 0, -3, 7, 8, 9, 10, 11, 100, 1950, 2**40]
 def awkward_tables() -> dict[str, list[dict]]:
     draw = random.Random(5)
     tables = {name: _events(name, draw) for name in EVENT_TABLES}
-    reported = range(-2, N_PERSONS + 5)
+    reported, statuses = range(-2, N_PERSONS + 5), [0, 0, 0, 1, 1, 2, -1, None]
+
+    def reports(count: int, column: str, values: list) -> list[dict]:
+        return [
+            {"person_id": draw.choice(reported), column: draw.choice(values)} for _ in range(count)
+        ]
+
+    persons = [_person(person_id, draw) for person_id in range(N_PERSONS)]
     return tables | {
-        "person": [{"person_id": FEATURELESS_PERSON}] + [_person(i, draw) for i in range(N_PERSONS)],
-        "goldstandard": [
-            {"person_id": draw.choice(reported), "status": draw.choice([0, 0, 0, 1, 1, 2, -1, None])}
-            for _ in range(260)
-        ],
-        "death": [
-            {"person_id": draw.choice(reported), "death_date": draw.choice(DATES)} for _ in range(70)
-        ],
+        "person": [{"person_id": FEATURELESS_PERSON}, *persons],
+        "goldstandard": reports(260, "status", statuses),
+        "death": reports(70, "death_date", DATES),
         "concept": _concepts(),
         "class_matrix": _class_matrix(draw),
     }
@@ -91,10 +93,12 @@ def _concepts() -> list[dict]:
 
 
 def _class_matrix(draw: random.Random) -> list[dict]:
-    vectors = [[draw.choice([0.0, 0.0, -0.0, 0.5, 1.0, -2.0]) for _ in range(48)] for _ in range(90)]
+    entries = [0.0, 0.0, -0.0, 0.5, 1.0, -2.0]
+    vectors = [[draw.choice(entries) for _ in range(48)] for _ in range(90)]
     copy, rest = vectors[0], vectors[1][1:]
     vectors += [copy] * 45 + [[4 * entry for entry in copy]] * 3 + [[0.0] * 48] * 4
-    vectors += [[], rest, [1.0, 1.0, *rest], [None, *rest], [math.nan, *rest], [math.inf, *rest]] * 2
+    vectors += [[], rest, [1.0, 1.0, *rest]] * 2
+    vectors += [[first, *rest] for first in (None, math.nan, math.inf)] * 2
     return [
         {
             "row_id": 1000 - number,

@@ -51,7 +51,9 @@ def write_extract(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def matrix_of(spark: SparkSession, dense: np.ndarray, labels: Iterable[int] | None = None) -> Matrix:
+def matrix_of(
+    spark: SparkSession, dense: np.ndarray, labels: Iterable[int] | None = None
+) -> Matrix:
     """A matrix whose person_id is the row number. Boolean input gives a 0/1 matrix."""
     labels = np.zeros(len(dense)) if labels is None else labels
     rows = (

@@ -86,7 +86,8 @@ def test_prevalence_estimates_are_close(spark, folder):
 
 def test_column_estimates_are_close(spark, folder):
     estimates = rows_of(profiles.approx_matrix_profile(spark, folder))
-    exact = {name: rest for name, *rest in rows_of(run_sql(profiles_sql.EXACT_COLUMN_PROFILE, folder))}
+    counted = rows_of(run_sql(profiles_sql.EXACT_COLUMN_PROFILE, folder))
+    exact = {name: counts for name, *counts in counted}
     assert len(estimates) == 13
     for name, n_rows, *distinct in estimates:
         true_rows, *true_distinct = exact.get(name, [0, 0, 0, 0])

@@ -78,7 +78,8 @@ def test_naive_bayes_agrees_with_spark_ml(models, train, unseen):
 
 def test_topic_risk_tells_groups_with_different_vocabularies_apart(spark, tmp_path):
     labels = (np.arange(300) % 4 == 0).astype(int)
-    present = (np.random.default_rng(0).random((300, 20)) < 0.6) & (np.arange(20) // 10 == labels[:, None])
+    vocabulary = np.arange(20) // 10 == labels[:, None]
+    present = vocabulary & (np.random.default_rng(0).random((300, 20)) < 0.6)
     present[1] = False
     matrix = matrix_of(spark, present, labels)
     SavedModel("dense", "topics", TopicRisk(2, 8).fit(matrix), 20).save(spark, str(tmp_path))
@@ -123,7 +124,8 @@ def expected_value(tree, columns, row, known):
     for split in reversed(range(len(tree.tests))):
         source, column = tree.sources[split], columns[tree.tests[split]]
         weights[source] += weights[split + 1]
-        splits.append((source, row[column] if column in known else weights[split + 1] / weights[source]))
+        share = weights[split + 1] / weights[source]
+        splits.append((source, row[column] if column in known else share))
     reached = [1.0]
     for source, passing in reversed(splits):
         reached.append(reached[source] * passing)
@@ -134,17 +136,23 @@ def expected_value(tree, columns, row, known):
 def test_shapley_values_equal_the_mean_over_all_orders_of_features(spark):
     present = PRESENT[:400, :4]
     model = GradientBoosting(3, depth=4).fit(matrix_of(spark, present, LABELS))
-    found = rows_of(explain.shapley_values(model, matrix_of(spark, present[:6])))
+    found = rows_of(explain.strongest_attributions(model, matrix_of(spark, present[:6]), top=9))
 
     def value(row, known):
         return sum(expected_value(tree, model.tests.columns, row, known) for tree in model.trees)
 
     assert len(found) == 6 * 4
-    for person, feature, attribution in found:
+    for person, _, feature, attribution, has_it in found:
+        assert has_it == present[person, feature]
         before = (order[: order.index(feature)] for order in permutations(range(4)))
         row = present[person]
         gains = [value(row, (*known, feature)) - value(row, known) for known in before]
         assert attribution == pytest.approx(np.mean(gains))
+    assert (np.diff(np.abs([row[3] for row in found]).reshape(6, 4)) <= 0).all()
+
+    for feature, *means in rows_of(explain.mean_attributions(model, matrix_of(spark, present[:6]))):
+        own = [row[3] for row in found if row[2] == feature]
+        assert means == pytest.approx([np.mean(own), np.abs(own).mean()])
 
 
 def test_shuffling_hurts_only_features_that_the_model_uses(train, unseen, monkeypatch):

@@ -47,7 +47,8 @@ def test_dense_search_is_exact_with_copies_scaled_copies_and_zeros(spark, k):
     queries, base = clustered(70, 1), clustered(400, 2)
     base[::3] = queries[::3] = base[0]
     base[1], base[2], queries[1] = 8 * base[0], 0, 0
-    found = neighbours.nearest_neighbours(table(spark, queries).drop("value"), table(spark, base), k)
+    asking, offering = table(spark, queries).drop("value"), table(spark, base)
+    found = neighbours.nearest_neighbours(asking, offering, k)
     assert_same_rows(rows_of(found), brute_force(queries, base, k))
 
 

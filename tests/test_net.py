@@ -49,7 +49,7 @@ def test_training_stops_without_progress_and_keeps_the_best_weights():
 
 
 def test_nets_averaged_over_shards_come_close_to_the_true_rule(spark, monkeypatch):
-    monkeypatch.setattr(passes, "BLOCK_ENTRIES", 2000)
+    monkeypatch.setattr(passes, "MAX_SHARD_ENTRIES", 20_000)
     present, labels = noisy_presence(9000)
     ceiling = pairwise_auc(labels[3000:], true_log_odds(present[3000:]))
     learners = [NeuralNet(), NeuralNet((20, 20, 10, 10), dropout=0.2)]

@@ -109,7 +109,8 @@ def test_rows_are_numbered_across_partitions(spark):
 def test_auc_over_many_ranges_equals_its_definition(spark):
     random = np.random.default_rng(1)
     labels = random.integers(0, 2, 900)
-    scores = np.where(random.random(900) < 1 / 3, 0.0, np.round(labels + random.normal(size=900), 1))
+    tied = random.random(900) < 1 / 3
+    scores = np.where(tied, 0.0, np.round(labels + random.normal(size=900), 1))
     rows = [("mixed", int(y), float(score)) for y, score in zip(labels, scores)]
     rows += [("mixed", 1, None), ("one class", 1, 0.5), ("tied", 0, 0.0), ("tied", 1, -0.0)]
     scored = small_table(spark, rows, "name STRING, label INT, score DOUBLE")
@@ -121,8 +122,8 @@ def test_auc_over_many_ranges_equals_its_definition(spark):
 
 def test_sketched_auc_keeps_its_bound_on_large_groups_with_ties(spark):
     score = "if(rand(2) < 0.3 * test, 0, round(label / 2 + randn(3)))"
-    scored = spark.range(0, 300_000, 1, 8).selectExpr("id % 3 AS test", "int(rand(1) < 0.2) AS label")
-    scored = scored.withColumn("score", F.expr(f"if(test = 0, label + randn(4), {score})"))
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("id % 3 AS test", "int(rand(1) < 0.2) AS label")
+    scored = rows.withColumn("score", F.expr(f"if(test = 0, label + randn(4), {score})"))
     exact = [row[-1] for row in rows_of(roc_auc(scored, ["test"]))]
     estimates = [row[-1] for row in rows_of(approx_roc_auc(scored, ["test"]))]
     assert estimates == pytest.approx(exact, abs=0.006)
@@ -146,7 +147,7 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, no_broadcasts):
     assert max(loads.values()) < 2000
 
 
-def test_jobs_give_the_same_results_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadcasts):
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadcasts):
     for job, sql in [
         (risk.person_mean_risk, risk_sql.PERSON_MEAN_RISK),
         (profiles.dropped_event_audit, profiles_sql.DROPPED_EVENT_AUDIT),

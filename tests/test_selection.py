@@ -7,7 +7,7 @@ from wardlens.functions.sampling import in_train
 from wardlens.learn.bayes import NaiveBayes
 from wardlens.learn.boosting import GradientBoosting
 from wardlens.learn.candidates import candidates_of
-from wardlens.learn.selection import CrossValidation, summarize, winner
+from wardlens.learn.selection import CrossValidation, select_model, summarize
 from wardlens.session import small_table
 
 FITS = []
@@ -53,7 +53,8 @@ def test_trials_report_the_held_out_auc_of_the_shared_split(spark):
     trials = CrossValidation(2, train_share=0.7).trials(matrix, candidates).where("iteration = 1")
     training = in_train(matrix.keys, 1, 0.7)
     for trial in trials.collect():
-        held_out = candidates[trial.candidate].fit(matrix.where(training)).score(matrix.where(~training))
+        model = candidates[trial.candidate].fit(matrix.where(training))
+        held_out = model.score(matrix.where(~training))
         labels = column_of(held_out, "label")
         assert (trial.n_train, trial.n_test) == (400 - len(labels), len(labels))
         assert trial.auc == pytest.approx(pairwise_auc(labels, column_of(held_out)))
@@ -64,7 +65,7 @@ def test_a_single_positive_cannot_be_on_both_sides(spark):
     summary = summarize(CrossValidation(4).trials(matrix, {"bayes": NaiveBayes()}))
     assert rows_of(summary.select("auc", "selected")) == [(None, False)] * 4
     with pytest.raises(ValueError, match="no split"):
-        winner(summary)
+        select_model(matrix, {"bayes": NaiveBayes()})
 
 
 def test_a_restart_fits_only_what_is_missing_for_these_rows(spark, tmp_path):

@@ -32,7 +32,7 @@ def test_descriptions_are_one_json_document_with_explicit_nulls(spark, tmp_path)
     described = small_table(spark, [(9, 2**40, None, 0.0), (4, 7, 'é "x"\n\\', 0.5)], DESCRIBED)
     with settings(spark, MANY_PARTS):
         reports.write_feature_descriptions(described, str(tmp_path))
-    fixed = {"value_column": None, "reference_column": None, "function": "count", "time_range": None}
+    fixed = dict(value_column=None, reference_column=None, function="count", time_range=None)
     entries = [
         {"id": 4, "name": 7, "description": 'é "x"\n\\', "weight": 0.5, "concept_codes": [7]},
         {"id": 9, "name": 2**40, "description": None, "weight": 0.0, "concept_codes": [2**40]},

@@ -1,4 +1,5 @@
 import csv
+import gzip
 import math
 
 import numpy as np
@@ -53,7 +54,9 @@ def test_text_survives_in_a_file_with_windows_line_ends_and_a_byte_order_mark(sp
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     folder = write_files(tmp_path, a="id,text\n1,a\n", b="text,x,id\nb,?,2\n", c="id\n3\n", d="")
-    assert rows_of(CsvDataset.at(spark, folder).read(NOTE)) == [(1, "a"), (2, "b"), (3, None)]
+    (tmp_path / "e.csv.gz").write_bytes(gzip.compress(b"text,id\ne,5\n"))
+    read = CsvDataset.at(spark, folder).read(NOTE)
+    assert rows_of(read) == [(1, "a"), (2, "b"), (3, None), (5, "e")]
 
 
 def test_numbers_are_read_however_they_are_spelt(spark, tmp_path):
@@ -84,6 +87,7 @@ def test_ingest_keeps_useful_columns_with_values_and_replaces_on_rerun(spark, tm
         person="location_id,person_id,time_of_birth,year_of_birth\n9,1,,1950\n9,2,,\n",
         death="person_id,death_date,death_type_concept_id\n1,,\n1,,\n",
         measurement="measurement_id,person_id\n",
+        observation="",
     )
     output = str(tmp_path / "out")
     ingest_delivery(spark, delivery, output, all_columns=True)
@@ -102,7 +106,10 @@ def test_ingest_follows_a_site_catalogue(spark, tmp_path):
     catalogue = "TabNam,ColNam,Useful\nperson,person_id,TRUE\nperson,ward,TRUE\nperson,bed,FALSE\n"
     folder = write_files(tmp_path, person="person_id,ward,bed\n1,east,2\n", columns=catalogue)
     profile = ingest_delivery(spark, folder, f"{folder}/out", f"{folder}/columns.csv")
-    assert rows_of(profile) == [("person", "person_id", 1, 1, 1, None), ("person", "ward", 1, 1, 1, 4)]
+    assert rows_of(profile) == [
+        ("person", "person_id", 1, 1, 1, None),
+        ("person", "ward", 1, 1, 1, 4),
+    ]
 
 
 def test_ingest_of_nothing_gives_an_empty_profile(spark, tmp_path):
@@ -132,8 +139,8 @@ def test_allow_list_file_restricts_only_the_columns_in_its_header(spark, tmp_pat
 def test_derived_allow_lists_can_be_applied(spark, awkward_dir, tmp_path):
     derived = rows_of(derive_concept_allow_lists(spark, awkward_dir, str(tmp_path), threshold=60))
     bags = allow_listed_feature_bags(spark, awkward_dir, str(tmp_path))
-    unlisted = "'year_of_birth', 'gender_concept_id', 'ethnicity_concept_id', 'visit_type_concept_id'"
-    listed = bags.where(f"feature_col NOT IN ({unlisted})").groupBy("feature_col", "feature_val")
+    unlisted = bags.feature_col.rlike("^(year_of_birth|gender|ethnicity|visit_type)")
+    listed = bags.where(~unlisted).groupBy("feature_col", "feature_val")
     assert rows_of(listed.count()) == sorted(row[1:4] for row in derived) != []
     assert (tmp_path / "all_concepts.csv").exists()
 

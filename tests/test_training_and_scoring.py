@@ -13,6 +13,8 @@ from wardlens.learn.saving import SavedModel
 from wardlens.plans import explanations, labels_sql, scoring, training
 from wardlens.plans.features_sql import FEATURE_DICTIONARY
 
+FEATURE_FILES = ("features", "feature_weights")
+
 
 @pytest.fixture(autouse=True)
 def few_short_candidates(monkeypatch):
@@ -97,9 +99,11 @@ def test_mortality_model_uses_allowed_features_and_writes_them(spark, medium_dir
     assert weights.weight.sum() == pytest.approx(1) and weights.auc.min() > 0.7
     assert not weights.feature_col.str.startswith("device").any()
     listed = run_sql("FROM concept WHERE allow_list = 'race_concept_id'", medium_dir)["concept_id"]
-    assert set(weights.feature_val[weights.feature_col == "race_concept_id"]) <= set(listed.to_pylist())
-    assert (tmp_path / "features.csv").read_text().split() == [f"{v},{v}" for v in weights.feature_val]
-    assert [*map(float, (tmp_path / "feature_weights.csv").read_text().split())] == [*weights.weight]
+    races = weights.feature_val[weights.feature_col == "race_concept_id"]
+    assert set(races) <= set(listed.to_pylist())
+    lines = {name: (tmp_path / f"{name}.csv").read_text().split() for name in FEATURE_FILES}
+    assert lines["features"] == [f"{value},{value}" for value in weights.feature_val]
+    assert list(map(float, lines["feature_weights"])) == list(weights.weight)
     scores = scoring.infer_mortality_scores(spark, medium_dir, str(tmp_path))
     assert auc_against(scores, labels_sql.DEATH_LABELS, medium_dir) > 0.7
 
@@ -160,7 +164,7 @@ def test_training_fails_on_a_single_class(spark, tmp_path, train):
         tmp_path,
         person=[{"person_id": 1}],
         goldstandard=[{"person_id": 1, "status": 0}],
-        class_matrix=[{"row_id": 1, "folder": "train", "class_file": "alive", "features": [1] * 48}],
+        class_matrix=[dict(row_id=1, folder="train", class_file="alive", features=[1] * 48)],
     )
     with pytest.raises(ValueError, match="both positive and negative"):
         train(spark, folder)

@@ -32,7 +32,8 @@ def grow(tests, rows, depth, cost, min_gain):
         return None, [rows]
     best = int(np.argmax(gains >= gains.max() - 1e-12))
     sides = rows & tests[:, best], rows & ~tests[:, best]
-    return best, [leaf for side in sides for leaf in grow(tests, side, depth - 1, cost, min_gain)[1]]
+    (_, passing), (_, failing) = (grow(tests, side, depth - 1, cost, min_gain) for side in sides)
+    return best, passing + failing
 
 
 def plain_adaboost(present, labels, n_trees):
@@ -58,8 +59,8 @@ def plain_gradient_boosting(tests, labels, learner):
     log_odds = np.full(len(labels), np.log(weights @ labels / (weights @ (1 - labels))))
 
     def sums(rows):
-        predicted = sigmoid(log_odds[rows])
-        return weights[rows] @ (labels[rows] - predicted), weights[rows] @ (predicted - predicted**2)
+        predicted, own = sigmoid(log_odds[rows]), weights[rows]
+        return own @ (labels[rows] - predicted), own @ (predicted - predicted**2)
 
     def loss(rows):
         pull, hessian = sums(rows)
@@ -113,7 +114,8 @@ def test_gradient_boosting_on_signed_numbers_equals_the_plain_version(spark):
 def test_overlapping_trees_generalise_as_well_as_consecutive_ones(spark):
     present, labels = noisy_presence(3000, width=40)
     train, test = matrix_of(spark, present[:1000], labels[:1000]), matrix_of(spark, present[1000:])
-    learners = [kind(25, 3, overlap=o) for kind in (GradientBoosting, AdaBoost) for o in (True, False)]
+    kinds = (GradientBoosting, AdaBoost)
+    learners = [kind(25, 3, overlap=overlap) for kind in kinds for overlap in (True, False)]
     aucs = [pairwise_auc(labels[1000:], scores) for scores in scores_of(learners, train, test)]
     assert min(aucs) > 0.85
     assert aucs[::2] == pytest.approx(aucs[1::2], abs=0.01)

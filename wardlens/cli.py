@@ -46,7 +46,7 @@ def lag_list(text: str) -> list[int]:
     return [int(lag) for lag in text.split(",")]
 
 
-# How to parse a parameter, by its annotation. Parameters of other types can be set from Python only.
+# How to parse a parameter, by its annotation. Those of other types can only be set from Python.
 OPTION_TYPES = {
     "str": {},
     "str | None": {},
@@ -73,11 +73,11 @@ def jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardlens", description="Risk models from clinical tables")
+    parser = argparse.ArgumentParser("wardlens", description="Risk models from clinical tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        purpose = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation in OPTION_TYPES:

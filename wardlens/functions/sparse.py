@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +47,13 @@ class SparseRows:
         return SparseRows(offsets, self.columns[entries], values)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut to at most ``n_rows`` rows, for work that takes much memory per row."""
+    for batch in batches:
+        for start in range(0, len(batch), n_rows):
+            yield batch.slice(start, n_rows)
+
+
 def spans(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The ranges ``starts[i]:stops[i]``, one after the other."""
     lengths = stops - starts

@@ -82,6 +82,15 @@ def fit_all(learners: Iterable[Learner], matrix: Matrix) -> dict[Learner, Model]
     return fitted
 
 
+def sharing_work(learners: Iterable[Learner]) -> list[list[Learner]]:
+    """The learners in groups that are best fitted at once, as they start from the same families."""
+
+    def foundations(learner: Learner) -> frozenset:
+        return frozenset(one.fit_together for one in _with_parts([learner]) if not one.parts)
+
+    return grouped(dict.fromkeys(learners), foundations)
+
+
 def score_all(models: Sequence[Model], matrix: Matrix, column: str = "scores") -> Matrix:
     """Add the scores of all models, in their order, as the array ``column``."""
     families = grouped(range(len(models)), lambda position: models[position].score_together)
@@ -97,11 +106,6 @@ def score_all(models: Sequence[Model], matrix: Matrix, column: str = "scores") -
     return matrix.with_rows(matrix.rows.withColumn(column, scores).drop(*names))
 
 
-def class_sizes(matrix: Matrix) -> tuple[int, int]:
-    """The number of rows with label 0 and with label 1."""
-    return tuple(matrix.rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-
-
 def per_row(matrix: Matrix, compute: Callable[[SparseRows], np.ndarray]) -> Column:
     """An array column from a function that turns a batch of rows into a row of numbers each."""
     ship_package(matrix.spark)

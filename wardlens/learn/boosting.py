@@ -17,7 +17,7 @@ import numpy as np
 
 from wardlens.learn.base import sigmoid
 from wardlens.learn.passes import Block, State, Sums, Update
-from wardlens.learn.splits import TIE, Choice, SplitRule, Splits, Tests
+from wardlens.learn.splits import TIE, Choice, Histograms, SplitRule, Splits, Tests
 from wardlens.learn.trees import Nursery, Route, Tree, TreeEnsemble, TreeLearner
 
 Loss = Callable[[np.ndarray, State], np.ndarray]
@@ -73,15 +73,19 @@ class AdaBoostModel(TreeEnsemble):
 class _BoostingStep:
     loss: Loss
     rule: SplitRule
-    choice: Choice
+    histograms: Histograms
     growing: list[Route]
 
-    def measure(self, block: Block, margins: State) -> Sums:
-        trees = [(route.leaves(block.inputs), route.n_leaves) for route in self.growing]
-        return block.inputs.histograms(self.choice, self.loss(block.labels, margins), trees)
+    def start(self) -> Sums:
+        return self.histograms.empty()
+
+    def add(self, sums: Sums, block: Block, margins: State) -> None:
+        leaves = (route.leaves(block.inputs) for route in self.growing)
+        self.histograms.add(sums, block.inputs, self.loss(block.labels, margins), leaves)
 
     def conclude(self, sums: Sums) -> list[Splits]:
-        return [self.rule.best(histogram, self.choice) for histogram in sums]
+        choice = self.histograms.choice
+        return [self.rule.best(histogram, choice) for histogram in Histograms.per_tree(sums)]
 
 
 class _BoostingFit:
@@ -107,7 +111,9 @@ class _BoostingFit:
             self.growing.append(Tree())
         if not self.growing:
             return None
-        return _BoostingStep(*self.objective(number), [tree.route for tree in self.growing])
+        loss, rule, choice = self.objective(number)
+        histograms = Histograms(choice, [len(tree.pulls) for tree in self.growing])
+        return _BoostingStep(loss, rule, histograms, [tree.route for tree in self.growing])
 
     def apply(self, conclusion: list[Splits]) -> Update | None:
         for tree, splits in zip(self.growing, conclusion):
@@ -144,8 +150,8 @@ class _GradientFit(_BoostingFit):
         )
 
     def finish(self, tree: Tree) -> None:
-        rate, l2 = self.learner.learning_rate, max(self.learner.l2, TIE)
-        tree.values = [rate * pull / (weight + l2) for pull, weight in zip(tree.pulls, tree.weights)]
+        newton_steps = np.array(tree.pulls) / (np.array(tree.weights) + max(self.learner.l2, TIE))
+        tree.values = (self.learner.learning_rate * newton_steps).tolist()
         self.trees.append(tree)
 
 

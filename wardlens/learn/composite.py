@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +62,8 @@ class OnEmbedding(Learner):
         return (self.net,)
 
     def fit_on(self, matrix: Matrix, parts: Sequence[NetModel]) -> OnEmbeddingModel:
-        return OnEmbeddingModel(parts[0], self.final.fit(_embedded(parts[0], matrix).materialized()))
+        (net,) = parts
+        return OnEmbeddingModel(net, self.final.fit(_embedded(net, matrix).materialized()))
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,7 +95,9 @@ class EmbeddingNeighbours(Learner):
         return (self.net,) if self.voter is None else (self.net, self.voter)
 
     @staticmethod
-    def fit_together(learners, matrix, fitted) -> list[Model]:
+    def fit_together(
+        learners: Sequence[EmbeddingNeighbours], matrix: Matrix, fitted: Mapping[Learner, Model]
+    ) -> list[Model]:
         """Variants that differ only in ``k`` share their voters, and later their search."""
         voters = {}
         for learner in learners:

@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 
 from wardlens.learn.passes import Block, State, Sums, Update
-from wardlens.learn.splits import Choice, SplitRule, Splits, Tests
+from wardlens.learn.splits import Choice, Histograms, SplitRule, Splits, Tests
 from wardlens.learn.trees import Nursery, Route, Tree, TreeEnsemble, TreeLearner
 
 # How often a bootstrap sample holds a row (Poisson with mean 1), looked up by 16 random bits.
@@ -59,18 +59,24 @@ class _LevelStep:
     n_leaves: int
     open_leaves: list[int]
 
-    def measure(self, block: Block, leaves: State) -> Sums:
-        copies = _COPIES[(block.draws * np.uint64(self.scrambler)) >> np.uint64(48)]
-        contributions = copies * (2.0 * block.labels - 1 + 1j)
-        # Leaves that can't split any more share one extra slot, which is then left out.
-        n_open = len(self.open_leaves)
-        slots = np.full(self.n_leaves, n_open)
-        slots[self.open_leaves] = range(n_open)
-        tree = (np.broadcast_to(slots[leaves], copies.shape), n_open + 1)
-        return [block.inputs.histograms(self.choice, contributions, [tree])[0][:n_open]]
+    @property
+    def _histograms(self) -> Histograms:
+        """Leaves that can't split any more share one extra slot, which is left out in the end."""
+        return Histograms(self.choice, [len(self.open_leaves) + 1])
+
+    def start(self) -> Sums:
+        return self._histograms.empty()
+
+    def add(self, sums: Sums, block: Block, leaves: State) -> None:
+        copies = _COPIES[(block.draws * np.uint64(self.scrambler) >> 48).view(np.int64)]
+        slots = np.full(self.n_leaves, len(self.open_leaves))
+        slots[self.open_leaves] = range(len(self.open_leaves))
+        row_slots = np.broadcast_to(slots.take(leaves), copies.shape)
+        contributions = copies * np.take([-1 + 1j, 1 + 1j], block.labels)
+        self._histograms.add(sums, block.inputs, contributions, [row_slots])
 
     def conclude(self, sums: Sums) -> Splits:
-        return self.rule.best(sums[0], self.choice)
+        return self.rule.best(sums[0][:-1], self.choice)
 
 
 class _TreeFit:

@@ -1,7 +1,7 @@
 """Feed-forward nets, trained by parameter averaging (McDonald et al. 2010).
 
-In a pass every block runs mini-batch gradient descent from the same weights, and the results are
-averaged. An average moves only as far as one block does, so with many blocks it is carried further
+In a pass every shard runs mini-batch gradient descent from the same weights, and the results are
+averaged. An average moves only as far as one shard does, so with many shards it is carried further
 by momentum (Chen and Huo 2016). The same pass measures the validation loss of its starting weights.
 """
 
@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from wardlens.functions.sparse import SparseRows
-from wardlens.learn.base import Learner, Model, class_sizes, per_row, sigmoid
+from wardlens.learn.base import Learner, Model, per_row, sigmoid
 from wardlens.learn.passes import Block, State, Sums, run_passes
+from wardlens.operators.labels import class_sizes
 from wardlens.operators.matrix import Matrix
 
 LEAKY_SLOPE = 0.01
@@ -25,6 +26,7 @@ MAX_MOMENTUM = 0.9
 # Input weights start small, so that rarely seen features add little noise.
 INPUT_WEIGHT_SCALE = 0.25
 FORWARD_ROWS = 128
+ENTRY_COST = 4
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,11 @@ class NeuralNet(Learner):
     def fit_together(
         learners: Sequence[NeuralNet], matrix: Matrix, fitted: Mapping[Learner, Model]
     ) -> list[Model]:
-        sizes = class_sizes(matrix)
+        sizes = class_sizes(matrix.rows)
         seen = matrix.entries().distinct().toArrow()["feature_id"].to_numpy()
         fits = [_NetFit(net, _initial(net, matrix.width, np.sort(seen), sizes)) for net in learners]
         if any(sizes):
-            run_passes(matrix, fits)
+            run_passes(matrix, fits, entry_cost=ENTRY_COST)
         return [fit.best for fit in fits]
 
 
@@ -114,29 +116,35 @@ class NetModel(Model):
 
 @dataclass(frozen=True)
 class _DescentStep:
+    """The sums are a tally, and the shard's parameters times its number of training rows."""
+
     net: NeuralNet
-    start: NetModel
+    origin: NetModel
     number: int
 
-    def measure(self, block: Block, state: State) -> Sums:
+    def start(self) -> Sums:
+        return [np.array([0.0, 0, 0, 1]), *map(np.zeros_like, self.origin.parameters)]
+
+    def add(self, sums: Sums, block: Block, state: State) -> None:
         aside = _stratified(block.labels, self.net.validation_share)
         validation, training = np.flatnonzero(aside), np.flatnonzero(~aside)
-        predicted = self.start.outputs(block.inputs.take(validation))[:, 0]
+        predicted = self.origin.outputs(block.inputs.take(validation))[:, 0]
         likelihoods = np.where(block.labels[validation] == 1, predicted, 1 - predicted)
-        tally = np.array([-np.log(likelihoods + 1e-15).sum(), len(validation), len(training), 1])
 
-        model = self.start.with_parameters([array.copy() for array in self.start.parameters])
+        _, model, _ = self.conclude(sums)
         random = np.random.default_rng([self.net.seed, self.number, int(block.draws[0])])
         n_batches = max(1, len(training) // self.net.batch_size)
         for batch in np.array_split(random.permutation(training), n_batches):
             self._descend(model, block.inputs.take(batch), block.labels[batch], random)
-        return [tally, *(array * len(training) for array in model.parameters)]
+        sums[0] += [-np.log(likelihoods + 1e-15).sum(), len(validation), len(training), 0]
+        sums[1:] = [array * np.float32(sums[0][2]) for array in model.parameters]
 
     def conclude(self, sums: Sums) -> tuple[float, NetModel, int]:
-        """The starting weights' validation loss, the averaged model, and the number of blocks."""
-        (loss, n_validation, n_training, n_blocks), *parameters = sums
-        averaged = [array / np.float32(n_training) for array in parameters]
-        return loss / max(n_validation, 1), self.start.with_parameters(averaged), int(n_blocks)
+        """The origin's validation loss, the averaged model, and the number of shards."""
+        (loss, n_validation, n_training, n_shards), *weighted = sums
+        parameters = weighted if n_training else self.origin.parameters
+        averaged = [array / np.float32(n_training or 1) for array in parameters]
+        return loss / max(n_validation, 1), self.origin.with_parameters(averaged), int(n_shards)
 
     def _descend(
         self, model: NetModel, rows: SparseRows, labels: np.ndarray, random: np.random.Generator
@@ -182,14 +190,14 @@ class _NetFit:
         return _DescentStep(self.net, self.current, number)
 
     def apply(self, conclusion: tuple[float, NetModel, int]) -> None:
-        loss, averaged, n_blocks = conclusion
+        loss, averaged, n_shards = conclusion
         self.n_passes += 1
         if loss < self.best_loss * (1 - MIN_IMPROVEMENT):
             self.best, self.best_loss, self.best_pass = self.current, loss, self.n_passes
         previous, self.current, self.averaged = self.averaged, averaged, averaged
         # Momentum is dropped as soon as the loss stops falling, which keeps it from overshooting.
-        if n_blocks > 1 and self.best_pass == self.n_passes:
-            momentum = min(1 - 1 / n_blocks, MAX_MOMENTUM)
+        if n_shards > 1 and self.best_pass == self.n_passes:
+            momentum = min(1 - 1 / n_shards, MAX_MOMENTUM)
             pairs = zip(averaged.parameters, previous.parameters)
             self.current = averaged.with_parameters([a + momentum * (a - b) for a, b in pairs])
 

@@ -1,8 +1,8 @@
 """Data-parallel training: many passes over cached blocks of rows, for many models at once.
 
-In a pass, each task adds up statistics over its *shard* of the rows, a tree of ``reduceByKey``
-steps merges the shards' sums, and only the conclusions (splits or weights) are collected. Cores
-that the shards leave idle each take a *lane*: the same shard, for a different part of the models.
+In a pass, each task adds up statistics over its *shard* of the rows, a tree of shuffles merges
+the shards' sums, and only the conclusions (splits or weights) are collected. Cores that the shards
+leave idle each take a *lane*: the same shard, for a different part of the models.
 
 This is the one place that uses RDDs. Training takes hundreds of passes over numpy blocks with
 per-row state, and a DataFrame would plan and convert them anew in each.
@@ -16,7 +16,6 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import count
 from typing import Any, Protocol
 
@@ -30,10 +29,12 @@ from wardlens.operators.matrix import Matrix
 from wardlens.session import ship_package
 from wardlens.storage import materialize
 
-# Sizes in matrix entries. A task holds one block at a time; a shard is worth its shuffle only from
-# about one block on.
-BLOCK_ENTRIES = 500_000
-MAX_SHARD_ENTRIES = 32_000_000
+# Sizes in matrix entries. A task holds one block at a time. A shard is worth shipping its sums from
+# about MIN_SHARD_ENTRIES on, and grows beyond SHARD_ENTRIES only once every core has one.
+BLOCK_ENTRIES = 1_000_000
+MIN_SHARD_ENTRIES = 500_000
+SHARD_ENTRIES = 4_000_000
+MAX_SHARD_ENTRIES = 64_000_000
 FAN_IN = 32
 PASSES_PER_CACHE = 10
 PASSES_PER_CHECKPOINT = 50
@@ -41,6 +42,8 @@ _DRAW_SEED = -1
 
 Sums = list[np.ndarray]
 State = np.ndarray | int
+# The sums of one model over one group of shards, keyed by the numbers of the two.
+Total = tuple[tuple[int, int], Sums]
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,11 @@ Update = Callable[[Block, State], State]
 class Step(Protocol):
     """What one model asks of one pass. It runs in tasks."""
 
-    def measure(self, block: Block, state: State) -> Sums:
-        """Statistics that add up over blocks. ``state`` is the model's per-row state, at first 0."""
+    def start(self) -> Sums:
+        """A shard's statistics before any row. Those of different shards must add up."""
+
+    def add(self, sums: Sums, block: Block, state: State) -> None:
+        """Take a block into ``sums``. ``state`` is the model's per-row state, at first 0."""
 
     def conclude(self, sums: Sums) -> Any:
         """What the model needs to know from the statistics of all rows."""
@@ -76,11 +82,18 @@ class Fit(Protocol):
 
 
 def run_passes(
-    matrix: Matrix, fits: Sequence[Fit], prepare: Callable[[SparseRows], Any] | None = None
+    matrix: Matrix,
+    fits: Sequence[Fit],
+    prepare: Callable[[SparseRows], Any] | None = None,
+    entry_cost: int = 1,
 ) -> None:
-    """Advance all ``fits`` until they finish. ``prepare`` turns a block's rows into its inputs."""
+    """Advance all ``fits`` until they finish.
+
+    ``prepare`` turns a block's rows into its inputs. ``entry_cost`` tells how many times more work
+    an entry is than for a tree, and makes shards that much smaller.
+    """
     ship_package(matrix.spark)
-    n_shards, n_lanes = _layout(matrix, len(fits))
+    n_shards, n_lanes = _layout(matrix, len(fits), entry_cost)
     blocks = _pack(matrix, n_shards, prepare)
     cached = _cache(blocks.context.union([blocks] * n_lanes))
     # Updates wait here and are replayed in each pass, until a new cached copy takes them in.
@@ -119,12 +132,15 @@ class _Lane:
         return pickle.loads(self.packed)
 
 
-def _layout(matrix: Matrix, n_models: int) -> tuple[int, int]:
-    """The number of shards and of lanes. Lanes fill the cores first, as they need no shuffle."""
-    n_entries = matrix.rows.selectExpr("sum(size(feature_ids) + 1)").first()[0] or 1
+def _layout(matrix: Matrix, n_models: int, entry_cost: int) -> tuple[int, int]:
+    """The number of shards and of lanes. Spare cores go to lanes first, which need no shuffle."""
+    work = entry_cost * (matrix.rows.selectExpr("sum(size(feature_ids) + 1)").first()[0] or 1)
     cores = matrix.spark.sparkContext.defaultParallelism
-    worthwhile = min(cores // n_models, n_entries // BLOCK_ENTRIES)
-    n_shards = max(math.ceil(n_entries / MAX_SHARD_ENTRIES), worthwhile)
+    n_shards = max(
+        min(cores // n_models, work // MIN_SHARD_ENTRIES),
+        min(cores, math.ceil(work / SHARD_ENTRIES)),
+        math.ceil(work / MAX_SHARD_ENTRIES),
+    )
     return n_shards, max(1, min(n_models, cores // n_shards))
 
 
@@ -135,8 +151,8 @@ def _pack(matrix: Matrix, n_shards: int, prepare: Callable[[SparseRows], Any] |
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _rebatch(batches, block_entries):
             rows = SparseRows.from_arrow(*(batch[name] for name in inputs))
-            labels, draws = batch["label"].to_numpy(), batch["draw"].to_numpy()
-            block = Block(prepare(rows) if prepare else rows, np.int8(labels), draws.view(np.uint64))
+            labels, draws = np.int8(batch["label"]), batch["draw"].to_numpy().view(np.uint64)
+            block = Block(prepare(rows) if prepare else rows, labels, draws)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     rows = matrix.rows.select(random_key(matrix.keys, _DRAW_SEED).alias("draw"), "label", *inputs)
@@ -158,30 +174,29 @@ def _rebatch(batches: Iterable[pa.RecordBatch], n_entries: int) -> Iterator[pa.R
 
 
 def _run_pass(blocks: RDD, lanes: list[_Lane], n_shards: int) -> list[tuple[int, Any]]:
-    def measure(partition: int, pairs: Iterator[tuple[Block, dict]]) -> Iterator[tuple]:
+    def measure(partition: int, pairs: Iterator[tuple[Block, dict]]) -> Iterator[Total]:
         _spare_imports_from_collection()
         lane, shard = divmod(partition, n_shards)
-        work, totals = lanes[lane].unpack(), {}
+        work = lanes[lane].unpack()
+        totals = {(i, shard): step.start() for i, (step, _) in work.items()}
         for block, states in pairs:
             for i, (step, updates) in work.items():
-                sums = step.measure(block, _replay(updates, block, states.get(i, 0)))
-                totals[i] = _add(totals[i], sums) if i in totals else sums
-        return (((i, shard), sums) for i, sums in totals.items())
+                step.add(totals[i, shard], block, _replay(updates, block, states.get(i, 0)))
+        return iter(totals.items())
 
-    def conclude(totals: Iterator[tuple]) -> Iterator[tuple[int, Any]]:
-        work = {}
-        for (i, _), sums in totals:
-            if i not in work:
-                work |= lanes[i % len(lanes)].unpack()
-            yield i, work[i][0].conclude(sums)
+    def conclude(lane: int, totals: Iterator[Total]) -> Iterator[tuple[int, Any]]:
+        work = lanes[lane].unpack()
+        return ((i, work[i][0].conclude(sums)) for (i, _), sums in totals)
+
+    def reducer(key: tuple[int, int]) -> int:
+        model, group = key
+        return group * len(lanes) + model % len(lanes)
 
     totals, n_groups = blocks.mapPartitionsWithIndex(measure), n_shards
     while n_groups > 1:
         n_groups = math.ceil(n_groups / FAN_IN)
-        totals = totals.map(_regroup).reduceByKey(
-            _add, n_groups * len(lanes), partial(_reducer, n_lanes=len(lanes))
-        )
-    return totals.mapPartitions(conclude).collect()
+        totals = totals.map(_send).partitionBy(n_groups * len(lanes), reducer).mapPartitions(_merge)
+    return totals.mapPartitionsWithIndex(conclude).collect()
 
 
 def _catch_up(blocks: RDD, lanes: list[_Lane], n_shards: int, checkpoint: bool) -> RDD:
@@ -210,18 +225,22 @@ def _replay(updates: list[Update], block: Block, state: State) -> State:
     return state
 
 
-def _regroup(total: tuple[tuple[int, int], Sums]) -> tuple[tuple[int, int], Sums]:
+def _send(total: Total) -> tuple:
+    """Address sums to the next larger group, without the zeros that fill deep trees' histograms."""
     (model, group), sums = total
-    return (model, group // FAN_IN), sums
-
-
-def _reducer(key: tuple[int, int], n_lanes: int) -> int:
-    model, group = key
-    return group * n_lanes + model % n_lanes
-
-
-def _add(left: Sums, right: Sums) -> Sums:
-    return [a + b for a, b in zip(left, right)]
+    masks = ((array, array != 0) for array in sums)
+    return (model, group // FAN_IN), [(a.shape, np.packbits(mask), a[mask]) for a, mask in masks]
+
+
+def _merge(received: Iterator[tuple]) -> Iterator[Total]:
+    _spare_imports_from_collection()
+    totals = {}
+    for key, arrays in received:
+        if key not in totals:
+            totals[key] = [np.zeros(shape, values.dtype) for shape, _, values in arrays]
+        for total, (_, mask, values) in zip(totals[key], arrays):
+            total.reshape(-1)[np.flatnonzero(np.unpackbits(mask).view(bool))] += values
+    return iter(totals.items())
 
 
 def _spare_imports_from_collection() -> None:

@@ -88,8 +88,9 @@ def _encode(value: Any, folder: str) -> Any:
         value.save(storage.join(folder, name))
         return {"class": kind, "saved": name}
     if dataclasses.is_dataclass(value):
-        fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
-        return {"class": kind, "fields": {key: _encode(item, folder) for key, item in fields.items()}}
+        keys = (field.name for field in dataclasses.fields(value))
+        fields = {key: _encode(getattr(value, key), folder) for key in keys}
+        return {"class": kind, "fields": fields}
     return value
 
 

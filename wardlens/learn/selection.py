@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.sampling import DEFAULT_TRAIN_SHARE, in_train
-from wardlens.learn.base import Learner, class_sizes, fit_all, score_all
+from wardlens.learn.base import Learner, Model, fit_all, score_all, sharing_work
 from wardlens.operators.auc import mark_best, roc_auc
+from wardlens.operators.labels import class_sizes
 from wardlens.operators.matrix import Matrix
 from wardlens.operators.risk import risk_from_years
 from wardlens.session import concurrently, small_table
@@ -22,7 +24,9 @@ from wardlens.sinks.upserts import UpsertTable
 Judge = Callable[[DataFrame], DataFrame]
 Outcome = tuple[int, int, float | None]
 
+_RESULT_COLUMNS = ("target", "candidate", "n_records", "n_positive", "auc", "selected")
 _OUTCOME_SCHEMA = "n_train BIGINT, n_test BIGINT, auc DOUBLE"
+_JOURNAL_SCHEMA = f"trial STRING, {_OUTCOME_SCHEMA}"
 
 
 @dataclass(frozen=True)
@@ -46,30 +50,31 @@ class CrossValidation:
         """
         journal = _Journal(matrix, self.train_share, self.results_dir)
 
-        def run(iteration: int) -> dict[Learner, Outcome]:
-            outcomes = journal.recall(iteration, candidates.values())
-            missing = [one for one in dict.fromkeys(candidates.values()) if one not in outcomes]
-            if missing:
-                fresh = dict(zip(missing, self._evaluate(matrix, missing, iteration, judge)))
-                journal.record(iteration, fresh)
-                outcomes |= fresh
-            return outcomes
-
-        splits = concurrently(matrix.spark, run, range(self.n_splits))
+        def run(work: tuple[int, list[Learner]]) -> None:
+            journal.record(*work, self._evaluate(matrix, *work, judge))
+
+        missing = [
+            (iteration, learners)
+            for iteration in range(self.n_splits)
+            for learners in sharing_work(
+                one for one in candidates.values() if journal.outcome(iteration, one) is None
+            )
+        ]
+        concurrently(matrix.spark, run, missing)
         rows = (
-            (position, name, iteration, *outcomes[learner])
+            (position, name, iteration, *journal.outcome(iteration, learner))
             for position, (name, learner) in enumerate(candidates.items())
-            for iteration, outcomes in enumerate(splits)
+            for iteration in range(self.n_splits)
         )
         schema = f"position INT, candidate STRING, iteration INT, {_OUTCOME_SCHEMA}"
         return small_table(matrix.spark, rows, schema)
 
     def _evaluate(
-        self, matrix: Matrix, learners: list[Learner], iteration: int, judge: Judge | None
+        self, matrix: Matrix, iteration: int, learners: list[Learner], judge: Judge | None
     ) -> list[Outcome]:
         training = in_train(matrix.keys, iteration, self.train_share)
         train, test = matrix.where(training), matrix.where(~training)
-        train_sizes, n_test = class_sizes(train), test.rows.count()
+        train_sizes, n_test = class_sizes(train.rows), test.rows.count()
         aucs = {}
         if all(train_sizes):
             fitted = fit_all(learners, train)
@@ -82,26 +87,67 @@ class CrossValidation:
 
 def summarize(trials: DataFrame) -> DataFrame:
     """Add mean_auc, std_auc and selected. The best mean wins whatever its spread; ties go last."""
-    candidate = Window.partitionBy("position")
     # Summing in the order of the splits gives candidates with equal results exactly equal means.
-    in_order = candidate.orderBy("iteration").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    spread = {"mean_auc": F.avg("auc").over(in_order), "std_auc": F.stddev_pop("auc").over(in_order)}
-    return mark_best(trials.coalesce(1).withColumns(spread), "position", "mean_auc")
+    in_order = Window.partitionBy("position").orderBy("iteration")
+    splits = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spread = {"mean_auc": F.avg("auc").over(splits), "std_auc": F.stddev_pop("auc").over(splits)}
+    return mark_best(trials.withColumns(spread), "position", "mean_auc")
 
 
-def winner(summary: DataFrame) -> Row:
-    """A row of the selected candidate."""
-    selected = summary.where("selected").first()
-    if selected is None:
-        raise ValueError("no split has both classes on both sides, so no candidate can be judged")
-    return selected
+@dataclass(frozen=True)
+class Target:
+    """A matrix with one way to label it and, if not by its own rows, to judge scores on it."""
+
+    matrix: Matrix
+    judge: Judge | None = None
 
 
-def require_both_classes(matrix: Matrix) -> None:
-    if not all(class_sizes(matrix)):
+@dataclass(frozen=True)
+class Selection:
+    """The results of ``compare``, the winner's row among them, and its model."""
+
+    results: DataFrame
+    best: Row
+    model: Model
+
+
+def compare(
+    targets: Mapping[str, Target], candidates: Mapping[str, Learner], validation: CrossValidation
+) -> DataFrame:
+    """target, candidate, n_records, n_positive, auc (the mean) and selected, for all pairings."""
+
+    def trials_of(index: int) -> DataFrame:
+        name, target = list(targets.items())[index]
+        trials = validation.trials(target.matrix, candidates, target.judge)
+        position = F.col("position") + index * len(candidates)
+        return _with_target(trials.withColumn("position", position), name, target)
+
+    spark = next(iter(targets.values())).matrix.spark
+    trials = reduce(DataFrame.union, concurrently(spark, trials_of, range(len(targets))))
+    summary = summarize(trials).where("iteration = 0")
+    return summary.withColumn("auc", F.col("mean_auc")).select(*_RESULT_COLUMNS)
+
+
+def select_model(
+    targets: Matrix | Mapping[str, Target],
+    candidates: Mapping[str, Learner],
+    validation: CrossValidation = CrossValidation(),
+) -> Selection:
+    """Compare the candidates and refit the winner on all rows; without splits, fit the first."""
+    targets = {"": Target(targets)} if isinstance(targets, Matrix) else targets
+    if not any(all(class_sizes(target.matrix.rows)) for target in targets.values()):
         raise ValueError("training needs both positive and negative records")
+    if validation.n_splits:
+        results = compare(targets, candidates, validation)
+    else:
+        name, target = next(iter(targets.items()))
+        schema = "candidate STRING, auc DOUBLE, selected BOOLEAN"
+        untried = small_table(target.matrix.spark, [(next(iter(candidates)), None, True)], schema)
+        results = _with_target(untried, name, target).select(*_RESULT_COLUMNS)
+    best = results.where("selected").first()
+    if best is None:
+        raise ValueError("no split has both classes on both sides, so no candidate can be judged")
+    return Selection(results, best, candidates[best.candidate].fit(targets[best.target].matrix))
 
 
 def rise_in_risk(max_lag: int) -> Judge:
@@ -114,28 +160,34 @@ def rise_in_risk(max_lag: int) -> Judge:
     return judge
 
 
+def _with_target(results: DataFrame, name: str, target: Target) -> DataFrame:
+    negatives, positives = class_sizes(target.matrix.rows)
+    counts = (f"{negatives + positives}L AS n_records", f"{positives}L AS n_positive")
+    return results.selectExpr("*", *counts).withColumn("target", F.lit(name))
+
+
 class _Journal:
-    """Stored outcomes, keyed by a digest of the rows, the split and the learner's settings."""
+    """Finished trials by a digest of the rows, the split and the learner's settings."""
 
     def __init__(self, matrix: Matrix, train_share: float, folder: str | None):
-        self.table, self.known, self.lock = None, {}, threading.Lock()
-        self.context = ""
+        self._lock = threading.Lock()
+        self._table, self._outcomes, self._context = None, {}, ""
         if folder is not None:
-            schema = f"trial STRING, {_OUTCOME_SCHEMA}"
-            self.table = UpsertTable(matrix.spark, folder, schema, ("trial",))
-            self.known = {trial: tuple(outcome) for trial, *outcome in self.table.read().collect()}
+            self._table = UpsertTable(matrix.spark, folder, _JOURNAL_SCHEMA)
+            self._outcomes = {row.trial: row[1:] for row in self._table.read().collect()}
             content = F.bit_xor(F.xxhash64(*matrix.rows.columns))
-            self.context = f"{matrix.rows.agg(content).first()[0]}/{train_share}"
+            self._context = f"{matrix.rows.agg(content).first()[0]}/{train_share}"
 
-    def recall(self, iteration: int, learners) -> dict[Learner, Outcome]:
-        keys = {learner: self._key(iteration, learner) for learner in learners}
-        return {learner: self.known[key] for learner, key in keys.items() if key in self.known}
+    def outcome(self, iteration: int, learner: Learner) -> Outcome | None:
+        return self._outcomes.get(self._trial(iteration, learner))
 
-    def record(self, iteration: int, outcomes: Mapping[Learner, Outcome]) -> None:
-        if self.table is not None:
-            rows = [(self._key(iteration, one), *outcome) for one, outcome in outcomes.items()]
-            with self.lock:
-                self.table.upsert(small_table(self.table.spark, rows, self.table.schema).coalesce(1))
+    def record(self, iteration: int, learners: list[Learner], outcomes: Sequence[Outcome]) -> None:
+        trials = [self._trial(iteration, learner) for learner in learners]
+        with self._lock:
+            self._outcomes.update(zip(trials, outcomes))
+            if self._table is not None:
+                rows = ((trial, *outcome) for trial, outcome in zip(trials, outcomes))
+                self._table.upsert(small_table(self._table.spark, rows, _JOURNAL_SCHEMA))
 
-    def _key(self, iteration: int, learner: Learner) -> str:
-        return hashlib.sha256(f"{self.context}/{iteration}/{learner!r}".encode()).hexdigest()
+    def _trial(self, iteration: int, learner: Learner) -> str:
+        return hashlib.sha256(f"{self._context}/{iteration}/{learner!r}".encode()).hexdigest()

@@ -10,6 +10,8 @@ weight. They travel as the real and imaginary part of one complex number, which
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -73,7 +75,7 @@ class Tests:
 
     def on_columns(self, columns: np.ndarray) -> Choice:
         """All tests on the given ascending columns."""
-        tests = spans(*(np.searchsorted(self.keys, bound << 33) for bound in (columns, columns + 1)))
+        tests = spans(*np.searchsorted(self.keys, [columns << 33, (columns + 1) << 33]))
         return Choice(np.int32(tests), np.int8(self.ladder_ends[tests] - tests))
 
     def index(self, rows: SparseRows) -> Postings:
@@ -109,32 +111,56 @@ class Postings:
     def passing(self, test: int) -> np.ndarray:
         return self.rows[self.starts[test] : self.stops[test]].astype(np.intp)
 
-    def histograms(
-        self, choice: Choice, contributions: np.ndarray, trees: list[tuple[np.ndarray, int]]
-    ) -> list[np.ndarray]:
-        """For each tree, given as its rows' leaves and its leaf count, the sums by leaf and test.
-
-        A last column holds each leaf's total.
-        """
+    def entries(self, choice: Choice) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry filed under one of the chosen tests, its row and that test's position."""
         if choice not in self._entries:
             starts, stops = self.starts[choice.tests], self.starts[choice.tests + 1]
             slots = np.repeat(np.arange(len(starts)), stops - starts)
             self._entries[choice] = self.rows[spans(starts, stops)].astype(np.intp), slots
-        rows, slots = self._entries[choice]
-        width, per_entry, cells = len(choice.tests) + 1, contributions[rows], np.empty_like(rows)
-        histograms = []
-        for bundle in _bundles(trees):
-            leaves, shape = zip(*bundle)
-            firsts = np.ravel_multi_index(leaves, shape) * width
+        return self._entries[choice]
+
+
+@dataclass(frozen=True)
+class Histograms:
+    """The sums by leaf and chosen test for some trees, with each leaf's total in a last column.
+
+    Small trees share one joint histogram, which a single sweep over the entries fills.
+    """
+
+    choice: Choice
+    leaf_counts: list[int]
+
+    def empty(self) -> list[np.ndarray]:
+        shapes: list[list[int]] = []
+        for n_leaves in self.leaf_counts:
+            if not shapes or math.prod(shapes[-1]) * n_leaves > JOINT_LEAVES:
+                shapes.append([])
+            shapes[-1].append(n_leaves)
+        return [np.zeros((*shape, len(self.choice.tests) + 1), complex) for shape in shapes]
+
+    def add(
+        self,
+        joints: list[np.ndarray],
+        postings: Postings,
+        contributions: np.ndarray,
+        leaves_by_tree: Iterable[np.ndarray],
+    ) -> None:
+        rows, slots = postings.entries(self.choice)
+        trees, per_entry, cells = iter(leaves_by_tree), contributions[rows], np.empty_like(rows)
+        for joint in joints:
+            *shape, width = joint.shape
+            firsts = np.ravel_multi_index([next(trees) for _ in shape], shape) * width
             np.take(firsts, rows, out=cells, mode="wrap")
             cells += slots
-            joint = np.zeros((*shape, width), complex)
             np.add.at(joint.reshape(-1), cells, per_entry)
             np.add.at(joint.reshape(-1), firsts + (width - 1), contributions)
-            for own in range(len(shape)):
-                others = tuple(axis for axis in range(len(shape)) if axis != own)
-                histograms.append(joint.sum(axis=others) if others else joint)
-        return histograms
+
+    @staticmethod
+    def per_tree(joints: list[np.ndarray]) -> Iterator[np.ndarray]:
+        for joint in joints:
+            for own in range(joint.ndim - 1):
+                others = tuple(axis for axis in range(joint.ndim - 1) if axis != own)
+                yield joint.sum(axis=others) if others else joint
 
 
 @dataclass(frozen=True)
@@ -175,25 +201,14 @@ class SplitRule:
         tied = np.flatnonzero(fits >= needed[leaves])
         chosen = tied[np.unique(leaves[tied], return_index=True)[1]]
         gains = (fits[chosen] - unsplit[leaves[chosen]]) / 2
-        found = (totals, leaves[chosen], choice.tests[cells[chosen] % width], gains, passing[chosen])
+        tests = choice.tests[cells[chosen] % width]
+        found = (totals, leaves[chosen], tests, gains, passing[chosen])
         return Splits(*(array.tolist() for array in found))
 
     def _fit(self, sums: np.ndarray) -> np.ndarray:
         return np.square(sums.real) / (np.maximum(sums.imag, self.min_weight) + self.l2)
 
 
-def _bundles(trees: list[tuple[np.ndarray, int]]) -> list[list[tuple[np.ndarray, int]]]:
-    """Group small trees, so that one sweep over the entries fills a joint histogram for them."""
-    bundles, size = [], JOINT_LEAVES + 1
-    for leaves, n_leaves in trees:
-        size *= n_leaves
-        if size > JOINT_LEAVES:
-            bundles.append([])
-            size = n_leaves
-        bundles[-1].append((leaves, n_leaves))
-    return bundles
-
-
 def _keys(columns: np.ndarray, values: np.ndarray | int) -> np.ndarray:
     """Column, sign and magnitude in one integer. A float32's bits already order that way."""
     return columns.astype(np.int64) << 33 | _signed_magnitude(np.asarray(values, np.float32))

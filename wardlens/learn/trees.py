@@ -8,9 +8,10 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from wardlens.functions.sparse import SparseRows
-from wardlens.learn.base import Learner, Model, class_sizes, per_row, sigmoid
+from wardlens.learn.base import Learner, Model, per_row, sigmoid
 from wardlens.learn.passes import Fit, run_passes
 from wardlens.learn.splits import Postings, Splits, Tests
+from wardlens.operators.labels import class_sizes
 from wardlens.operators.matrix import Matrix
 
 
@@ -123,7 +124,7 @@ class TreeLearner(Learner):
     def fit_together(
         learners: Sequence[TreeLearner], matrix: Matrix, fitted: Mapping[Learner, Model]
     ) -> list[Model]:
-        nursery = Nursery(Tests.of(matrix), *class_sizes(matrix))
+        nursery = Nursery(Tests.of(matrix), *class_sizes(matrix.rows))
         harvests = [learner.plant(nursery) for learner in learners]
         if nursery.negatives or nursery.positives:
             run_passes(matrix, list(nursery.fits.values()), nursery.tests.index)

@@ -68,6 +68,11 @@ def lag_list_name(lags: Sequence[int]) -> str:
     return ",".join(map(str, lags))
 
 
+def class_sizes(labelled: DataFrame) -> tuple[int, int]:
+    """The number of rows with label 0 and with label 1."""
+    return tuple(labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+
+
 def with_balanced_weights(labelled: DataFrame) -> DataFrame:
     """Add class_size and the weight that gives both classes the larger one's total weight."""
     sizes = labelled.where("label IN (0, 1)").groupBy("label").agg(F.count("*").alias("class_size"))

@@ -80,7 +80,7 @@ class Matrix:
         return self.with_rows(self.rows.repartition(cores, *self.keys)).materialized()
 
     def entries(self, *carried: str, outer: bool = False) -> DataFrame:
-        """The ``carried`` columns and feature_id per non-zero; ``outer`` keeps empty rows as null."""
+        """The ``carried`` columns and feature_id per non-zero; ``outer`` keeps empty rows too."""
         explode = F.explode_outer if outer else F.explode
         return self.rows.select(*carried, explode("feature_ids").alias("feature_id"))
 
@@ -164,7 +164,7 @@ class Dictionary:
         return Matrix(rows, self.size, matrix.keys)
 
     def counts_in(self, matrix: Matrix, name: str = "n_persons") -> DataFrame:
-        """The entries of the features that ``matrix`` uses, with their number of rows as ``name``."""
+        """The features that ``matrix`` uses, each with its number of rows as ``name``."""
         return self.decode(matrix.entries().groupBy("feature_id").agg(F.count("*").alias(name)))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlens import storage
 from wardlens.operators.features import FEATURE, PERSON
 from wardlens.operators.joins import lookup_join
+from wardlens.operators.labels import class_sizes
 from wardlens.operators.matrix import Matrix
 
 _ABSENT = "log1p(-p_positive) - log1p(-p_negative)"
@@ -35,7 +36,7 @@ class BayesTable:
         cls, labelled_bags: DataFrame, labels: DataFrame, feature: Sequence[str] = FEATURE
     ) -> BayesTable:
         """Fit with add-one smoothing. ``labels`` has a row per record, even a featureless one."""
-        negatives, positives = labels.selectExpr(*(f"count_if(label = {y})" for y in (0, 1))).first()
+        negatives, positives = class_sizes(labels)
         parameters = storage.materialize(
             labelled_bags.groupBy(*feature).agg(
                 F.expr(f"(count_if(label = 1) + 1) / {positives + 2} AS p_positive"),
@@ -76,7 +77,7 @@ class BayesTable:
         return self.parameters.selectExpr(*self.feature, f"{_PRESENT} - ({_ABSENT}) AS weight")
 
     def evidence(self, bags: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
-        """The summed weights of each record in ``bags``; unknown and null features weigh nothing."""
+        """The summed weights of each record in ``bags``; unknown features weigh nothing."""
         weighted = lookup_join(bags, self.weights, self.feature, "left", self.size)
         return weighted.groupBy(*keys).agg(F.expr("coalesce(sum(weight), 0D) AS evidence"))
 
@@ -86,5 +87,5 @@ class BayesTable:
         return self.evidence(bags, keys).select(*keys, log_odds.alias("log_odds"))
 
     def matrix_log_odds(self, matrix: Matrix) -> DataFrame:
-        """The log_odds of every row of a matrix."""
+        """The log_odds of every row of a matrix, for a model from ``fit_matrix``."""
         return self.log_odds(matrix.entries(*matrix.keys, outer=True), matrix.keys)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.sampling import random_key
+from wardlens.functions.sparse import in_slices
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.similarity import Comparer, Directions, Space
 from wardlens.session import ship_package, small_table
@@ -35,6 +36,8 @@ SAMPLE_ROWS_PER_CELL = 64
 TILE_ROWS = 16_384
 MIN_TILE_PAIRS = 4_000_000
 BUFFER_PAIRS = 1_000_000
+ROUTED_ROWS = 1024
+MAX_TASKS = 200_000
 CALIBRATION_QUERIES = 400
 PRECISION = 1e-9
 
@@ -150,7 +153,7 @@ class _Index:
             tiled = placed.selectExpr(*rows.drop("cell").columns, tile)
             # Renaming gives the columns identities of their own, as both sides may share a source.
             tiled = tiled.toDF(*tiled.columns)
-            return tiled.repartitionById(max(1, sum(n_tiles)), "tile").groupBy("tile")
+            return tiled.repartitionById(min(sum(n_tiles) or 1, MAX_TASKS), "tile").groupBy("tile")
 
         def match_tile(asking: pa.Table, offering: pa.Table) -> pa.Table:
             return _best_matches(asking, offering, comparer, k)
@@ -161,7 +164,8 @@ class _Index:
 
     def _cuts(self, n_visits: dict[int, int], cores: int) -> list[tuple[int, int, int]]:
         """Per cell, into how many parts to cut its queries and its base rows."""
-        cells = [(cell, n_visits[cell], n) for cell, n in self.cell_sizes.items() if cell in n_visits]
+        sizes = self.cell_sizes
+        cells = [(cell, n_visits[cell], sizes[cell]) for cell in n_visits if cell in sizes]
         n_pairs = sum(visits * size for _, visits, size in cells)
         side = min(TILE_ROWS, math.sqrt(max(n_pairs / cores, MIN_TILE_PAIRS)))
         return [(c, math.ceil(visits / side), math.ceil(size / side)) for c, visits, size in cells]
@@ -217,24 +221,28 @@ def _no_matches(base: DataFrame) -> DataFrame:
 
 
 def _with_home(rows: DataFrame, space: Space) -> DataFrame:
-    @F.arrow_udf("int")
-    def home(vectors: pa.Array) -> pa.Array:
-        return pa.array(space.home(vectors), pa.int32())
-
-    return rows.withColumn("cell", home("vector"))
+    return _with_column(rows, "cell", "INT", lambda batch: np.int32(space.home(batch["vector"])))
 
 
 def _route(queries: DataFrame, visits: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """Add ``cells``: those that ``visits`` marks in a query's row of a query-by-cell matrix."""
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, cells = np.nonzero(visits(batch))
-            offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, np.int32(cells)))
+    def cell_lists(batch: pa.RecordBatch) -> pa.Array:
+        rows, cells = np.nonzero(visits(batch))
+        offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+        return pa.ListArray.from_arrays(offsets, np.int32(cells))
+
+    return materialize(_with_column(queries, "cells", "ARRAY<INT>", cell_lists))
+
+
+def _with_column(rows: DataFrame, name: str, kind: str, compute: Callable) -> DataFrame:
+    """Add a column from batches so small that a row-by-cell matrix of one fits in memory."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, ROUTED_ROWS):
+            yield batch.append_column(name, pa.array(compute(batch)))
 
-    schema = queries.withColumn("cells", F.lit(None).cast("array<int>")).schema
-    return materialize(queries.mapInArrow(add_cells, schema))
+    return rows.mapInArrow(extend, rows.withColumn(name, F.lit(None).cast(kind)).schema)
 
 
 def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.ListArray:

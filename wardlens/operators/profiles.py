@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.features import FEATURE
+from wardlens.operators.features import FEATURE, distinct_cells
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%, and is near exact on small sets.
 SKETCH_BITS = 14
@@ -63,8 +63,8 @@ def matrix_shapes(cells: DataFrame, person: DataFrame, settings: Mapping[str, Co
     def by_setting(wide: DataFrame, value: str) -> DataFrame:
         return wide.unpivot([], names, "setting", value)
 
-    widths = by_setting(flagged.drop("person_id").distinct().agg(*counts), "width")
-    per_person = flagged.distinct().groupBy("person_id").agg(*counts)
+    widths = by_setting(distinct_cells(flagged.drop("person_id")).agg(*counts), "width")
+    per_person = distinct_cells(flagged).groupBy("person_id").agg(*counts)
     everyone = person.select("person_id").join(per_person, "person_id", "left").fillna(0, names)
     return (
         widths.unionByName(by_setting(everyone, "size"), allowMissingColumns=True)

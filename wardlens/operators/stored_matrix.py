@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens import storage
 from wardlens.operators.features import PERSON, feature_cells
-from wardlens.operators.matrix import DICTIONARY_SCHEMA, Dictionary, build_matrix
+from wardlens.operators.matrix import DICTIONARY_SCHEMA, Dictionary, Matrix
 from wardlens.sinks.upserts import UpsertTable
 from wardlens.sources.extract import Tables
 
@@ -29,20 +29,27 @@ class StoredMatrix:
         return Dictionary(entries, entries.count())
 
     def rows(self, delivery: str) -> DataFrame:
-        """person_id, feature_ids, and as n_added how many came with ``delivery``, the latest one."""
+        """person_id, feature_ids, and as n_added how many came with the latest ``delivery``."""
         n_added = F.when(F.col("delivery") == delivery, F.col("n_added")).otherwise(0)
         return self._rows.read().select("person_id", "feature_ids", n_added.alias("n_added"))
 
     def merge(self, tables: Tables, delivery: str) -> None:
         """Add a delivery's persons, and its events of any known person; earlier ones aren't read.
 
-        New features are numbered on from the end of the dictionary, and only changed rows are
-        written. The dictionary is stored before the rows that use it, and both steps add only what
-        is missing. A merge can therefore be repeated, whether it finished or stopped halfway.
+        New features are numbered on from the end of the dictionary, and only the rows of the
+        delivery's persons are shuffled and written. The dictionary is stored before the rows that
+        use it, and both steps add only what is missing. A merge can therefore be repeated, whether
+        it finished or stopped halfway.
         """
-        stored = self._rows.read().selectExpr("person_id", "feature_ids AS stored_ids")
-        persons = tables["person"].select("person_id").union(stored.select("person_id")).distinct()
-        delivered, numbering = build_matrix(feature_cells(tables), persons)
+        cells = feature_cells(tables)
+        numbering = Dictionary.of(cells)
+        listed = tables["person"].selectExpr("person_id", "true AS listed")
+        mentioned = listed.join(numbering.matrix(cells).rows, "person_id", "full")
+        mentioned = storage.materialize(mentioned)
+        stored = self._rows.read(mentioned).selectExpr("person_id", "feature_ids AS stored_ids")
+        rows = mentioned.join(stored, "person_id", "left").where("listed OR stored_ids IS NOT NULL")
+        rows = storage.materialize(rows)
+        delivered = Matrix(rows.select("person_id", "feature_ids"), numbering.size)
 
         added = self.dictionary().additions(numbering.counts_in(delivered))
         if added.size:
@@ -52,7 +59,7 @@ class StoredMatrix:
         merged = (
             self.dictionary()
             .recode(delivered, numbering)
-            .rows.join(stored, "person_id", "left")
+            .rows.join(rows.select("person_id", "stored_ids"), "person_id")
             .withColumn("new_ids", F.expr(f"array_except(feature_ids, {known})"))
         )
         changed = merged.where("stored_ids IS NULL OR size(new_ids) > 0").select(

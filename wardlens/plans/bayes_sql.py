@@ -38,7 +38,8 @@ NAIVE_BAYES_SCORES = f"{_STATUS_MODEL} SELECT *, {_SCORE} FROM scored"
 YEARLY_NAIVE_BAYES_RISK = f"""
 WITH {YEARS}, {DEATHS},
     labelled AS (
-        SELECT person_id, event_year, coalesce(death_year - event_year IN (0, 1), false)::INT AS label
+        SELECT person_id, event_year,
+            coalesce(death_year - event_year IN (0, 1), false)::INT AS label
         FROM person_years JOIN deaths USING (person_id)
     ),
     {_fitted("labelled", "year_bags", "person_id, event_year")},

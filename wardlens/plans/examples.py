@@ -8,12 +8,13 @@ from wardlens.operators.features import (
     MORTALITY_COLUMNS,
     PERSON_YEAR,
     YEARLY_COLUMNS,
+    distinct_cells,
     feature_cells,
     person_year_bags,
 )
 from wardlens.operators.labels import death_labels, labelled_persons, lagged_label, person_status
 from wardlens.operators.matrix import Dictionary, Matrix, build_matrix
-from wardlens.sources.allow_lists import AllowLists
+from wardlens.sources.allow_lists import read_allow_lists
 from wardlens.sources.extract import Tables
 
 
@@ -27,10 +28,13 @@ def population_examples(tables: Tables) -> tuple[Matrix, Dictionary]:
     return build_matrix(feature_cells(tables), person_status(tables))
 
 
-def mortality_examples(tables: Tables, allow_lists: AllowLists) -> tuple[Matrix, Dictionary]:
+def mortality_examples(
+    tables: Tables, allow_list_dir: str | None = None
+) -> tuple[Matrix, Dictionary]:
     """All persons with whether they died. Allow-lists act through the dictionary alone."""
     cells = feature_cells(tables, MORTALITY_COLUMNS)
-    dictionary = Dictionary.of(allow_lists.keep(cells.drop("person_id").distinct()))
+    vocabulary = distinct_cells(cells.drop("person_id"))
+    dictionary = Dictionary.of(read_allow_lists(tables, allow_list_dir).keep(vocabulary))
     labels = death_labels(tables).drop("death_year")
     return dictionary.matrix(cells, labels).materialized(), dictionary
 

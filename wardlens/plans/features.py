@@ -37,7 +37,7 @@ LISTED_COLUMNS = {
 def feature_dictionary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every feature in the tables a stable number, and store the numbers for later encoding."""
+    """Give every feature in the tables a stable number, and store these for later encoding."""
     dictionary = Dictionary.of(feature_cells(Extract(spark, input_dir)))
     return dictionary.save(output_dir or storage.new_folder(spark, "dictionary")).entries
 

@@ -94,7 +94,9 @@ UNION ALL
 SELECT id, name || '_' || category, 1
 FROM (
     UNPIVOT (SELECT person_id AS id, COLUMNS(*)::VARCHAR FROM person)
-    ON COLUMNS(* EXCLUDE (id, person_id, year_of_birth, month_of_birth, day_of_birth, time_of_birth))
+    ON COLUMNS(
+        * EXCLUDE (id, person_id, year_of_birth, month_of_birth, day_of_birth, time_of_birth)
+    )
     INTO NAME name VALUE category
 )
 """

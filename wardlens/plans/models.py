@@ -29,7 +29,7 @@ _PERSON = ("person_id", "label", "held_out")
 
 
 def adaboost_rounds(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Trace adaptive boosting, strictly tree by tree: each round's root feature, error and weight."""
+    """Trace adaptive boosting strictly tree by tree: each one's root feature, error and weight."""
     matrix, dictionary = status_examples(Extract(spark, input_dir))
     model = AdaBoost(overlap=False).fit(matrix)
     columns = model.tests.columns
@@ -52,7 +52,8 @@ def gradient_boosted_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def deep_boosted_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """The deep baseline: boosted trees of depth 10."""
-    return _half_split_scores(spark, input_dir, GradientBoosting(depth=10)).select(*_PERSON, "score")
+    learner = GradientBoosting(depth=10)
+    return _half_split_scores(spark, input_dir, learner).select(*_PERSON, "score")
 
 
 def random_forest_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -81,9 +82,19 @@ def embedding_neighbour_scores(spark: SparkSession, input_dir: str, k: int = 7)
     return scored.select(*_PERSON, "embedding", "net_score", "score")
 
 
+def embedding_label_vote(spark: SparkSession, input_dir: str, k: int = 20) -> DataFrame:
+    """Score held-out persons by the share of positive tests among their nearest training persons.
+
+    The net only says who is alike; the score is made of observed outcomes.
+    """
+    matrix, model = _fit_on_half(spark, input_dir, EmbeddingNeighbours(k=k, vote_labels=True))
+    return model.score(matrix.where("held_out")).rows.select("person_id", "label", "score")
+
+
 def embedding_classifier_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Boosted trees that see nothing but a net's representation of each person."""
-    return _half_split_scores(spark, input_dir, OnEmbedding()).select(*_PERSON, "embedding", "score")
+    scored = _half_split_scores(spark, input_dir, OnEmbedding())
+    return scored.select(*_PERSON, "embedding", "score")
 
 
 def stacked_ensemble_scores(

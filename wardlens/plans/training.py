@@ -7,26 +7,26 @@ shared random splits. With ``n_splits=0`` nothing is compared and the first cand
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import storage
 from wardlens.functions.sampling import DEFAULT_TRAIN_SHARE, in_train
-from wardlens.learn.base import Learner, Model, class_sizes
+from wardlens.learn.base import Learner, Model
 from wardlens.learn.bayes import NaiveBayes
 from wardlens.learn.boosting import GradientBoosting
-from wardlens.learn.candidates import Candidates, candidates_of
+from wardlens.learn.candidates import candidates_of
 from wardlens.learn.explain import gain_shares, mean_attributions
 from wardlens.learn.saving import SavedModel
 from wardlens.learn.selection import (
     CrossValidation,
-    require_both_classes,
+    Selection,
+    Target,
+    compare,
     rise_in_risk,
+    select_model,
     summarize,
-    winner,
 )
 from wardlens.learn.trees import TreeEnsemble
 from wardlens.operators.concepts import describe_features
@@ -35,9 +35,7 @@ from wardlens.operators.labels import death_labels, lag_list_name
 from wardlens.operators.matrix import Dictionary, Matrix
 from wardlens.plans import examples
 from wardlens.plans.labels import LAG_LISTS
-from wardlens.session import concurrently, small_table
 from wardlens.sinks import reports
-from wardlens.sources.allow_lists import read_allow_lists
 from wardlens.sources.class_matrices import (
     DEFAULT_WIDTH,
     has_class_matrices,
@@ -50,15 +48,6 @@ from wardlens.sources.extract import Extract, Tables
 EXPLAINED_SPLIT = 1_000_000
 
 
-@dataclass(frozen=True)
-class Selection:
-    """A row of candidate, auc and selected per candidate, the winner's row, and its model."""
-
-    results: DataFrame
-    best: Row
-    model: Model
-
-
 def train_status_model(
     spark: SparkSession,
     input_dir: str,
@@ -73,7 +62,8 @@ def train_status_model(
     Features are weighted by their share of split gain, or with ``shapley`` by mean attribution.
     """
     validation = CrossValidation(n_splits, train_share)
-    return _train_status(Extract(spark, input_dir), model_dir, families, validation, shapley)[0]
+    results, _ = _train_status(Extract(spark, input_dir), model_dir, families, validation, shapley)
+    return results.select("candidate", "auc", "selected")
 
 
 def train_without_selection(
@@ -83,7 +73,8 @@ def train_without_selection(
     families: Sequence[str] = ("adaboost",),
 ) -> DataFrame:
     """Fit and save just the first status candidate; return the entries of its features.json."""
-    return _train_status(Extract(spark, input_dir), model_dir, families, CrossValidation(0))[1]
+    _, described = _train_status(Extract(spark, input_dir), model_dir, families, CrossValidation(0))
+    return described
 
 
 def train_mortality_model(
@@ -99,9 +90,8 @@ def train_mortality_model(
 
     The weights are also written as features.csv and feature_weights.csv.
     """
-    tables = Extract(spark, input_dir)
     model_dir = model_dir or storage.new_folder(spark, "model")
-    matrix, dictionary = examples.mortality_examples(tables, read_allow_lists(tables, allow_list_dir))
+    matrix, dictionary = examples.mortality_examples(Extract(spark, input_dir), allow_list_dir)
     chosen = select_model(matrix, candidates_of(families), CrossValidation(n_splits, train_share))
     _save("mortality", chosen, matrix, dictionary, model_dir)
     weighted = storage.materialize(_with_weights(dictionary.entries, chosen.model))
@@ -126,18 +116,14 @@ def train_yearly_mortality_model(
     Every candidate is tried with every lag list and judged per person. With several lists, a
     candidate's name ends in ``@`` and its list.
     """
+    model_dir = model_dir or storage.new_folder(spark, "model")
     years, dictionary = examples.yearly_examples(Extract(spark, input_dir))
-    candidates = candidates_of(families)
-    if not any(all(class_sizes(examples.with_lagged_label(years, lags))) for lags in lag_lists):
-        raise ValueError("training needs both positive and negative person-years")
-    results = _compare_yearly(years, lag_lists, candidates, CrossValidation(n_splits, train_share))
-    best = winner(results)
-    lags = [int(lag) for lag in best.lags.split(",")]
-    model = candidates[best.candidate].fit(examples.with_lagged_label(years, lags))
-    saved = SavedModel("yearly", best.candidate, model, years.width, dictionary, lags)
-    saved.save(spark, model_dir or storage.new_folder(spark, "model"))
-    name = "candidate" if len(lag_lists) == 1 else "concat(candidate, '@', lags) AS candidate"
-    return results.selectExpr(name, "n_records", "n_positive", "auc", "selected")
+    validation = CrossValidation(n_splits, train_share)
+    chosen = select_model(_yearly_targets(years, lag_lists), candidates_of(families), validation)
+    lags = next(list(lags) for lags in lag_lists if lag_list_name(lags) == chosen.best.target)
+    _save("yearly", chosen, years, dictionary, model_dir, lags)
+    name = "candidate" if len(lag_lists) == 1 else "concat(candidate, '@', target) AS candidate"
+    return chosen.results.selectExpr(name, "n_records", "n_positive", "auc", "selected")
 
 
 def train_matrix_model(
@@ -155,17 +141,15 @@ def train_matrix_model(
     """
     model_dir = model_dir or storage.new_folder(spark, "model")
     if has_class_matrices(spark, input_dir, "train"):
-        task, dictionary = "dense", None
-        matrix = to_matrix(read_class_matrices(spark, input_dir, "train", width), width).materialized()
+        rows = read_class_matrices(spark, input_dir, "train", width)
+        matrix, dictionary = to_matrix(rows, width).materialized(), None
     else:
-        task, tables = "mortality", Extract(spark, input_dir)
-        matrix, dictionary = examples.mortality_examples(tables, read_allow_lists(tables))
+        matrix, dictionary = examples.mortality_examples(Extract(spark, input_dir))
     chosen = select_model(matrix, candidates_of(families), CrossValidation(n_splits, train_share))
-    _save(task, chosen, matrix, dictionary, model_dir)
+    _save("dense" if dictionary is None else "mortality", chosen, matrix, dictionary, model_dir)
     columns = spark.range(0, matrix.width, 1, 1).selectExpr("int(id) AS feature_id")
     reports.write_feature_weights(_with_weights(columns, chosen.model), model_dir)
-    counted = chosen.results.withColumns(_record_counts(matrix, "n_rows"))
-    return counted.select("candidate", "n_rows", "n_positive", "auc", "selected")
+    return chosen.results.drop("target").withColumnRenamed("n_records", "n_rows")
 
 
 def net_model_selection(
@@ -201,8 +185,8 @@ def monte_carlo_cv(
     """Compare status models split by split. Given the same ``output_dir``, a rerun resumes."""
     matrix, _ = examples.status_examples(Extract(spark, input_dir))
     output_dir = output_dir or storage.new_folder(spark, "trials")
-    trials = CrossValidation(n_splits, train_share, output_dir).trials(matrix, candidates_of(families))
-    return summarize(trials).drop("position")
+    validation = CrossValidation(n_splits, train_share, output_dir)
+    return summarize(validation.trials(matrix, candidates_of(families))).drop("position")
 
 
 def lag_selection(
@@ -210,17 +194,8 @@ def lag_selection(
 ) -> DataFrame:
     """Choose which years before a death to call positive, by how well naive Bayes then does."""
     years, _ = examples.yearly_examples(Extract(spark, input_dir))
-    results = _compare_yearly(years, lag_lists, {"naive_bayes": NaiveBayes()}, CrossValidation())
-    return results.select("lags", "n_records", "n_positive", "auc", "selected")
-
-
-def select_model(matrix: Matrix, candidates: Candidates, validation: CrossValidation) -> Selection:
-    """Compare the candidates on ``matrix``, and refit the winner on all of it."""
-    require_both_classes(matrix)
-    results = _per_candidate(_trials(matrix, candidates, validation), validation)
-    best = winner(results)
-    model = candidates[best.candidate].fit(matrix)
-    return Selection(results.select("candidate", "auc", "selected"), best, model)
+    results = compare(_yearly_targets(years, lag_lists), {"bayes": NaiveBayes()}, CrossValidation())
+    return results.drop("candidate").withColumnRenamed("target", "lags")
 
 
 def _train_status(
@@ -245,51 +220,22 @@ def _train_status(
     return chosen.results, described
 
 
-def _compare_yearly(
-    years: Matrix,
-    lag_lists: Sequence[Sequence[int]],
-    candidates: Candidates,
-    validation: CrossValidation,
-) -> DataFrame:
-    """One row per lag list and candidate, with lags, n_records, n_positive, auc and selected."""
-
-    def trials_with(index: int) -> DataFrame:
-        lags = lag_lists[index]
-        matrix = examples.with_lagged_label(years, lags)
-        return _trials(matrix, candidates, validation, rise_in_risk(max(lags))).withColumns(
-            {
-                "position": F.col("position") + index * len(candidates),
-                "lags": F.lit(lag_list_name(lags)),
-                **_record_counts(matrix, "n_records"),
-            }
-        )
-
-    trials = concurrently(years.spark, trials_with, range(len(lag_lists)))
-    return _per_candidate(reduce(DataFrame.union, trials), validation)
-
-
-def _trials(matrix: Matrix, candidates: Candidates, validation: CrossValidation, judge=None):
-    if validation.n_splits:
-        return validation.trials(matrix, candidates, judge)
-    untried = [(0, next(iter(candidates)), None)]
-    return small_table(matrix.spark, untried, "position INT, candidate STRING, auc DOUBLE")
-
-
-def _per_candidate(trials: DataFrame, validation: CrossValidation) -> DataFrame:
-    if not validation.n_splits:
-        return trials.withColumn("selected", F.col("position") == 0)
-    return summarize(trials).where("iteration = 0").withColumn("auc", F.col("mean_auc"))
-
+def _yearly_targets(years: Matrix, lag_lists: Sequence[Sequence[int]]) -> dict[str, Target]:
+    def target(lags: Sequence[int]) -> Target:
+        return Target(examples.with_lagged_label(years, lags), rise_in_risk(max(lags)))
 
-def _record_counts(matrix: Matrix, total: str) -> dict:
-    negatives, positives = class_sizes(matrix)
-    return {total: F.expr(f"{negatives + positives}L"), "n_positive": F.expr(f"{positives}L")}
+    return {lag_list_name(lags): target(lags) for lags in lag_lists}
 
 
 def _save(
-    task: str, chosen: Selection, matrix: Matrix, dictionary: Dictionary | None, model_dir: str
+    task: str,
+    chosen: Selection,
+    matrix: Matrix,
+    dictionary: Dictionary | None,
+    model_dir: str,
+    lags: list[int] | None = None,
 ) -> None:
-    saved = SavedModel(task, chosen.best.candidate, chosen.model, matrix.width, dictionary)
+    saved = SavedModel(task, chosen.best.candidate, chosen.model, matrix.width, dictionary, lags)
     saved.save(matrix.spark, model_dir)
 
 
@@ -303,6 +249,7 @@ def _with_weights(features: DataFrame, model: Model, explained: Matrix | None =
     if explained is None:
         weights = gain_shares(features.sparkSession, model)
     else:
-        weights = mean_attributions(model, explained).withColumnRenamed("mean_attribution", "weight")
+        means = mean_attributions(model, explained)
+        weights = means.withColumnRenamed("mean_attribution", "weight")
     weighted = features.join(weights, "feature_id", "left").fillna(0, ["weight"])
     return weighted.select(*features.columns, "weight")

@@ -59,7 +59,7 @@ def write_allow_lists(concepts: DataFrame, columns: FeatureColumns, folder: str)
 def _write_in_order(
     features: DataFrame, line: Column, path: str, head: bytes = b"", tail: bytes = b""
 ) -> None:
-    """One file with a line per feature: tasks write sorted parts, which are then strung together."""
+    """One file with a line per feature: tasks write sorted parts, which are then joined up."""
     spark = features.sparkSession
     parts = storage.new_folder(spark, "lines")
     features.orderBy("feature_id").select(line).write.text(parts, compression="none")

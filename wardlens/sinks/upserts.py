@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import storage
+from wardlens.operators.joins import lookup_join
 from wardlens.session import small_table
 
 
@@ -40,9 +41,9 @@ class UpsertTable:
         self._write(rows, "changes", latest + 1 if version is None else version)
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read_up_to(self.latest_version())
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those of the distinct keys in ``wanted``."""
+        return self._read_up_to(self.latest_version(), wanted)
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, so that readers can skip all changes so far."""
@@ -50,7 +51,7 @@ class UpsertTable:
         if latest > max(self._versions("snapshot"), default=-1):
             self._write(self._read_up_to(latest), "snapshot", latest)
 
-    def _read_up_to(self, latest: int) -> DataFrame:
+    def _read_up_to(self, latest: int, wanted: DataFrame | None = None) -> DataFrame:
         snapshot = max(self._versions("snapshot"), default=-1)
         changes = (version for version in self._versions("changes") if snapshot < version <= latest)
         paths = [self._path("snapshot", snapshot)] if snapshot >= 0 else []
@@ -59,6 +60,8 @@ class UpsertTable:
             return small_table(self.spark, [], self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*paths)
         columns = rows.drop("kind", "version").columns
+        if wanted is not None:
+            rows = lookup_join(rows, wanted.select(*self.keys), self.keys, "left_semi")
         if len(paths) == 1 or not self.keys:
             return rows.select(*columns)
         newest = F.max_by(F.struct(*columns), "version").alias("newest")

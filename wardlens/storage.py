@@ -76,7 +76,7 @@ def version_folder(folder: str, version: int | str) -> str:
 
 
 def versions(spark: SparkSession, folder: str, complete: bool = True) -> list[int]:
-    """The numbers of the version folders in ``folder``; by default only of those marked complete."""
+    """The numbers of the version folders in ``folder``; by default only the complete ones."""
     pattern = version_folder(folder, "*") + (f"/{SUCCESS_MARKER}" if complete else "")
     file_system, location = _locate(spark, pattern)
     paths = (entry.getPath().toString() for entry in file_system.globStatus(location) or ())
@@ -91,9 +91,12 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
-    """A small file's content, or the first ``limit`` bytes of any file."""
+    """A small file's content, or the first ``limit`` bytes of any; decompressed if need be."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(file_system.getConf()).getCodec(location)
+    file = file_system.open(location)
+    with closing(codec.createInputStream(file) if codec else file) as stream:
         return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
 
 
