@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -97,9 +98,15 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def run_side_by_side(jobs: Iterable[Callable], run: Callable) -> dict[Callable, Future]:
+    """Finished futures by job. On so few rows a job mostly waits, so this saves much time."""
+    with ThreadPoolExecutor(8) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
 
 

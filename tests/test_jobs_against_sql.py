@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of, run_side_by_side, run_sql
 from wardlens.plans import (
     bayes,
     bayes_sql,
@@ -58,14 +58,19 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(params=["medium", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["medium", "awkward", "empty"])
 def folder(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_side_by_side(STATEMENTS, lambda job: job(spark, folder).toArrow())
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, job, folder):
-    assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+def test_job_equals_its_sql(results, job, folder):
+    assert_matches_sql(results[job].result(), STATEMENTS[job], folder)
 
 
 def test_train_and_test_sets_partition_the_labelled_matrix(spark, folder):

@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.features import FEATURE, distinct_cells
+from wardlens.session import small_table
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%, and is near exact on small sets.
 SKETCH_BITS = 14
 
+_SLOTS = {"string": "text", "bigint": "whole", "double": "real"}
+_CELL_SCHEMA = "number INT, text STRING, whole BIGINT, real DOUBLE"
+
 
 def approx_distinct(value: str) -> Column:
     """An aggregate that estimates the distinct values of a bigint expression from a sketch."""
@@ -24,31 +28,35 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 
     All cells are counted by value in one aggregation, however many columns there are.
     """
-    filled_tables = {name: table for name, table in tables.items() if table.columns}
-    cells = (_typed_cells(*named) for named in (filled_tables or {"": spark.range(0)}).items())
-    column = ["table_name", "column_name", "is_text"]
-    values = reduce(DataFrame.union, cells).groupBy(*column, "text", "whole", "real").count()
-    filled = "(text IS NOT NULL OR whole IS NOT NULL OR real IS NOT NULL)"
-    profile = values.groupBy(*column).agg(
+    columns, cells = [], [small_table(spark, [], _CELL_SCHEMA)]
+    for name, table in tables.items():
+        if table.columns:
+            cells.append(_typed_cells(table, first_number=len(columns)))
+            columns += [(name, column, kind == "string") for column, kind in table.dtypes]
+    values = reduce(DataFrame.union, cells).groupBy("number", *_SLOTS.values()).count()
+    filled = " OR ".join(f"{slot} IS NOT NULL" for slot in _SLOTS.values())
+    counts = values.groupBy("number").agg(
         F.expr("sum(count) AS n_rows"),
         F.expr(f"sum(if({filled}, count, 0)) AS n_values"),
         F.expr(f"count_if({filled}) AS n_distinct"),
-        F.expr("if(is_text, coalesce(sum(count * length(text)), 0), NULL) AS n_chars"),
+        F.expr("sum(count * length(text)) AS n_chars"),
     )
-    return profile.drop("is_text")
+    schema = "number INT, table_name STRING, column_name STRING, is_text BOOLEAN"
+    named = small_table(spark, ((number, *column) for number, column in enumerate(columns)), schema)
+    profile = named.join(counts, "number", "left").fillna(0)
+    n_chars = F.when(F.col("is_text"), F.col("n_chars"))
+    return profile.withColumn("n_chars", n_chars).drop("number", "is_text")
 
 
-def _typed_cells(name: str, table: DataFrame) -> DataFrame:
-    def cell(column: str, kind: str) -> str:
-        slot = {"string": "string", "double": "double", "float": "double"}.get(kind, "bigint")
-        slots = (f"{s}({column if s == slot else 'NULL'})" for s in ("string", "bigint", "double"))
-        return f"'{column}', {kind == 'string'}, {', '.join(slots)}"
+def _typed_cells(table: DataFrame, first_number: int) -> DataFrame:
+    """A row per cell, with its column's number and its value in the slot for its type."""
 
-    cells = ", ".join(cell(column, kind) for column, kind in table.dtypes)
-    return table.selectExpr(
-        f"'{name}' AS table_name",
-        f"stack({len(table.columns)}, {cells}) AS (column_name, is_text, text, whole, real)",
-    )
+    def cell(number: int, column: str, kind: str) -> str:
+        own = kind if kind in _SLOTS else "bigint"
+        return f"{number}, " + ", ".join(f"{s}({column if s == own else 'NULL'})" for s in _SLOTS)
+
+    cells = ", ".join(cell(n, *typed) for n, typed in enumerate(table.dtypes, first_number))
+    return table.selectExpr(f"stack({len(table.columns)}, {cells})")
 
 
 def matrix_shapes(cells: DataFrame, person: DataFrame, settings: Mapping[str, Column]) -> DataFrame:
