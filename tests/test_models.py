@@ -64,7 +64,7 @@ def test_models_built_on_one_net_share_it(models):
 def test_neighbour_vote_is_the_mean_net_score_of_the_nearest_embeddings(models, train, unseen):
     voters, asking = models[NET].embed(train), models[NET].embed(unseen)
     base, queries = column_of(voters, "embedding"), column_of(asking, "embedding")
-    nearest = np.argsort(-cosines(queries, base).round(9), kind="stable")[:, : VOTE.k]
+    nearest = np.argsort(-cosines(queries, base).round(12), kind="stable")[:, : VOTE.k]
     expected = column_of(voters, "net_score")[nearest].mean(axis=1)
     assert column_of(models[VOTE].score(unseen)) == pytest.approx(expected)
 
@@ -98,7 +98,7 @@ def test_an_unfinished_save_leaves_the_earlier_model_in_charge(spark, models, tm
         SavedModel.load(spark, folder)
     for name in ("earlier", "unfinished"):
         SavedModel("dense", name, models[TREES], 12).save(spark, folder)
-    (tmp_path / "version=1" / "_SUCCESS").unlink()
+    max(tmp_path.glob("version=*/_SUCCESS")).unlink()
     assert SavedModel.load(spark, folder).candidate == "earlier"
 
 

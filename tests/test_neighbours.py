@@ -14,7 +14,7 @@ from wardlens.session import small_table
 
 @pytest.fixture(autouse=True)
 def small_cells(monkeypatch):
-    sizes = {"ROWS_PER_CELL": 40, "ROWS_PER_PROBED_CELL": 40, "TILE_ROWS": 45, "BUFFER_PAIRS": 300}
+    sizes = {"ROWS_PER_CELL": 40, "ROWS_PER_PROBED_CELL": 40, "TILE_ROWS": 45}
     for name, size in sizes.items():
         monkeypatch.setattr(neighbours, name, size)
 
@@ -62,6 +62,14 @@ def test_set_search_is_exact_with_a_feature_that_everyone_has(spark):
     assert_same_rows(rows_of(found), brute_force(queries, base, 7))
 
 
+def test_a_tile_is_worked_through_in_buffers(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUFFER_PAIRS", 300)
+    queries, base = clustered(20, 1), clustered(90, 2)
+    asking = table(spark, queries).selectExpr("*", "-1D AS floor").toArrow()
+    found = neighbours._Best(4, 9).in_tile(Directions, asking, table(spark, base).toArrow())
+    assert_same_rows(rows_of(found), [match[:4] for match in brute_force(queries, base, 4)])
+
+
 def test_cell_bounds_hold_and_rule_out_most_cells():
     queries, base = clustered(100, 1), clustered(2000, 2)
     space = Directions.from_sample(to_lists(base), 12)

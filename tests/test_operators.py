@@ -20,13 +20,13 @@ from tests.support import (
 from wardlens.functions.dates import year_of
 from wardlens.functions.sampling import in_train
 from wardlens.functions.scores import clamp, probability
-from wardlens.operators import cooccurrence, joins
+from wardlens.operators import cooccurrence, joins, matrix
 from wardlens.operators.auc import approx_roc_auc, roc_auc
 from wardlens.operators.features import person_bags, person_years
 from wardlens.operators.numbering import number_rows
 from wardlens.operators.risk import factor_weights, feature_risk, for_everyone, risk_from_years
 from wardlens.operators.stored_matrix import StoredMatrix
-from wardlens.plans import profiles, profiles_sql, risk, risk_sql
+from wardlens.plans import bayes, bayes_sql, profiles, profiles_sql, risk, risk_sql
 from wardlens.plans.deliveries import merge_delivery
 from wardlens.plans.labels import monte_carlo_splits
 from wardlens.session import small_table
@@ -130,14 +130,15 @@ def test_sketched_auc_keeps_its_bound_on_large_groups_with_ties(spark):
 
 
 @pytest.fixture
-def no_broadcasts(spark, monkeypatch):
+def salting(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(matrix, "BYTES_PER_SALT", 1000)
     with settings(spark, AS_IF_LARGE):
         yield
 
 
-def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, no_broadcasts):
+def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, salting):
     key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 3 = 0 THEN NULL ELSE id % 500 END AS key"
     rows = spark.range(0, 6000, 1, 16).selectExpr(key)
     lookup = spark.range(400).selectExpr("id AS key", "-id AS found")
@@ -147,9 +148,10 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, no_broadcasts):
     assert max(loads.values()) < 2000
 
 
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadcasts):
+def test_results_are_the_same_with_salting_instead_of_broadcasts(spark, awkward_dir, salting):
     for job, sql in [
         (risk.person_mean_risk, risk_sql.PERSON_MEAN_RISK),
+        (bayes.yearly_naive_bayes_risk, bayes_sql.YEARLY_NAIVE_BAYES_RISK),
         (profiles.dropped_event_audit, profiles_sql.DROPPED_EVENT_AUDIT),
     ]:
         assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)

@@ -43,7 +43,6 @@ def test_stream_reaches_the_batch_result(spark, awkward_dir, tmp_path, monkeypat
 
 
 def test_a_feed_without_files_leaves_the_demographics(spark, awkward_dir, tmp_path):
-    (tmp_path / "measurement").mkdir()
     bags = follow_feed(spark, awkward_dir, str(tmp_path), str(tmp_path / "out"), "feature_bags")
     assert len(rows_of(bags.select("feature_col").distinct())) == 4
     assert all(spark.conf.get(name, None) is None for name in feed.STATE_SETTINGS)

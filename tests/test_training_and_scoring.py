@@ -78,6 +78,16 @@ def test_scores_ignore_labels_other_persons_and_unknown_features(spark, awkward_
     assert rescored == {person: scores[person] for person in [FEATURELESS_PERSON, *range(19)]}
 
 
+def test_scoring_finds_the_model_trained_on_the_same_input(spark, tmp_path, monkeypatch):
+    folder = write_extract(tmp_path, **awkward_tables())
+    training.train_matrix_model(spark, folder, n_splits=0)
+    monkeypatch.setattr(training, "train_matrix_model", lambda *_, **__: None)
+    assert scoring.infer_matrix_scores(spark, folder).count() > 0
+    write_extract(tmp_path)
+    with pytest.raises(FileNotFoundError, match="no model"):
+        scoring.infer_matrix_scores(spark, folder)
+
+
 def test_features_can_be_weighted_by_shapley_attribution(spark, awkward_dir, tmp_path):
     training.train_status_model(spark, awkward_dir, str(tmp_path), ["gradient"], 0, shapley=True)
     (document,) = json.loads((tmp_path / "features.json").read_bytes())

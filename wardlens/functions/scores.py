@@ -20,3 +20,10 @@ def probability(log_odds: str) -> Column:
 def is_finite(number: Column) -> Column:
     """False for null, NaN and the infinities."""
     return number.isNotNull() & (F.abs(number) < float("inf"))
+
+
+def all_finite(numbers: str) -> Column:
+    """Whether a non-empty array has only finite entries. Unlike ``forall`` this is compiled."""
+    # NaN is the largest of all numbers, and looking for an absent value among nulls gives null.
+    without_nulls = F.expr(f"array_contains({numbers}, float('NaN')) IS NOT NULL")
+    return without_nulls & is_finite(F.array_min(numbers)) & is_finite(F.array_max(numbers))

@@ -114,7 +114,8 @@ def per_row(matrix: Matrix, compute: Callable[[SparseRows], np.ndarray]) -> Colu
     def apply_model(*inputs: pa.Array) -> pa.Array:
         return to_lists(compute(SparseRows.from_arrow(*inputs)))
 
-    return apply_model(*matrix.inputs)
+    # The results are repeatable, but Spark would otherwise run the model again in every filter.
+    return apply_model.asNondeterministic()(*matrix.inputs)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

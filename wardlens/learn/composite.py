@@ -16,6 +16,9 @@ from wardlens.operators.neighbours import nearest_neighbours, neighbour_votes
 from wardlens.session import concurrently
 from wardlens.storage import materialize
 
+# A trained net's embeddings point almost the same way, so their similarities differ very little.
+DECIMALS = 12
+
 
 @dataclass(frozen=True)
 class Stack(Learner):
@@ -131,7 +134,7 @@ class EmbeddingNeighboursModel(Model):
         def search(variants: list[EmbeddingNeighboursModel]) -> DataFrame:
             sizes = [variant.k for variant in variants]
             queries = variants[0].net.embed(matrix).rows.selectExpr("id", "embedding AS vector")
-            found = nearest_neighbours(queries, variants[0].voters, max(sizes))
+            found = nearest_neighbours(queries, variants[0].voters, max(sizes), decimals=DECIMALS)
             votes = (f"votes[{i}] AS {column}_{models.index(v)}" for i, v in enumerate(variants))
             return materialize(neighbour_votes(found, sizes).selectExpr("id", *votes))
 

@@ -13,6 +13,9 @@ from wardlens.learn.passes import Block, State, Sums, Update
 from wardlens.learn.splits import Choice, Histograms, SplitRule, Splits, Tests
 from wardlens.learn.trees import Nursery, Route, Tree, TreeEnsemble, TreeLearner
 
+# A leaf is final once this many draws of columns in a row have offered it no split.
+MAX_MISSES = 5
+
 # How often a bootstrap sample holds a row (Poisson with mean 1), looked up by 16 random bits.
 _COPIES = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(copies) for copies in range(12)]),
@@ -80,32 +83,34 @@ class _LevelStep:
 
 
 class _TreeFit:
-    """One tree of a forest. The per-row state is the row's leaf."""
+    """One tree of a forest. A row's state is its leaf, and ``misses`` has the open leaves."""
 
     def __init__(self, seed: int, depth: int, tests: Tests, columns: np.ndarray, rule: SplitRule):
         self.depth, self.tests, self.columns, self.rule = depth, tests, columns, rule
         self.random = np.random.default_rng(seed)
         self.scrambler = int(self.random.integers(2**63)) * 2 + 1
         self.tree = Tree()
-        self.open_leaves = [0]
+        self.misses = {0: 0}
 
     def step(self, number: int) -> _LevelStep | None:
-        if not self.open_leaves or self.tree.levels >= self.depth:
+        if not self.misses or self.tree.levels >= self.depth:
             return None
         columns = self.random.choice(self.columns, math.isqrt(len(self.columns)), replace=False)
         choice = self.tests.on_columns(np.sort(columns))
-        return _LevelStep(self.scrambler, self.rule, choice, len(self.tree.pulls), self.open_leaves)
+        return _LevelStep(self.scrambler, self.rule, choice, len(self.tree.pulls), [*self.misses])
 
     def apply(self, conclusion: Splits) -> Update | None:
-        tree = self.tree
-        level = tree.grow(conclusion, self.open_leaves)
-        self.open_leaves = [
-            leaf
-            for leaf in (*self.open_leaves, *range(level.first_leaf, level.n_leaves))
-            if abs(tree.pulls[leaf]) < tree.weights[leaf] >= 2 * self.rule.min_weight
-        ]
+        level = self.tree.grow(conclusion, [*self.misses])
+        misses = {leaf: count + 1 for leaf, count in self.misses.items()}
+        misses |= dict.fromkeys([*level.sources, *range(level.first_leaf, level.n_leaves)], 0)
+        self.misses = {at: n for at, n in misses.items() if n < MAX_MISSES and self._mixed(at)}
         return partial(_descend, level) if level.tests else None
 
+    def _mixed(self, leaf: int) -> bool:
+        """Whether a leaf has both classes, and rows enough for two leaves."""
+        weight = self.tree.weights[leaf]
+        return abs(self.tree.pulls[leaf]) < weight and weight >= 2 * self.rule.min_weight
+
 
 def _descend(level: Route, block: Block, leaves: State) -> np.ndarray:
     return level.leaves(block.inputs, leaves).astype(np.min_scalar_type(level.n_leaves))

@@ -10,6 +10,7 @@ import base64
 import dataclasses
 import importlib
 import io
+import time
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -25,6 +26,11 @@ from wardlens.operators.matrix import Dictionary
 _TRUSTED_MODULES = ("wardlens.learn.", "pyspark.ml.")
 
 
+def model_folder(spark: SparkSession, input_dir: str, model_dir: str | None, name: str) -> str:
+    """``model_dir``, or else the place where jobs on this very input keep the model ``name``."""
+    return model_dir or storage.folder_for(spark, input_dir, f"{name}-model")
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """A model with what it takes to encode new records as in training.
@@ -46,7 +52,7 @@ class SavedModel:
         Each save is a new version that takes over only once it is complete. A stopped save or a
         scoring job that is under way therefore never pairs a model with another's dictionary.
         """
-        version = max(storage.versions(spark, model_dir, complete=False), default=-1) + 1
+        version = max([time.time_ns(), *storage.versions(spark, model_dir)]) + 1
         folder = storage.version_folder(model_dir, version)
         if self.dictionary is not None:
             self.dictionary.save(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,8 @@ from wardlens.operators.joins import lookup_join
 from wardlens.operators.numbering import number_rows
 
 DICTIONARY_SCHEMA = "feature_col STRING, feature_val BIGINT, feature_id INT"
+BYTES_PER_SALT = 1 << 36
+MAX_SALTS = 1024
 
 
 @dataclass(frozen=True)
@@ -86,8 +89,9 @@ class Matrix:
 
     def append(self, numbers: Sequence[str]) -> Matrix:
         """This matrix widened by the given numeric DataFrame columns; null counts as 0."""
-        ids = F.array(*(F.lit(self.width + offset) for offset in range(len(numbers))))
-        values = F.array(*(F.expr(f"float(coalesce({name}, 0))") for name in numbers))
+        entries = [F.expr(f"nullif(float({number}), 0)") for number in numbers]
+        positions = (F.when(entry.isNotNull(), i) for i, entry in enumerate(entries, self.width))
+        ids, values = F.array_compact(F.array(*positions)), F.array_compact(F.array(*entries))
         rows = self.rows.withColumns(
             {
                 "feature_ids": F.concat("feature_ids", ids),
@@ -127,7 +131,9 @@ class Dictionary:
         """Replace each feature by its feature_id. Unknown ones go, or stay null in a left join."""
         return lookup_join(cells, self.entries, FEATURE, how, self.size).drop(*FEATURE)
 
-    def decode(self, rows: DataFrame, column: str = "feature_id", names=FEATURE) -> DataFrame:
+    def decode(
+        self, rows: DataFrame, column: str = "feature_id", names: Sequence[str] = FEATURE
+    ) -> DataFrame:
         """Add the feature that the id in ``column`` stands for, as the two columns ``names``."""
         entries = self.entries.select("feature_id", *FEATURE).toDF(column, *names)
         return lookup_join(rows, entries, [column], size=self.size)
@@ -141,10 +147,11 @@ class Dictionary:
         in ``cells``. Sets of ids are built within each task before the shuffle, and none can
         outgrow the dictionary.
         """
-        ids = F.expr("sort_array(collect_set(feature_id)) AS feature_ids")
+        encoded = self.encode(cells, "left" if records is None else "inner")
+        rows = _id_sets(encoded, keys, math.ceil(storage.estimated_bytes(cells) / BYTES_PER_SALT))
         if records is None:
-            return Matrix(self.encode(cells, "left").groupBy(*keys).agg(ids), self.size, keys)
-        rows = records.join(self.encode(cells).groupBy(*keys).agg(ids), list(keys), "left")
+            return Matrix(rows, self.size, keys)
+        rows = records.join(rows, list(keys), "left")
         or_empty = F.expr("coalesce(feature_ids, CAST(array() AS ARRAY<INT>))")
         return Matrix(rows.withColumn("feature_ids", or_empty), self.size, keys)
 
@@ -157,7 +164,8 @@ class Dictionary:
         new_ids = self.entries.join(old_ids, list(FEATURE)).select("old_id", "feature_id")
         carried = matrix.rows.drop("feature_ids").columns
         entries = matrix.entries(*carried, outer=True).withColumnRenamed("feature_id", "old_id")
-        rows = lookup_join(entries, new_ids, ["old_id"], "left", self.size).groupBy(*carried).agg(
+        renumbered = lookup_join(entries, new_ids, ["old_id"], "left", self.size)
+        rows = renumbered.groupBy(*carried).agg(
             F.expr("sort_array(collect_list(feature_id)) AS feature_ids"),
             F.expr(f"int(count(old_id) - count(feature_id)) AS {dropped}"),
         )
@@ -174,7 +182,20 @@ def build_matrix(
     """The materialized matrix of ``records`` over every feature in ``cells``, and its dictionary.
 
     This is the cheapest form in which to read bags more than once. The cells are scanned twice, but
-    shuffled only once and as sets of small integers.
+    shuffled only as sets of small integers.
     """
     dictionary = Dictionary.of(cells)
     return dictionary.matrix(cells, records, keys).materialized(), dictionary
+
+
+def _id_sets(encoded: DataFrame, keys: Sequence[str], n_salts: int) -> DataFrame:
+    """Each key's ascending feature_ids.
+
+    A record with events in every input partition sends one set from each. On very large input these
+    are first merged by ``n_salts`` tasks, rather than all by one.
+    """
+    if n_salts > 1:
+        salted = encoded.withColumn("salt", F.spark_partition_id() % min(n_salts, MAX_SALTS))
+        parts = salted.groupBy(*keys, "salt").agg(F.collect_set("feature_id").alias("part"))
+        encoded = parts.select(*keys, F.explode_outer("part").alias("feature_id"))
+    return encoded.groupBy(*keys).agg(F.expr("sort_array(collect_set(feature_id)) AS feature_ids"))

@@ -6,7 +6,7 @@ Crowded cells are cut into several tiles on both sides, so the work of a task is
 
 Queries have the columns ``id`` and ``vector``. Base rows also have a numeric ``value``, such as a
 label, that is handed to the queries they match. Results have the columns id, neighbour_id,
-similarity, value and neighbour_rank. Similarities are compared to 9 decimals, and ties go to the
+similarity, value and neighbour_rank. Similarities are compared after rounding, and ties go to the
 smaller id.
 """
 
@@ -19,13 +19,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.sampling import random_key
 from wardlens.functions.sparse import in_slices
 from wardlens.operators.joins import lookup_join
-from wardlens.operators.similarity import Comparer, Directions, Space
+from wardlens.operators.similarity import Directions, Space
 from wardlens.session import ship_package, small_table
 from wardlens.storage import materialize
 
@@ -39,13 +39,19 @@ BUFFER_PAIRS = 1_000_000
 ROUTED_ROWS = 1024
 MAX_TASKS = 200_000
 CALIBRATION_QUERIES = 400
-PRECISION = 1e-9
+DECIMALS = 9
+# Added to a cell's bound, so that rounding never rules out a cell that should be searched.
+BOUND_SLACK = 1e-7
 
 MATCH_SCHEMA = "id BIGINT, neighbour_id BIGINT, similarity DOUBLE, value DOUBLE"
 
 
 def nearest_neighbours(
-    queries: DataFrame, base: DataFrame, k: int, kind: type[Space] = Directions
+    queries: DataFrame,
+    base: DataFrame,
+    k: int,
+    kind: type[Space] = Directions,
+    decimals: int = DECIMALS,
 ) -> DataFrame:
     """The exact ``k`` nearest base rows of each query; all of them if there are fewer.
 
@@ -54,26 +60,7 @@ def nearest_neighbours(
     no structure at all the comparisons, though not the output, approach queries × base rows.
     """
     index = _Index.build(base, k, kind, ROWS_PER_CELL)
-    if index is None:
-        return _no_matches(base)
-    space = index.space
-    routed = _with_home(queries, space).withColumn("cells", F.array("cell"))
-    routed = materialize(routed.withColumn("floor", F.lit(-math.inf)))
-    nearby = _top(index.search(routed, k), k)
-    if index.n_cells == 1:
-        return nearby
-
-    def promising(batch: pa.RecordBatch) -> np.ndarray:
-        reach = space.bounds(batch["vector"]) + 100 * PRECISION
-        visit = reach >= batch["floor"].to_numpy()[:, None]
-        visit[np.arange(len(batch)), batch["cell"].to_numpy()] = False
-        return visit
-
-    nearby = materialize(nearby)
-    floors = nearby.where(F.col("neighbour_rank") == k).selectExpr("id", "similarity AS floor")
-    floored = routed.drop("cells", "floor").join(floors, "id", "left").fillna(-math.inf, ["floor"])
-    farther = index.search(_route(floored, promising), k)
-    return _top(nearby.drop("neighbour_rank").union(farther), k)
+    return _no_matches(base) if index is None else index.nearest(queries, _Best(k, decimals))
 
 
 def approx_nearest_neighbours(
@@ -82,19 +69,15 @@ def approx_nearest_neighbours(
     """Nearly the ``k`` nearest dense base rows, from the few cells closest to each query.
 
     How many cells reach ``recall`` is measured on a sample of the queries rather than assumed.
+    Similarities are returned rounded, as they are ranked.
     """
     index = _Index.build(base, k, Directions, ROWS_PER_PROBED_CELL)
-    sample = _sample(queries, queries.count(), CALIBRATION_QUERIES)
+    sample = _sample(queries, CALIBRATION_QUERIES)
     if index is None or not len(sample):
         return _no_matches(base)
-    space, n_probes = index.space, _probes_needed(index, sample, k, recall)
-
-    def closest(batch: pa.RecordBatch) -> np.ndarray:
-        affinity = space.affinity(batch["vector"])
-        return affinity >= np.partition(affinity, -n_probes, axis=1)[:, [-n_probes]]
-
-    routed = _route(queries.withColumn("floor", F.lit(-math.inf)), closest)
-    return _top(index.search(routed, k), k)
+    best = _Best(k, DECIMALS)
+    found = index.nearest(queries, best, _probes_needed(index, sample, best, recall))
+    return found.withColumn("similarity", best.rounded)
 
 
 def neighbour_votes(neighbours: DataFrame, counts: Sequence[int]) -> DataFrame:
@@ -106,38 +89,121 @@ def neighbour_votes(neighbours: DataFrame, counts: Sequence[int]) -> DataFrame:
     return neighbours.groupBy("id").agg(F.expr(f"array({', '.join(means)}) AS votes"))
 
 
+@dataclass(frozen=True)
+class _Best:
+    """Picks each query's ``k`` best matches, by the same rule within a tile and across tiles."""
+
+    k: int
+    decimals: int
+
+    @property
+    def step(self) -> float:
+        return 10.0**-self.decimals
+
+    @property
+    def rounded(self) -> Column:
+        return F.rint(F.col("similarity") / self.step) * self.step
+
+    def overall(self, matches: DataFrame) -> DataFrame:
+        best_first = Window.partitionBy("id").orderBy(self.rounded.desc(), "neighbour_id")
+        ranked = matches.withColumn("neighbour_rank", F.row_number().over(best_first))
+        return ranked.where(F.col("neighbour_rank") <= self.k)
+
+    def in_tile(self, kind: type[Space], asking: pa.Table, offering: pa.Table) -> pa.Table:
+        """Works through a buffer of similarities at a time."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(asking) and len(offering):
+            offering = offering.sort_by("id")
+            compare = kind.comparer(offering["vector"].combine_chunks())
+            vectors, floors = asking["vector"].combine_chunks(), asking["floor"].to_numpy()
+            n_rows = max(1, BUFFER_PAIRS // len(offering))
+            for start in range(0, len(asking), n_rows):
+                similarities = compare(vectors[start : start + n_rows])
+                rows, columns = self._positions(similarities, floors[start : start + n_rows])
+                found.append((rows + start, columns, similarities[rows, columns]))
+        rows, columns, similarity = map(np.concatenate, zip(*found))
+        return pa.table(
+            {
+                "id": asking["id"].take(rows),
+                "neighbour_id": offering["id"].take(columns),
+                "similarity": similarity,
+                "value": offering["value"].take(columns),
+            }
+        )
+
+    def _positions(self, similarities: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where each row's k largest entries that reach its floor are; ties go to the left."""
+        wanted = similarities >= floors[:, None] - 2 * self.step
+        if np.count_nonzero(wanted) > 4 * self.k * len(floors):
+            kth = np.partition(similarities, -self.k, axis=1)[:, [-self.k]]
+            wanted &= similarities >= kth - 2 * self.step
+        rows, columns = np.divmod(np.flatnonzero(wanted), similarities.shape[1])
+        order = np.lexsort((-np.rint(similarities[rows, columns] / self.step), rows))
+        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
+        return rows[kept], columns[kept]
+
+
 @dataclass(frozen=True)
 class _Index:
     """Base rows with their ``cell``, and the number of rows in each cell that has any."""
 
     rows: DataFrame
     space: Space
-    n_cells: int
     cell_sizes: dict[int, int]
 
     @classmethod
     def build(cls, base: DataFrame, k: int, kind: type[Space], rows_per_cell: int) -> _Index | None:
         ship_package(base.sparkSession)
-        # Of equal vectors only the k with the smallest ids can be anyone's neighbour.
-        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        # Of equal vectors only the k with the smallest ids can be anyone's neighbour. They are
+        # told by a 128-bit digest, which sorts much faster than the vectors themselves.
+        equal = Window.partitionBy(F.xxhash64("vector"), F.xxhash64(F.reverse("vector"), "vector"))
+        copy = F.row_number().over(equal.orderBy("id"))
         base = base.select("id", "vector", F.col("value").cast("double"), copy.alias("copy"))
         base = materialize(base.where(F.col("copy") <= k).drop("copy"))
         n_rows = base.count()
         if n_rows == 0:
             return None
         n_cells = min(math.ceil(n_rows / rows_per_cell), MAX_CELLS)
-        space = kind.from_sample(_sample(base, n_rows, n_cells * SAMPLE_ROWS_PER_CELL), n_cells)
-        if n_cells == 1:
-            return cls(base.withColumn("cell", F.lit(0)), space, 1, {0: n_rows})
-        rows = materialize(_with_home(base, space))
-        return cls(rows, space, n_cells, dict(rows.groupBy("cell").count().collect()))
-
-    def search(self, routed: DataFrame, k: int) -> DataFrame:
+        space = kind.from_sample(_sample(base, n_cells * SAMPLE_ROWS_PER_CELL, n_rows), n_cells)
+        rows = _with_home(base, space)
+        if space.n_cells == 1:
+            return cls(rows, space, {0: n_rows})
+        rows = materialize(rows)
+        return cls(rows, space, dict(rows.groupBy("cell").count().collect()))
+
+    def nearest(self, queries: DataFrame, best: _Best, n_probes: int | None = None) -> DataFrame:
+        """Search each query's own cell, then all others that may still hold a better match.
+
+        With ``n_probes`` only that many of a query's closest cells are considered.
+        """
+        space = self.space
+        routed = _with_home(queries, space).withColumn("cells", F.array("cell"))
+        routed = materialize(routed.withColumn("floor", F.lit(-math.inf)))
+        nearby = best.overall(self._search(routed, best))
+        if space.n_cells == 1 or n_probes == 1:
+            return nearby
+
+        def promising(batch: pa.RecordBatch) -> np.ndarray:
+            reach = space.bounds(batch["vector"]) + best.step + BOUND_SLACK
+            visit = reach >= batch["floor"].to_numpy()[:, None]
+            if n_probes:
+                affinity = space.affinity(batch["vector"])
+                visit &= affinity >= np.partition(affinity, -n_probes, axis=1)[:, [-n_probes]]
+            visit[np.arange(len(batch)), batch["cell"].to_numpy()] = False
+            return visit
+
+        nearby = materialize(nearby)
+        floors = nearby.where(f"neighbour_rank = {best.k}").selectExpr("id", "similarity AS floor")
+        floored = routed.drop("cells", "floor").join(floors, "id", "left")
+        farther = self._search(_route(floored.fillna(-math.inf, ["floor"]), promising), best)
+        return best.overall(nearby.drop("neighbour_rank").union(farther))
+
+    def _search(self, routed: DataFrame, best: _Best) -> DataFrame:
         """Per tile, the best matches at or above a query's ``floor`` in each of its ``cells``."""
-        spark, comparer = routed.sparkSession, self.space.comparer
+        spark, kind = routed.sparkSession, type(self.space)
         visits = routed.select("id", "vector", "floor", F.explode("cells").alias("cell"))
         n_visits = dict(visits.groupBy("cell").count().collect())
-        cuts = self._cuts(n_visits, spark.sparkContext.defaultParallelism)
+        cuts, n_tasks = self._cuts(n_visits, spark.sparkContext.defaultParallelism)
         n_tiles = [n_asking * n_offering for _, n_asking, n_offering in cuts]
         numbered = ((*cut, first) for cut, first in zip(cuts, accumulate(n_tiles, initial=0)))
         per_cell = small_table(spark, numbered, "cell INT, n_asking INT, n_offering INT, first INT")
@@ -153,67 +219,23 @@ class _Index:
             tiled = placed.selectExpr(*rows.drop("cell").columns, tile)
             # Renaming gives the columns identities of their own, as both sides may share a source.
             tiled = tiled.toDF(*tiled.columns)
-            return tiled.repartitionById(min(sum(n_tiles) or 1, MAX_TASKS), "tile").groupBy("tile")
+            return tiled.repartitionById(min(sum(n_tiles) or 1, n_tasks), "tile").groupBy("tile")
 
         def match_tile(asking: pa.Table, offering: pa.Table) -> pa.Table:
-            return _best_matches(asking, offering, comparer, k)
+            return best.in_tile(kind, asking, offering)
 
         asking = tiles(visits, "asking", "offering")
         offering = tiles(self.rows, "offering", "asking")
         return asking.cogroup(offering).applyInArrow(match_tile, MATCH_SCHEMA)
 
-    def _cuts(self, n_visits: dict[int, int], cores: int) -> list[tuple[int, int, int]]:
-        """Per cell, into how many parts to cut its queries and its base rows."""
+    def _cuts(self, n_visits: dict[int, int], cores: int) -> tuple[list[tuple[int, int, int]], int]:
+        """Per cell, into how many parts to cut its queries and its base rows; and a task count."""
         sizes = self.cell_sizes
         cells = [(cell, n_visits[cell], sizes[cell]) for cell in n_visits if cell in sizes]
         n_pairs = sum(visits * size for _, visits, size in cells)
         side = min(TILE_ROWS, math.sqrt(max(n_pairs / cores, MIN_TILE_PAIRS)))
-        return [(c, math.ceil(visits / side), math.ceil(size / side)) for c, visits, size in cells]
-
-
-def _best_matches(
-    asking: pa.Table, offering: pa.Table, comparer: Callable[[pa.ListArray], Comparer], k: int
-) -> pa.Table:
-    """Each query's k best matches within a tile, found a buffer of similarities at a time."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(asking) and len(offering):
-        offering = offering.sort_by("id")
-        compare = comparer(offering["vector"].combine_chunks())
-        vectors, floors = asking["vector"].combine_chunks(), asking["floor"].to_numpy()
-        step = max(1, BUFFER_PAIRS // len(offering))
-        for start in range(0, len(asking), step):
-            similarities = compare(vectors[start : start + step])
-            rows, columns = _largest(similarities, floors[start : start + step], k)
-            found.append((rows + start, columns, similarities[rows, columns]))
-    rows, columns, similarity = map(np.concatenate, zip(*found))
-    return pa.table(
-        {
-            "id": asking["id"].take(rows),
-            "neighbour_id": offering["id"].take(columns),
-            "similarity": similarity,
-            "value": offering["value"].take(columns),
-        }
-    )
-
-
-def _largest(similarities: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each row's k largest entries that reach its floor; ties go to the left."""
-    width = similarities.shape[1]
-    wanted = similarities >= floors[:, None] - 2 * PRECISION
-    if width > k and np.count_nonzero(wanted) > 4 * k * len(floors):
-        kth = np.partition(similarities, -k, axis=1)[:, [-k]]
-        wanted &= similarities >= kth - 2 * PRECISION
-    rows, columns = np.divmod(np.flatnonzero(wanted), width)
-    order = np.lexsort((-np.rint(similarities[rows, columns] / PRECISION), rows))
-    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[kept], columns[kept]
-
-
-def _top(matches: DataFrame, k: int) -> DataFrame:
-    rounded = F.rint(F.col("similarity") / PRECISION)
-    best_first = Window.partitionBy("id").orderBy(rounded.desc(), "neighbour_id")
-    ranked = matches.withColumn("neighbour_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("neighbour_rank") <= k)
+        cuts = [(c, math.ceil(visits / side), math.ceil(size / side)) for c, visits, size in cells]
+        return cuts, min(math.ceil(2 * n_pairs / side**2) or 1, MAX_TASKS)
 
 
 def _no_matches(base: DataFrame) -> DataFrame:
@@ -221,6 +243,8 @@ def _no_matches(base: DataFrame) -> DataFrame:
 
 
 def _with_home(rows: DataFrame, space: Space) -> DataFrame:
+    if space.n_cells == 1:
+        return rows.withColumn("cell", F.lit(0))
     return _with_column(rows, "cell", "INT", lambda batch: np.int32(space.home(batch["vector"])))
 
 
@@ -245,24 +269,25 @@ def _with_column(rows: DataFrame, name: str, kind: str, compute: Callable) -> Da
     return rows.mapInArrow(extend, rows.withColumn(name, F.lit(None).cast(kind)).schema)
 
 
-def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.ListArray:
+def _sample(rows: DataFrame, size: int, n_rows: int = 0) -> pa.ListArray:
     """The vectors of at most ``size`` random rows. They only shape the search, not its input."""
-    draw = random_key(["id"])
-    thinned = rows.where(F.pmod(draw, F.lit(max(1, n_rows // (2 * size)))) == 0)
-    return thinned.orderBy(draw).limit(size).select("vector").toArrow()["vector"].combine_chunks()
+    if n_rows > 2 * size:
+        rows = rows.sample(fraction=2 * size / n_rows, seed=0)
+    chosen = rows.orderBy(random_key(["id"])).limit(size)
+    return chosen.select("vector").toArrow()["vector"].combine_chunks()
 
 
-def _probes_needed(index: _Index, sample: pa.ListArray, k: int, recall: float) -> int:
+def _probes_needed(index: _Index, sample: pa.ListArray, best: _Best, recall: float) -> int:
     """How many of its closest cells hold the share ``recall`` of a query's true neighbours."""
     floors = np.full(len(sample), -np.inf)
     asking = pa.table({"id": np.arange(len(sample)), "vector": sample, "floor": floors})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_matches(asking, pa.table(batch), Directions.comparer, k).to_batches()
+            yield from best.in_tile(Directions, asking, pa.table(batch)).to_batches()
 
     cells_as_values = index.rows.selectExpr("id", "vector", "double(cell) AS value")
-    truth = _top(cells_as_values.mapInArrow(scan, MATCH_SCHEMA), k).toArrow()
+    truth = best.overall(cells_as_values.mapInArrow(scan, MATCH_SCHEMA)).toArrow()
     cell_ranks = np.argsort(np.argsort(-index.space.affinity(sample), axis=1), axis=1)
     needed = cell_ranks[truth["id"].to_numpy(), truth["value"].to_numpy().astype(int)] + 1
     return int(np.quantile(needed, recall, method="higher"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +18,20 @@ _SLOTS = {"string": "text", "bigint": "whole", "double": "real"}
 _CELL_SCHEMA = "number INT, text STRING, whole BIGINT, real DOUBLE"
 
 
-def approx_distinct(value: str) -> Column:
-    """An aggregate that estimates the distinct values of a bigint expression from a sketch."""
-    return F.expr(f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))")
+def approx_distinct(rows: DataFrame, by: Sequence[str], salts: int = 1, **values: str) -> DataFrame:
+    """Per group, n_rows and a sketch's estimate of the distinct values of each bigint expression.
+
+    With few groups, ``salts`` tasks per group share the merging of the partitions' sketches.
+    """
+    sketches = {name: f"hll_sketch_agg({value}, {SKETCH_BITS})" for name, value in values.items()}
+    n_rows = F.count("*").alias("n_rows")
+    if salts > 1:
+        salted = rows.withColumn("salt", F.spark_partition_id() % salts).groupBy(*by, "salt")
+        rows = salted.agg(n_rows, *(F.expr(sketches[name]).alias(name) for name in values))
+        sketches = {name: f"hll_union_agg({name})" for name in values}
+        n_rows = F.sum("n_rows").alias("n_rows")
+    estimates = (F.expr(f"hll_sketch_estimate({sketches[name]}) AS {name}") for name in values)
+    return rows.groupBy(*by).agg(n_rows, *estimates)
 
 
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -90,14 +90,16 @@ def factor_weights(mixtures: DataFrame, n_factors: int) -> DataFrame:
     With hi and lo its extremes, weight is 1 - (signed_sum - hi) / (|hi| - |lo|), or null if the
     divisor is 0.
     """
-    shares = mixtures.selectExpr("label", "posexplode(mixture) AS (factor_id, share)")
-    signed = shares.selectExpr("factor_id", "if(label = 0, -share, share) AS share")
-    every_factor = mixtures.sparkSession.range(0, n_factors, 1, 1).selectExpr("int(id)", "0D")
-    sums = signed.union(every_factor).groupBy("factor_id").agg(F.sum("share").alias("signed_sum"))
-    high, low = (extreme("signed_sum").over(Window.partitionBy()) for extreme in (F.max, F.min))
+    sign = "if(label = 0, -1, 1)"
+    sums = ", ".join(f"coalesce(sum({sign} * mixture[{i}]), 0D)" for i in range(n_factors))
+    high, low = F.array_max("sums"), F.array_min("sums")
     divisor = F.abs(high) - F.abs(low)
     weight = F.when(F.abs(divisor) > _ROUNDING, 1 - (F.col("signed_sum") - high) / divisor)
-    return sums.withColumn("weight", weight)
+    return (
+        mixtures.selectExpr(f"array({sums}) AS sums")
+        .selectExpr("sums", "posexplode(sums) AS (factor_id, signed_sum)")
+        .select("factor_id", "signed_sum", weight.alias("weight"))
+    )
 
 
 def factor_risk(mixture: str, weights: Sequence[float | None]) -> Column:

@@ -38,6 +38,10 @@ class Directions:
             centroids = np.unique(_unit(sums), axis=0)
         return cls(centroids)
 
+    @property
+    def n_cells(self) -> int:
+        return len(self.centroids)
+
     def affinity(self, vectors: pa.ListArray) -> np.ndarray:
         return _unit(from_lists(vectors)) @ self.centroids.T
 
@@ -70,6 +74,10 @@ class SizeBands:
         sizes = np.sort(sample.value_lengths().to_numpy())
         return cls(np.union1d([1], sizes[np.arange(1, n_cells) * len(sizes) // n_cells]))
 
+    @property
+    def n_cells(self) -> int:
+        return len(self.smallest)
+
     def home(self, vectors: pa.ListArray) -> np.ndarray:
         return np.searchsorted(self.smallest, vectors.value_lengths().to_numpy(), "right") - 1
 

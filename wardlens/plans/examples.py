@@ -8,9 +8,11 @@ from wardlens.operators.features import (
     MORTALITY_COLUMNS,
     PERSON_YEAR,
     YEARLY_COLUMNS,
+    YEARLY_DEMOGRAPHICS,
+    dated_cells,
     distinct_cells,
     feature_cells,
-    person_year_bags,
+    unpivot,
 )
 from wardlens.operators.labels import death_labels, labelled_persons, lagged_label, person_status
 from wardlens.operators.matrix import Dictionary, Matrix, build_matrix
@@ -41,7 +43,12 @@ def mortality_examples(
 
 def yearly_matrix(tables: Tables, dictionary: Dictionary) -> Matrix:
     """One row per person-year, even if the dictionary knows none of its features."""
-    return dictionary.matrix(person_year_bags(tables), keys=PERSON_YEAR)
+    person = tables["person"]
+    events = dictionary.matrix(dated_cells(tables), keys=PERSON_YEAR)
+    static = dictionary.matrix(unpivot(person, YEARLY_DEMOGRAPHICS), person.select("person_id"))
+    rows = events.rows.join(static.rows.toDF("person_id", "static_ids"), "person_id")
+    ids = "sort_array(concat(feature_ids, static_ids)) AS feature_ids"
+    return events.with_rows(rows.selectExpr(*PERSON_YEAR, ids))
 
 
 def yearly_examples(tables: Tables) -> tuple[Matrix, Dictionary]:

@@ -105,13 +105,21 @@ def frozen_dictionary_encoding(
 
 
 def prepare_train_test_sets(
-    spark: SparkSession, input_dir: str, train_share: float = DEFAULT_TRAIN_SHARE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    train_share: float = DEFAULT_TRAIN_SHARE,
 ) -> DataFrame:
-    """The labelled matrix with a random split marked by in_train, for fitting models elsewhere."""
+    """Split the labelled matrix at random, for fitting models elsewhere.
+
+    The two sets are stored with their dictionary, as the in_train partitions of ``sets.parquet``.
+    """
     tables = Extract(spark, input_dir)
+    output_dir = output_dir or storage.new_folder(spark, "sets")
     cells = feature_cells(tables)
-    matrix = Dictionary.of(cells).matrix(cells, labelled_persons(tables))
-    return _with_width(matrix.with_column("in_train", in_train(matrix.keys, 0, train_share)))
+    matrix = Dictionary.of(cells).save(output_dir).matrix(cells, labelled_persons(tables))
+    sets = _with_width(matrix.with_column("in_train", in_train(matrix.keys, 0, train_share)))
+    return storage.store_table(sets, output_dir, "sets", partition_by="in_train")
 
 
 def derive_concept_allow_lists(

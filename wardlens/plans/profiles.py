@@ -10,10 +10,10 @@ from wardlens.operators.audit import fault_summary, faulty_events
 from wardlens.operators.features import (
     CLINICAL_COLUMNS,
     DEFAULT_COLUMNS,
-    FEATURE,
     WIDE_COLUMNS,
     FeatureColumns,
     column_names,
+    distinct_cells,
     feature_cells,
     table_of,
 )
@@ -27,7 +27,7 @@ from wardlens.sources.extract import Extract
 def vocabulary_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many distinct values each possible feature column holds, and how many are allowed."""
     tables = Extract(spark, input_dir)
-    vocabulary = feature_cells(tables, WIDE_COLUMNS, keys=()).distinct()
+    vocabulary = distinct_cells(feature_cells(tables, WIDE_COLUMNS, keys=()))
     counts = (
         read_allow_lists(tables)
         .mark(vocabulary)
@@ -65,24 +65,27 @@ def approx_concept_prevalence(
     spark: SparkSession, input_dir: str, threshold: int = ALLOW_LIST_THRESHOLD
 ) -> DataFrame:
     """About how many patients have each clinical concept. Only sketches are shuffled."""
-    cells = feature_cells(Extract(spark, input_dir), CLINICAL_COLUMNS)
-    return (
-        cells.where("person_id IS NOT NULL")
-        .groupBy(*FEATURE)
-        .agg(approx_distinct("person_id").alias("approx_persons"))
-        .withColumnRenamed("feature_val", "concept_id")
-        .withColumn("qualifies", F.col("approx_persons") > threshold)
+    cells = feature_cells(Extract(spark, input_dir), CLINICAL_COLUMNS).dropna()
+    # Tasks sort their cells to fill this many sketches, which is faster with the number first.
+    estimates = approx_distinct(cells, ["feature_val", "feature_col"], approx_persons="person_id")
+    return estimates.selectExpr(
+        "feature_col",
+        "feature_val AS concept_id",
+        "approx_persons",
+        f"approx_persons > {threshold} AS qualifies",
     )
 
 
 def approx_matrix_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """About how many columns and non-zeros each feature column would add to the matrix."""
-    cells = feature_cells(Extract(spark, input_dir)).where("person_id IS NOT NULL")
-    estimates = cells.groupBy("feature_col").agg(
-        F.count("*").alias("n_rows"),
-        approx_distinct("feature_val").alias("approx_values"),
-        approx_distinct("person_id").alias("approx_persons"),
-        approx_distinct("xxhash64(person_id, feature_val)").alias("approx_nonzero"),
+    cells = feature_cells(Extract(spark, input_dir)).dropna()
+    estimates = approx_distinct(
+        cells,
+        ["feature_col"],
+        salts=64,
+        approx_values="feature_val",
+        approx_persons="person_id",
+        approx_nonzero="xxhash64(person_id, feature_val)",
     )
     return _for_every_column(estimates, DEFAULT_COLUMNS)
 

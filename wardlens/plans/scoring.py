@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import storage
 from wardlens.functions.scores import clamp
-from wardlens.learn.saving import SavedModel
+from wardlens.learn.saving import SavedModel, model_folder
 from wardlens.operators.demographics import demographic_matrix
 from wardlens.operators.features import DEFAULT_COLUMNS, MORTALITY_COLUMNS, feature_cells
 from wardlens.operators.labels import death_labels
@@ -75,7 +75,7 @@ def demographic_baseline_scores(
     spark: SparkSession, input_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Train the demographic baseline and score every person with it, beside their true label."""
-    model_dir = model_dir or storage.new_folder(spark, "model")
+    model_dir = model_folder(spark, input_dir, model_dir, "demographic")
     training.train_demographic_baseline(spark, input_dir, model_dir)
     scores = score(spark, input_dir, model_dir, output_dir)
     labelled = scores.join(death_labels(Extract(spark, input_dir)), "person_id")
@@ -85,7 +85,7 @@ def demographic_baseline_scores(
 def _load_or_train(
     spark: SparkSession, input_dir: str, model_dir: str | None, train: Callable, *tasks: str
 ) -> SavedModel:
-    model_dir = model_dir or storage.new_folder(spark, "model")
+    model_dir = model_folder(spark, input_dir, model_dir, tasks[0])
     if not SavedModel.exists(spark, model_dir):
         train(spark, input_dir, model_dir)
     saved = SavedModel.load(spark, model_dir)

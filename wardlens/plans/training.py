@@ -2,6 +2,7 @@
 
 ``families`` name the candidates (see ``learn.candidates``), which are compared on ``n_splits``
 shared random splits. With ``n_splits=0`` nothing is compared and the first candidate is fitted.
+Without a ``model_dir`` the model goes where the scoring jobs look for it, given the same input.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from wardlens.learn.bayes import NaiveBayes
 from wardlens.learn.boosting import GradientBoosting
 from wardlens.learn.candidates import candidates_of
 from wardlens.learn.explain import gain_shares, mean_attributions
-from wardlens.learn.saving import SavedModel
+from wardlens.learn.saving import SavedModel, model_folder
 from wardlens.learn.selection import (
     CrossValidation,
     Selection,
@@ -42,7 +43,7 @@ from wardlens.sources.class_matrices import (
     read_class_matrices,
     to_matrix,
 )
-from wardlens.sources.extract import Extract, Tables
+from wardlens.sources.extract import Extract
 
 # The split whose training half Shapley attributions are averaged over; selection never uses it.
 EXPLAINED_SPLIT = 1_000_000
@@ -90,7 +91,7 @@ def train_mortality_model(
 
     The weights are also written as features.csv and feature_weights.csv.
     """
-    model_dir = model_dir or storage.new_folder(spark, "model")
+    model_dir = model_folder(spark, input_dir, model_dir, "mortality")
     matrix, dictionary = examples.mortality_examples(Extract(spark, input_dir), allow_list_dir)
     chosen = select_model(matrix, candidates_of(families), CrossValidation(n_splits, train_share))
     _save("mortality", chosen, matrix, dictionary, model_dir)
@@ -116,7 +117,7 @@ def train_yearly_mortality_model(
     Every candidate is tried with every lag list and judged per person. With several lists, a
     candidate's name ends in ``@`` and its list.
     """
-    model_dir = model_dir or storage.new_folder(spark, "model")
+    model_dir = model_folder(spark, input_dir, model_dir, "yearly")
     years, dictionary = examples.yearly_examples(Extract(spark, input_dir))
     validation = CrossValidation(n_splits, train_share)
     chosen = select_model(_yearly_targets(years, lag_lists), candidates_of(families), validation)
@@ -139,7 +140,7 @@ def train_matrix_model(
 
     Dense input is preferred; a folder without any is learnt from its clinical tables.
     """
-    model_dir = model_dir or storage.new_folder(spark, "model")
+    model_dir = model_folder(spark, input_dir, model_dir, "dense")
     if has_class_matrices(spark, input_dir, "train"):
         rows = read_class_matrices(spark, input_dir, "train", width)
         matrix, dictionary = to_matrix(rows, width).materialized(), None
@@ -157,6 +158,7 @@ def net_model_selection(
 ) -> DataFrame:
     """Choose among net layouts and their nearest-neighbour variants on the dense matrices."""
     families = ("nets", "net_neighbours")
+    model_dir = model_folder(spark, input_dir, model_dir, "dense-net")
     results = train_matrix_model(spark, input_dir, model_dir, families, width=width)
     return results.select("candidate", "auc", "selected")
 
@@ -182,9 +184,9 @@ def monte_carlo_cv(
     n_splits: int = 5,
     train_share: float = DEFAULT_TRAIN_SHARE,
 ) -> DataFrame:
-    """Compare status models split by split. Given the same ``output_dir``, a rerun resumes."""
+    """Compare status models split by split. Results are stored, so a rerun skips finished fits."""
     matrix, _ = examples.status_examples(Extract(spark, input_dir))
-    output_dir = output_dir or storage.new_folder(spark, "trials")
+    output_dir = output_dir or storage.folder_for(spark, input_dir, "trials")
     validation = CrossValidation(n_splits, train_share, output_dir)
     return summarize(validation.trials(matrix, candidates_of(families))).drop("position")
 
@@ -199,7 +201,7 @@ def lag_selection(
 
 
 def _train_status(
-    tables: Tables,
+    tables: Extract,
     model_dir: str | None,
     families: Sequence[str],
     validation: CrossValidation,
@@ -207,7 +209,7 @@ def _train_status(
 ) -> tuple[DataFrame, DataFrame]:
     """Train and save a status model; return the candidates' results and the described features."""
     matrix, dictionary = examples.status_examples(tables)
-    model_dir = model_dir or storage.new_folder(matrix.spark, "model")
+    model_dir = model_folder(tables.spark, tables.folder, model_dir, "status")
     chosen = select_model(matrix, candidates_of(families), validation)
     _save("status", chosen, matrix, dictionary, model_dir)
     explained = matrix.where(in_train(matrix.keys, EXPLAINED_SPLIT)) if shapley else None

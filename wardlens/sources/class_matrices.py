@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import storage
-from wardlens.functions.scores import is_finite
+from wardlens.functions.scores import all_finite
 from wardlens.operators.matrix import Matrix
 from wardlens.sources.npy_files import NpyMatrix
 
@@ -53,7 +53,7 @@ def read_class_matrices(
         folder = storage.join(input_dir, part)
         rows = reduce(DataFrame.union, (_read_class(spark, folder, name) for name in labels))
     label_of = F.create_map(*(F.lit(item) for pair in labels.items() for item in pair))
-    usable = rows.where((F.size("features") == width) & F.forall("features", is_finite))
+    usable = rows.where((F.size("features") == width) & all_finite("features"))
     return usable.select("row_id", label_of[F.col("class_file")].alias("label"), "features")
 
 

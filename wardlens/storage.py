@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import posixpath
 import tempfile
@@ -42,16 +43,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def folder_for(spark: SparkSession, input_dir: str, purpose: str) -> str:
+    """A shared path that is the same in every application, until ``input_dir`` changes."""
+    file_system, location = _locate(spark, input_dir)
+    changed = sorted(entry.getModificationTime() for entry in file_system.listStatus(location))
+    state = (uri(spark, input_dir), file_system.getContentSummary(location).getLength(), changed)
+    digest = hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+    return join(posixpath.dirname(shared_folder(spark)), f"{purpose}-{digest}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, made from file sizes without reading them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def store_table(
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Store ``rows`` as ``<folder>/<name>.parquet`` in place of that table, and read it back."""
     path = join(folder, f"{name}.parquet")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -75,10 +92,9 @@ def version_folder(folder: str, version: int | str) -> str:
     return join(folder, f"version={version}")
 
 
-def versions(spark: SparkSession, folder: str, complete: bool = True) -> list[int]:
-    """The numbers of the version folders in ``folder``; by default only the complete ones."""
-    pattern = version_folder(folder, "*") + (f"/{SUCCESS_MARKER}" if complete else "")
-    file_system, location = _locate(spark, pattern)
+def versions(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the version folders in ``folder`` that are marked complete."""
+    file_system, location = _locate(spark, join(version_folder(folder, "*"), SUCCESS_MARKER))
     paths = (entry.getPath().toString() for entry in file_system.globStatus(location) or ())
     return sorted(int(path.rpartition("/version=")[2].partition("/")[0]) for path in paths)
 

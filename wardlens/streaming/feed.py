@@ -41,13 +41,11 @@ class Feed:
     files_per_batch: int = 1000
     interval: str | None = None
 
-    def has(self, table: str) -> bool:
-        return storage.exists(self.spark, storage.join(self.folder, table))
-
     def __getitem__(self, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(TABLES[table].schema)
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
-        return reader.parquet(storage.join(self.folder, table))
+        # As a pattern the path need not exist yet, so a table's first file may come at any time.
+        return reader.parquet(storage.join(self.folder, f"{{{table}}}"))
 
 
 @dataclass(frozen=True)

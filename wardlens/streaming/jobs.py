@@ -34,8 +34,8 @@ _MEASUREMENTS = {"measurement": DEFAULT_COLUMNS["measurement"]}
 
 
 def stream_feature_bags(feed: Feed, tables: Tables, output_dir: str) -> LiveTable:
-    """Keep person_id, feature_col and feature_val current from all event tables in the feed."""
-    arriving = {table: DEFAULT_COLUMNS[table] for table in EVENT_TABLES if feed.has(table)}
+    """Keep person_id, feature_col and feature_val current from all event tables."""
+    arriving = {table: DEFAULT_COLUMNS[table] for table in EVENT_TABLES}
     unseen = _of_known_persons(first_seen(feature_cells(feed, arriving).dropna()), tables)
     demographics = feature_cells(tables, {"person": DEFAULT_COLUMNS["person"]})
     return keep_current(feed, unseen, output_dir, initial=demographics)
