@@ -53,7 +53,8 @@ def test_text_survives_in_a_file_with_windows_line_ends_and_a_byte_order_mark(sp
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
-    folder = write_files(tmp_path, a="id,text\n1,a\n", b="text,x,id\nb,?,2\n", c="id\n3\n", d="")
+    untidy = ",TEXT,x.y,x.y, id\n0,b,?,?,2\n"
+    folder = write_files(tmp_path, a="id,text\n1,a\n", b=untidy, c="id\n3\n", d="")
     (tmp_path / "e.csv.gz").write_bytes(gzip.compress(b"text,id\ne,5\n"))
     read = CsvDataset.at(spark, folder).read(NOTE)
     assert rows_of(read) == [(1, "a"), (2, "b"), (3, None), (5, "e")]

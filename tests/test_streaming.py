@@ -29,7 +29,7 @@ def test_stream_reaches_the_batch_result(spark, awkward_dir, tmp_path, monkeypat
             write_table(landing / name / f"{file}.parquet", name, rows[name][part])
 
     def run():
-        arrivals = feed.Feed(spark, str(landing), files_per_batch=1)
+        arrivals = feed.Feed(spark, str(landing), files_per_batch=1, state_partitions=3)
         return job(arrivals, Extract(spark, awkward_dir), str(output)).await_result()
 
     deliver("odd", slice(1, None, 2))
@@ -40,6 +40,7 @@ def test_stream_reaches_the_batch_result(spark, awkward_dir, tmp_path, monkeypat
         commit.unlink()
     deliver("even", slice(0, None, 2))
     assert_matches_sql(run(), sql, awkward_dir)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_feed_without_files_leaves_the_demographics(spark, awkward_dir, tmp_path):

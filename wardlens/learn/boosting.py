@@ -164,7 +164,7 @@ class _AdaptiveFit(_BoostingFit):
         self.errors: list[float] = []
 
     def objective(self, number: int) -> tuple[Loss, SplitRule, Choice]:
-        rule = SplitRule(min_weight=TIE, min_gain=-TIE)
+        rule = SplitRule(min_weight=TIE, needs_gain=False)
         return partial(_exponential_loss, self.log_total), rule, _choose(self.tests, 1, 1.0, 0)
 
     def finish(self, tree: Tree) -> None:

@@ -179,12 +179,13 @@ class SplitRule:
     """A split's gain is the rise in pull² / (weight + l2) / 2, summed over the two sides.
 
     With gradients as pulls and Hessians as weights this is the Newton gain. With signed weights as
-    pulls and no penalty it equals the drop in weight × Gini impurity.
+    pulls and no penalty it equals the drop in weight × Gini impurity. Without ``needs_gain`` an
+    impure leaf is split even for no gain, which lets the next level find an interaction.
     """
 
     min_weight: float
     l2: float = 0.0
-    min_gain: float = TIE
+    needs_gain: bool = True
 
     def best(self, histogram: np.ndarray, choice: Choice) -> Splits:
         """Each leaf's best split. Gains within ``TIE`` of each other go to the first test."""
@@ -197,7 +198,8 @@ class SplitRule:
         fits[failing.imag < self.min_weight] = -np.inf
         unsplit, highest = self._fit(totals), np.full(n_leaves, -np.inf)
         np.maximum.at(highest, leaves, fits)
-        needed = np.maximum(highest - 2 * TIE, unsplit + 2 * self.min_gain)
+        must_gain = self.needs_gain | (totals.imag - np.abs(totals.real) <= TIE)
+        needed = np.maximum(highest - 2 * TIE, unsplit + np.where(must_gain, 2 * TIE, -2 * TIE))
         tied = np.flatnonzero(fits >= needed[leaves])
         chosen = tied[np.unique(leaves[tied], return_index=True)[1]]
         gains = (fits[chosen] - unsplit[leaves[chosen]]) / 2

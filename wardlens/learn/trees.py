@@ -10,7 +10,7 @@ import numpy as np
 from wardlens.functions.sparse import SparseRows
 from wardlens.learn.base import Learner, Model, per_row, sigmoid
 from wardlens.learn.passes import Fit, run_passes
-from wardlens.learn.splits import Postings, Splits, Tests
+from wardlens.learn.splits import TIE, Postings, Splits, Tests
 from wardlens.operators.labels import class_sizes
 from wardlens.operators.matrix import Matrix
 
@@ -46,7 +46,7 @@ class Tree:
             self.weights.append(passing.imag)
         self.sources += level.sources
         self.tests += level.tests
-        self.gains += [max(gain, 0.0) for gain in splits.gains]
+        self.gains += [gain if gain >= TIE else 0.0 for gain in splits.gains]
         self.levels += 1
         return level
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -11,13 +10,11 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlens import storage
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -52,13 +49,13 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if application in _shipped_to or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        # Spark's own folder of added files lasts exactly as long as the application.
+        path = Path(SparkFiles.getRootDirectory(), "sources", f"{package.name}-sources.zip")
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = storage.new_folder(spark, package.name) + ".zip"
-        storage.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(str(path))
         _shipped_to.add(application)
 
 

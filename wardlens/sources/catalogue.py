@@ -157,5 +157,5 @@ def read_catalogue(
         entries = entries.where("upper(Useful) = 'TRUE'")
     catalogue: dict[str, list[str]] = {}
     for table, column in entries.select("TabNam", "ColNam").collect():
-        catalogue.setdefault(table, []).append(column)
+        catalogue.setdefault(table, []).append(column.lower())
     return catalogue

@@ -20,7 +20,7 @@ HEADER_BYTES = 1 << 14
 
 @dataclass(frozen=True)
 class Layout:
-    """What a file's first line tells: the order of its columns and how its lines end."""
+    """What a file's first line tells: its columns, in lower case, and how its lines end."""
 
     columns: tuple[str, ...]
     line_end: str
@@ -64,7 +64,8 @@ class CsvDataset:
         return reduce(DataFrame.union, (self._read_files(layout, types) for layout in self.files))
 
     def _read_files(self, layout: Layout, types: Mapping[str, str]) -> DataFrame:
-        fields = [f"field_{position}" for position in range(len(layout.columns))]
+        names = layout.columns
+        fields = [f"{name}_{at}" if name in names[:at] else name for at, name in enumerate(names)]
         text = self.spark.read.csv(
             self.files[layout],
             StructType([StructField(field, StringType()) for field in fields]),
@@ -73,9 +74,11 @@ class CsvDataset:
             escape='"',
             lineSep=layout.line_end,
         )
-        field_of = dict(zip(layout.columns, fields))
         return text.selectExpr(
-            *(f"{_typed(field_of.get(name), name, kind)} AS {name}" for name, kind in types.items())
+            *(
+                f"{_typed(name, kind) if name in fields else f'CAST(NULL AS {kind})'} AS `{name}`"
+                for name, kind in types.items()
+            )
         )
 
 
@@ -98,13 +101,12 @@ def _read_layout(spark: SparkSession, path: str) -> Layout:
     if len(line) >= HEADER_BYTES - 1:
         raise ValueError(f"{path} does not start with a CSV header")
     columns = next(csv.reader([line.decode("utf-8-sig")]))
-    return Layout(tuple(columns), line_end.decode() or "\n")
+    return Layout(tuple(column.strip().lower() for column in columns), line_end.decode() or "\n")
 
 
-def _typed(field: str | None, name: str, kind: str) -> str:
-    """SQL that turns a text field into ``kind``. Exports often spell the integer 4 as ``4.0``."""
-    if field is None:
-        return f"CAST(NULL AS {kind})"
+def _typed(name: str, kind: str) -> str:
+    """SQL that turns a text column into ``kind``. Exports often spell the integer 4 as ``4.0``."""
+    field = f"`{name}`"
     if kind == "STRING":
         return field
     whole_number = f"try_cast(regexp_replace({field}, '[.]0*$', '') AS {kind})"

@@ -33,13 +33,15 @@ class Feed:
     """A landing folder in which Parquet files keep arriving below ``<folder>/<table>/``.
 
     A job looks for new files every ``interval`` (such as "5 minutes"). Without one it works off
-    the files that are there and stops, to be started again later.
+    the files that are there and stops, to be started again later. Its first start fixes the number
+    of ``state_partitions`` for good; by default it is the session's number of shuffle partitions.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(TABLES[table].schema)
@@ -104,18 +106,26 @@ def keep_current(
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    with _default_settings(feed.spark, STATE_SETTINGS):
+    with _state_settings(feed):
         query = writer.start(checkpointLocation=storage.join(output_dir, "checkpoint"))
     return LiveTable(table, query)
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _state_settings(feed: Feed) -> Iterator[None]:
+    """Change the session just while a query starts, which takes a copy of its settings."""
+    conf = feed.spark.conf
+    settings = {name: value for name, value in STATE_SETTINGS.items() if not conf.get(name, None)}
+    if feed.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
+    previous = {name: conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
