@@ -218,5 +218,6 @@ def test_merges_extend_the_matrix_and_can_be_stopped_and_repeated(spark, tmp_pat
     for _ in range(2):
         merged = rows_of(merge_delivery(spark, second, stored))
         assert merged == [(1, [0, 1, 3], 2), (2, [1], 0), (3, [], 0), (4, [2], 1)]
+        StoredMatrix(spark, stored).compact()
     numbers = StoredMatrix(spark, stored).dictionary().entries.select("feature_id", "feature_val")
     assert rows_of(numbers) == [(0, 50), (1, 70), (2, 20), (3, 60)]

@@ -18,7 +18,7 @@ import numpy as np
 from wardlens.learn.base import sigmoid
 from wardlens.learn.passes import Block, State, Sums, Update
 from wardlens.learn.splits import TIE, Choice, Histograms, SplitRule, Splits, Tests
-from wardlens.learn.trees import Nursery, Route, Tree, TreeEnsemble, TreeLearner
+from wardlens.learn.trees import Route, SharedFits, Tree, TreeEnsemble, TreeLearner
 
 Loss = Callable[[np.ndarray, State], np.ndarray]
 
@@ -40,9 +40,9 @@ class GradientBoosting(TreeLearner):
     min_leaf_hessian: float = 1.0
     overlap: bool = True
 
-    def plant(self, nursery: Nursery) -> Callable[[], TreeEnsemble]:
-        fit = _GradientFit.shared_by(self, nursery)
-        return lambda: TreeEnsemble(nursery.tests, fit.trees[: self.n_trees], fit.bias)
+    def add_fits(self, shared: SharedFits) -> Callable[[], TreeEnsemble]:
+        fit = _GradientFit.shared_by(self, shared)
+        return lambda: TreeEnsemble(shared.tests, fit.trees[: self.n_trees], fit.bias)
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,9 @@ class AdaBoost(TreeLearner):
     learning_rate: float = 0.1
     overlap: bool = True
 
-    def plant(self, nursery: Nursery) -> Callable[[], TreeEnsemble]:
-        fit, n = _AdaptiveFit.shared_by(self, nursery), self.n_trees
-        return lambda: AdaBoostModel(nursery.tests, fit.trees[:n], errors=fit.errors[:n])
+    def add_fits(self, shared: SharedFits) -> Callable[[], TreeEnsemble]:
+        fit, n = _AdaptiveFit.shared_by(self, shared), self.n_trees
+        return lambda: AdaBoostModel(shared.tests, fit.trees[:n], errors=fit.errors[:n])
 
 
 @dataclass(frozen=True, eq=False)
@@ -91,17 +91,17 @@ class _BoostingStep:
 class _BoostingFit:
     """One sequence of boosted trees. The per-row state is the sum of the finished trees' values."""
 
-    def __init__(self, learner: AdaBoost | GradientBoosting, nursery: Nursery):
+    def __init__(self, learner: AdaBoost | GradientBoosting, shared: SharedFits):
         self.learner = learner
-        self.tests = nursery.tests
+        self.tests = shared.tests
         self.n_trees = 0
         self.trees: list[Tree] = []
         self.growing: list[Tree] = []
 
     @classmethod
-    def shared_by(cls, learner: AdaBoost | GradientBoosting, nursery: Nursery) -> _BoostingFit:
+    def shared_by(cls, learner: AdaBoost | GradientBoosting, shared: SharedFits) -> _BoostingFit:
         """Learners that differ only in length share a fit: the shorter is a prefix of it."""
-        fit = nursery.fits.setdefault(replace(learner, n_trees=0), cls(learner, nursery))
+        fit = shared.fits.setdefault(replace(learner, n_trees=0), cls(learner, shared))
         fit.n_trees = max(fit.n_trees, learner.n_trees)
         return fit
 
@@ -133,9 +133,9 @@ class _BoostingFit:
 
 
 class _GradientFit(_BoostingFit):
-    def __init__(self, learner: GradientBoosting, nursery: Nursery):
-        super().__init__(learner, nursery)
-        sizes = (max(nursery.negatives, 0.5), max(nursery.positives, 0.5))
+    def __init__(self, learner: GradientBoosting, shared: SharedFits):
+        super().__init__(learner, shared)
+        sizes = (max(shared.negatives, 0.5), max(shared.positives, 0.5))
         self.class_weights = tuple(max(sizes) / size if learner.balanced else 1.0 for size in sizes)
         self.bias = 0.0 if learner.balanced else math.log(sizes[1] / sizes[0])
 
@@ -158,9 +158,9 @@ class _GradientFit(_BoostingFit):
 class _AdaptiveFit(_BoostingFit):
     """Row weights aren't stored: they follow from the margins, scaled to a total of 1."""
 
-    def __init__(self, learner: AdaBoost, nursery: Nursery):
-        super().__init__(learner, nursery)
-        self.log_total = math.log(max(nursery.negatives + nursery.positives, 1))
+    def __init__(self, learner: AdaBoost, shared: SharedFits):
+        super().__init__(learner, shared)
+        self.log_total = math.log(max(shared.negatives + shared.positives, 1))
         self.errors: list[float] = []
 
     def objective(self, number: int) -> tuple[Loss, SplitRule, Choice]:

@@ -11,7 +11,7 @@ import numpy as np
 
 from wardlens.learn.passes import Block, State, Sums, Update
 from wardlens.learn.splits import Choice, Histograms, SplitRule, Splits, Tests
-from wardlens.learn.trees import Nursery, Route, Tree, TreeEnsemble, TreeLearner
+from wardlens.learn.trees import Route, SharedFits, Tree, TreeEnsemble, TreeLearner
 
 # A leaf is final once this many draws of columns in a row have offered it no split.
 MAX_MISSES = 5
@@ -37,21 +37,21 @@ class RandomForest(TreeLearner):
     min_leaf_rows: int = 5
     min_leaf_share: float = 0.001
 
-    def plant(self, nursery: Nursery) -> Callable[[], TreeEnsemble]:
-        tests, n_rows = nursery.tests, nursery.negatives + nursery.positives
+    def add_fits(self, shared: SharedFits) -> Callable[[], TreeEnsemble]:
+        tests, n_rows = shared.tests, shared.negatives + shared.positives
         rule = SplitRule(min_weight=max(self.min_leaf_rows, self.min_leaf_share * n_rows))
         columns = tests.supported_columns(rule.min_weight)
         fits = [_TreeFit(seed, self.depth, tests, columns, rule) for seed in range(self.n_trees)]
-        nursery.fits.update({(self, seed): fit for seed, fit in enumerate(fits)})
+        shared.fits.update({(self, seed): fit for seed, fit in enumerate(fits)})
 
-        def harvest() -> TreeEnsemble:
+        def build() -> TreeEnsemble:
             trees = [fit.tree for fit in fits if fit.tree.weights[0] > 0]
             for tree in trees:
                 positive_shares = (1 + np.divide(tree.pulls, tree.weights)) / 2
                 tree.values = (positive_shares / len(trees)).tolist()
-            return TreeEnsemble(nursery.tests, trees, sums_log_odds=False)
+            return TreeEnsemble(shared.tests, trees, sums_log_odds=False)
 
-        return harvest
+        return build
 
 
 @dataclass(frozen=True)

@@ -23,8 +23,14 @@ from wardlens.operators.matrix import Matrix
 
 LADDER_STEPS = 64
 JOINT_LEAVES = 8
+REMEMBERED_CHOICES = 8
+# Gains and weights that differ by no more than this count as equal.
 TIE = 1e-12
 
+# A test's key is its column, then a sign bit, then the 32 bits of its magnitude.
+_LADDER_SHIFT = 32
+_COLUMN_SHIFT = 33
+
 
 @dataclass(frozen=True, eq=False)
 class Tests:
@@ -62,12 +68,13 @@ class Tests:
 
     @property
     def columns(self) -> np.ndarray:
-        return self.keys >> 33
+        return self.keys >> _COLUMN_SHIFT
 
     @cached_property
     def ladder_ends(self) -> np.ndarray:
         """For each test, the position just after the last test of its ladder."""
-        return np.searchsorted(self.keys >> 32, self.keys >> 32, "right")
+        ladders = self.keys >> _LADDER_SHIFT
+        return np.searchsorted(ladders, ladders, "right")
 
     def supported_columns(self, min_rows: float) -> np.ndarray:
         columns = self.columns[self.support >= min_rows]
@@ -75,14 +82,14 @@ class Tests:
 
     def on_columns(self, columns: np.ndarray) -> Choice:
         """All tests on the given ascending columns."""
-        tests = spans(*np.searchsorted(self.keys, [columns << 33, (columns + 1) << 33]))
+        tests = spans(*np.searchsorted(self.keys, np.array([columns, columns + 1]) << _COLUMN_SHIFT))
         return Choice(np.int32(tests), np.int8(self.ladder_ends[tests] - tests))
 
     def index(self, rows: SparseRows) -> Postings:
         """File each entry under the highest test that it passes."""
         keys = _keys(rows.columns, rows.entry_values)
         highest = np.searchsorted(self.keys, keys, "right") - 1
-        passes = highest >= np.searchsorted(self.keys, keys >> 32 << 32)
+        passes = highest >= np.searchsorted(self.keys >> _LADDER_SHIFT, keys >> _LADDER_SHIFT)
         highest = highest[passes]
         order = np.argsort(highest, kind="stable")
         starts = np.searchsorted(highest[order], np.arange(len(self) + 1))
@@ -114,6 +121,8 @@ class Postings:
     def entries(self, choice: Choice) -> tuple[np.ndarray, np.ndarray]:
         """For each entry filed under one of the chosen tests, its row and that test's position."""
         if choice not in self._entries:
+            if len(self._entries) >= REMEMBERED_CHOICES:
+                self._entries.clear()
             starts, stops = self.starts[choice.tests], self.starts[choice.tests + 1]
             slots = np.repeat(np.arange(len(starts)), stops - starts)
             self._entries[choice] = self.rows[spans(starts, stops)].astype(np.intp), slots
@@ -145,6 +154,7 @@ class Histograms:
         contributions: np.ndarray,
         leaves_by_tree: Iterable[np.ndarray],
     ) -> None:
+        """Add each row's contribution to its leaf, under every chosen test it is filed under."""
         rows, slots = postings.entries(self.choice)
         trees, per_entry, cells = iter(leaves_by_tree), contributions[rows], np.empty_like(rows)
         for joint in joints:
@@ -213,11 +223,9 @@ class SplitRule:
 
 def _keys(columns: np.ndarray, values: np.ndarray | int) -> np.ndarray:
     """Column, sign and magnitude in one integer. A float32's bits already order that way."""
-    return columns.astype(np.int64) << 33 | _signed_magnitude(np.asarray(values, np.float32))
-
-
-def _signed_magnitude(values: np.ndarray) -> np.ndarray:
-    return np.int64(values < 0) << 32 | np.abs(values).view(np.int32)
+    values = np.asarray(values, np.float32)
+    ladders = np.int64(columns) << _COLUMN_SHIFT | np.int64(values < 0) << _LADDER_SHIFT
+    return ladders | np.abs(values).view(np.int32)
 
 
 def _up_the_ladders(filed: np.ndarray, rungs: np.ndarray) -> np.ndarray:

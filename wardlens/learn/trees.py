@@ -104,7 +104,7 @@ class TreeEnsemble(Model):
 
 
 @dataclass
-class Nursery:
+class SharedFits:
     """The trees growing on one matrix. Learners that would grow the same ones share them."""
 
     tests: Tests
@@ -116,7 +116,7 @@ class Nursery:
 class TreeLearner(Learner):
     """All tree learners on one matrix are fitted in the same passes over it."""
 
-    def plant(self, nursery: Nursery) -> Callable[[], TreeEnsemble]:
+    def add_fits(self, shared: SharedFits) -> Callable[[], TreeEnsemble]:
         """Add this learner's fits, and return a function that gives its model once they finish."""
         raise NotImplementedError
 
@@ -124,8 +124,8 @@ class TreeLearner(Learner):
     def fit_together(
         learners: Sequence[TreeLearner], matrix: Matrix, fitted: Mapping[Learner, Model]
     ) -> list[Model]:
-        nursery = Nursery(Tests.of(matrix), *class_sizes(matrix.rows))
-        harvests = [learner.plant(nursery) for learner in learners]
-        if nursery.negatives or nursery.positives:
-            run_passes(matrix, list(nursery.fits.values()), nursery.tests.index)
-        return [harvest() for harvest in harvests]
+        shared = SharedFits(Tests.of(matrix), *class_sizes(matrix.rows))
+        builders = [learner.add_fits(shared) for learner in learners]
+        if shared.negatives or shared.positives:
+            run_passes(matrix, list(shared.fits.values()), shared.tests.index)
+        return [build() for build in builders]

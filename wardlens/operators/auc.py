@@ -77,9 +77,10 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], score: str = "score") -
 
 
 def mark_best(results: DataFrame, position: str, auc: str = "auc") -> DataFrame:
-    """Add ``selected`` to a table of candidates: the highest AUC wins, and ties the last position.
+    """Add ``selected`` to a table of candidates, which is read twice.
 
-    The table has a few rows per candidate, so a single window over it is no bottleneck.
+    The highest AUC wins, and among equals the last ``position``. Without any AUC nothing does.
     """
-    best_first = Window.partitionBy().orderBy(F.desc_nulls_last(auc), F.desc(position))
-    return results.withColumn("selected", (F.rank().over(best_first) == 1) & F.col(auc).isNotNull())
+    best = results.dropna(subset=auc).orderBy(F.desc(auc), F.desc(position)).first()
+    selected = F.lit(False) if best is None else F.col(position) == best[position]
+    return results.withColumn("selected", selected)

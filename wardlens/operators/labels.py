@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import year_of
@@ -75,8 +75,6 @@ def class_sizes(labelled: DataFrame) -> tuple[int, int]:
 
 def with_balanced_weights(labelled: DataFrame) -> DataFrame:
     """Add class_size and the weight that gives both classes the larger one's total weight."""
-    sizes = labelled.where("label IN (0, 1)").groupBy("label").agg(F.count("*").alias("class_size"))
-    largest = F.max("class_size").over(Window.partitionBy())
-    two_classes = sizes.withColumn("weight", largest / F.col("class_size"))
-    weighted = labelled.join(F.broadcast(two_classes), "label")
-    return weighted.select(*labelled.columns, "class_size", "weight")
+    negatives, positives = class_sizes(labelled)
+    sized = labelled.withColumn("class_size", F.expr(f"if(label = 1, {positives}L, {negatives}L)"))
+    return sized.withColumn("weight", F.try_divide(F.lit(max(negatives, positives)), "class_size"))

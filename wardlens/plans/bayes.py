@@ -12,7 +12,7 @@ from wardlens.operators.features import bags_of, feature_cells
 from wardlens.operators.labels import labelled_persons
 from wardlens.operators.naive_bayes import BayesTable
 from wardlens.operators.risk import for_everyone, risk_from_years
-from wardlens.plans.examples import population_examples, with_lagged_label, yearly_examples
+from wardlens.plans.training_sets import population_set, with_lagged_label, yearly_set
 from wardlens.sources.extract import Extract
 
 
@@ -28,7 +28,7 @@ def naive_bayes_model(
 
 def naive_bayes_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every person's log odds and probability of a positive status under naive Bayes."""
-    matrix, _ = population_examples(Extract(spark, input_dir))
+    matrix, _ = population_set(Extract(spark, input_dir))
     scored = BayesTable.fit_matrix(matrix.where("label IS NOT NULL")).matrix_log_odds(matrix)
     return scored.withColumn("score", probability("log_odds"))
 
@@ -38,7 +38,7 @@ def yearly_naive_bayes_risk(
 ) -> DataFrame:
     """Learn which person-years lead up to a death, and give every person their rise in risk."""
     tables = Extract(spark, input_dir)
-    years = with_lagged_label(yearly_examples(tables)[0], lags)
+    years = with_lagged_label(yearly_set(tables)[0], lags)
     scored = BayesTable.fit_matrix(years).matrix_log_odds(years)
     risks = risk_from_years(scored.withColumn("score", probability("log_odds")), max(lags))
     everyone = for_everyone(tables["person"].select("person_id"), risks)

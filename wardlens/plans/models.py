@@ -20,7 +20,7 @@ from wardlens.learn.forest import RandomForest
 from wardlens.learn.net import NeuralNet
 from wardlens.learn.spark_ml import TopicRisk
 from wardlens.operators.matrix import Dictionary, Matrix
-from wardlens.plans.examples import population_examples, status_examples
+from wardlens.plans.training_sets import population_set, status_set
 from wardlens.session import small_table
 from wardlens.sources.extract import Extract
 
@@ -30,7 +30,7 @@ _PERSON = ("person_id", "label", "held_out")
 
 def adaboost_rounds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace adaptive boosting strictly tree by tree: each one's root feature, error and weight."""
-    matrix, dictionary = status_examples(Extract(spark, input_dir))
+    matrix, dictionary = status_set(Extract(spark, input_dir))
     model = AdaBoost(overlap=False).fit(matrix)
     columns = model.tests.columns
     trace = (
@@ -69,7 +69,7 @@ def neural_net_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def neural_net_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every person as the last hidden layer of a net fitted on all tested persons."""
-    matrix, _ = population_examples(Extract(spark, input_dir))
+    matrix, _ = population_set(Extract(spark, input_dir))
     net = NeuralNet().fit(matrix.where("label IS NOT NULL"))
     return net.embed(matrix, "score").rows.select("person_id", "label", "embedding", "score")
 
@@ -117,7 +117,7 @@ def net_augmented_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def topic_risk_scores(spark: SparkSession, input_dir: str, n_topics: int = 10) -> DataFrame:
     """Every person's mixture of topics learnt from the tested persons, and the risk it implies."""
-    matrix, dictionary = population_examples(Extract(spark, input_dir))
+    matrix, dictionary = population_set(Extract(spark, input_dir))
     known = Dictionary.of(dictionary.counts_in(matrix.where("label IS NOT NULL")))
     matrix = known.recode(matrix, dictionary).materialized().spread()
     model = TopicRisk(n_topics).fit(matrix.where("label IS NOT NULL"))
@@ -125,7 +125,7 @@ def topic_risk_scores(spark: SparkSession, input_dir: str, n_topics: int = 10) -
 
 
 def _fit_on_half(spark: SparkSession, input_dir: str, learner: Learner) -> tuple[Matrix, Model]:
-    matrix, _ = status_examples(Extract(spark, input_dir))
+    matrix, _ = status_set(Extract(spark, input_dir))
     matrix = matrix.with_column("held_out", ~in_train(matrix.keys))
     return matrix, learner.fit(matrix.where("NOT held_out"))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from wardlens.operators.features import CLINICAL_COLUMNS, bags_of, feature_cells
 from wardlens.operators.labels import death_labels, labelled_persons, lagged_label, person_status
 from wardlens.operators.matrix import build_matrix
 from wardlens.operators.risk import SUPPORT_THRESHOLD, feature_risk, record_risk
+from wardlens.session import small_table
 from wardlens.sources.allow_lists import read_allow_lists
 from wardlens.sources.class_matrices import DEFAULT_WIDTH, read_class_matrices
 from wardlens.sources.extract import Extract
@@ -76,12 +75,13 @@ def risk_score_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     death = death_labels(tables).selectExpr("person_id", "label AS death")
     matrix, _ = build_matrix(feature_cells(tables), status.join(death, "person_id"))
 
-    def evaluate(outcome: str) -> DataFrame:
+    def scores(outcome: str) -> DataFrame:
         covered = matrix.with_column("label", F.col(outcome)).where("label IS NOT NULL")
-        auc = roc_auc(record_risk(covered), score="max_risk")
-        return auc.select(F.lit(outcome).alias("outcome"), "*")
+        return record_risk(covered).withColumn("outcome", F.lit(outcome))
 
-    return reduce(DataFrame.union, map(evaluate, ["status", "death"]))
+    aucs = roc_auc(scores("status").union(scores("death")), ["outcome"], "max_risk")
+    outcomes = small_table(spark, [("status",), ("death",)], "outcome STRING")
+    return outcomes.join(aucs, "outcome", "left").fillna(0, ["n_positive", "n_negative"])
 
 
 def matrix_column_auc(spark: SparkSession, input_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:

@@ -20,7 +20,7 @@ from wardlens.operators.labels import death_labels
 from wardlens.operators.matrix import Matrix
 from wardlens.operators.risk import for_everyone, risk_from_years
 from wardlens.plans import training
-from wardlens.plans.examples import yearly_matrix
+from wardlens.plans.training_sets import yearly_matrix
 from wardlens.sinks.reports import write_predictions
 from wardlens.sources.class_matrices import read_class_matrices, to_matrix
 from wardlens.sources.extract import Extract

@@ -34,7 +34,7 @@ from wardlens.operators.concepts import describe_features
 from wardlens.operators.demographics import category_cells, demographic_matrix
 from wardlens.operators.labels import death_labels, lag_list_name
 from wardlens.operators.matrix import Dictionary, Matrix
-from wardlens.plans import examples
+from wardlens.plans import training_sets
 from wardlens.plans.labels import LAG_LISTS
 from wardlens.sinks import reports
 from wardlens.sources.class_matrices import (
@@ -92,7 +92,7 @@ def train_mortality_model(
     The weights are also written as features.csv and feature_weights.csv.
     """
     model_dir = model_folder(spark, input_dir, model_dir, "mortality")
-    matrix, dictionary = examples.mortality_examples(Extract(spark, input_dir), allow_list_dir)
+    matrix, dictionary = training_sets.mortality_set(Extract(spark, input_dir), allow_list_dir)
     chosen = select_model(matrix, candidates_of(families), CrossValidation(n_splits, train_share))
     _save("mortality", chosen, matrix, dictionary, model_dir)
     weighted = storage.materialize(_with_weights(dictionary.entries, chosen.model))
@@ -118,7 +118,7 @@ def train_yearly_mortality_model(
     candidate's name ends in ``@`` and its list.
     """
     model_dir = model_folder(spark, input_dir, model_dir, "yearly")
-    years, dictionary = examples.yearly_examples(Extract(spark, input_dir))
+    years, dictionary = training_sets.yearly_set(Extract(spark, input_dir))
     validation = CrossValidation(n_splits, train_share)
     chosen = select_model(_yearly_targets(years, lag_lists), candidates_of(families), validation)
     lags = next(list(lags) for lags in lag_lists if lag_list_name(lags) == chosen.best.target)
@@ -145,7 +145,7 @@ def train_matrix_model(
         rows = read_class_matrices(spark, input_dir, "train", width)
         matrix, dictionary = to_matrix(rows, width).materialized(), None
     else:
-        matrix, dictionary = examples.mortality_examples(Extract(spark, input_dir))
+        matrix, dictionary = training_sets.mortality_set(Extract(spark, input_dir))
     chosen = select_model(matrix, candidates_of(families), CrossValidation(n_splits, train_share))
     _save("dense" if dictionary is None else "mortality", chosen, matrix, dictionary, model_dir)
     columns = spark.range(0, matrix.width, 1, 1).selectExpr("int(id) AS feature_id")
@@ -185,7 +185,7 @@ def monte_carlo_cv(
     train_share: float = DEFAULT_TRAIN_SHARE,
 ) -> DataFrame:
     """Compare status models split by split. Results are stored, so a rerun skips finished fits."""
-    matrix, _ = examples.status_examples(Extract(spark, input_dir))
+    matrix, _ = training_sets.status_set(Extract(spark, input_dir))
     output_dir = output_dir or storage.folder_for(spark, input_dir, "trials")
     validation = CrossValidation(n_splits, train_share, output_dir)
     return summarize(validation.trials(matrix, candidates_of(families))).drop("position")
@@ -195,7 +195,7 @@ def lag_selection(
     spark: SparkSession, input_dir: str, lag_lists: Sequence[Sequence[int]] = LAG_LISTS
 ) -> DataFrame:
     """Choose which years before a death to call positive, by how well naive Bayes then does."""
-    years, _ = examples.yearly_examples(Extract(spark, input_dir))
+    years, _ = training_sets.yearly_set(Extract(spark, input_dir))
     results = compare(_yearly_targets(years, lag_lists), {"bayes": NaiveBayes()}, CrossValidation())
     return results.drop("candidate").withColumnRenamed("target", "lags")
 
@@ -208,7 +208,7 @@ def _train_status(
     shapley: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Train and save a status model; return the candidates' results and the described features."""
-    matrix, dictionary = examples.status_examples(tables)
+    matrix, dictionary = training_sets.status_set(tables)
     model_dir = model_folder(tables.spark, tables.folder, model_dir, "status")
     chosen = select_model(matrix, candidates_of(families), validation)
     _save("status", chosen, matrix, dictionary, model_dir)
@@ -224,7 +224,7 @@ def _train_status(
 
 def _yearly_targets(years: Matrix, lag_lists: Sequence[Sequence[int]]) -> dict[str, Target]:
     def target(lags: Sequence[int]) -> Target:
-        return Target(examples.with_lagged_label(years, lags), rise_in_risk(max(lags)))
+        return Target(training_sets.with_lagged_label(years, lags), rise_in_risk(max(lags)))
 
     return {lag_list_name(lags): target(lags) for lags in lag_lists}
 

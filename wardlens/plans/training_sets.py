@@ -20,17 +20,17 @@ from wardlens.sources.allow_lists import read_allow_lists
 from wardlens.sources.extract import Tables
 
 
-def status_examples(tables: Tables) -> tuple[Matrix, Dictionary]:
+def status_set(tables: Tables) -> tuple[Matrix, Dictionary]:
     """The tested persons with their status, over every feature in the tables."""
     return build_matrix(feature_cells(tables), labelled_persons(tables))
 
 
-def population_examples(tables: Tables) -> tuple[Matrix, Dictionary]:
+def population_set(tables: Tables) -> tuple[Matrix, Dictionary]:
     """All persons with their status, which is null for the untested."""
     return build_matrix(feature_cells(tables), person_status(tables))
 
 
-def mortality_examples(
+def mortality_set(
     tables: Tables, allow_list_dir: str | None = None
 ) -> tuple[Matrix, Dictionary]:
     """All persons with whether they died. Allow-lists act through the dictionary alone."""
@@ -51,7 +51,7 @@ def yearly_matrix(tables: Tables, dictionary: Dictionary) -> Matrix:
     return events.with_rows(rows.selectExpr(*PERSON_YEAR, ids))
 
 
-def yearly_examples(tables: Tables) -> tuple[Matrix, Dictionary]:
+def yearly_set(tables: Tables) -> tuple[Matrix, Dictionary]:
     """All person-years with their person's ``died`` and ``death_year``, yet without a label."""
     dictionary = Dictionary.of(feature_cells(tables, YEARLY_COLUMNS))
     matrix = yearly_matrix(tables, dictionary)
