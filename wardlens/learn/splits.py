@@ -82,7 +82,8 @@ class Tests:
 
     def on_columns(self, columns: np.ndarray) -> Choice:
         """All tests on the given ascending columns."""
-        tests = spans(*np.searchsorted(self.keys, np.array([columns, columns + 1]) << _COLUMN_SHIFT))
+        first_keys = np.array([columns, columns + 1]) << _COLUMN_SHIFT
+        tests = spans(*np.searchsorted(self.keys, first_keys))
         return Choice(np.int32(tests), np.int8(self.ladder_ends[tests] - tests))
 
     def index(self, rows: SparseRows) -> Postings:

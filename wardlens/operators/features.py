@@ -26,7 +26,8 @@ PERSON = ("person_id",)
 PERSON_YEAR = ("person_id", "event_year")
 VISIT = ("visit_occurrence_id",)
 
-# The columns that give features, by table, for each kind of job.
+# The columns that give features, by table, for each kind of job. Stream checkpoints know the
+# columns by their place in WIDE_COLUMNS, so a change of order needs new checkpoints.
 DATED_COLUMNS = {
     "condition_occurrence": ("condition_concept_id",),
     "procedure_occurrence": ("procedure_concept_id",),
@@ -82,16 +83,25 @@ def feature_cells(
     return reduce(DataFrame.union, parts)
 
 
+def with_numbered_columns(
+    cells: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    columns: FeatureColumns = WIDE_COLUMNS,
+) -> DataFrame:
+    """Apply a shuffling ``step`` with a small number in feature_col, which saves a third of it."""
+    names = f"array({', '.join(map(repr, column_names(columns)))})"
+    coded = cells.withColumn("feature_col", F.expr(f"int(array_position({names}, feature_col))"))
+    # Spark takes a plain element_at to be never null, even where the step leaves a null number.
+    return step(coded).withColumn("feature_col", F.expr(f"try_element_at({names}, feature_col)"))
+
+
 def distinct_cells(cells: DataFrame, columns: FeatureColumns = WIDE_COLUMNS) -> DataFrame:
     """``cells`` of the given columns without repeats.
 
     Repeats go within each task first, and then by record *and* feature. A record with a large share
     of all events is therefore spread over all tasks, and leaves with at most one row per feature.
-    Column names travel as small numbers, which makes the shuffle a third cheaper.
     """
-    names = f"array({', '.join(map(repr, column_names(columns)))})"
-    coded = cells.withColumn("feature_col", F.expr(f"int(array_position({names}, feature_col))"))
-    return coded.distinct().withColumn("feature_col", F.expr(f"element_at({names}, feature_col)"))
+    return with_numbered_columns(cells, DataFrame.distinct, columns)
 
 
 def bags_of(
@@ -142,8 +152,10 @@ def person_year_bags(tables: Tables, to_year: YearOf = year_of) -> DataFrame:
     # The second grouping set adds one featureless row per person-year, which then turns into the
     # demographics. This way the event tables are read and shuffled once.
     cell = [*PERSON_YEAR, *FEATURE]
-    cells = dated_cells(tables, to_year=to_year)
-    grouped = cells.groupingSets([cell, PERSON_YEAR], *cell).agg(F.count("*"))
+    grouped = with_numbered_columns(
+        dated_cells(tables, to_year=to_year),
+        lambda cells: cells.groupingSets([cell, PERSON_YEAR], *cell).count(),
+    )
     demographics = ", ".join(
         f"struct('{name}' AS feature_col, bigint({name}) AS feature_val)"
         for name in YEARLY_DEMOGRAPHICS

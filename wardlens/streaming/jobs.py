@@ -21,6 +21,7 @@ from wardlens.operators.features import (
     PERSON_YEAR,
     dated_cells,
     feature_cells,
+    with_numbered_columns,
 )
 from wardlens.operators.labels import person_status
 from wardlens.operators.matrix import Dictionary, build_matrix
@@ -36,9 +37,9 @@ _MEASUREMENTS = {"measurement": DEFAULT_COLUMNS["measurement"]}
 def stream_feature_bags(feed: Feed, tables: Tables, output_dir: str) -> LiveTable:
     """Keep person_id, feature_col and feature_val current from all event tables."""
     arriving = {table: DEFAULT_COLUMNS[table] for table in EVENT_TABLES}
-    unseen = _of_known_persons(first_seen(feature_cells(feed, arriving).dropna()), tables)
+    unseen = with_numbered_columns(feature_cells(feed, arriving).dropna(), first_seen)
     demographics = feature_cells(tables, {"person": DEFAULT_COLUMNS["person"]})
-    return keep_current(feed, unseen, output_dir, initial=demographics)
+    return keep_current(feed, _of_known_persons(unseen, tables), output_dir, initial=demographics)
 
 
 def stream_person_years(feed: Feed, tables: Tables, output_dir: str) -> LiveTable:
