@@ -15,6 +15,12 @@ def test_rows_are_materialized_in_the_folder_that_the_session_names(spark, tmp_p
     assert list(tmp_path.glob("*/rdd-*/part-*"))
 
 
+def test_default_folders_belong_to_the_application(spark, small_dir):
+    folder = storage.folder_for(spark, small_dir, "model")
+    assert folder == storage.folder_for(spark, small_dir, "model")
+    assert folder.startswith(spark.sparkContext.getCheckpointDir() + "/")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):

@@ -27,7 +27,7 @@ _TRUSTED_MODULES = ("wardlens.learn.", "pyspark.ml.")
 
 
 def model_folder(spark: SparkSession, input_dir: str, model_dir: str | None, name: str) -> str:
-    """``model_dir``, or else the place where jobs on this very input keep the model ``name``."""
+    """``model_dir``, or else where this application keeps the model ``name`` for this input."""
     return model_dir or storage.folder_for(spark, input_dir, f"{name}-model")
 
 

@@ -2,7 +2,7 @@
 
 ``families`` name the candidates (see ``learn.candidates``), which are compared on ``n_splits``
 shared random splits. With ``n_splits=0`` nothing is compared and the first candidate is fitted.
-Without a ``model_dir`` the model goes where the scoring jobs look for it, given the same input.
+Without a ``model_dir`` only the same application finds the model again, given the same input.
 """
 
 from __future__ import annotations
@@ -184,7 +184,10 @@ def monte_carlo_cv(
     n_splits: int = 5,
     train_share: float = DEFAULT_TRAIN_SHARE,
 ) -> DataFrame:
-    """Compare status models split by split. Results are stored, so a rerun skips finished fits."""
+    """Compare status models split by split.
+
+    Results are stored as they come, so a restart with the same ``output_dir`` skips finished fits.
+    """
     matrix, _ = training_sets.status_set(Extract(spark, input_dir))
     output_dir = output_dir or storage.folder_for(spark, input_dir, "trials")
     validation = CrossValidation(n_splits, train_share, output_dir)

@@ -44,12 +44,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def folder_for(spark: SparkSession, input_dir: str, purpose: str) -> str:
-    """A shared path that is the same in every application, until ``input_dir`` changes."""
+    """A shared path that stays the same within this application, until ``input_dir`` changes."""
     file_system, location = _locate(spark, input_dir)
     changed = sorted(entry.getModificationTime() for entry in file_system.listStatus(location))
     state = (uri(spark, input_dir), file_system.getContentSummary(location).getLength(), changed)
     digest = hashlib.sha256(repr(state).encode()).hexdigest()[:16]
-    return join(posixpath.dirname(shared_folder(spark)), f"{purpose}-{digest}")
+    return join(shared_folder(spark), f"{purpose}-{digest}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
