@@ -90,7 +90,7 @@ def labelled_sample(
     """A repeatable random sample of whole texts, bounded per label in documents and in bytes.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored, and repeated
-    ones count once. The result has ``label``, ``text`` as bytes, a random ``draw``, and the label's
+    ones count once. The result has ``doc_id``, ``label``, ``text`` as bytes, a random ``draw``, and the label's
     number of documents before sampling as ``population``. Ids are drawn first, so texts are read
     once and only the chosen ones move.
     """
@@ -115,4 +115,4 @@ def labelled_sample(
         .select("doc_id", "choice.*", "text")
     )
     within_budget = F.sum(F.length("text")).over(in_order) <= max_bytes
-    return texts.withColumn("fits", within_budget).where("fits").drop("fits", "doc_id")
+    return texts.withColumn("fits", within_budget).where("fits").drop("fits")

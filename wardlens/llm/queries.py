@@ -2,20 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.llm.embedding_dedup import embedding_classes
 from wardlens.llm.exact_dedup import find_exact_duplicates
 from wardlens.llm.frames import utf8
+from wardlens.llm.jaccard_join import similarity_classes
+from wardlens.llm.language_id import fit_language_identifier, identify_languages
 from wardlens.llm.mixing import Mixture, plan_mixture
 from wardlens.llm.packing import pack_documents
 from wardlens.llm.sharding import assign_shards, shard_of
 from wardlens.llm.token_counts import length_histogram
+from wardlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from wardlens.storage import load_table, materialize
 
 RECORD_HEADER_BYTES = 8
 
 
+def held_out() -> Column:
+    """The quarter of the documents whose labels no model may see, so that it can be judged there."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, input_dir: str) -> ToxicityModel:
+    """A model of the ``labels`` table's verdicts on those of ``docs`` that are not held out."""
+    return fit_toxicity(docs, load_table(docs.sparkSession, input_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, the decision at 0.3, and the offending spans."""
+    docs = load_table(spark, input_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, input_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def embedding_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each vector's links and component among those of its label, at a cosine of 0.93."""
+    return embedding_classes(load_table(spark, input_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's links and class at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_classes(load_table(spark, input_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's predicted language, learned from the documents that are not held out."""
+    docs = load_table(spark, input_dir, "documents")
+    predicted = identify_languages(docs, fit_language_identifier(docs.where(~held_out())))
+    return predicted.select("doc_id", held_out().alias("held_out"), *predicted.columns[1:])
+
+
 def token_length_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Documents by encoded length, with the totals, quantiles and truncated totals that follow."""
     return length_histogram(load_table(spark, input_dir, "documents"))
@@ -23,13 +61,17 @@ def token_length_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 ids, with its checksum."""
-    return with_checksums(pack_documents(load_table(spark, input_dir, "documents")))
+    pieces = pack_documents(load_table(spark, input_dir, "documents"))
+    return with_checksums(pieces).drop("token_ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    """Packed pieces with ``ids_crc32``, the CRC-32 of their ids."""
+    return pieces.select(
+        *("doc_id", "start", "length"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset", "token_ids"),
+    )
 
 
 def shard_manifest(spark: SparkSession, input_dir: str, shards: int = 24) -> DataFrame:
