@@ -49,6 +49,7 @@ STATEMENTS = {
     graph.person_feature_adjacency: graph_sql.PERSON_FEATURE_ADJACENCY,
     graph.approx_frequent_pairs: graph_sql.FREQUENT_PAIRS,
     neighbours.cosine_neighbours: neighbours_sql.COSINE_NEIGHBOURS,
+    neighbours.metric_neighbours: neighbours_sql.METRIC_NEIGHBOURS,
     neighbours.neighbour_label_vote: neighbours_sql.NEIGHBOUR_LABEL_VOTE,
     neighbours.neighbour_count_selection: neighbours_sql.NEIGHBOUR_COUNT_SELECTION,
     neighbours.similar_labelled_persons: neighbours_sql.SIMILAR_LABELLED_PERSONS,

@@ -17,7 +17,7 @@ from wardlens.learn.composite import EmbeddingNeighbours, OnEmbedding, Stack
 from wardlens.learn.forest import RandomForest
 from wardlens.learn.net import NeuralNet
 from wardlens.learn.saving import SavedModel
-from wardlens.learn.spark_ml import SparkClassifier, TopicRisk
+from wardlens.learn.spark_ml import SparkBoosting, SparkClassifier, TopicRisk, with_vectors
 from wardlens.operators.matrix import Matrix
 
 PRESENT, LABELS = noisy_presence(1400)
@@ -43,7 +43,8 @@ def models(train):
         OnEmbedding(NET, TREES),
         VOTE,
         EmbeddingNeighbours(NET, k=25, vote_labels=True),
-        EmbeddingNeighbours(NET, voter=TREES),
+        EmbeddingNeighbours(NET, voter=TREES, metric="manhattan"),
+        OnEmbedding(NET, SparkBoosting(5)),
     ]
     return fit_all(learners, train)
 
@@ -69,6 +70,14 @@ def test_neighbour_vote_is_the_mean_net_score_of_the_nearest_embeddings(models,
     assert column_of(models[VOTE].score(unseen)) == pytest.approx(expected)
 
 
+def test_vectors_hold_presence_and_appended_numbers(spark):
+    present = matrix_of(spark, PRESENT[:9])
+    widened = np.column_stack([PRESENT[:9], np.arange(9) - 1])
+    for matrix, expected in ((present, PRESENT[:9]), (present.append(["person_id - 1"]), widened)):
+        vectors = with_vectors(matrix).orderBy("person_id").select("features").collect()
+        assert np.array_equal([vector.toArray() for (vector,) in vectors], expected)
+
+
 def test_naive_bayes_agrees_with_spark_ml(models, train, unseen):
     theirs = SparkClassifier(SparkNaiveBayes(modelType="bernoulli")).fit(train)
     # Spark ML smooths the class shares too, which shifts the scores a little.
@@ -155,8 +164,7 @@ def test_shapley_values_equal_the_mean_over_all_orders_of_features(spark):
         assert means == pytest.approx([np.mean(own), np.abs(own).mean()])
 
 
-def test_shuffling_hurts_only_features_that_the_model_uses(train, unseen, monkeypatch):
-    monkeypatch.setattr(explain, "SHUFFLE_GROUP_ROWS", 50)
+def test_shuffling_hurts_only_features_that_the_model_uses(train, unseen):
     stump = GradientBoosting(1, depth=1).fit(train)
     aucs = dict(rows_of(explain.shuffled_aucs(stump, unseen, [0, 7])))
     unchanged = pairwise_auc(LABELS[1000:], PRESENT[1000:, 0].astype(int))

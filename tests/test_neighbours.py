@@ -6,7 +6,7 @@ import pytest
 from tests.support import assert_same_rows, cosines, rows_of, run_sql
 from wardlens.functions.sparse import to_lists
 from wardlens.operators import neighbours
-from wardlens.operators.similarity import Directions, SizeBands
+from wardlens.operators.similarity import METRICS, Directions, SizeBands
 from wardlens.plans.neighbours import approx_cosine_neighbours
 from wardlens.plans.neighbours_sql import COSINE_NEIGHBOURS
 from wardlens.session import small_table
@@ -14,7 +14,7 @@ from wardlens.session import small_table
 
 @pytest.fixture(autouse=True)
 def small_cells(monkeypatch):
-    sizes = {"ROWS_PER_CELL": 40, "ROWS_PER_PROBED_CELL": 40, "TILE_ROWS": 45}
+    sizes = {"ROWS_PER_CELL": 40, "ROWS_PER_PROBED_CELL": 40, "TILE_ROWS": 45, "PROBE_GROWTH": 2}
     for name, size in sizes.items():
         monkeypatch.setattr(neighbours, name, size)
 
@@ -34,22 +34,30 @@ def table(spark, vectors):
     return small_table(spark, rows, f"id BIGINT, vector ARRAY<{kind}>, value DOUBLE")
 
 
-def brute_force(queries, base, k):
+def similarities(queries, base, metric):
+    if metric == "cosine":
+        return cosines(queries, base)
+    return -np.linalg.norm(
+        queries[:, None] - base, {"manhattan": 1, "euclidean": 2}[metric], axis=2
+    )
+
+
+def brute_force(queries, base, k, metric="cosine"):
     return sorted(
         (query, int(neighbour), row[neighbour], neighbour / 2, rank)
-        for query, row in enumerate(cosines(queries, base))
+        for query, row in enumerate(similarities(queries, base, metric))
         for rank, neighbour in enumerate(np.argsort(-row.round(9), kind="stable")[:k], start=1)
     )
 
 
-@pytest.mark.parametrize("k", [5, 60])
-def test_dense_search_is_exact_with_copies_scaled_copies_and_zeros(spark, k):
+@pytest.mark.parametrize(("k", "metric"), [(60, "cosine"), *((5, name) for name in METRICS)])
+def test_dense_search_is_exact_with_copies_scaled_copies_and_zeros(spark, k, metric):
     queries, base = clustered(70, 1), clustered(400, 2)
     base[::3] = queries[::3] = base[0]
     base[1], base[2], queries[1] = 8 * base[0], 0, 0
     asking, offering = table(spark, queries).drop("value"), table(spark, base)
-    found = neighbours.nearest_neighbours(asking, offering, k)
-    assert_same_rows(rows_of(found), brute_force(queries, base, k))
+    found = neighbours.nearest_neighbours(asking, offering, k, METRICS[metric])
+    assert_same_rows(rows_of(found), brute_force(queries, base, k, metric))
 
 
 def test_set_search_is_exact_with_a_feature_that_everyone_has(spark):
@@ -70,13 +78,16 @@ def test_a_tile_is_worked_through_in_buffers(spark, monkeypatch):
     assert_same_rows(rows_of(found), [match[:4] for match in brute_force(queries, base, 4)])
 
 
-def test_cell_bounds_hold_and_rule_out_most_cells():
+@pytest.mark.parametrize("metric", METRICS)
+def test_cell_bounds_hold_and_rule_out_most_cells(spark, metric):
     queries, base = clustered(100, 1), clustered(2000, 2)
-    space = Directions.from_sample(to_lists(base), 12)
-    bounds = space.bounds(to_lists(queries))[:, space.home(to_lists(base))]
-    similarities = cosines(queries, base)
-    assert (similarities <= bounds + 1e-9).all()
-    assert (bounds >= np.sort(similarities)[:, [-5]]).mean() < 0.3
+    space = METRICS[metric].fit(table(spark, base), 12)
+    cells, radii = space.home(to_lists(base)), np.zeros(12)
+    np.maximum.at(radii, cells, space.radius(to_lists(base)))
+    bounds = space.bounds(to_lists(queries), radii)[:, cells]
+    true = similarities(queries, base, metric)
+    assert (true <= bounds + 1e-9).all()
+    assert (bounds >= np.sort(true)[:, [-5]]).mean() < 0.3
 
 
 @pytest.mark.parametrize("extract", ["medium_dir", "awkward_dir", "empty_dir"])

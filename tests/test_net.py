@@ -1,7 +1,11 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
 from tests.support import column_of, matrix_of, noisy_presence, pairwise_auc, true_log_odds
+from wardlens.functions.sampling import random_key
+from wardlens.functions.sparse import SparseRows
 from wardlens.learn import net, passes
 from wardlens.learn.base import fit_all
 from wardlens.learn.net import NeuralNet
@@ -15,41 +19,54 @@ def mean_loss(weights, biases, inputs, labels):
     return np.mean(np.logaddexp(*logits.T) - logits[np.arange(len(labels)), labels])
 
 
-def test_a_pass_descends_the_numerical_gradient(spark):
+def test_a_pass_measures_the_numerical_gradient():
     random = np.random.default_rng(0)
     inputs = np.round(random.normal(size=(20, 4)) * (random.random((20, 4)) < 0.7) * 8) / 8
     labels = random.integers(0, 2, 20)
-    learner = NeuralNet((5, 4, 3), leaky=True, validation_share=0.0, max_passes=1)
+    learner = NeuralNet((5, 4, 3), leaky=True)
     start = net._initial(learner, 4, np.arange(4), (10, 10))
-    fit = net._NetFit(learner, start)
-    passes.run_passes(matrix_of(spark, inputs, labels), [fit])
+    rows = SparseRows(np.arange(21) * 4, np.tile(np.arange(4), 20), inputs.ravel())
+    step = net._NetFit(learner, start, validation_limits=(0, 0)).step(1)
+    _, gradient = step.conclude(step.measure(passes.Block(rows, labels, np.zeros(20, "u8")), 0))
 
     weights = [np.float64(weight) for weight in start.weights]
     loss = mean_loss(weights, start.biases, inputs, labels)
-    for weight, trained in zip(weights, fit.current.weights):
+    for weight, summed in zip(weights, gradient.weights):
         for position in np.ndindex(weight.shape):
             weight[position] += 1e-7
             slope = (mean_loss(weights, start.biases, inputs, labels) - loss) / 1e-7
             weight[position] -= 1e-7
-            step = (weight[position] - trained[position]) / learner.learning_rate
-            assert step == pytest.approx(slope, abs=1e-4)
+            assert summed[position] / 20 == pytest.approx(slope, abs=1e-4)
 
 
-def test_validation_rows_are_stratified():
+def test_validation_rows_are_stratified(spark):
     labels = np.array([0, 0, 0, 1, 0] * 20)
-    assert list(np.bincount(labels[net._stratified(labels, 0.3)])) == [24, 6]
+    matrix = matrix_of(spark, np.ones((100, 1), bool), labels)
+    draws = column_of(matrix.with_column("draw", random_key(matrix.keys, passes.DRAW_SEED)), "draw")
+    aside = draws < np.take(net._validation_limits(matrix, (80, 20), 0.3), labels)
+    assert list(np.bincount(labels[aside])) == [24, 6]
 
 
 def test_training_stops_without_progress_and_keeps_the_best_weights():
-    fit = net._NetFit(NeuralNet(patience=3), initial="after 0 passes")
+    learner = NeuralNet((2,), patience=3)
+    start = net._initial(learner, 1, np.arange(1), (1, 1))
+    fit, judged = net._NetFit(learner, start, (0, 0)), []
     for number, loss in enumerate([0.9, 0.5, 0.6, 0.5, 0.7], start=1):
-        assert fit.step(number) is not None
-        fit.apply((loss, f"after {number} passes", 1))
-    assert (fit.step(6), fit.best) == (None, "after 1 passes")
+        judged.append(fit.step(number).model)
+        fit.apply((loss, start))
+    assert fit.step(6) is None and fit.best is judged[1]
+
+
+def test_one_partition_and_several_give_the_same_net(spark, monkeypatch):
+    matrix = matrix_of(spark, *noisy_presence(1000))
+    learner = NeuralNet((20, 10, 10), dropout=0.2, max_passes=15)
+    whole = column_of(learner.fit(matrix).score(matrix))
+    monkeypatch.setattr(net, "run_passes", partial(passes.run_passes, block_entries=2000))
+    assert column_of(learner.fit(matrix).score(matrix)) == pytest.approx(whole, abs=1e-6)
+    assert whole.std() > 0.1
 
 
-def test_nets_averaged_over_shards_come_close_to_the_true_rule(spark, monkeypatch):
-    monkeypatch.setattr(passes, "MAX_SHARD_ENTRIES", 20_000)
+def test_nets_come_close_to_the_true_rule(spark):
     present, labels = noisy_presence(9000)
     ceiling = pairwise_auc(labels[3000:], true_log_odds(present[3000:]))
     learners = [NeuralNet(), NeuralNet((20, 20, 10, 10), dropout=0.2)]

@@ -1,5 +1,7 @@
 """The tree learners against plain recursive versions of the same algorithms."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -11,14 +13,15 @@ from tests.support import (
     pairwise_auc,
     rows_of,
     run_sql,
-    settings,
 )
-from wardlens.learn import passes
+from wardlens.learn import passes, trees
 from wardlens.learn.base import fit_all, score_all, sigmoid
 from wardlens.learn.boosting import AdaBoost, GradientBoosting
 from wardlens.learn.forest import RandomForest
+from wardlens.learn.saving import SavedModel
 from wardlens.plans.features_sql import FEATURE_DICTIONARY, LABELLED_FEATURE_MATRIX
 from wardlens.plans.models import adaboost_rounds
+from wardlens.plans.training import train_without_selection
 
 
 def grow(tests, rows, depth, cost, min_gain):
@@ -103,48 +106,64 @@ def test_gradient_boosting_on_signed_numbers_equals_the_plain_version(spark):
     sides = [(1, 0.25), (1, 1.0), (1, 1900.0), (-1, 1.0), (-1, 2.5)]
     tests = np.column_stack([sign * column >= size for column in values.T for sign, size in sides])
     learners = [
-        GradientBoosting(6, 3, 0.3, l2=5, overlap=False),
-        GradientBoosting(4, 3, 0.3, l2=5, overlap=False),
-        GradientBoosting(6, 2, 0.5, balanced=True, overlap=False),
+        GradientBoosting(6, 3, 0.3, l2=5),
+        GradientBoosting(4, 3, 0.3, l2=5),
+        GradientBoosting(6, 2, 0.5, balanced=True),
     ]
     for learner, scores in zip(learners, scores_of(learners, matrix_of(spark, values, labels))):
         assert scores == pytest.approx(plain_gradient_boosting(tests, labels, learner))
 
 
-def test_overlapping_trees_generalise_as_well_as_consecutive_ones(spark):
-    present, labels = noisy_presence(3000, width=40)
-    train, test = matrix_of(spark, present[:1000], labels[:1000]), matrix_of(spark, present[1000:])
-    kinds = (GradientBoosting, AdaBoost)
-    learners = [kind(25, 3, overlap=overlap) for kind in kinds for overlap in (True, False)]
-    aucs = [pairwise_auc(labels[1000:], scores) for scores in scores_of(learners, train, test)]
-    assert min(aucs) > 0.85
-    assert aucs[::2] == pytest.approx(aucs[1::2], abs=0.01)
+def test_the_unselected_model_has_the_trees_of_the_trace(spark, awkward_dir, tmp_path):
+    train_without_selection(spark, awkward_dir, str(tmp_path))
+    model = SavedModel.load(spark, str(tmp_path)).model
+    saved = [(error, abs(tree.values[0])) for error, tree in zip(model.errors, model.trees)]
+    assert_same_rows(saved, [row[3:] for row in rows_of(adaboost_rounds(spark, awkward_dir))])
+
+
+def test_only_numeric_columns_are_binned_and_as_finely_as_asked(spark):
+    matrix = matrix_of(spark, *noisy_presence(400, width=4)).append(["1 + person_id"])
+    coarse, fine = (GradientBoosting(1, max_bins=max_bins) for max_bins in (4, 200))
+    for learner, model in fit_all([coarse, fine], matrix).items():
+        assert list(np.bincount(model.tests.columns)) == [1, 1, 1, 1, learner.max_bins]
+
+
+def test_a_large_fit_is_spread_over_tasks_and_equals_the_plain_version(spark, monkeypatch):
+    present, labels = noisy_presence(80_000, width=40)
+    run_pass, task_counts = passes._run_pass, []
 
+    def counted(rows, steps, backlog):
+        task_counts.append(rows.getNumPartitions())
+        return run_pass(rows, steps, backlog)
 
-def test_models_do_not_depend_on_sharding_or_on_cached_blocks_surviving(spark, monkeypatch):
+    monkeypatch.setattr(passes, "_run_pass", counted)
+    learner = GradientBoosting(2, 2, 0.5)
+    (scores,) = scores_of([learner], matrix_of(spark, present, labels))
+    assert np.allclose(scores, plain_gradient_boosting(present, labels, learner))
+    assert len(task_counts) == 4 and min(task_counts) > 1
+
+
+def test_models_do_not_depend_on_blocks_or_on_cached_ones_surviving(spark, monkeypatch):
     matrix = matrix_of(spark, *noisy_presence(500))
-    learners = [GradientBoosting(7, 3, feature_share=0.5), AdaBoost(7), RandomForest(4, depth=8)]
+    learners = [GradientBoosting(4, 3, feature_share=0.5), AdaBoost(7), RandomForest(4, depth=5)]
     expected = scores_of(learners, matrix)
 
-    sizes = {"BLOCK_ENTRIES": 200, "MAX_SHARD_ENTRIES": 900, "FAN_IN": 2}
-    for name, size in (sizes | {"PASSES_PER_CACHE": 2, "PASSES_PER_CHECKPOINT": 4}).items():
+    monkeypatch.setattr(trees, "run_passes", partial(passes.run_passes, block_entries=900))
+    sizes = {"SUMS_PER_REDUCER": 2, "PASSES_PER_CACHE": 2, "PASSES_PER_CHECKPOINT": 4}
+    for name, size in sizes.items():
         monkeypatch.setattr(passes, name, size)
-    run_pass, shard_counts = passes._run_pass, []
+    catch_up = passes._catch_up
 
-    def run_after_losing_the_cache(blocks, lanes, n_shards):
-        shard_counts.append(n_shards)
-        blocks.unpersist(blocking=True)
-        return run_pass(blocks, lanes, n_shards)
+    def catch_up_and_lose_the_caches(blocks, *arguments):
+        return catch_up(blocks.unpersist(True), *arguments).unpersist(True)
 
-    monkeypatch.setattr(passes, "_run_pass", run_after_losing_the_cache)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
-        assert scores_of(learners, matrix) == pytest.approx(expected)
-    assert min(shard_counts) > passes.FAN_IN
+    monkeypatch.setattr(passes, "_catch_up", catch_up_and_lose_the_caches)
+    assert scores_of(learners, matrix) == pytest.approx(expected)
 
 
 def test_forest_is_calibrated_and_its_size_is_bounded(spark):
     present, labels = noisy_presence(3000)
-    model = RandomForest(30, 20, min_leaf_share=0.02).fit(matrix_of(spark, present[:1500], labels))
+    model = RandomForest(30, 20, max_tree_rows=300).fit(matrix_of(spark, present[:1500], labels))
     scores = column_of(model.score(matrix_of(spark, present[1500:])))
     assert pairwise_auc(labels[1500:], scores) > 0.85
     assert scores.mean() == pytest.approx(labels.mean(), abs=0.03)
@@ -153,6 +172,16 @@ def test_forest_is_calibrated_and_its_size_is_bounded(spark):
     assert sum(model.importances().values()) == pytest.approx(1)
 
 
+def test_forest_uses_a_decisive_feature_that_very_few_rows_have(spark):
+    random = np.random.default_rng(0)
+    present = random.random((50_000, 100)) < np.repeat([0.5, 0.0], [3, 97])
+    present[np.arange(100, 196), np.arange(3, 99)] = present[:25, 99] = True
+    labels = (present[:, 99] | (random.random(50_000) < 0.02)).astype(int)
+    model = RandomForest(8, min_leaf_rows=2).fit(matrix_of(spark, present, labels))
+    assert all(99 in model.tests.columns[tree.tests] for tree in model.trees)
+    assert column_of(model.score(matrix_of(spark, present[:25]))).mean() > 0.7
+
+
 def test_learners_cope_with_one_class_and_with_no_features(spark):
     learners = [GradientBoosting(3), AdaBoost(3), RandomForest(3, depth=3)]
     assert (scores_of(learners, matrix_of(spark, np.eye(9, dtype=bool), [0] * 9)) < 0.5).all()

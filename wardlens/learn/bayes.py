@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from wardlens.functions.sparse import SparseRows
-from wardlens.learn.base import Learner, Model, per_row, sigmoid
+from wardlens.learn.base import Learner, Model
 from wardlens.operators.matrix import Matrix
 from wardlens.operators.naive_bayes import BayesTable
 
@@ -33,8 +33,8 @@ class NaiveBayesModel(Model):
     def score(self, matrix: Matrix, column: str = "score") -> Matrix:
         if self.intercept is None:
             return matrix.with_column(column, F.lit(0.0))
-        return matrix.with_column(column, per_row(matrix, self._predict)[0])
-
-    def _predict(self, rows: SparseRows) -> np.ndarray:
-        evidence = np.bincount(rows.entry_rows, self.weights[rows.columns], len(rows))
-        return sigmoid(self.intercept + evidence)[:, None]
+        # As one text the weights reach the JVM in a single call, and are folded into a constant.
+        weights = F.from_json(F.lit(json.dumps(self.weights.tolist())), "ARRAY<DOUBLE>")
+        intercept = F.lit(self.intercept)
+        log_odds = F.aggregate("feature_ids", intercept, lambda odds, i: odds + weights[i])
+        return matrix.with_column(column, 1 / (1 + F.exp(-log_odds)))

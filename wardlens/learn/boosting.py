@@ -1,9 +1,6 @@
 """Adaptive boosting (Freund and Schapire 1997) and gradient boosting (Friedman 2001).
 
-A pass over the rows adds one level to a tree, so strictly one tree after another takes
-``n_trees × depth`` passes. With ``overlap`` a new tree starts in every pass, while earlier ones are
-still growing, which takes ``n_trees + depth - 1``. A tree's upper splits then don't yet know the
-few trees just before it, but its last splits, its leaf values and its weight always do.
+Trees grow strictly one after another, and a pass over the rows adds one level to a tree.
 """
 
 from __future__ import annotations
@@ -16,8 +13,8 @@ from functools import lru_cache, partial
 import numpy as np
 
 from wardlens.learn.base import sigmoid
-from wardlens.learn.passes import Block, State, Sums, Update
-from wardlens.learn.splits import TIE, Choice, Histograms, SplitRule, Splits, Tests
+from wardlens.learn.passes import Block, State, Update
+from wardlens.learn.splits import DEFAULT_BINS, TIE, Choice, SplitRule, Splits, Tests, histogram
 from wardlens.learn.trees import Route, SharedFits, Tree, TreeEnsemble, TreeLearner
 
 Loss = Callable[[np.ndarray, State], np.ndarray]
@@ -38,11 +35,16 @@ class GradientBoosting(TreeLearner):
     feature_share: float = 1.0
     balanced: bool = False
     min_leaf_hessian: float = 1.0
-    overlap: bool = True
+    max_bins: int = DEFAULT_BINS
 
     def add_fits(self, shared: SharedFits) -> Callable[[], TreeEnsemble]:
-        fit = _GradientFit.shared_by(self, shared)
-        return lambda: TreeEnsemble(shared.tests, fit.trees[: self.n_trees], fit.bias)
+        key = _GradientFit.share(self, shared)
+
+        def build() -> TreeEnsemble:
+            trees, bias = shared.results[key]
+            return TreeEnsemble(shared.tests, trees[: self.n_trees], bias)
+
+        return build
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,16 @@ class AdaBoost(TreeLearner):
     n_trees: int = 100
     depth: int = 2
     learning_rate: float = 0.1
-    overlap: bool = True
+    max_bins: int = DEFAULT_BINS
 
     def add_fits(self, shared: SharedFits) -> Callable[[], TreeEnsemble]:
-        fit, n = _AdaptiveFit.shared_by(self, shared), self.n_trees
-        return lambda: AdaBoostModel(shared.tests, fit.trees[:n], errors=fit.errors[:n])
+        key = _AdaptiveFit.share(self, shared)
+
+        def build() -> AdaBoostModel:
+            trees, errors = shared.results[key]
+            return AdaBoostModel(shared.tests, trees[: self.n_trees], errors=errors[: self.n_trees])
+
+        return build
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,19 +80,15 @@ class AdaBoostModel(TreeEnsemble):
 class _BoostingStep:
     loss: Loss
     rule: SplitRule
-    histograms: Histograms
-    growing: list[Route]
+    choice: Choice
+    growing: Route
 
-    def start(self) -> Sums:
-        return self.histograms.empty()
+    def measure(self, block: Block, margins: State) -> np.ndarray:
+        contributions, leaves = self.loss(block.labels, margins), self.growing.leaves(block.inputs)
+        return histogram(block.inputs, self.choice, contributions, leaves, self.growing.n_leaves)
 
-    def add(self, sums: Sums, block: Block, margins: State) -> None:
-        leaves = (route.leaves(block.inputs) for route in self.growing)
-        self.histograms.add(sums, block.inputs, self.loss(block.labels, margins), leaves)
-
-    def conclude(self, sums: Sums) -> list[Splits]:
-        choice = self.histograms.choice
-        return [self.rule.best(histogram, choice) for histogram in Histograms.per_tree(sums)]
+    def conclude(self, sums: np.ndarray) -> Splits:
+        return self.rule.best(sums, self.choice)
 
 
 class _BoostingFit:
@@ -96,31 +99,26 @@ class _BoostingFit:
         self.tests = shared.tests
         self.n_trees = 0
         self.trees: list[Tree] = []
-        self.growing: list[Tree] = []
+        self.growing = Tree()
 
     @classmethod
-    def shared_by(cls, learner: AdaBoost | GradientBoosting, shared: SharedFits) -> _BoostingFit:
-        """Learners that differ only in length share a fit: the shorter is a prefix of it."""
-        fit = shared.fits.setdefault(replace(learner, n_trees=0), cls(learner, shared))
+    def share(cls, learner: AdaBoost | GradientBoosting, shared: SharedFits) -> TreeLearner:
+        """The key of a learner's fit. Those that differ only in length are prefixes of one fit."""
+        key = replace(learner, n_trees=0)
+        fit = shared.fits.setdefault(key, cls(learner, shared))
         fit.n_trees = max(fit.n_trees, learner.n_trees)
-        return fit
+        return key
 
     def step(self, number: int) -> _BoostingStep | None:
-        may_start = self.learner.overlap or not self.growing
-        if may_start and len(self.trees) + len(self.growing) < self.n_trees:
-            self.growing.append(Tree())
-        if not self.growing:
+        if len(self.trees) >= self.n_trees:
             return None
-        loss, rule, choice = self.objective(number)
-        histograms = Histograms(choice, [len(tree.pulls) for tree in self.growing])
-        return _BoostingStep(loss, rule, histograms, [tree.route for tree in self.growing])
-
-    def apply(self, conclusion: list[Splits]) -> Update | None:
-        for tree, splits in zip(self.growing, conclusion):
-            tree.grow(splits)
-        if self.growing[0].levels < self.learner.depth:
+        return _BoostingStep(*self.objective(number), self.growing.route)
+
+    def apply(self, conclusion: Splits) -> Update | None:
+        level = self.growing.grow(conclusion)
+        if level.tests and self.growing.levels < self.learner.depth:
             return None
-        tree = self.growing.pop(0)
+        tree, self.growing = self.growing, Tree()
         self.finish(tree)
         return partial(_add_tree, tree.route, tree.values)
 
@@ -154,6 +152,9 @@ class _GradientFit(_BoostingFit):
         tree.values = (self.learner.learning_rate * newton_steps).tolist()
         self.trees.append(tree)
 
+    def result(self) -> tuple[list[Tree], float]:
+        return self.trees, self.bias
+
 
 class _AdaptiveFit(_BoostingFit):
     """Row weights aren't stored: they follow from the margins, scaled to a total of 1."""
@@ -179,11 +180,14 @@ class _AdaptiveFit(_BoostingFit):
         else:
             outweighs_all = 1 + sum(abs(earlier.values[0]) for earlier in self.trees)
             weight = outweighs_all if error <= TIE else 0.0
-            self.n_trees, self.growing = 0, []
+            self.n_trees = 0
         tree.values = (weight * votes).tolist()
         if weight:
             self.trees.append(tree)
 
+    def result(self) -> tuple[list[Tree], list[float]]:
+        return self.trees, self.errors
+
 
 @lru_cache(maxsize=32)
 def _choose(tests: Tests, min_rows: float, share: float, seed: int) -> Choice:

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.learn.base import Learner, Model, grouped, score_all
-from wardlens.learn.boosting import GradientBoosting
 from wardlens.learn.net import NetModel, NeuralNet
+from wardlens.learn.spark_ml import SparkBoosting
 from wardlens.operators.matrix import Matrix
 from wardlens.operators.neighbours import nearest_neighbours, neighbour_votes
+from wardlens.operators.similarity import dense_space
 from wardlens.session import concurrently
 from wardlens.storage import materialize
 
@@ -28,7 +29,7 @@ class Stack(Learner):
     """
 
     bases: tuple[Learner, ...]
-    final: Learner = GradientBoosting()
+    final: Learner = SparkBoosting()
     keep_features: bool = False
 
     @property
@@ -58,7 +59,7 @@ class OnEmbedding(Learner):
     """A ``final`` learner whose only inputs are the last hidden layer of a fitted ``net``."""
 
     net: NeuralNet = NeuralNet()
-    final: Learner = GradientBoosting()
+    final: Learner = SparkBoosting()
 
     @property
     def parts(self) -> tuple[Learner, ...]:
@@ -85,13 +86,14 @@ class EmbeddingNeighbours(Learner):
     """Scores a row by the mean vote of the ``k`` training rows nearest in a net's representation.
 
     A training row votes its probability under ``voter``, which is the net itself by default, or
-    with ``vote_labels`` its true label.
+    with ``vote_labels`` its true label. ``metric`` is cosine, euclidean or manhattan.
     """
 
     net: NeuralNet = NeuralNet()
     k: int = 7
     voter: Learner | None = None
     vote_labels: bool = False
+    metric: str = "cosine"
 
     @property
     def parts(self) -> tuple[Learner, ...]:
@@ -107,7 +109,9 @@ class EmbeddingNeighbours(Learner):
             if (key := (learner.parts, learner.vote_labels)) not in voters:
                 voters[key] = learner._voters(matrix, *(fitted[part] for part in learner.parts))
         return [
-            EmbeddingNeighboursModel(fitted[each.net], voters[each.parts, each.vote_labels], each.k)
+            EmbeddingNeighboursModel(
+                fitted[each.net], voters[each.parts, each.vote_labels], each.k, each.metric
+            )
             for each in learners
         ]
 
@@ -124,6 +128,7 @@ class EmbeddingNeighboursModel(Model):
     net: NetModel
     voters: DataFrame
     k: int
+    metric: str = "cosine"
 
     @staticmethod
     def score_together(
@@ -134,12 +139,13 @@ class EmbeddingNeighboursModel(Model):
         def search(variants: list[EmbeddingNeighboursModel]) -> DataFrame:
             sizes = [variant.k for variant in variants]
             queries = variants[0].net.embed(matrix).rows.selectExpr("id", "embedding AS vector")
-            found = nearest_neighbours(queries, variants[0].voters, max(sizes), decimals=DECIMALS)
+            space = dense_space(variants[0].metric)
+            found = nearest_neighbours(queries, variants[0].voters, max(sizes), space, DECIMALS)
             votes = (f"votes[{i}] AS {column}_{models.index(v)}" for i, v in enumerate(variants))
             return materialize(neighbour_votes(found, sizes).selectExpr("id", *votes))
 
-        rows = matrix.rows
-        for votes in concurrently(matrix.spark, search, grouped(models, lambda m: id(m.voters))):
+        rows, alike = matrix.rows, grouped(models, lambda model: (id(model.voters), model.metric))
+        for votes in concurrently(matrix.spark, search, alike):
             rows = rows.join(votes, "id", "left")
         names = [f"{column}_{position}" for position in range(len(models))]
         return matrix.with_rows(rows.withColumn(column, F.array(*names)).drop("id", *names))

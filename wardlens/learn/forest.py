@@ -1,51 +1,42 @@
-"""Random forests (Breiman 2001). All trees grow side by side, one level per pass."""
+"""Random forests (Breiman 2001). All trees grow side by side, in the same passes."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 
-from wardlens.learn.passes import Block, State, Sums, Update
-from wardlens.learn.splits import Choice, Histograms, SplitRule, Splits, Tests
+from wardlens.learn.passes import Block, State, Update
+from wardlens.learn.splits import DEFAULT_BINS, Choice, SplitRule, Splits, Tests, histogram
 from wardlens.learn.trees import Route, SharedFits, Tree, TreeEnsemble, TreeLearner
 
-# A leaf is final once this many draws of columns in a row have offered it no split.
-MAX_MISSES = 5
-
-# How often a bootstrap sample holds a row (Poisson with mean 1), looked up by 16 random bits.
-_COPIES = np.searchsorted(
-    np.cumsum([1 / math.e / math.factorial(copies) for copies in range(12)]),
-    (np.arange(2**16) + 0.5) / 2**16,
-).astype(np.int8)
-
 
 @dataclass(frozen=True)
 class RandomForest(TreeLearner):
     """Gini trees on bootstrap samples, whose class probabilities are averaged.
 
-    Each split considers the square root of the number of columns. A leaf holds at least
-    ``min_leaf_rows`` rows, so that its class share means something, and at least ``min_leaf_share``
-    of all rows, which keeps the forest's size independent of the data's.
+    A split considers the square root of the number of columns, and further ones until it finds any
+    that helps. A leaf holds at least ``min_leaf_rows`` rows. Each tree draws its own sample, as
+    large as the training set but of at most ``max_tree_rows``, which bounds the forest's size.
     """
 
     n_trees: int = 200
     depth: int = 100
     min_leaf_rows: int = 5
-    min_leaf_share: float = 0.001
+    max_tree_rows: int = 200_000
+    max_bins: int = DEFAULT_BINS
 
     def add_fits(self, shared: SharedFits) -> Callable[[], TreeEnsemble]:
-        tests, n_rows = shared.tests, shared.negatives + shared.positives
-        rule = SplitRule(min_weight=max(self.min_leaf_rows, self.min_leaf_share * n_rows))
-        columns = tests.supported_columns(rule.min_weight)
-        fits = [_TreeFit(seed, self.depth, tests, columns, rule) for seed in range(self.n_trees)]
-        shared.fits.update({(self, seed): fit for seed, fit in enumerate(fits)})
+        rate = min(1, self.max_tree_rows / max(shared.negatives + shared.positives, 1))
+        poisson = np.cumsum([math.exp(-rate) * rate**n / math.factorial(n) for n in range(12)])
+        keys = [(self, seed) for seed in range(self.n_trees)]
+        shared.fits.update({key: _TreeFit(*key, shared.tests, poisson) for key in keys})
 
         def build() -> TreeEnsemble:
-            trees = [fit.tree for fit in fits if fit.tree.weights[0] > 0]
+            trees = [tree for tree in map(shared.results.get, keys) if tree.weights[0] > 0]
             for tree in trees:
                 positive_shares = (1 + np.divide(tree.pulls, tree.weights)) / 2
                 tree.values = (positive_shares / len(trees)).tolist()
@@ -55,61 +46,80 @@ class RandomForest(TreeLearner):
 
 
 @dataclass(frozen=True)
-class _LevelStep:
+class _Bootstrap:
+    """How often one tree's sample holds each row, from the cumulative chances of 0, 1, 2, ..."""
+
     scrambler: int
-    rule: SplitRule
-    choice: Choice
-    n_leaves: int
-    open_leaves: list[int]
+    chances: np.ndarray
+
+    def copies(self, block: Block) -> np.ndarray:
+        return np.searchsorted(self.chances, block.draws * np.uint64(self.scrambler) / 2.0**64)
 
-    @property
-    def _histograms(self) -> Histograms:
-        """Leaves that can't split any more share one extra slot, which is left out in the end."""
-        return Histograms(self.choice, [len(self.open_leaves) + 1])
 
-    def start(self) -> Sums:
-        return self._histograms.empty()
+@dataclass(frozen=True)
+class _LevelStep:
+    bootstrap: _Bootstrap
+    rule: SplitRule
+    choice: Choice
+    is_open: np.ndarray
 
-    def add(self, sums: Sums, block: Block, leaves: State) -> None:
-        copies = _COPIES[(block.draws * np.uint64(self.scrambler) >> 48).view(np.int64)]
-        slots = np.full(self.n_leaves, len(self.open_leaves))
-        slots[self.open_leaves] = range(len(self.open_leaves))
-        row_slots = np.broadcast_to(slots.take(leaves), copies.shape)
-        contributions = copies * np.take([-1 + 1j, 1 + 1j], block.labels)
-        self._histograms.add(sums, block.inputs, contributions, [row_slots])
+    def measure(self, block: Block, leaves: State) -> np.ndarray:
+        """Leaves that can't split any more share one extra slot, which is left out."""
+        n_open = np.count_nonzero(self.is_open)
+        slots = np.where(self.is_open, np.cumsum(self.is_open) - 1, n_open)
+        row_slots = np.broadcast_to(slots.take(leaves), block.labels.shape)
+        contributions = self.bootstrap.copies(block) * np.take([-1 + 1j, 1 + 1j], block.labels)
+        return histogram(block.inputs, self.choice, contributions, row_slots, n_open + 1)[:-1]
 
-    def conclude(self, sums: Sums) -> Splits:
-        return self.rule.best(sums[0][:-1], self.choice)
+    def conclude(self, sums: np.ndarray) -> Splits:
+        return self.rule.best(sums, self.choice)
 
 
 class _TreeFit:
-    """One tree of a forest. A row's state is its leaf, and ``misses`` has the open leaves."""
+    """One tree of a forest; a row's state is its leaf.
 
-    def __init__(self, seed: int, depth: int, tests: Tests, columns: np.ndarray, rule: SplitRule):
-        self.depth, self.tests, self.columns, self.rule = depth, tests, columns, rule
-        self.random = np.random.default_rng(seed)
-        self.scrambler = int(self.random.integers(2**63)) * 2 + 1
+    The columns are dealt into random hands, and each pass offers the next hand to all open leaves.
+    A leaf that has turned down every hand has no split.
+    """
+
+    def __init__(self, forest: RandomForest, seed: int, tests: Tests, poisson: np.ndarray):
+        self.forest, self.seed, self.tests = forest, seed, tests
+        scrambler = int(np.random.default_rng(seed).integers(2**63)) * 2 + 1
+        self.bootstrap = _Bootstrap(scrambler, poisson)
         self.tree = Tree()
-        self.misses = {0: 0}
+        self.is_open = np.ones(1, bool)
+        self.depths, self.refusals = np.zeros((2, 1), int)
+
+    @cached_property
+    def hands(self) -> list[np.ndarray]:
+        columns = np.random.default_rng([self.seed, 1]).permutation(self.tests.supported_columns(1))
+        return np.array_split(np.int32(columns), max(1, math.isqrt(len(columns))))
 
     def step(self, number: int) -> _LevelStep | None:
-        if not self.misses or self.tree.levels >= self.depth:
+        if not self.is_open.any():
             return None
-        columns = self.random.choice(self.columns, math.isqrt(len(self.columns)), replace=False)
-        choice = self.tests.on_columns(np.sort(columns))
-        return _LevelStep(self.scrambler, self.rule, choice, len(self.tree.pulls), [*self.misses])
+        choice = self.tests.on_columns(np.sort(np.int64(self.hands[number % len(self.hands)])))
+        rule = SplitRule(self.forest.min_leaf_rows)
+        return _LevelStep(self.bootstrap, rule, choice, self.is_open)
 
     def apply(self, conclusion: Splits) -> Update | None:
-        level = self.tree.grow(conclusion, [*self.misses])
-        misses = {leaf: count + 1 for leaf, count in self.misses.items()}
-        misses |= dict.fromkeys([*level.sources, *range(level.first_leaf, level.n_leaves)], 0)
-        self.misses = {at: n for at, n in misses.items() if n < MAX_MISSES and self._mixed(at)}
+        level = self.tree.grow(conclusion, np.flatnonzero(self.is_open).tolist())
+        self.refusals += 1
+        self.refusals[level.sources] = 0
+        self.depths[level.sources] += 1
+        self.refusals = np.append(self.refusals, self.refusals[level.sources])
+        self.depths = np.append(self.depths, self.depths[level.sources])
+        weights = np.array(self.tree.weights)
+        self.is_open = (
+            (np.abs(self.tree.pulls) < weights)
+            & (weights >= 2 * self.forest.min_leaf_rows)
+            & (self.depths < self.forest.depth)
+            & (self.refusals < len(self.hands))
+        )
         return partial(_descend, level) if level.tests else None
 
-    def _mixed(self, leaf: int) -> bool:
-        """Whether a leaf has both classes, and rows enough for two leaves."""
-        weight = self.tree.weights[leaf]
-        return abs(self.tree.pulls[leaf]) < weight and weight >= 2 * self.rule.min_weight
+    def result(self) -> Tree:
+        return self.tree
 
 
 def _descend(level: Route, block: Block, leaves: State) -> np.ndarray:

@@ -1,8 +1,8 @@
-"""Feed-forward nets, trained by parameter averaging (McDonald et al. 2010).
+"""Feed-forward nets, trained on the exact gradient over all rows.
 
-In a pass every shard runs mini-batch gradient descent from the same weights, and the results are
-averaged. An average moves only as far as one shard does, so with many shards it is carried further
-by momentum (Chen and Huo 2016). The same pass measures the validation loss of its starting weights.
+A pass adds up the gradient of the training rows and the loss of the validation rows, and then takes
+one step, normalised layer by layer (Ginsburg et al. 2019). Dropout and the validation split are
+drawn from the rows' keys, so a net is the same however its rows are divided among tasks.
 """
 
 from __future__ import annotations
@@ -13,20 +13,22 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import functions as F
 
+from wardlens.functions.sampling import random_key
 from wardlens.functions.sparse import SparseRows
 from wardlens.learn.base import Learner, Model, per_row, sigmoid
-from wardlens.learn.passes import Block, State, Sums, run_passes
+from wardlens.learn.passes import DRAW_SEED, Block, State, run_passes
 from wardlens.operators.labels import class_sizes
 from wardlens.operators.matrix import Matrix
+from wardlens.operators.numbering import number_rows
 
 LEAKY_SLOPE = 0.01
 MIN_IMPROVEMENT = 1e-5
-MAX_GRADIENT_NORM = 5.0
-MAX_MOMENTUM = 0.9
+MOMENTUM = 0.7
+NORM_MEMORY = 0.9
 # Input weights start small, so that rarely seen features add little noise.
 INPUT_WEIGHT_SCALE = 0.25
-FORWARD_ROWS = 128
-ENTRY_COST = 4
+# Rows are multiplied this many at a time, which has no bearing on the result.
+FORWARD_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,7 @@ class NeuralNet(Learner):
     hidden: tuple[int, ...] = (100, 50, 10)
     leaky: bool = False
     dropout: float = 0.0
-    learning_rate: float = 0.05
-    batch_size: int = 32
+    learning_rate: float = 0.1
     validation_share: float = 0.3
     patience: int = 10
     max_passes: int = 1000
@@ -54,10 +55,11 @@ class NeuralNet(Learner):
     ) -> list[Model]:
         sizes = class_sizes(matrix.rows)
         seen = matrix.entries().distinct().toArrow()["feature_id"].to_numpy()
-        fits = [_NetFit(net, _initial(net, matrix.width, np.sort(seen), sizes)) for net in learners]
-        if any(sizes):
-            run_passes(matrix, fits, entry_cost=ENTRY_COST)
-        return [fit.best for fit in fits]
+        shares = {net.validation_share for net in learners}
+        limits = {share: _validation_limits(matrix, sizes, share) for share in shares}
+        starts = (_initial(net, matrix.width, np.sort(seen), sizes) for net in learners)
+        fits = [_NetFit(net, next(starts), limits[net.validation_share]) for net in learners]
+        return run_passes(matrix, fits)
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,7 +94,7 @@ class NetModel(Model):
         embeddings = np.empty((len(rows), self.embedding_width))
         for start in range(0, len(rows), FORWARD_ROWS):
             batch = np.arange(start, min(start + FORWARD_ROWS, len(rows)))
-            columns, inputs = _densify(rows.take(batch), np.float64)
+            columns, inputs = _densify(rows.take(batch))
             # The last bits of a matrix product depend on the other rows in it. Rounding them away
             # gives equal rows equal results.
             activations = self.hidden_layers(columns, inputs)[-1]
@@ -115,91 +117,91 @@ class NetModel(Model):
 
 
 @dataclass(frozen=True)
-class _DescentStep:
-    """The sums are a tally, and the shard's parameters times its number of training rows."""
+class _GradientStep:
+    """The sums are the validation loss, followed by the gradient of every parameter."""
 
     net: NeuralNet
-    origin: NetModel
+    model: NetModel
+    validation_limits: tuple[int, int]
     number: int
 
-    def start(self) -> Sums:
-        return [np.array([0.0, 0, 0, 1]), *map(np.zeros_like, self.origin.parameters)]
-
-    def add(self, sums: Sums, block: Block, state: State) -> None:
-        aside = _stratified(block.labels, self.net.validation_share)
+    def measure(self, block: Block, state: State) -> np.ndarray:
+        sums = np.zeros(1 + sum(array.size for array in self.model.parameters))
+        _, gradient = self.conclude(sums)
+        aside = block.draws.view(np.int64) < np.take(self.validation_limits, block.labels)
         validation, training = np.flatnonzero(aside), np.flatnonzero(~aside)
-        predicted = self.origin.outputs(block.inputs.take(validation))[:, 0]
+        predicted = self.model.outputs(block.inputs.take(validation))[:, 0]
         likelihoods = np.where(block.labels[validation] == 1, predicted, 1 - predicted)
-
-        _, model, _ = self.conclude(sums)
-        random = np.random.default_rng([self.net.seed, self.number, int(block.draws[0])])
-        n_batches = max(1, len(training) // self.net.batch_size)
-        for batch in np.array_split(random.permutation(training), n_batches):
-            self._descend(model, block.inputs.take(batch), block.labels[batch], random)
-        sums[0] += [-np.log(likelihoods + 1e-15).sum(), len(validation), len(training), 0]
-        sums[1:] = [array * np.float32(sums[0][2]) for array in model.parameters]
-
-    def conclude(self, sums: Sums) -> tuple[float, NetModel, int]:
-        """The origin's validation loss, the averaged model, and the number of shards."""
-        (loss, n_validation, n_training, n_shards), *weighted = sums
-        parameters = weighted if n_training else self.origin.parameters
-        averaged = [array / np.float32(n_training or 1) for array in parameters]
-        return loss / max(n_validation, 1), self.origin.with_parameters(averaged), int(n_shards)
-
-    def _descend(
-        self, model: NetModel, rows: SparseRows, labels: np.ndarray, random: np.random.Generator
-    ) -> None:
-        """One step of back-propagation, which touches only the input columns the batch has."""
-        columns, inputs = _densify(rows, np.float32)
-        kept = 1.0
-        if self.net.dropout and len(self.net.hidden) > 1:
-            survives = random.random((len(rows), self.net.hidden[-2])) >= self.net.dropout
-            kept = np.float32(survives / (1 - self.net.dropout))
+        sums[0] = -np.log(likelihoods + 1e-15).sum()
+        for start in range(0, len(training), FORWARD_ROWS):
+            self._back_propagate(block, training[start : start + FORWARD_ROWS], gradient)
+        return sums
+
+    def conclude(self, sums: np.ndarray) -> tuple[float, NetModel]:
+        """The validation loss, and views of the gradient in the shape of the model."""
+        parameters = self.model.parameters
+        _, *parts, _ = np.split(sums, np.cumsum([1, *(array.size for array in parameters)]))
+        shaped = [part.reshape(array.shape) for part, array in zip(parts, parameters)]
+        return sums[0], self.model.with_parameters(shaped)
+
+    def _back_propagate(self, block: Block, batch: np.ndarray, gradient: NetModel) -> None:
+        """Add the gradient of some rows, which touches only the input columns that they have."""
+        model, kept = self.model, self._kept(block.draws[batch])
+        columns, inputs = _densify(block.inputs.take(batch))
         layers = model.hidden_layers(columns, inputs, kept)
         logits = layers[-1] @ model.weights[-1] + model.biases[-1]
-        excess = (sigmoid(np.float64(logits[:, 1] - logits[:, 0])) - labels) / len(rows)
-        delta = np.float32(np.column_stack([-excess, excess]))
-        gradients = []
+        excess = sigmoid(logits[:, 1] - logits[:, 0]) - block.labels[batch]
+        delta = np.column_stack([-excess, excess])
         for depth in reversed(range(len(layers))):
-            gradients.append((depth, layers[depth].T @ delta, delta.sum(axis=0)))
+            gradient.weights[depth][slice(None) if depth else columns] += layers[depth].T @ delta
+            gradient.biases[depth] += delta.sum(axis=0)
             if depth:
-                slope = np.float32(model.first_slope if depth == 1 else 0)
+                slope = model.first_slope if depth == 1 else 0
                 delta = delta @ model.weights[depth].T * np.where(layers[depth] > 0, 1, slope)
                 if depth == len(layers) - 2:
                     delta *= kept
-        norm = np.sqrt(sum(float(np.vdot(gradient, gradient)) for _, gradient, _ in gradients))
-        if not np.isfinite(norm):
-            return
-        rate = np.float32(self.net.learning_rate / max(1, norm / MAX_GRADIENT_NORM))
-        for depth, weight_gradient, bias_gradient in gradients:
-            model.weights[depth][slice(None) if depth else columns] -= rate * weight_gradient
-            model.biases[depth] -= rate * bias_gradient
+
+    def _kept(self, draws: np.ndarray) -> np.ndarray | float:
+        """The dropout factor of each row and unit in this pass."""
+        if not self.net.dropout or len(self.net.hidden) < 2:
+            return 1.0
+        random = np.random.default_rng([self.net.seed, self.number])
+        scramblers = random.integers(2**64, size=self.net.hidden[-2], dtype=np.uint64) | 1
+        return (np.outer(draws, scramblers) / 2.0**64 >= self.net.dropout) / (1 - self.net.dropout)
 
 
 class _NetFit:
-    def __init__(self, net: NeuralNet, initial: NetModel):
-        self.net = net
-        self.current = self.averaged = self.best = initial
+    def __init__(self, net: NeuralNet, initial: NetModel, validation_limits: tuple[int, int]):
+        self.net, self.validation_limits = net, validation_limits
+        self.current = self.best = initial
         self.best_loss = np.inf
         self.n_passes = self.best_pass = 0
+        self.velocities = [0.0] * len(initial.parameters)
+        self.squared_norms = np.zeros(len(initial.weights))
 
-    def step(self, number: int) -> _DescentStep | None:
+    def step(self, number: int) -> _GradientStep | None:
         stalled = self.n_passes - self.best_pass >= self.net.patience
         if stalled or self.n_passes >= self.net.max_passes:
             return None
-        return _DescentStep(self.net, self.current, number)
+        return _GradientStep(self.net, self.current, self.validation_limits, number)
 
-    def apply(self, conclusion: tuple[float, NetModel, int]) -> None:
-        loss, averaged, n_shards = conclusion
+    def apply(self, conclusion: tuple[float, NetModel]) -> None:
+        loss, gradient = conclusion
         self.n_passes += 1
-        if loss < self.best_loss * (1 - MIN_IMPROVEMENT):
+        # Without validation rows the loss is always 0, and the latest weights are the best.
+        if loss <= self.best_loss * (1 - MIN_IMPROVEMENT):
             self.best, self.best_loss, self.best_pass = self.current, loss, self.n_passes
-        previous, self.current, self.averaged = self.averaged, averaged, averaged
-        # Momentum is dropped as soon as the loss stops falling, which keeps it from overshooting.
-        if n_shards > 1 and self.best_pass == self.n_passes:
-            momentum = min(1 - 1 / n_shards, MAX_MOMENTUM)
-            pairs = zip(averaged.parameters, previous.parameters)
-            self.current = averaged.with_parameters([a + momentum * (a - b) for a, b in pairs])
+        squares = np.reshape([np.vdot(part, part) for part in gradient.parameters], (2, -1)).sum(0)
+        self.squared_norms += (1 - NORM_MEMORY) * (squares - self.squared_norms)
+        norms = np.sqrt(self.squared_norms / (1 - NORM_MEMORY**self.n_passes)) + 1e-12
+        parts = zip(self.velocities, gradient.parameters, np.tile(norms, 2))
+        self.velocities = [MOMENTUM * velocity + part / norm for velocity, part, norm in parts]
+        moves = zip(self.current.parameters, self.velocities)
+        moved = [array - self.net.learning_rate * velocity for array, velocity in moves]
+        self.current = self.current.with_parameters(moved)
+
+    def result(self) -> NetModel:
+        return self.best.with_parameters([np.float32(array) for array in self.best.parameters])
 
 
 def _initial(net: NeuralNet, width: int, seen: np.ndarray, sizes: tuple[int, int]) -> NetModel:
@@ -220,18 +222,18 @@ def _initial(net: NeuralNet, width: int, seen: np.ndarray, sizes: tuple[int, int
     return NetModel([first, *weights[1:]], [*biases, class_log_shares], LEAKY_SLOPE * net.leaky)
 
 
-def _densify(rows: SparseRows, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+def _densify(rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
     """The columns that a few rows use, and the rows as a dense matrix over just those."""
     columns, positions = np.unique(rows.columns, return_inverse=True)
-    dense = np.zeros((len(rows), len(columns)), dtype)
+    dense = np.zeros((len(rows), len(columns)))
     dense[rows.entry_rows, positions] = rows.entry_values
     return columns, dense
 
 
-def _stratified(labels: np.ndarray, share: float) -> np.ndarray:
-    """Mark the first ``share`` of each class; a block's rows are in random order."""
-    marked = np.zeros(len(labels), bool)
-    for label in (0, 1):
-        members = np.flatnonzero(labels == label)
-        marked[members[: round(share * len(members))]] = True
-    return marked
+def _validation_limits(matrix: Matrix, sizes: tuple[int, int], share: float) -> tuple[int, int]:
+    """For each class, the draw below which exactly ``share`` of its rows lie."""
+    draws = matrix.rows.select("label", random_key(matrix.keys, DRAW_SEED).alias("draw"))
+    ranked, _ = number_rows(draws, ["label", "draw"], "rank")
+    firsts = [start + min(round(share * n), n - 1) for start, n in zip((0, sizes[0]), sizes) if n]
+    limits = dict(ranked.where(F.col("rank").isin(firsts)).drop("rank").collect())
+    return limits.get(0, 0), limits.get(1, 0)

@@ -1,20 +1,19 @@
-"""Data-parallel training: many passes over cached blocks of rows, for many models at once.
+"""Training as repeated aggregation: in each pass, models add up statistics over all rows.
 
-In a pass, each task adds up statistics over its *shard* of the rows, a tree of shuffles merges
-the shards' sums, and only the conclusions (splits or weights) are collected. Cores that the shards
-leave idle each take a *lane*: the same shard, for a different part of the models.
+The rows are cached once, in blocks, and what models remember per row is a narrow dataset beside
+them. A pass broadcasts the models' steps, merges the tasks' sums with ``reduceByKey``, and collects
+only the conclusions, such as splits or a gradient.
 
-This is the one place that uses RDDs. Training takes hundreds of passes over numpy blocks with
-per-row state, and a DataFrame would plan and convert them anew in each.
+This is the one place that uses RDDs. Training takes hundreds of passes over numpy blocks, and a
+DataFrame would plan and convert them anew in each.
 """
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import Any, Protocol
@@ -22,6 +21,7 @@ from typing import Any, Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.sql import functions as F
 
 from wardlens.functions.sampling import random_key
 from wardlens.functions.sparse import SparseRows
@@ -29,26 +29,19 @@ from wardlens.operators.matrix import Matrix
 from wardlens.session import ship_package
 from wardlens.storage import materialize
 
-# Sizes in matrix entries. A task holds one block at a time. A shard is worth shipping its sums from
-# about MIN_SHARD_ENTRIES on, and grows beyond SHARD_ENTRIES only once every core has one.
 BLOCK_ENTRIES = 1_000_000
-MIN_SHARD_ENTRIES = 500_000
-SHARD_ENTRIES = 4_000_000
-MAX_SHARD_ENTRIES = 64_000_000
-FAN_IN = 32
-PASSES_PER_CACHE = 10
-PASSES_PER_CHECKPOINT = 50
-_DRAW_SEED = -1
-
-Sums = list[np.ndarray]
+BLOCKS_PER_TASK = 64
+SUMS_PER_REDUCER = 64
+PASSES_PER_CACHE = 25
+PASSES_PER_CHECKPOINT = 100
+DRAW_SEED = -1
+
 State = np.ndarray | int
-# The sums of one model over one group of shards, keyed by the numbers of the two.
-Total = tuple[tuple[int, int], Sums]
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some training rows in random order: inputs, 0/1 labels, and 64 random bits per row."""
+    """Some training rows: inputs, 0/1 labels, and 64 random bits per row, drawn from its key."""
 
     inputs: Any
     labels: np.ndarray
@@ -61,13 +54,10 @@ Update = Callable[[Block, State], State]
 class Step(Protocol):
     """What one model asks of one pass. It runs in tasks."""
 
-    def start(self) -> Sums:
-        """A shard's statistics before any row. Those of different shards must add up."""
-
-    def add(self, sums: Sums, block: Block, state: State) -> None:
-        """Take a block into ``sums``. ``state`` is the model's per-row state, at first 0."""
+    def measure(self, block: Block, state: State) -> np.ndarray:
+        """Statistics that add up over blocks. ``state`` is the per-row state, at first 0."""
 
-    def conclude(self, sums: Sums) -> Any:
+    def conclude(self, sums: np.ndarray) -> Any:
         """What the model needs to know from the statistics of all rows."""
 
 
@@ -80,170 +70,129 @@ class Fit(Protocol):
     def apply(self, conclusion: Any) -> Update | None:
         """Take in a pass's conclusion, and return the change it makes to the per-row state."""
 
+    def result(self) -> Any:
+        """What has been learnt."""
+
 
 def run_passes(
     matrix: Matrix,
     fits: Sequence[Fit],
     prepare: Callable[[SparseRows], Any] | None = None,
-    entry_cost: int = 1,
-) -> None:
-    """Advance all ``fits`` until they finish.
+    block_entries: int = BLOCK_ENTRIES,
+) -> list:
+    """The results of all ``fits``. ``prepare`` turns a block's rows into its inputs.
 
-    ``prepare`` turns a block's rows into its inputs. ``entry_cost`` tells how many times more work
-    an entry is than for a tree, and makes shards that much smaller.
+    Steps see only sums over all rows, so results don't depend on blocks, partitions or cores. A
+    pass over a single block takes less time than a Spark job takes to start; so small an input is
+    therefore broadcast, and each fit makes all its passes within a task.
     """
     ship_package(matrix.spark)
-    n_shards, n_lanes = _layout(matrix, len(fits), entry_cost)
-    blocks = _pack(matrix, n_shards, prepare)
-    cached = _cache(blocks.context.union([blocks] * n_lanes))
-    # Updates wait here and are replayed in each pass, until a new cached copy takes them in.
+    n_entries = matrix.rows.selectExpr("sum(size(feature_ids) + 1)").first()[0]
+    if not n_entries:
+        return [fit.result() for fit in fits]
+    blocks = _blocks(matrix, math.ceil(n_entries / block_entries), prepare)
+    return _fit_broadcast(blocks, fits) if n_entries <= block_entries else _fit_spread(blocks, fits)
+
+
+def _blocks(matrix: Matrix, n_blocks: int, prepare: Callable[[SparseRows], Any] | None) -> RDD:
+    inputs, cores = matrix.inputs, matrix.spark.sparkContext.defaultParallelism
+
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by("draw")
+        rows = SparseRows.from_arrow(*(table[name].combine_chunks() for name in inputs))
+        labels, draws = np.int8(table["label"]), table["draw"].to_numpy().view(np.uint64)
+        block = Block(prepare(rows) if prepare else rows, labels, draws)
+        return pa.table({"block": [pickle.dumps(block)]})
+
+    n_tasks = max(min(cores, n_blocks), math.ceil(n_blocks / BLOCKS_PER_TASK))
+    packed = (
+        matrix.rows.select(random_key(matrix.keys, DRAW_SEED).alias("draw"), "label", *inputs)
+        .withColumn("number", F.pmod("draw", F.lit(n_blocks)).cast("int"))
+        .repartitionById(n_tasks, "number")
+        .groupBy("number")
+        .applyInArrow(pack, "block BINARY")
+    )
+    return materialize(packed).rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _fit_broadcast(blocks: RDD, fits: Sequence[Fit]) -> list:
+    shared = blocks.context.broadcast(blocks.collect()[0])
+
+    def finish(fit: Fit) -> Any:
+        block, state = shared.value, 0
+        for number in count(1):
+            if not (step := fit.step(number)):
+                return fit.result()
+            if update := fit.apply(step.conclude(step.measure(block, state))):
+                state = update(block, state)
+
+    n_tasks = min(len(fits), 4 * blocks.context.defaultParallelism)
+    try:
+        return blocks.context.parallelize(fits, n_tasks).map(finish).collect()
+    finally:
+        shared.destroy()
+
+
+def _fit_spread(blocks: RDD, fits: Sequence[Fit]) -> list:
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    states = blocks.map(lambda _: {}).persist(StorageLevel.MEMORY_AND_DISK)
+    # Updates wait here and are replayed in each pass, until the stored states take them in.
     backlog: dict[int, list[Update]] = defaultdict(list)
     try:
         for number in count(1):
             steps = {i: step for i, fit in enumerate(fits) if (step := fit.step(number))}
             if not steps:
-                return
-            lanes = [_Lane.of(lane, n_lanes, steps, backlog) for lane in range(n_lanes)]
-            for i, conclusion in _run_pass(cached, lanes, n_shards):
+                return [fit.result() for fit in fits]
+            for i, conclusion in _run_pass(blocks.zip(states), steps, backlog):
                 if update := fits[i].apply(conclusion):
                     backlog[i].append(update)
             if backlog and number % PASSES_PER_CACHE == 0:
-                lanes = [_Lane.of(lane, n_lanes, steps, backlog) for lane in range(n_lanes)]
-                cached = _catch_up(cached, lanes, n_shards, number % PASSES_PER_CHECKPOINT == 0)
-                backlog.clear()
+                states = _catch_up(blocks, states, backlog, number % PASSES_PER_CHECKPOINT == 0)
+                backlog = defaultdict(list)
     finally:
-        cached.unpersist()
-
-
-@dataclass(frozen=True)
-class _Lane:
-    """The steps and waiting updates of some models, packed so that other lanes needn't unpack."""
-
-    packed: bytes
-
-    @classmethod
-    def of(
-        cls, lane: int, n_lanes: int, steps: Mapping[int, Step], backlog: Mapping[int, list[Update]]
-    ) -> _Lane:
-        own = {i: (step, backlog.get(i, [])) for i, step in steps.items() if i % n_lanes == lane}
-        return cls(pickle.dumps(own))
-
-    def unpack(self) -> dict[int, tuple[Step, list[Update]]]:
-        return pickle.loads(self.packed)
-
-
-def _layout(matrix: Matrix, n_models: int, entry_cost: int) -> tuple[int, int]:
-    """The number of shards and of lanes. Spare cores go to lanes first, which need no shuffle."""
-    work = entry_cost * (matrix.rows.selectExpr("sum(size(feature_ids) + 1)").first()[0] or 1)
-    cores = matrix.spark.sparkContext.defaultParallelism
-    n_shards = max(
-        min(cores // n_models, work // MIN_SHARD_ENTRIES),
-        min(cores, math.ceil(work / SHARD_ENTRIES)),
-        math.ceil(work / MAX_SHARD_ENTRIES),
-    )
-    return n_shards, max(1, min(n_models, cores // n_shards))
-
-
-def _pack(matrix: Matrix, n_shards: int, prepare: Callable[[SparseRows], Any] | None) -> RDD:
-    """Pairs of a block and its models' states, read from a checkpoint."""
-    inputs, block_entries = matrix.inputs, BLOCK_ENTRIES
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _rebatch(batches, block_entries):
-            rows = SparseRows.from_arrow(*(batch[name] for name in inputs))
-            labels, draws = np.int8(batch["label"]), batch["draw"].to_numpy().view(np.uint64)
-            block = Block(prepare(rows) if prepare else rows, labels, draws)
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    rows = matrix.rows.select(random_key(matrix.keys, _DRAW_SEED).alias("draw"), "label", *inputs)
-    shuffled = rows.repartition(n_shards, "draw").sortWithinPartitions("draw")
-    packed = materialize(shuffled.mapInArrow(pack, "block BINARY"))
-    return packed.rdd.map(lambda row: (pickle.loads(row.block), {}))
-
-
-def _rebatch(batches: Iterable[pa.RecordBatch], n_entries: int) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += len(batch) + len(batch["feature_ids"].flatten())
-        if size >= n_entries:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _run_pass(blocks: RDD, lanes: list[_Lane], n_shards: int) -> list[tuple[int, Any]]:
-    def measure(partition: int, pairs: Iterator[tuple[Block, dict]]) -> Iterator[Total]:
-        _spare_imports_from_collection()
-        lane, shard = divmod(partition, n_shards)
-        work = lanes[lane].unpack()
-        totals = {(i, shard): step.start() for i, (step, _) in work.items()}
-        for block, states in pairs:
-            for i, (step, updates) in work.items():
-                step.add(totals[i, shard], block, _replay(updates, block, states.get(i, 0)))
-        return iter(totals.items())
+        states.unpersist()
+        blocks.unpersist()
 
-    def conclude(lane: int, totals: Iterator[Total]) -> Iterator[tuple[int, Any]]:
-        work = lanes[lane].unpack()
-        return ((i, work[i][0].conclude(sums)) for (i, _), sums in totals)
 
-    def reducer(key: tuple[int, int]) -> int:
-        model, group = key
-        return group * len(lanes) + model % len(lanes)
+def _run_pass(
+    rows: RDD, steps: Mapping[int, Step], backlog: Mapping[int, list[Update]]
+) -> list[tuple[int, Any]]:
+    work = rows.context.broadcast({i: (step, backlog.get(i, [])) for i, step in steps.items()})
 
-    totals, n_groups = blocks.mapPartitionsWithIndex(measure), n_shards
-    while n_groups > 1:
-        n_groups = math.ceil(n_groups / FAN_IN)
-        totals = totals.map(_send).partitionBy(n_groups * len(lanes), reducer).mapPartitions(_merge)
-    return totals.mapPartitionsWithIndex(conclude).collect()
+    def measure(task: int, pairs: Iterator[tuple[Block, dict]]) -> Iterator[tuple]:
+        for block, states in pairs:
+            for i, (step, updates) in work.value.items():
+                state = _replay(updates, block, states.get(i, 0))
+                yield (i, task // SUMS_PER_REDUCER), step.measure(block, state)
+
+    n_reducers = min(len(steps), rows.context.defaultParallelism)
+    n_groups = math.ceil(rows.getNumPartitions() / SUMS_PER_REDUCER)
+    sums = rows.mapPartitionsWithIndex(measure)
+    if n_groups > 1:
+        sums = sums.reduceByKey(np.add, n_groups * n_reducers)
+    sums = sums.map(lambda pair: (pair[0][0], pair[1])).reduceByKey(np.add, n_reducers)
+    try:
+        return sums.map(lambda pair: (pair[0], work.value[pair[0]][0].conclude(pair[1]))).collect()
+    finally:
+        work.destroy()
 
 
-def _catch_up(blocks: RDD, lanes: list[_Lane], n_shards: int, checkpoint: bool) -> RDD:
-    """A cached copy with all waiting updates applied, which takes the place of ``blocks``."""
+def _catch_up(blocks: RDD, states: RDD, backlog: Mapping[int, list[Update]], durable: bool) -> RDD:
+    """The states with all waiting updates applied, cached in place of ``states``."""
 
-    def advance(partition: int, pairs: Iterator[tuple[Block, dict]]) -> Iterator[tuple]:
-        work = lanes[partition // n_shards].unpack()
-        for block, states in pairs:
-            yield block, {i: _replay(work[i][1], block, states.get(i, 0)) for i in work}
+    def advance(pair: tuple[Block, dict]) -> dict:
+        block, known = pair
+        return known | {i: _replay(backlog[i], block, known.get(i, 0)) for i in backlog}
 
-    current = _cache(blocks.mapPartitionsWithIndex(advance))
-    if checkpoint:
+    current = blocks.zip(states).map(advance).persist(StorageLevel.MEMORY_AND_DISK)
+    if durable:
         current.checkpoint()
     current.count()
-    blocks.unpersist()
+    states.unpersist()
     return current
 
 
-def _cache(blocks: RDD) -> RDD:
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _replay(updates: list[Update], block: Block, state: State) -> State:
     for update in updates:
         state = update(block, state)
     return state
-
-
-def _send(total: Total) -> tuple:
-    """Address sums to the next larger group, without the zeros that fill deep trees' histograms."""
-    (model, group), sums = total
-    masks = ((array, array != 0) for array in sums)
-    return (model, group // FAN_IN), [(a.shape, np.packbits(mask), a[mask]) for a, mask in masks]
-
-
-def _merge(received: Iterator[tuple]) -> Iterator[Total]:
-    _spare_imports_from_collection()
-    totals = {}
-    for key, arrays in received:
-        if key not in totals:
-            totals[key] = [np.zeros(shape, values.dtype) for shape, _, values in arrays]
-        for total, (_, mask, values) in zip(totals[key], arrays):
-            total.reshape(-1)[np.flatnonzero(np.unpackbits(mask).view(bool))] += values
-    return iter(totals.items())
-
-
-def _spare_imports_from_collection() -> None:
-    """Workers collect garbage after each task; scanning their modules can outlast a short pass."""
-    if not gc.get_freeze_count():
-        gc.freeze()

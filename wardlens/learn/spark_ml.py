@@ -4,32 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from wardlens.learn.base import Learner, Model
+from wardlens.learn.bayes import NaiveBayes
+from wardlens.learn.splits import DEFAULT_BINS
 from wardlens.operators.matrix import Matrix
 from wardlens.operators.risk import factor_risk, factor_weights
+from wardlens.storage import materialize, new_folder
 
 
 def with_vectors(matrix: Matrix) -> DataFrame:
-    """The matrix's rows with a sparse Spark ML vector as ``features``."""
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(matrix.width).alias("size"),
-        F.col("feature_ids").alias("indices"),
-        matrix.values.cast("array<double>").alias("values"),
-    )
-    # JSON is the only way from arrays to a sparse vector that doesn't leave the JVM.
-    schema = StructType([StructField("features", VectorUDT())])
-    parsed = F.from_json(F.to_json(F.struct(parts.alias("features"))), schema)
-    return matrix.rows.withColumn("features", parsed["features"])
+    """The matrix's rows with a Spark ML vector as ``features``, sparse in the 0/1 columns."""
+    rows, n_binary = matrix.rows, matrix.n_binary
+    if n_binary:
+        encoder = _presence_encoder(matrix.spark.sparkContext.applicationId, n_binary)
+        terms = F.col("feature_ids").cast("array<string>")
+        rows = encoder.transform(rows.withColumn("terms", terms))
+        # The encoder describes every column in the metadata, which would swell each plan.
+        rows = rows.withMetadata("features", {"ml_attr": {"num_attrs": n_binary}}).drop("terms")
+    if matrix.is_binary and n_binary:
+        return rows
+    by_column = F.map_from_arrays("feature_ids", matrix.values)
+    columns = F.sequence(F.lit(n_binary), F.lit(max(matrix.width - 1, n_binary)))
+    numbers = array_to_vector(F.transform(columns, lambda i: F.coalesce(by_column[i], F.lit(0.0))))
+    if not n_binary:
+        return rows.withColumn("features", numbers)
+    rows = rows.withColumnRenamed("features", "present").withColumn("numbers", numbers)
+    rows = VectorSizeHint(inputCol="numbers", size=matrix.width - n_binary).transform(rows)
+    assembler = VectorAssembler(inputCols=["present", "numbers"], outputCol="features")
+    assembled = assembler.transform(rows).drop("present", "numbers")
+    return assembled.withMetadata("features", {"ml_attr": {"num_attrs": matrix.width}})
+
+
+@lru_cache(maxsize=8)
+def _presence_encoder(application: str, width: int) -> CountVectorizerModel:
+    vocabulary = list(map(str, range(width)))
+    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
 
 
 @dataclass(frozen=True)
@@ -39,8 +58,32 @@ class SparkClassifier(Learner):
     estimator: Estimator
 
     def fit_on(self, matrix: Matrix, parts: Sequence[Model]) -> SparkClassifierModel:
-        examples = with_vectors(matrix).select("features", "label")
-        return SparkClassifierModel(self.estimator.fit(examples))
+        examples = materialize(with_vectors(matrix).select("features", "label"))
+        fitted = self.estimator.fit(examples)
+        stages = getattr(fitted, "stages", [fitted])
+        if any(getattr(stage, "hasSummary", False) for stage in stages):
+            # A training summary holds the session, which can't be sent to tasks. Saving drops it.
+            folder = new_folder(matrix.spark, "classifier")
+            fitted.save(folder)
+            fitted = fitted.load(folder)
+        return SparkClassifierModel(fitted)
+
+
+@dataclass(frozen=True)
+class SparkBoosting(Learner):
+    """Spark ML's gradient-boosted trees. They treat rows as dense, so they suit narrow input."""
+
+    n_trees: int = 100
+    depth: int = 3
+    learning_rate: float = 0.1
+    max_bins: int = DEFAULT_BINS
+
+    def fit_on(self, matrix: Matrix, parts: Sequence[Model]) -> Model:
+        if matrix.rows.isEmpty():
+            return NaiveBayes().fit_on(matrix, parts)
+        settings = {"maxIter": self.n_trees, "maxDepth": self.depth, "maxBins": self.max_bins}
+        trees = GBTClassifier(stepSize=self.learning_rate, seed=0, **settings)
+        return SparkClassifier(trees).fit_on(matrix, parts)
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,18 +105,17 @@ class TopicRisk(Learner):
 
     n_topics: int = 10
     n_steps: int = 20
-    batch_share: float = 0.2
     seed: int = 0
 
     def fit_on(self, matrix: Matrix, parts: Sequence[Model]) -> TopicRiskModel:
-        """Online variational Bayes: each step learns from a random ``batch_share`` of the rows."""
+        """Variational Bayes, with batches as large as the training set."""
         documents = with_vectors(matrix.where("size(feature_ids) > 0")).select("features")
         if documents.isEmpty():
             return TopicRiskModel(None, [None] * self.n_topics)
         topics = LDA(
             k=self.n_topics,
             maxIter=self.n_steps,
-            subsamplingRate=self.batch_share,
+            subsamplingRate=1.0,
             learningOffset=1.0,
             optimizeDocConcentration=False,
             seed=self.seed,

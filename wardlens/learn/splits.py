@@ -10,8 +10,6 @@ weight. They travel as the real and imaginary part of one complex number, which
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -21,8 +19,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.sparse import SparseRows, spans
 from wardlens.operators.matrix import Matrix
 
-LADDER_STEPS = 64
-JOINT_LEAVES = 8
+DEFAULT_BINS = 64
 REMEMBERED_CHOICES = 8
 # Gains and weights that differ by no more than this count as equal.
 TIE = 1e-12
@@ -40,26 +37,24 @@ class Tests:
     support: np.ndarray
 
     @classmethod
-    def of(cls, matrix: Matrix) -> Tests:
-        """Find the tests by one aggregation. ``support`` counts the rows on a test's ladder."""
-        if matrix.is_binary:
-            found = matrix.entries().groupBy("feature_id").count().toArrow()
-            keys, support = _keys(found["feature_id"].to_numpy(), 1), found["count"].to_numpy()
-        else:
-            levels = ", ".join(f"{step / LADDER_STEPS}D" for step in range(1, LADDER_STEPS))
+    def of(cls, matrix: Matrix, max_bins: int = DEFAULT_BINS) -> Tests:
+        """Find the tests by aggregation. ``support`` counts the rows on a test's ladder."""
+        present = matrix.entries().where(f"feature_id < {matrix.n_binary}")
+        found = present.groupBy("feature_id").count().withColumn("value", F.expr("1F"))
+        if not matrix.is_binary:
+            levels = ", ".join(f"{step / max_bins}D" for step in range(1, max_bins))
             any_magnitude = f"float(sign * {np.finfo(np.float32).tiny}D)"
             ladder = f"array_prepend(percentile_approx(value, array({levels})), {any_magnitude})"
-            found = (
+            found = found.union(
                 matrix.rows.selectExpr("inline(arrays_zip(feature_ids, feature_values))")
                 .toDF("feature_id", "value")
-                .where("value != 0")
+                .where(f"feature_id >= {matrix.n_binary} AND value != 0")
                 .groupBy("feature_id", F.signum("value").alias("sign"))
                 .agg(F.count("*").alias("count"), F.expr(ladder).alias("ladder"))
-                .select("feature_id", "count", F.explode(F.array_distinct("ladder")).alias("value"))
-                .toArrow()
+                .select("feature_id", "count", F.explode(F.array_distinct("ladder")))
             )
-            keys = _keys(found["feature_id"].to_numpy(), found["value"].to_numpy())
-            support = found["count"].to_numpy()
+        columns, support, values = (column.to_numpy() for column in found.toArrow().columns)
+        keys = _keys(columns, values)
         order = np.argsort(keys)
         return cls(keys[order], support[order])
 
@@ -84,7 +79,7 @@ class Tests:
         """All tests on the given ascending columns."""
         first_keys = np.array([columns, columns + 1]) << _COLUMN_SHIFT
         tests = spans(*np.searchsorted(self.keys, first_keys))
-        return Choice(np.int32(tests), np.int8(self.ladder_ends[tests] - tests))
+        return Choice(np.int32(tests), np.int32(self.ladder_ends[tests] - tests))
 
     def index(self, rows: SparseRows) -> Postings:
         """File each entry under the highest test that it passes."""
@@ -130,48 +125,16 @@ class Postings:
         return self._entries[choice]
 
 
-@dataclass(frozen=True)
-class Histograms:
-    """The sums by leaf and chosen test for some trees, with each leaf's total in a last column.
-
-    Small trees share one joint histogram, which a single sweep over the entries fills.
-    """
-
-    choice: Choice
-    leaf_counts: list[int]
-
-    def empty(self) -> list[np.ndarray]:
-        shapes: list[list[int]] = []
-        for n_leaves in self.leaf_counts:
-            if not shapes or math.prod(shapes[-1]) * n_leaves > JOINT_LEAVES:
-                shapes.append([])
-            shapes[-1].append(n_leaves)
-        return [np.zeros((*shape, len(self.choice.tests) + 1), complex) for shape in shapes]
-
-    def add(
-        self,
-        joints: list[np.ndarray],
-        postings: Postings,
-        contributions: np.ndarray,
-        leaves_by_tree: Iterable[np.ndarray],
-    ) -> None:
-        """Add each row's contribution to its leaf, under every chosen test it is filed under."""
-        rows, slots = postings.entries(self.choice)
-        trees, per_entry, cells = iter(leaves_by_tree), contributions[rows], np.empty_like(rows)
-        for joint in joints:
-            *shape, width = joint.shape
-            firsts = np.ravel_multi_index([next(trees) for _ in shape], shape) * width
-            np.take(firsts, rows, out=cells, mode="wrap")
-            cells += slots
-            np.add.at(joint.reshape(-1), cells, per_entry)
-            np.add.at(joint.reshape(-1), firsts + (width - 1), contributions)
-
-    @staticmethod
-    def per_tree(joints: list[np.ndarray]) -> Iterator[np.ndarray]:
-        for joint in joints:
-            for own in range(joint.ndim - 1):
-                others = tuple(axis for axis in range(joint.ndim - 1) if axis != own)
-                yield joint.sum(axis=others) if others else joint
+def histogram(
+    postings: Postings, choice: Choice, contributions: np.ndarray, leaves: np.ndarray, n_leaves: int
+) -> np.ndarray:
+    """The rows' contributions summed by leaf and chosen test, with leaf totals in a last column."""
+    rows, slots = postings.entries(choice)
+    width = len(choice.tests) + 1
+    sums, firsts = np.zeros(n_leaves * width, complex), leaves * width
+    np.add.at(sums, firsts[rows] + slots, contributions[rows])
+    np.add.at(sums, firsts + (width - 1), contributions)
+    return sums.reshape(n_leaves, width)
 
 
 @dataclass(frozen=True)
@@ -198,9 +161,9 @@ class SplitRule:
     l2: float = 0.0
     needs_gain: bool = True
 
-    def best(self, histogram: np.ndarray, choice: Choice) -> Splits:
+    def best(self, filed: np.ndarray, choice: Choice) -> Splits:
         """Each leaf's best split. Gains within ``TIE`` of each other go to the first test."""
-        sums, totals = _up_the_ladders(histogram, choice.rungs), histogram[:, -1]
+        sums, totals = _up_the_ladders(filed, choice.rungs), filed[:, -1]
         n_leaves, width = sums.shape
         cells = np.flatnonzero(sums.imag >= self.min_weight)
         leaves, passing = cells // width, sums.reshape(-1)[cells]

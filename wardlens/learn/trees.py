@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
 
 from wardlens.functions.sparse import SparseRows
-from wardlens.learn.base import Learner, Model, per_row, sigmoid
+from wardlens.learn.base import Learner, Model, grouped, per_row, sigmoid
 from wardlens.learn.passes import Fit, run_passes
 from wardlens.learn.splits import TIE, Postings, Splits, Tests
 from wardlens.operators.labels import class_sizes
@@ -111,10 +112,16 @@ class SharedFits:
     negatives: int
     positives: int
     fits: dict[Hashable, Fit] = field(default_factory=dict)
+    results: dict[Hashable, Any] = field(default_factory=dict)
 
 
 class TreeLearner(Learner):
-    """All tree learners on one matrix are fitted in the same passes over it."""
+    """All tree learners on one matrix are fitted in the same passes over it.
+
+    A numeric column is tested at up to ``max_bins`` approximate quantiles for each sign.
+    """
+
+    max_bins: int
 
     def add_fits(self, shared: SharedFits) -> Callable[[], TreeEnsemble]:
         """Add this learner's fits, and return a function that gives its model once they finish."""
@@ -124,8 +131,11 @@ class TreeLearner(Learner):
     def fit_together(
         learners: Sequence[TreeLearner], matrix: Matrix, fitted: Mapping[Learner, Model]
     ) -> list[Model]:
-        shared = SharedFits(Tests.of(matrix), *class_sizes(matrix.rows))
-        builders = [learner.add_fits(shared) for learner in learners]
-        if shared.negatives or shared.positives:
-            run_passes(matrix, list(shared.fits.values()), shared.tests.index)
-        return [build() for build in builders]
+        sizes, models = class_sizes(matrix.rows), {}
+        for alike in grouped(learners, lambda learner: learner.max_bins):
+            shared = SharedFits(Tests.of(matrix, alike[0].max_bins), *sizes)
+            builders = [learner.add_fits(shared) for learner in alike]
+            results = run_passes(matrix, list(shared.fits.values()), shared.tests.index)
+            shared.results.update(zip(shared.fits, results))
+            models |= {learner: build() for learner, build in zip(alike, builders)}
+        return [models[learner] for learner in learners]

@@ -24,13 +24,15 @@ class Matrix:
     """One row per record, identified by ``keys``, with ``width`` columns in sparse form.
 
     ``feature_ids`` lists a row's non-zero columns in ascending order, so no row is longer than
-    ``width``. Their values are in ``feature_values``, or all 1 if there is no such column. Any
-    other columns, such as ``label``, travel along.
+    ``width``. Their values are in ``feature_values``, or all 1 if there is no such column. The
+    first ``n_indicators`` columns are known to be 0/1 in either case. Any other DataFrame columns,
+    such as ``label``, travel along.
     """
 
     rows: DataFrame
     width: int
     keys: tuple[str, ...] = PERSON
+    n_indicators: int = 0
 
     @classmethod
     def from_dense(
@@ -50,6 +52,11 @@ class Matrix:
     def is_binary(self) -> bool:
         return "feature_values" not in self.rows.columns
 
+    @property
+    def n_binary(self) -> int:
+        """How many of the leading columns hold only 0 and 1."""
+        return self.width if self.is_binary else self.n_indicators
+
     @property
     def inputs(self) -> list[str]:
         """The DataFrame columns that hold the entries."""
@@ -98,7 +105,7 @@ class Matrix:
                 "feature_values": F.concat(self.values, values),
             }
         )
-        return Matrix(rows, self.width + len(numbers), self.keys)
+        return Matrix(rows, self.width + len(numbers), self.keys, self.n_binary)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Nearest neighbours by cosine similarity, with neither side broadcast.
+"""Nearest neighbours by cosine similarity or by distance, with neither side broadcast.
 
 The base rows are divided into cells. A query is sent to the cells it has to visit, where a task
 compares one tile of queries with one tile of base rows and emits at most k matches per query.
@@ -21,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.functions.sampling import random_key
-from wardlens.functions.sparse import in_slices
+from wardlens.functions.sparse import from_lists, in_slices, to_lists
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.similarity import Directions, Space
 from wardlens.session import ship_package, small_table
@@ -31,12 +32,16 @@ from wardlens.storage import materialize
 
 ROWS_PER_CELL = 4096
 ROWS_PER_PROBED_CELL = 512
-MAX_CELLS = 4096
+# Many rows get this many cells per square root of their number, which balances the work of finding
+# a query's cells against that of searching one.
+CELLS_PER_ROOT = 4
+# The floor is tightened after a query's closest cell, then after this many, then its square, ...
+PROBE_GROWTH = 16
 SAMPLE_ROWS_PER_CELL = 64
 TILE_ROWS = 16_384
 MIN_TILE_PAIRS = 4_000_000
 BUFFER_PAIRS = 1_000_000
-ROUTED_ROWS = 1024
+ROUTED_PAIRS = 1 << 21
 MAX_TASKS = 200_000
 CALIBRATION_QUERIES = 400
 DECIMALS = 9
@@ -56,8 +61,9 @@ def nearest_neighbours(
     """The exact ``k`` nearest base rows of each query; all of them if there are fewer.
 
     A query first searches its own cell. The k-th similarity found there is a floor, and only cells
-    whose bound reaches the floor are searched next. How many those are depends on the data: with
-    no structure at all the comparisons, though not the output, approach queries × base rows.
+    whose bound reaches the floor are searched next, closest first, so that the floor keeps rising.
+    How many those are depends on the data: with no structure at all the comparisons, though not the
+    output, approach queries × base rows.
     """
     index = _Index.build(base, k, kind, ROWS_PER_CELL)
     return _no_matches(base) if index is None else index.nearest(queries, _Best(k, decimals))
@@ -145,11 +151,16 @@ class _Best:
 
 @dataclass(frozen=True)
 class _Index:
-    """Base rows with their ``cell``, and the number of rows in each cell that has any."""
+    """Base rows with their ``cell``, the size of each cell that has any, and all cells' radii.
+
+    Rows that fit in one cell need no ``space``.
+    """
 
     rows: DataFrame
-    space: Space
+    kind: type[Space]
     cell_sizes: dict[int, int]
+    space: Space | None = None
+    radii: np.ndarray | None = None
 
     @classmethod
     def build(cls, base: DataFrame, k: int, kind: type[Space], rows_per_cell: int) -> _Index | None:
@@ -163,44 +174,66 @@ class _Index:
         n_rows = base.count()
         if n_rows == 0:
             return None
-        n_cells = min(math.ceil(n_rows / rows_per_cell), MAX_CELLS)
-        space = kind.from_sample(_sample(base, n_cells * SAMPLE_ROWS_PER_CELL, n_rows), n_cells)
-        rows = _with_home(base, space)
-        if space.n_cells == 1:
-            return cls(rows, space, {0: n_rows})
-        rows = materialize(rows)
-        return cls(rows, space, dict(rows.groupBy("cell").count().collect()))
+        n_cells = math.ceil(min(n_rows / rows_per_cell, CELLS_PER_ROOT * math.sqrt(n_rows)))
+        if n_cells == 1:
+            return cls(_with_home(base, None), kind, {0: n_rows})
+        sampled = F.pmod(random_key(["id"]), F.lit(n_rows)) < n_cells * SAMPLE_ROWS_PER_CELL
+        space = kind.fit(base.where(sampled), n_cells)
+
+        def place(batch: pa.RecordBatch) -> list[np.ndarray]:
+            return [np.int32(space.home(batch["vector"])), space.radius(batch["vector"]) * 1.0]
+
+        rows = materialize(_with_columns(base, space, "cell INT, radius DOUBLE", place))
+        sizes, radii = {}, np.zeros(space.n_cells)
+        for cell, size, radius in rows.groupBy("cell").agg(F.count("*"), F.max("radius")).collect():
+            sizes[cell], radii[cell] = size, radius
+        return cls(rows.drop("radius"), kind, sizes, space, radii)
 
     def nearest(self, queries: DataFrame, best: _Best, n_probes: int | None = None) -> DataFrame:
-        """Search each query's own cell, then all others that may still hold a better match.
+        """Search each query's own cell, then ever more of those that may hold a better match.
 
         With ``n_probes`` only that many of a query's closest cells are considered.
         """
-        space = self.space
-        routed = _with_home(queries, space).withColumn("cells", F.array("cell"))
-        routed = materialize(routed.withColumn("floor", F.lit(-math.inf)))
-        nearby = best.overall(self._search(routed, best))
-        if space.n_cells == 1 or n_probes == 1:
-            return nearby
-
-        def promising(batch: pa.RecordBatch) -> np.ndarray:
-            reach = space.bounds(batch["vector"]) + best.step + BOUND_SLACK
-            visit = reach >= batch["floor"].to_numpy()[:, None]
-            if n_probes:
-                affinity = space.affinity(batch["vector"])
-                visit &= affinity >= np.partition(affinity, -n_probes, axis=1)[:, [-n_probes]]
-            visit[np.arange(len(batch)), batch["cell"].to_numpy()] = False
-            return visit
-
-        nearby = materialize(nearby)
-        floors = nearby.where(f"neighbour_rank = {best.k}").selectExpr("id", "similarity AS floor")
-        floored = routed.drop("cells", "floor").join(floors, "id", "left")
-        farther = self._search(_route(floored.fillna(-math.inf, ["floor"]), promising), best)
-        return best.overall(nearby.drop("neighbour_rank").union(farther))
+        homed = materialize(_with_home(queries, self.space))
+        routed = homed.selectExpr(
+            "id", "vector", "double('-inf') AS floor", "array(cell) AS cells", "array(cell) AS seen"
+        )
+        found, searched = best.overall(self._search(routed, best)), 1
+        last = (n_probes or self.space.n_cells) if self.space else 1
+        while searched < last:
+            found, until = materialize(found), searched * PROBE_GROWTH
+            searched = until if 2 * until < last else last
+            kth = found.where(F.col("neighbour_rank") == best.k)
+            floors = kth.selectExpr("id", "similarity AS floor")
+            asking = routed.selectExpr("id", "vector", "seen AS done").join(floors, "id", "left")
+            asking = asking.fillna(-math.inf, ["floor"])
+            routed = self._route(asking, searched, searched < last, best)
+            found = best.overall(found.drop("neighbour_rank").union(self._search(routed, best)))
+        return found
+
+    def _route(self, queries: DataFrame, n_closest: int, remember: bool, best: _Best) -> DataFrame:
+        """Add ``cells``: those of the closest that may reach the floor and are not ``done`` yet.
+
+        With ``remember``, ``seen`` lists all of the closest, for the next search to skip.
+        """
+        space, radii = self.space, self.radii
+
+        def promising(batch: pa.RecordBatch) -> list[pa.Array]:
+            affinity, done = space.affinity(batch["vector"]), from_lists(batch["done"]).astype(int)
+            np.put_along_axis(affinity, done, np.inf, axis=1)
+            closest = np.int32(np.argsort(-affinity, axis=1)[:, :n_closest])
+            cells = closest[:, done.shape[1] :]
+            reach = np.take_along_axis(space.bounds(batch["vector"], radii), cells, axis=1)
+            visit = reach + best.step + BOUND_SLACK >= batch["floor"].to_numpy()[:, None]
+            visits = pa.ListArray.from_arrays(np.cumsum([0, *visit.sum(axis=1)]), cells[visit])
+            return [visits, to_lists(closest if remember else closest[:, :0])]
+
+        schema = "cells ARRAY<INT>, seen ARRAY<INT>"
+        return materialize(_with_columns(queries, space, schema, promising).drop("done"))
 
     def _search(self, routed: DataFrame, best: _Best) -> DataFrame:
         """Per tile, the best matches at or above a query's ``floor`` in each of its ``cells``."""
-        spark, kind = routed.sparkSession, type(self.space)
+        spark, kind = routed.sparkSession, self.kind
         visits = routed.select("id", "vector", "floor", F.explode("cells").alias("cell"))
         n_visits = dict(visits.groupBy("cell").count().collect())
         cuts, n_tasks = self._cuts(n_visits, spark.sparkContext.defaultParallelism)
@@ -242,43 +275,33 @@ def _no_matches(base: DataFrame) -> DataFrame:
     return small_table(base.sparkSession, [], f"{MATCH_SCHEMA}, neighbour_rank INT")
 
 
-def _with_home(rows: DataFrame, space: Space) -> DataFrame:
-    if space.n_cells == 1:
+def _with_home(rows: DataFrame, space: Space | None) -> DataFrame:
+    if space is None:
         return rows.withColumn("cell", F.lit(0))
-    return _with_column(rows, "cell", "INT", lambda batch: np.int32(space.home(batch["vector"])))
-
-
-def _route(queries: DataFrame, visits: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Add ``cells``: those that ``visits`` marks in a query's row of a query-by-cell matrix."""
-
-    def cell_lists(batch: pa.RecordBatch) -> pa.Array:
-        rows, cells = np.nonzero(visits(batch))
-        offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
-        return pa.ListArray.from_arrays(offsets, np.int32(cells))
-
-    return materialize(_with_column(queries, "cells", "ARRAY<INT>", cell_lists))
+    return _with_columns(rows, space, "cell INT", lambda b: [np.int32(space.home(b["vector"]))])
 
 
-def _with_column(rows: DataFrame, name: str, kind: str, compute: Callable) -> DataFrame:
-    """Add a column from batches so small that a row-by-cell matrix of one fits in memory."""
+def _with_columns(rows: DataFrame, space: Space, schema: str, compute: Callable) -> DataFrame:
+    """Add columns from batches so small that a row-by-cell matrix of one fits in memory."""
+    added = StructType.fromDDL(schema)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, ROUTED_ROWS):
-            yield batch.append_column(name, pa.array(compute(batch)))
+        for batch in in_slices(batches, max(1, ROUTED_PAIRS // space.n_cells)):
+            yield pa.record_batch(batch.columns + compute(batch), batch.column_names + added.names)
 
-    return rows.mapInArrow(extend, rows.withColumn(name, F.lit(None).cast(kind)).schema)
+    return rows.mapInArrow(extend, StructType([*rows.schema, *added]))
 
 
-def _sample(rows: DataFrame, size: int, n_rows: int = 0) -> pa.ListArray:
+def _sample(rows: DataFrame, size: int) -> pa.ListArray:
     """The vectors of at most ``size`` random rows. They only shape the search, not its input."""
-    if n_rows > 2 * size:
-        rows = rows.sample(fraction=2 * size / n_rows, seed=0)
     chosen = rows.orderBy(random_key(["id"])).limit(size)
     return chosen.select("vector").toArrow()["vector"].combine_chunks()
 
 
 def _probes_needed(index: _Index, sample: pa.ListArray, best: _Best, recall: float) -> int:
     """How many of its closest cells hold the share ``recall`` of a query's true neighbours."""
+    if index.space is None:
+        return 1
     floors = np.full(len(sample), -np.inf)
     asking = pa.table({"id": np.arange(len(sample)), "vector": sample, "floor": floors})
 

@@ -1,4 +1,4 @@
-"""Cosine similarity within a task, for dense vectors and for feature sets.
+"""Similarity within a task: cosine for dense vectors and feature sets, or a negated distance.
 
 Each kind of vector has a way to divide its space into cells, with an upper bound on how similar a
 vector can be to anything in a cell. The neighbour search uses the bounds to skip cells.
@@ -8,9 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlens.functions.sparse import SparseRows, from_lists, spans
 
@@ -19,43 +25,50 @@ Comparer = Callable[[pa.ListArray], np.ndarray]
 CENTROID_STEPS = 8
 # Features that at least this share of a tile has are cheaper to match by a dense product.
 COMMON_FEATURE_SHARE = 0.03
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
-class Directions:
-    """Dense vectors, each in the cell of the centroid that it points closest to."""
+class _Centroids:
+    """Dense vectors, each in the cell of the centroid that it has most affinity with."""
 
     centroids: np.ndarray
 
-    @classmethod
-    def from_sample(cls, sample: pa.ListArray, n_cells: int) -> Directions:
-        points = _unit(from_lists(sample))
-        centroids = points[:n_cells]
-        for _ in range(CENTROID_STEPS):
-            sums = np.zeros_like(centroids)
-            for chunk in np.array_split(points, len(points) // 4096 + 1):
-                np.add.at(sums, (chunk @ centroids.T).argmax(axis=1), chunk)
-            centroids = np.unique(_unit(sums), axis=0)
-        return cls(centroids)
-
     @property
     def n_cells(self) -> int:
         return len(self.centroids)
 
-    def affinity(self, vectors: pa.ListArray) -> np.ndarray:
-        return _unit(from_lists(vectors)) @ self.centroids.T
-
     def home(self, vectors: pa.ListArray) -> np.ndarray:
         return self.affinity(vectors).argmax(axis=1)
 
-    def bounds(self, vectors: pa.ListArray) -> np.ndarray:
-        """A cell lies beyond the plane midway between its centroid and the vector's own."""
+    def affinity(self, vectors: pa.ListArray) -> np.ndarray:
+        raise NotImplementedError
+
+
+class Directions(_Centroids):
+    """Cosine similarity. Radii are angles."""
+
+    @classmethod
+    def fit(cls, sample: DataFrame, n_cells: int) -> Self:
+        vectors = sample.select(array_to_vector(F.col("vector")).alias("raw"))
+        units = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
+        return cls(_unit(_cluster_centres(units, n_cells)))
+
+    def radius(self, vectors: pa.ListArray) -> np.ndarray:
+        return np.arccos(np.clip(self.affinity(vectors).max(axis=1), -1, 1))
+
+    def affinity(self, vectors: pa.ListArray) -> np.ndarray:
+        return _unit(from_lists(vectors)) @ self.centroids.T
+
+    def bounds(self, vectors: pa.ListArray, radii: np.ndarray) -> np.ndarray:
+        """A cell lies within its radius, and beyond the plane midway to the vector's own cell."""
         affinity = self.affinity(vectors)
         home = affinity.argmax(axis=1)
         squares = (self.centroids**2).sum(axis=1)
         apart = squares[home, None] + squares - 2 * self.centroids[home] @ self.centroids.T
         sine_squared = (affinity.max(axis=1, keepdims=True) - affinity) ** 2 / (apart + 1e-12)
-        return np.sqrt(1 - np.minimum(sine_squared, 1))
+        outside = np.maximum(np.arccos(np.clip(affinity, -1, 1)) - radii, 0)
+        return np.minimum(np.sqrt(1 - np.minimum(sine_squared, 1)), np.cos(outside))
 
     @staticmethod
     def comparer(base: pa.ListArray) -> Comparer:
@@ -63,6 +76,52 @@ class Directions:
         return lambda queries: _unit(from_lists(queries)) @ directions
 
 
+class Euclidean(_Centroids):
+    """Similarity is minus the distance in the norm of order ``ORDER``."""
+
+    ORDER, DUAL_ORDER = 2, 2
+
+    @classmethod
+    def fit(cls, sample: DataFrame, n_cells: int) -> Self:
+        points = sample.select(array_to_vector(F.col("vector")).alias("features"))
+        return cls(_cluster_centres(points, n_cells))
+
+    def affinity(self, vectors: pa.ListArray) -> np.ndarray:
+        return from_lists(vectors) @ self.centroids.T - (self.centroids**2).sum(axis=1) / 2
+
+    def radius(self, vectors: pa.ListArray) -> np.ndarray:
+        offsets = from_lists(vectors) - self.centroids[self.home(vectors)]
+        return np.linalg.norm(offsets, self.ORDER, axis=1)
+
+    def bounds(self, vectors: pa.ListArray, radii: np.ndarray) -> np.ndarray:
+        """A cell lies within its radius, and beyond the plane midway to the vector's own cell."""
+        affinity = self.affinity(vectors)
+        homes, home = np.unique(affinity.argmax(axis=1), return_inverse=True)
+        normals = (self.centroids - self.centroids[cell] for cell in homes)
+        apart = np.array([np.linalg.norm(normal, self.DUAL_ORDER, axis=1) for normal in normals])
+        lead = affinity.max(axis=1, keepdims=True) - affinity - _ROUNDING * np.abs(affinity)
+        outside = (1 - _ROUNDING) * self._distances(from_lists(vectors), self.centroids.T) - radii
+        return -np.maximum(lead / (apart[home] + _ROUNDING), outside)
+
+    @classmethod
+    def comparer(cls, base: pa.ListArray) -> Comparer:
+        columns = from_lists(base).T.copy()
+        return lambda queries: -cls._distances(from_lists(queries), columns)
+
+    @classmethod
+    def _distances(cls, points: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Summed from differences, as a matrix product would lose the digits of close pairs."""
+        totals, gaps = np.zeros((2, len(points), columns.shape[1]))
+        for own, others in zip(points.T, columns):
+            np.subtract(own[:, None], others, out=gaps)
+            totals += np.abs(gaps, out=gaps) if cls.ORDER == 1 else np.square(gaps, out=gaps)
+        return totals ** (1 / cls.ORDER)
+
+
+class Manhattan(Euclidean):
+    ORDER, DUAL_ORDER = 1, np.inf
+
+
 @dataclass(frozen=True)
 class SizeBands:
     """Non-empty sets of feature ids, in cells by size; cell ``i`` starts at ``smallest[i]``."""
@@ -70,9 +129,10 @@ class SizeBands:
     smallest: np.ndarray
 
     @classmethod
-    def from_sample(cls, sample: pa.ListArray, n_cells: int) -> SizeBands:
-        sizes = np.sort(sample.value_lengths().to_numpy())
-        return cls(np.union1d([1], sizes[np.arange(1, n_cells) * len(sizes) // n_cells]))
+    def fit(cls, sample: DataFrame, n_cells: int) -> Self:
+        shares = [cell / n_cells for cell in range(1, n_cells)]
+        sizes = sample.select(F.size("vector").alias("size")).approxQuantile("size", shares, 1e-3)
+        return cls(np.union1d([1], sizes))
 
     @property
     def n_cells(self) -> int:
@@ -81,10 +141,17 @@ class SizeBands:
     def home(self, vectors: pa.ListArray) -> np.ndarray:
         return np.searchsorted(self.smallest, vectors.value_lengths().to_numpy(), "right") - 1
 
-    def bounds(self, vectors: pa.ListArray) -> np.ndarray:
+    def radius(self, vectors: pa.ListArray) -> np.ndarray:
+        """How much larger each set is than the smallest of its cell."""
+        return vectors.value_lengths().to_numpy() - self.smallest[self.home(vectors)]
+
+    def affinity(self, vectors: pa.ListArray) -> np.ndarray:
+        return self.bounds(vectors, np.zeros(self.n_cells))
+
+    def bounds(self, vectors: pa.ListArray, radii: np.ndarray) -> np.ndarray:
         """Two sets share at most the smaller one."""
         size = vectors.value_lengths().to_numpy()[:, None]
-        closest = np.clip(size, self.smallest, np.append(self.smallest[1:] - 1, np.inf))
+        closest = np.clip(size, self.smallest, self.smallest + radii)
         return np.sqrt(np.minimum(size, closest) / np.maximum(size, closest))
 
     @staticmethod
@@ -112,7 +179,19 @@ class SizeBands:
         return compare
 
 
-Space = Directions | SizeBands
+Space = Directions | Euclidean | SizeBands
+METRICS = {"cosine": Directions, "euclidean": Euclidean, "manhattan": Manhattan}
+
+
+def dense_space(metric: str) -> type[Space]:
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric}; choose from {list(METRICS)}")
+    return METRICS[metric]
+
+
+def _cluster_centres(points: DataFrame, count: int) -> np.ndarray:
+    clusters = KMeans(k=count, initMode="random", maxIter=CENTROID_STEPS, seed=0).fit(points)
+    return np.array(clusters.clusterCenters())
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

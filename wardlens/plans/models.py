@@ -18,7 +18,7 @@ from wardlens.learn.boosting import AdaBoost, GradientBoosting
 from wardlens.learn.composite import EmbeddingNeighbours, OnEmbedding, Stack
 from wardlens.learn.forest import RandomForest
 from wardlens.learn.net import NeuralNet
-from wardlens.learn.spark_ml import TopicRisk
+from wardlens.learn.spark_ml import SparkBoosting, TopicRisk
 from wardlens.operators.matrix import Dictionary, Matrix
 from wardlens.plans.training_sets import population_set, status_set
 from wardlens.session import small_table
@@ -29,9 +29,9 @@ _PERSON = ("person_id", "label", "held_out")
 
 
 def adaboost_rounds(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Trace adaptive boosting strictly tree by tree: each one's root feature, error and weight."""
+    """Trace adaptive boosting tree by tree: each one's root feature, error and weight."""
     matrix, dictionary = status_set(Extract(spark, input_dir))
-    model = AdaBoost(overlap=False).fit(matrix)
+    model = AdaBoost().fit(matrix)
     columns = model.tests.columns
     trace = (
         (number, int(columns[tree.tests[0]]) if tree.tests else None, error, abs(tree.values[0]))
@@ -101,7 +101,7 @@ def stacked_ensemble_scores(
     spark: SparkSession,
     input_dir: str,
     bases: Mapping[str, Learner] = STACKED_BASES,
-    final: Learner = GradientBoosting(),
+    final: Learner = SparkBoosting(),
 ) -> DataFrame:
     """A final model on the probabilities of the base models, each shown as ``<name>_score``."""
     scored = _half_split_scores(spark, input_dir, Stack(tuple(bases.values()), final))
@@ -111,7 +111,8 @@ def stacked_ensemble_scores(
 
 def net_augmented_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Boosted trees on all features plus a net's probability."""
-    scored = _half_split_scores(spark, input_dir, Stack((NeuralNet(),), keep_features=True))
+    learner = Stack((NeuralNet(),), GradientBoosting(), keep_features=True)
+    scored = _half_split_scores(spark, input_dir, learner)
     return scored.selectExpr(*_PERSON, "score_bases[0] AS net_score", "score")
 
 

@@ -30,6 +30,26 @@ WITH {_RANKED}
 SELECT row_id, neighbour_rank, neighbour_id, similarity FROM ranked WHERE neighbour_rank <= 20
 """
 
+METRIC_NEIGHBOURS = f"""
+WITH {USABLE},
+    pairs AS (
+        SELECT unnest(['euclidean', 'manhattan']) AS metric, q.row_id, b.row_id AS neighbour_id,
+            b.label AS neighbour_label,
+            [abs(q.features[i]::DOUBLE - b.features[i]::DOUBLE) FOR i IN range(1, 49)] AS gaps
+        FROM usable q JOIN usable b ON q.folder = 'test' AND b.folder = 'train'
+    ),
+    measured AS (
+        SELECT *, if(metric = 'manhattan', list_sum(gaps), sqrt(list_dot_product(gaps, gaps)))
+            AS distance
+        FROM pairs
+    )
+SELECT metric, row_id,
+    row_number() OVER (PARTITION BY metric, row_id ORDER BY round(distance, 9), neighbour_id)::INT
+        AS neighbour_rank,
+    neighbour_id, neighbour_label, distance
+FROM measured QUALIFY neighbour_rank <= 20
+"""
+
 NEIGHBOUR_LABEL_VOTE = f"WITH {_VOTES} FROM votes"
 
 NEIGHBOUR_COUNT_SELECTION = f"""
