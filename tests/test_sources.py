@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows_of, write_table
+from tests.support import rows_of, settings, write_table
 from wardlens.operators.features import person_bags
 from wardlens.plans.deliveries import ingest_delivery
 from wardlens.plans.features import allow_listed_feature_bags, derive_concept_allow_lists
@@ -55,11 +55,34 @@ def test_text_survives_in_a_file_with_windows_line_ends_and_a_byte_order_mark(sp
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     untidy = ",TEXT,x.y,x.y, id\n0,b,?,?,2\n"
     folder = write_files(tmp_path, a="id,text\n1,a\n", b=untidy, c="id\n3\n", d="")
-    (tmp_path / "e.csv.gz").write_bytes(gzip.compress(b"text,id\ne,5\n"))
+    (tmp_path / "e 5%.csv.gz").write_bytes(gzip.compress(b"text,id\ne,5\n"))
     read = CsvDataset.at(spark, folder).read(NOTE)
     assert rows_of(read) == [(1, "a"), (2, "b"), (3, None), (5, "e")]
 
 
+def test_one_file_of_single_line_records_is_read_by_several_tasks(spark, tmp_path):
+    texts = [text for text in HARD_TEXTS if not {*text} & {*"\r\n"}] * 5
+    with open(tmp_path / "measurement.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("measurement_id", "unit_source_value"), *enumerate(texts)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        read = Extract(spark, tmp_path)["measurement"].select("measurement_id", "unit_source_value")
+        assert read.rdd.getNumPartitions() > 3
+        assert rows_of(read) == list(enumerate(texts))
+
+
+def test_an_undeclared_line_break_fails_loudly(spark, tmp_path):
+    folder = write_files(tmp_path, measurement='measurement_id,unit_source_value\n1,"a\n2"\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        Extract(spark, folder)["measurement"].select("unit_source_value").collect()
+    whole = Extract(spark, folder, single_line=())["measurement"].select("unit_source_value")
+    assert rows_of(whole) == [("a\n2",)]
+
+
+def test_an_absent_folder_of_allow_lists_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="allow-lists"):
+        AllowLists.from_files(spark, str(tmp_path / "mistyped"))
+
+
 def test_numbers_are_read_however_they_are_spelt(spark, tmp_path):
     folder = write_files(tmp_path, a="i,x\n4,NaN\n5.0,1e-3\n9007199254740993,-Infinity\nnan,\n")
     read = CsvDataset.at(spark, folder).read({"i": "BIGINT", "x": "DOUBLE"})

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.profiles import column_profile
 from wardlens.operators.stored_matrix import StoredMatrix
-from wardlens.sources.catalogue import default_catalogue, read_catalogue
+from wardlens.sources.catalogue import SINGLE_LINE_TABLES, default_catalogue, read_catalogue
 from wardlens.sources.extract import Extract
 from wardlens.sources.ingest import ingest
 from wardlens.streaming import jobs
@@ -27,13 +29,18 @@ def ingest_delivery(
     output_dir: str,
     catalogue_file: str | None = None,
     all_columns: bool = False,
+    single_line: Sequence[str] = SINGLE_LINE_TABLES,
 ) -> DataFrame:
-    """Store a folder of CSV files as pruned, typed tables, and profile the stored columns."""
+    """Store a folder of CSV files as pruned, typed tables, and profile the stored columns.
+
+    ``single_line`` names the tables whose text has no line breaks; their files are split.
+    """
     if catalogue_file is None:
         catalogue = default_catalogue(all_columns)
     else:
         catalogue = read_catalogue(spark, catalogue_file, all_columns)
-    return column_profile(spark, ingest(spark, input_dir, output_dir, list(catalogue), catalogue))
+    stored = ingest(spark, input_dir, output_dir, list(catalogue), catalogue, single_line)
+    return column_profile(spark, stored)
 
 
 def merge_delivery(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ class AllowLists:
     @classmethod
     def from_files(cls, spark: SparkSession, folder: str) -> AllowLists:
         """The lists in ``<table>_concepts.csv``; a file restricts the columns in its header."""
+        if not storage.exists(spark, folder):
+            raise FileNotFoundError(f"there is no folder of allow-lists at {folder}")
         lists = [small_table(spark, [], "feature_col STRING, feature_val BIGINT")]
         restricted = []
         for table, columns in WIDE_COLUMNS.items():

@@ -136,6 +136,18 @@ EVENT_TABLES = {
         "device_exposure_id", "device_concept_id", "drug_exposure_start_date"
     ),
 }
+# The tables that hold only identifiers, codes, dates and numbers, and so no line breaks.
+SINGLE_LINE_TABLES = (
+    "person",
+    "observation_period",
+    "visit_occurrence",
+    "condition_occurrence",
+    "procedure_occurrence",
+    "measurement",
+    "device_exposure",
+    "death",
+    "goldstandard",
+)
 LABEL_TABLES = ("death", "goldstandard")
 PATIENT_TABLES = ("person", "observation_period", *EVENT_TABLES, *LABEL_TABLES)
 

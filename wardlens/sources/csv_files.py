@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import csv
 import re
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlens import storage
-from wardlens.session import concurrently, small_table
+from wardlens.session import ship_package, small_table
 
 HEADER_BYTES = 1 << 14
 
@@ -30,22 +32,20 @@ class Layout:
 class CsvDataset:
     """One CSV file, or a folder of them whose layouts may differ.
 
-    Quoted text may hold line breaks, so a file can't be split between tasks. Large tables should
-    be delivered as many files.
+    A file whose quoted text may hold line breaks has to be read by one task. If records are
+    declared ``single_line``, files are split among many tasks, and a record that is broken across
+    lines or has the wrong number of fields fails the read.
     """
 
     spark: SparkSession
     files: Mapping[Layout, list[str]]
+    single_line: bool = False
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> CsvDataset:
-        paths = storage.data_files(spark, path)
-        layouts = concurrently(spark, lambda file: _read_layout(spark, file), paths)
-        files = defaultdict(list)
-        for file, layout in zip(paths, layouts):
-            if layout.columns:
-                files[layout].append(file)
-        return cls(spark, dict(files))
+    def at(cls, spark: SparkSession, path: str, single_line: bool = False) -> CsvDataset:
+        files = _by_layout(spark, storage.data_files(spark, path))
+        with_header = {layout: paths for layout, paths in files.items() if layout.columns}
+        return cls(spark, with_header, single_line)
 
     def some_file_has(self, column: str) -> bool:
         return any(column in layout.columns for layout in self.files)
@@ -66,13 +66,13 @@ class CsvDataset:
     def _read_files(self, layout: Layout, types: Mapping[str, str]) -> DataFrame:
         names = layout.columns
         fields = [f"{name}_{at}" if name in names[:at] else name for at, name in enumerate(names)]
-        text = self.spark.read.csv(
+        strict = {"mode": "FAILFAST", "columnPruning": False}
+        lenient = {"multiLine": True, "lineSep": layout.line_end}
+        text = self.spark.read.options(**strict if self.single_line else lenient).csv(
             self.files[layout],
             StructType([StructField(field, StringType()) for field in fields]),
             header=True,
-            multiLine=True,
             escape='"',
-            lineSep=layout.line_end,
         )
         return text.selectExpr(
             *(
@@ -95,8 +95,27 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     )
 
 
-def _read_layout(spark: SparkSession, path: str) -> Layout:
-    start = storage.read_bytes(spark, path, HEADER_BYTES)
+def _by_layout(spark: SparkSession, paths: list[str]) -> dict[Layout, list[str]]:
+    """Group files by their first lines. Those of more than one file are read in tasks."""
+    if len(paths) < 2:
+        return {
+            _layout(path, storage.read_bytes(spark, path, HEADER_BYTES)): [path] for path in paths
+        }
+    ship_package(spark)
+
+    @F.udf("columns ARRAY<STRING>, line_end STRING", useArrow=True)
+    def read_layout(path: str) -> tuple[list[str], str]:
+        file_system, location = FileSystem.from_uri(quote(path, safe=":/@"))
+        with file_system.open_input_stream(location) as stream:
+            layout = _layout(path, stream.read(HEADER_BYTES))
+        return list(layout.columns), layout.line_end
+
+    files = small_table(spark, zip(paths), "path STRING").withColumn("layout", read_layout("path"))
+    groups = files.groupBy("layout").agg(F.sort_array(F.collect_list("path"))).collect()
+    return {Layout(tuple(layout.columns), layout.line_end): own for layout, own in groups}
+
+
+def _layout(path: str, start: bytes) -> Layout:
     line, line_end = re.match(rb"([^\r\n]*)(\r\n|\r|\n|)", start).groups()
     if len(line) >= HEADER_BYTES - 1:
         raise ValueError(f"{path} does not start with a CSV header")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import storage
 from wardlens.session import small_table
-from wardlens.sources.catalogue import LABEL_TABLES, TABLES
+from wardlens.sources.catalogue import LABEL_TABLES, SINGLE_LINE_TABLES, TABLES
 from wardlens.sources.csv_files import CsvDataset
 
 Tables = Mapping[str, DataFrame]
@@ -20,12 +20,16 @@ class Extract(Tables):
     """The tables of one folder by name, opened on first use with their declared schemas.
 
     An absent event or concept table reads as empty and an absent column as null. The person
-    table must exist, and so must a label table once a job asks for it.
+    table must exist, and so must a label table once a job asks for it. CSV files of the
+    ``single_line`` tables are split among tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, single_line: Collection[str] = SINGLE_LINE_TABLES
+    ):
         self.spark = spark
         self.folder = str(folder)
+        self.single_line = single_line
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -45,7 +49,7 @@ class Extract(Tables):
         if storage.exists(self.spark, f"{stem}.parquet"):
             return storage.load_table(self.spark, self.folder, name, table.schema)
         if storage.exists(self.spark, f"{stem}.csv"):
-            files = CsvDataset.at(self.spark, f"{stem}.csv")
+            files = CsvDataset.at(self.spark, f"{stem}.csv", name in self.single_line)
             check_label_columns(name, files)
             return files.read(table.types)
         if name in REQUIRED_TABLES:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import storage
 from wardlens.session import concurrently
-from wardlens.sources.catalogue import LABEL_TABLES, PATIENT_TABLES, TABLES, default_catalogue
+from wardlens.sources.catalogue import (
+    LABEL_TABLES,
+    PATIENT_TABLES,
+    SINGLE_LINE_TABLES,
+    TABLES,
+    default_catalogue,
+)
 from wardlens.sources.csv_files import CsvDataset
 from wardlens.sources.extract import check_label_columns
 
@@ -20,19 +26,21 @@ def ingest(
     output_dir: str,
     tables: Sequence[str] = PATIENT_TABLES,
     catalogue: Mapping[str, Sequence[str]] | None = None,
+    single_line: Collection[str] = SINGLE_LINE_TABLES,
 ) -> dict[str, DataFrame]:
     """Store each delivered ``<table>.csv`` as ``<table>.parquet``, and return the stored tables.
 
     A table keeps the columns of ``catalogue`` (by default the useful ones) that its header has
     and that hold a value; label tables keep theirs even when empty. Absent tables are skipped,
     every row is kept, and a rerun replaces the stored tables. The output is itself an extract.
+    Files of the ``single_line`` tables must hold no line breaks in their text, and are split.
     """
     catalogue = default_catalogue() if catalogue is None else catalogue
     paths = {name: storage.join(input_dir, f"{name}.csv") for name in tables if name in catalogue}
     delivered = [name for name, path in paths.items() if storage.exists(spark, path)]
 
     def ingest_table(name: str) -> DataFrame:
-        files = CsvDataset.at(spark, paths[name])
+        files = CsvDataset.at(spark, paths[name], name in single_line)
         check_label_columns(name, files)
         columns = [column for column in catalogue[name] if files.some_file_has(column)]
         types = TABLES[name].types if name in TABLES else {}
@@ -45,11 +53,14 @@ def ingest(
 
 
 def _store_filled_columns(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Count values while writing, so that only a table with an empty column is parsed twice."""
+    """Count values while writing, and prune any empty columns from the Parquet copy.
+
+    Parquet needs a column, so a table without any value is stored with its empty ones.
+    """
     counts = Observation()
     counted = rows.observe(counts, *(F.count(column).alias(column) for column in rows.columns))
     stored = storage.store_table(counted, folder, name)
     filled = [column for column, n_values in counts.get.items() if n_values]
     if 0 < len(filled) < len(rows.columns):
-        stored = storage.store_table(rows.select(*filled), folder, name)
+        stored = storage.store_table(storage.materialize(stored.select(*filled)), folder, name)
     return stored.select(*filled)
