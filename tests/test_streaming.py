@@ -47,3 +47,23 @@ def test_a_feed_without_files_leaves_the_demographics(spark, awkward_dir, tmp_pa
     bags = follow_feed(spark, awkward_dir, str(tmp_path), str(tmp_path / "out"), "feature_bags")
     assert len(rows_of(bags.select("feature_col").distinct())) == 4
     assert all(spark.conf.get(name, None) is None for name in feed.STATE_SETTINGS)
+
+
+@pytest.mark.parametrize("table", ["feature_risk", "person_scores"])
+def test_a_batch_about_one_person_reads_only_their_bucket(spark, awkward_dir, tmp_path, table):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+
+    def run():
+        return set(rows_of(follow_feed(spark, awkward_dir, str(landing), str(output), table)))
+
+    before = run()
+    (stored,) = output.glob("frozen/*/rows.parquet")
+    person = spark.read.parquet(str(stored)).where("person_id > 0").orderBy("person_id").first()
+    others = [f for f in stored.glob("*/part-*") if f.parent.name != f"bucket={person.bucket}"]
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+    measured = [row | {"person_id": person.person_id} for row in awkward_tables()["measurement"]]
+    write_table(landing / "measurement" / "new.parquet", "measurement", measured)
+    result = {"person_id": person.person_id, "status": 1}
+    write_table(landing / "goldstandard" / "new.parquet", "goldstandard", [result])
+    assert others and run() - before

@@ -84,10 +84,12 @@ def keep_current(
     keys: tuple[str, ...] = (),
     initial: DataFrame | None = None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
 ) -> LiveTable:
     """Upsert a stream's changed rows into ``<output_dir>/table``, resuming where it last stopped.
 
     A new table starts with the rows ``initial``, and ``finish`` turns each batch into table rows.
+    ``merge`` reduces these, together with the stored rows of their keys, to one row per key.
     Every batch is one version of the table, so a batch that is repeated is stored only once.
     """
     no_changes = small_table(feed.spark, [], changes.schema.toDDL())
@@ -98,7 +100,11 @@ def keep_current(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if not table.upsert(finish(storage.materialize(batch)) if finish else batch, version):
+        rows = finish(storage.materialize(batch)) if finish else batch
+        if merge:
+            rows = storage.materialize(rows)
+            rows = merge(rows.unionByName(table.read(wanted=rows)))
+        if not table.upsert(rows, version):
             # Spark saves a batch's state only while its rows are computed.
             batch.write.format("noop").mode("append").save()
         if keys and version % COMPACT_EVERY == 0:

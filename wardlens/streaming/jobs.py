@@ -7,7 +7,7 @@ order, their batching, repeated deliveries and restarts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ from wardlens.operators.labels import person_status
 from wardlens.operators.matrix import Dictionary, build_matrix
 from wardlens.operators.naive_bayes import BayesTable
 from wardlens.operators.risk import ALLOW_LIST_THRESHOLD, SUPPORT_THRESHOLD, supported_risk
+from wardlens.sinks.buckets import BucketedTable
 from wardlens.sources.catalogue import EVENT_TABLES
 from wardlens.sources.extract import Tables
 from wardlens.streaming.feed import Feed, LiveTable, first_seen, keep_current
@@ -76,27 +77,27 @@ def stream_feature_risk(
     """
     frozen = _frozen(tables, output_dir, _store_features)
     dictionary = Dictionary.load(feed.spark, frozen)
-    rows = storage.load_table(feed.spark, frozen, "matrix")
+    matrix = BucketedTable.load(feed.spark, storage.join(frozen, "matrix"))
+    risk = supported_risk("n_persons", threshold)
     results = feed["goldstandard"].where("status IN (0, 1)")
     facts = results.selectExpr(
         "person_id", "explode(slice(array('tested', 'positive'), 1, status + 1)) AS fact"
     )
-    counts = (
-        first_seen(facts)
-        .join(rows, "person_id")
-        .selectExpr("fact", "explode(feature_ids) AS feature_id")
-        .groupBy("feature_id")
-        .agg(
-            F.expr("count_if(fact = 'tested') AS n_persons"),
-            F.expr("count_if(fact = 'positive') AS n_positive"),
-        )
-    )
 
-    def with_risk(changed: DataFrame) -> DataFrame:
-        risk = supported_risk("n_persons", threshold).alias("risk")
-        return dictionary.decode(changed).select(*FEATURE, "n_persons", "n_positive", risk)
+    def add_up(counts: DataFrame, feature: Sequence[str] = FEATURE) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_persons", "n_positive"))
+        return counts.groupBy(*feature).agg(*sums).withColumn("risk", risk)
 
-    return keep_current(feed, counts, output_dir, FEATURE, finish=with_risk)
+    def increments(new_facts: DataFrame) -> DataFrame:
+        counts = matrix.join(new_facts).selectExpr(
+            "explode(feature_ids) AS feature_id",
+            "int(fact = 'tested') AS n_persons",
+            "int(fact = 'positive') AS n_positive",
+        )
+        named = dictionary.decode(add_up(counts, ["feature_id"]))
+        return named.select(*FEATURE, "n_persons", "n_positive", "risk")
+
+    return keep_current(feed, first_seen(facts), output_dir, FEATURE, None, increments, add_up)
 
 
 def stream_person_scores(feed: Feed, tables: Tables, output_dir: str) -> LiveTable:
@@ -107,20 +108,21 @@ def stream_person_scores(feed: Feed, tables: Tables, output_dir: str) -> LiveTab
     """
     frozen = _frozen(tables, output_dir, _store_model)
     model = BayesTable.load(feed.spark, frozen)
-    baseline = storage.load_table(feed.spark, frozen, "baseline")
+    baseline = BucketedTable.load(feed.spark, storage.join(frozen, "baseline"))
     cells = feature_cells(feed, _MEASUREMENTS).dropna()
     measured = cells.groupBy("person_id").agg(F.collect_set("feature_val").alias("concept_ids"))
 
     def rescore(changed: DataFrame) -> DataFrame:
-        bags = changed.join(baseline, "person_id").selectExpr(
-            *baseline.columns,
+        bags = baseline.join(changed).selectExpr(
+            "person_id",
+            "log_odds",
             "'measurement_concept_id' AS feature_col",
             "explode(concept_ids) AS feature_val",
         )
-        scores = model.evidence(bags, baseline.columns)
+        scores = model.evidence(bags, ["person_id", "log_odds"])
         return scores.selectExpr("person_id", "log_odds + evidence AS log_odds")
 
-    return keep_current(feed, measured, output_dir, PERSON, baseline, rescore)
+    return keep_current(feed, measured, output_dir, PERSON, baseline.read(), rescore)
 
 
 def _frozen(tables: Tables, output_dir: str, store: Callable[[Tables, str], None]) -> str:
@@ -136,7 +138,7 @@ def _frozen(tables: Tables, output_dir: str, store: Callable[[Tables, str], None
 def _store_features(tables: Tables, folder: str) -> None:
     cells = feature_cells(tables)
     matrix = Dictionary.of(cells).save(folder).matrix(cells, tables["person"].select("person_id"))
-    storage.store_table(matrix.rows, folder, "matrix")
+    _store_by_person(matrix.rows, tables, storage.join(folder, "matrix"))
 
 
 def _store_model(tables: Tables, folder: str) -> None:
@@ -147,7 +149,11 @@ def _store_model(tables: Tables, folder: str) -> None:
     replace(model, parameters=named.drop("feature_id")).save(folder)
     others = named.where("feature_col != 'measurement_concept_id'").drop(*FEATURE)
     baseline = replace(model, parameters=others).matrix_log_odds(matrix.where("label IS NULL"))
-    storage.store_table(baseline, folder, "baseline")
+    _store_by_person(baseline, tables, storage.join(folder, "baseline"))
+
+
+def _store_by_person(rows: DataFrame, tables: Tables, folder: str) -> None:
+    BucketedTable.store(rows, "person_id", tables["person"].count(), folder)
 
 
 def _of_known_persons(rows: DataFrame, tables: Tables) -> DataFrame:
