@@ -183,7 +183,8 @@ def test_quarantine_names_every_fault_of_a_row(spark, tmp_path):
 
 @pytest.mark.parametrize("threshold", [0, 6])
 def test_pair_counts_over_many_tiles_equal_brute_force(spark, monkeypatch, threshold):
-    for name, size in {"SHARD_ENTRIES": 400, "MAX_TILE_PAIRS": 500, "BUFFER_PAIRS": 25}.items():
+    sizes = {"SHARD_ENTRIES": 250, "MAX_TILE_PAIRS": 500, "BUFFER_PAIRS": 25, "SHARDS_PER_MERGE": 2}
+    for name, size in sizes.items():
         monkeypatch.setattr(cooccurrence, name, size)
     present = np.random.default_rng(2).random((150, 40)) < 0.15
     present[:, 3] = present[0] = True

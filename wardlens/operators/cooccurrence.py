@@ -2,15 +2,16 @@
 
 A self-join would shuffle every pair of every record. Here pairs never leave a task uncounted. A
 tile is one *shard* of the records and one *stripe* of the features. Its task emits a single row per
-feature, with that feature's partners and counts, and a second step adds up the shards' rows. A
-feature that most records have is thereby spread over all shards, and a record with very many
-features over all stripes.
+feature, with that feature's partners and counts, and further steps add up the shards' rows, a
+bounded number at a time. A feature that most records have is thereby spread over all shards, and
+a record with very many features over all stripes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,12 @@ SHARD_ENTRIES = 4_000_000
 MAX_TILE_PAIRS = 200_000_000
 MIN_TILE_PAIRS = 2_000_000
 BUFFER_PAIRS = 1_000_000
+SHARDS_PER_MERGE = 64
 
 # Pairs as a << 32 | b, and their counts; without counts each pair stands for one record.
 Counted = tuple[np.ndarray, np.ndarray | None]
 _SECOND = 2**32 - 1
+_PARTIAL_SCHEMA = "a INT, partners BINARY, counts BINARY, shard INT"
 
 
 def pair_counts(matrix: Matrix, threshold: int) -> DataFrame:
@@ -46,7 +49,12 @@ def pair_counts(matrix: Matrix, threshold: int) -> DataFrame:
             records = SparseRows.from_arrow(pa.concat_batches(tile)["feature_ids"])
             in_stripe = records.columns % n_stripes == tile[0]["stripe"][0].as_py()
             for pairs, counts in _add_up(_pairs(records, np.flatnonzero(in_stripe), buffer_pairs)):
-                yield _by_feature(pairs, counts)
+                yield _by_feature(pairs, counts, tile[0]["shard"][0].as_py())
+
+    def merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            for pairs, counts in _add_up(map(_by_pair, chain([first], batches))):
+                yield _by_feature(pairs, counts, first["shard"][0].as_py())
 
     def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs, counts in _add_up(map(_by_pair, batches)):
@@ -55,14 +63,23 @@ def pair_counts(matrix: Matrix, threshold: int) -> DataFrame:
 
     stripes = F.expr(f"array_distinct(transform(feature_ids, id -> id % {n_stripes}))")
     shard = F.pmod(F.xxhash64(*matrix.keys), F.lit(n_shards)).cast("int")
-    return (
+    partial = (
         rows.select(shard.alias("shard"), F.explode(stripes).alias("stripe"), "feature_ids")
         .repartitionById(n_shards * n_stripes, F.col("shard") * n_stripes + F.col("stripe"))
-        .mapInArrow(count_tile, "a INT, partners BINARY, counts BINARY")
-        .repartition(n_shards * n_stripes, "a")
-        .sortWithinPartitions("a")
-        .mapInArrow(add_shards, "a INT, b INT, n BIGINT")
+        .mapInArrow(count_tile, _PARTIAL_SCHEMA)
     )
+    n_tasks = n_shards * n_stripes
+    while n_shards > SHARDS_PER_MERGE:
+        n_shards = math.ceil(n_shards / SHARDS_PER_MERGE)
+        spread = n_tasks // n_shards
+        partial = (
+            partial.withColumn("shard", F.expr(f"int(shard div {SHARDS_PER_MERGE})"))
+            .repartitionById(n_tasks, F.col("shard") * spread + F.col("a") % spread)
+            .sortWithinPartitions("a")
+            .mapInArrow(merge_group, _PARTIAL_SCHEMA)
+        )
+    ordered = partial.repartition(n_tasks, "a").sortWithinPartitions("a")
+    return ordered.mapInArrow(add_shards, "a INT, b INT, n BIGINT")
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -115,7 +132,7 @@ def _add_up(buffers: Iterable[Counted]) -> Iterator[Counted]:
     yield carried, carried_counts
 
 
-def _by_feature(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _by_feature(pairs: np.ndarray, counts: np.ndarray, shard: int) -> pa.RecordBatch:
     """One row per first feature. Its numbers travel as bytes, which Spark copies in one go."""
     starts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
 
@@ -124,7 +141,8 @@ def _by_feature(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.array([piece.tobytes() for piece in pieces], pa.binary())
 
     features = np.int32(pairs[starts] >> 32)
-    return pa.record_batch({"a": features, "partners": packed(pairs), "counts": packed(counts)})
+    columns = {"a": features, "partners": packed(pairs), "counts": packed(counts)}
+    return pa.record_batch(columns | {"shard": np.full_like(features, shard)})
 
 
 def _by_pair(batch: pa.RecordBatch) -> Counted:
