@@ -21,6 +21,16 @@ def test_default_folders_belong_to_the_application(spark, small_dir):
     assert folder.startswith(spark.sparkContext.getCheckpointDir() + "/")
 
 
+def test_a_local_session_without_the_setting_uses_its_warehouse(monkeypatch):
+    monkeypatch.delenv(storage.LOCAL_FOLDER_VARIABLE, raising=False)
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/house"})
+    assert storage.shared_folder(session) == "file:/house/checkpoints"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):

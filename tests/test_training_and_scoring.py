@@ -7,16 +7,24 @@ from dataclasses import replace
 import pytest
 
 from tests.awkward import FEATURELESS_PERSON, awkward_tables
-from tests.support import pairwise_auc, read_csv_parts, rows_of, run_sql, write_extract
+from tests.support import (
+    assert_same_rows,
+    pairwise_auc,
+    read_csv_parts,
+    rows_of,
+    run_sql,
+    write_extract,
+)
 from wardlens.learn.candidates import candidates_of
 from wardlens.learn.saving import SavedModel
 from wardlens.plans import explanations, labels_sql, scoring, training
 from wardlens.plans.features_sql import FEATURE_DICTIONARY
+from wardlens.sources.extract import Extract
 
 FEATURE_FILES = ("features", "feature_weights")
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def few_short_candidates(monkeypatch):
     """A few candidates from across each family with a tenth of their trees, to keep tests quick."""
 
@@ -44,6 +52,7 @@ def the_selected(results):
     return best
 
 
+@pytest.mark.usefixtures("few_short_candidates")
 def test_status_model_is_selected_described_and_applied(spark, medium_dir, tmp_path):
     best = the_selected(training.train_status_model(spark, medium_dir, str(tmp_path), n_splits=2))
     assert best.auc > 0.7
@@ -66,6 +75,33 @@ def test_status_model_is_selected_described_and_applied(spark, medium_dir, tmp_p
     assert (means.mean_attribution.abs() <= means.mean_abs_attribution + 1e-12).all()
 
 
+def test_the_winner_of_all_candidates_stays_the_one_that_is_explained(spark, small_dir):
+    results = training.train_status_model(spark, small_dir)
+    explained = rows_of(explanations.mean_shapley_attribution(spark, small_dir))
+    training.train_without_selection(spark, small_dir)
+    assert_same_rows(rows_of(explanations.mean_shapley_attribution(spark, small_dir)), explained)
+    saved = SavedModel.load(spark, training.status_model_folder(Extract(spark, small_dir), None))
+    assert saved.candidate == the_selected(results).candidate
+    assert saved.selection["n_candidates"] == results.count() == 204
+
+
+def test_a_later_extract_is_encoded_with_the_saved_dictionary(spark, tmp_path):
+    def extract(name, drugs, **more):
+        events = [{"person_id": person, "drug_concept_id": drug} for person, drug in drugs]
+        persons = [{"person_id": person} for person in (1, 2, 3)]
+        return write_extract(tmp_path / name, person=persons, drug_exposure=events, **more)
+
+    model_dir = tmp_path / "model"
+    earlier = extract("earlier", [(1, 70), (2, 50), (None, 60)], death=[{"person_id": 1}])
+    device = {"person_id": 1, "device_concept_id": 5}
+    later = extract("later", [(1, 70), (1, 50), (1, 55), (2, 56)], device_exposure=[device])
+    training.train_mortality_model(spark, earlier, str(model_dir), n_splits=0)
+    files = {file: file.stat().st_mtime_ns for file in model_dir.rglob("*")}
+    encoded = rows_of(scoring.encode_extract(spark, later, str(model_dir)))
+    assert encoded == [(1, 3, [0, 2], 1), (2, 3, [], 1), (3, 3, [], 0)]
+    assert files == {file: file.stat().st_mtime_ns for file in model_dir.rglob("*")}
+
+
 def test_scores_ignore_labels_other_persons_and_unknown_features(spark, awkward_dir, tmp_path):
     model_dir = str(tmp_path / "model")
     scores = dict(rows_of(scoring.infer_status_scores(spark, awkward_dir, model_dir)))
@@ -118,6 +154,7 @@ def test_mortality_model_uses_allowed_features_and_writes_them(spark, medium_dir
     assert auc_against(scores, labels_sql.DEATH_LABELS, medium_dir) > 0.7
 
 
+@pytest.mark.usefixtures("few_short_candidates")
 def test_yearly_model_is_saved_with_its_winning_lag_list(spark, medium_dir, tmp_path):
     results = training.train_yearly_mortality_model(spark, medium_dir, str(tmp_path), [[0], [0, 1]])
     best, saved = the_selected(results), SavedModel.load(spark, str(tmp_path))

@@ -20,6 +20,7 @@ from wardlens.plans import (
     profiles,
     risk,
     scoring,
+    studies,
     training,
 )
 from wardlens.session import build_session
@@ -30,6 +31,7 @@ JOB_MODULES = (
     deliveries,
     training,
     scoring,
+    studies,
     profiles,
     features,
     labels,
@@ -54,6 +56,7 @@ OPTION_TYPES = {
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},
+    "Families": {"nargs": "+"},
     "Sequence[int]": {"nargs": "+", "type": int},
     "Sequence[Sequence[int]]": {"nargs": "+", "type": lag_list},
 }

@@ -1,4 +1,4 @@
-"""Dates arrive as text of any quality; only their year is ever used."""
+"""Dates arrive as text of any quality; only their year or quarter is ever used."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,3 +7,16 @@ from pyspark.sql import functions as F
 def year_of(date: str) -> Column:
     """The first four characters of the column as a number if all are ASCII digits, else null."""
     return F.expr(f"CASE WHEN {date} RLIKE '^[0-9]{{4}}' THEN int(substr({date}, 1, 4)) END")
+
+
+def quarter_of(date: str) -> Column:
+    """4 x year + quarter (0 to 3) of yyyy-MM-dd or MM/dd/yyyy after any spaces, else null."""
+    text, month = F.ltrim(date), "(0[1-9]|1[0-2])"
+
+    def quarter(year_at: int, month_at: int) -> Column:
+        months_before = text.substr(month_at, 2).cast("int") - 1
+        return 4 * text.substr(year_at, 4).cast("int") + (months_before / 3).cast("int")
+
+    year_first = text.rlike(f"^[0-9]{{4}}-{month}-[0-9]{{2}}")
+    month_first = text.rlike(f"^{month}/[0-9]{{2}}/[0-9]{{4}}")
+    return F.when(year_first, quarter(1, 6)).when(month_first, quarter(7, 1))

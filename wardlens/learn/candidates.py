@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
 from wardlens.learn.base import Learner
 from wardlens.learn.bayes import NaiveBayes
 from wardlens.learn.boosting import AdaBoost, GradientBoosting
-from wardlens.learn.composite import EmbeddingNeighbours
+from wardlens.learn.composite import EmbeddingNeighbours, OnEmbedding, Stack
 from wardlens.learn.forest import RandomForest
 from wardlens.learn.net import NeuralNet
 
 Candidates = dict[str, Learner]
+# The names of built-in families, or any learners by name.
+Families = Sequence[str] | Mapping[str, Learner]
 
 # The settings that each family runs through; later ones vary fastest.
 TREE_COUNTS = (100, 200)
@@ -72,13 +74,29 @@ def baselines() -> Candidates:
     }
 
 
+def ensembles() -> Candidates:
+    """The deep baseline, and three ways to put boosted trees on top of other models."""
+    net = NeuralNet()
+    return {
+        "deep": GradientBoosting(depth=10),
+        "embedding": OnEmbedding(net),
+        "augmented": Stack((net,), GradientBoosting(), keep_features=True),
+        "stack": Stack((net, NaiveBayes(), RandomForest())),
+    }
+
+
 FAMILIES: dict[str, Callable[[], Candidates]] = {
-    family.__name__: family for family in (adaboost, gradient, nets, net_neighbours, baselines)
+    family.__name__: family
+    for family in (adaboost, gradient, nets, net_neighbours, baselines, ensembles)
 }
 
 
-def candidates_of(families: Iterable[str]) -> Candidates:
-    """The candidates of the named families, in that order."""
+def candidates_of(families: Families) -> Candidates:
+    """The candidates of the named families, in that order; or the caller's own, as they are."""
+    if not families:
+        raise ValueError("there are no candidates to choose from")
+    if isinstance(families, Mapping):
+        return dict(families)
     unknown = [family for family in families if family not in FAMILIES]
     if unknown:
         raise ValueError(f"unknown families {unknown}; choose from {list(FAMILIES)}")

@@ -23,6 +23,7 @@ from wardlens import storage
 from wardlens.learn.base import Model
 from wardlens.operators.matrix import Dictionary
 
+_SETTINGS = ("task", "candidate", "width", "lags", "selection", "date_rule")
 _TRUSTED_MODULES = ("wardlens.learn.", "pyspark.ml.")
 
 
@@ -36,7 +37,8 @@ class SavedModel:
     """A model with what it takes to encode new records as in training.
 
     ``task`` names the kind of input. Dense input has no dictionary, and only yearly models have
-    ``lags``.
+    ``lags``. ``selection`` tells how the model was chosen, and is None if it wasn't compared with
+    any other. ``date_rule`` names the function that gave a yearly model its periods.
     """
 
     task: str
@@ -45,6 +47,8 @@ class SavedModel:
     width: int
     dictionary: Dictionary | None = None
     lags: list[int] | None = None
+    selection: dict[str, float] | None = None
+    date_rule: str | None = None
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Become the model of ``model_dir``.
@@ -57,7 +61,7 @@ class SavedModel:
         if self.dictionary is not None:
             self.dictionary.save(folder)
         storage.write_json(spark, storage.join(folder, "model.json"), _encode(self.model, folder))
-        settings = {name: getattr(self, name) for name in ("task", "candidate", "width", "lags")}
+        settings = {name: getattr(self, name) for name in _SETTINGS}
         storage.write_json(spark, storage.join(folder, "settings.json"), settings)
         storage.write_bytes(spark, storage.join(folder, storage.SUCCESS_MARKER), b"")
 
@@ -77,6 +81,15 @@ class SavedModel:
         return bool(storage.versions(spark, model_dir))
 
 
+def saved_dictionary(spark: SparkSession, model_dir: str) -> tuple[Dictionary, str | None]:
+    """The dictionary in a folder, and the task of the model that it was saved with, if any."""
+    if not (versions := storage.versions(spark, model_dir)):
+        return Dictionary.load(spark, model_dir), None
+    folder = storage.version_folder(model_dir, max(versions))
+    settings = storage.read_json(spark, storage.join(folder, "settings.json"))
+    return Dictionary.load(spark, folder), settings["task"]
+
+
 def _encode(value: Any, folder: str) -> Any:
     """``value`` as JSON data. DataFrames and Spark ML models are written beside it."""
     if isinstance(value, list):

@@ -19,6 +19,7 @@ from wardlens.operators.matrix import Matrix
 from wardlens.operators.risk import risk_from_years
 from wardlens.session import concurrently, small_table
 from wardlens.sinks.upserts import UpsertTable
+from wardlens.storage import materialize
 
 # Turns held-out rows with a ``model`` number and its ``score`` into the rows that AUC is taken on.
 Judge = Callable[[DataFrame], DataFrame]
@@ -69,6 +70,11 @@ class CrossValidation:
         schema = f"position INT, candidate STRING, iteration INT, {_OUTCOME_SCHEMA}"
         return small_table(matrix.spark, rows, schema)
 
+    def grounds(self, n_candidates: int, auc: float | None) -> dict[str, float] | None:
+        """What to record with a winner about its selection; None if nothing was compared."""
+        splits = {"n_splits": self.n_splits, "train_share": self.train_share}
+        return {"n_candidates": n_candidates, "auc": auc, **splits} if self.n_splits else None
+
     def _evaluate(
         self, matrix: Matrix, iteration: int, learners: list[Learner], judge: Judge | None
     ) -> list[Outcome]:
@@ -104,11 +110,12 @@ class Target:
 
 @dataclass(frozen=True)
 class Selection:
-    """The results of ``compare``, the winner's row among them, and its model."""
+    """The results of ``compare``, the winner's row among them, its model, and how it was chosen."""
 
     results: DataFrame
     best: Row
     model: Model
+    grounds: dict[str, float] | None
 
 
 def compare(
@@ -135,8 +142,7 @@ def select_model(
 ) -> Selection:
     """Compare the candidates and refit the winner on all rows; without splits, fit the first."""
     targets = {"": Target(targets)} if isinstance(targets, Matrix) else targets
-    if not any(all(class_sizes(target.matrix.rows)) for target in targets.values()):
-        raise ValueError("training needs both positive and negative records")
+    require_both_classes(*(target.matrix for target in targets.values()))
     if validation.n_splits:
         results = compare(targets, candidates, validation)
     else:
@@ -144,18 +150,49 @@ def select_model(
         schema = "candidate STRING, auc DOUBLE, selected BOOLEAN"
         untried = small_table(target.matrix.spark, [(next(iter(candidates)), None, True)], schema)
         results = _with_target(untried, name, target).select(*_RESULT_COLUMNS)
+    best = winner(results)
+    model = candidates[best.candidate].fit(targets[best.target].matrix)
+    return Selection(results, best, model, validation.grounds(len(candidates), best.auc))
+
+
+def split_scores(
+    matrix: Matrix, candidates: Mapping[str, Learner], train_share: float
+) -> DataFrame:
+    """The candidates' scores on both sides of one shared split, to look into a comparison.
+
+    Per candidate and record: the keys, label, held_out, score, the held-out auc and selected.
+    """
+    require_both_classes(matrix)
+    matrix = matrix.with_column("held_out", ~in_train(matrix.keys, 0, train_share))
+    fitted = fit_all(candidates.values(), matrix.where("NOT held_out"))
+    scored = score_all([fitted[learner] for learner in candidates.values()], matrix).rows
+    record = (*matrix.keys, "label", "held_out")
+    scores = materialize(scored.select(*record, F.posexplode("scores").alias("position", "score")))
+    aucs = dict(roc_auc(scores.where("held_out"), ["position"]).select("position", "auc").collect())
+    rows = ((position, name, aucs.get(position)) for position, name in enumerate(candidates))
+    results = small_table(matrix.spark, rows, "position INT, candidate STRING, auc DOUBLE")
+    judged = scores.join(F.broadcast(mark_best(results, "position")), "position")
+    return judged.select("candidate", *record, "score", "auc", "selected")
+
+
+def require_both_classes(*matrices: Matrix) -> None:
+    if not any(all(class_sizes(matrix.rows)) for matrix in matrices):
+        raise ValueError("training needs both positive and negative records")
+
+
+def winner(results: DataFrame) -> Row:
     best = results.where("selected").first()
     if best is None:
         raise ValueError("no split has both classes on both sides, so no candidate can be judged")
-    return Selection(results, best, candidates[best.candidate].fit(targets[best.target].matrix))
+    return best
 
 
 def rise_in_risk(max_lag: int) -> Judge:
-    """Judge yearly scores per person: their rise in risk against the person's ``died`` flag."""
+    """Judge yearly scores per person: their rise in risk against their ``has_outcome`` flag."""
 
     def judge(scores: DataFrame) -> DataFrame:
-        risks = risk_from_years(scores, max_lag, by=["model", "died"])
-        return risks.selectExpr("model", "died AS label", "risk AS score")
+        risks = risk_from_years(scores, max_lag, by=["model", "has_outcome"])
+        return risks.selectExpr("model", "has_outcome AS label", "risk AS score")
 
     return judge
 

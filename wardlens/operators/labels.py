@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import year_of
+from wardlens.operators.features import YearOf
 from wardlens.sources.extract import Tables
 
 
@@ -58,9 +60,27 @@ def death_labels(tables: Tables) -> DataFrame:
     ).selectExpr("person_id", "int(n_reports IS NOT NULL) AS label", "death_year")
 
 
-def lagged_label(lags: Sequence[int]) -> Column:
-    """1 if event_year lies one of ``lags`` years before death_year, else 0."""
-    years_left = F.col("death_year") - F.col("event_year")
+@dataclass(frozen=True)
+class DatedOutcome:
+    """An outcome that ``table`` reports; ``rule`` sums up the years of a person's ``date``s."""
+
+    table: str = "death"
+    date: str = "death_date"
+    rule: Callable[[Column], Column] = F.max
+
+    def of_persons(self, tables: Tables, to_year: YearOf = year_of) -> DataFrame:
+        """person_id, has_outcome (1 with any report, dated or not) and outcome_year."""
+        return attach_reports(
+            tables["person"],
+            tables[self.table],
+            n_reports=F.count("*"),
+            outcome_year=self.rule(to_year(self.date)),
+        ).selectExpr("person_id", "int(n_reports IS NOT NULL) AS has_outcome", "outcome_year")
+
+
+def lagged_label(lags: Sequence[int], outcome_year: str = "death_year") -> Column:
+    """1 if event_year lies one of ``lags`` years before the outcome's, else 0."""
+    years_left = F.col(outcome_year) - F.col("event_year")
     return F.when(years_left.isin(list(lags)), 1).otherwise(0)
 
 

@@ -10,14 +10,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens import storage
+from wardlens.functions.dates import year_of
 from wardlens.functions.scores import clamp
-from wardlens.learn.saving import SavedModel, model_folder
+from wardlens.learn.saving import SavedModel, model_folder, saved_dictionary
 from wardlens.operators.demographics import demographic_matrix
-from wardlens.operators.features import DEFAULT_COLUMNS, MORTALITY_COLUMNS, feature_cells
+from wardlens.operators.features import DEFAULT_COLUMNS, MORTALITY_COLUMNS, YearOf, feature_cells
 from wardlens.operators.labels import death_labels
-from wardlens.operators.matrix import Matrix
+from wardlens.operators.matrix import Matrix, build_matrix
 from wardlens.operators.risk import for_everyone, risk_from_years
 from wardlens.plans import training
 from wardlens.plans.training_sets import yearly_matrix
@@ -27,16 +29,36 @@ from wardlens.sources.extract import Extract
 
 
 def score(
-    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    model_dir: str,
+    output_dir: str | None = None,
+    date_rule: YearOf = year_of,
 ) -> DataFrame:
-    """Score the input with whichever model is saved, and write predictions.csv."""
-    return _score(spark, input_dir, SavedModel.load(spark, model_dir), output_dir)
+    """Score the input with whichever model is saved, and write predictions.csv.
+
+    A model that was trained under a ``date_rule`` of the caller's must be given that rule again.
+    """
+    return _score(spark, input_dir, SavedModel.load(spark, model_dir), output_dir, date_rule)
+
+
+def encode_extract(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
+    """Encode every person with a saved dictionary, counting the features that it lacks.
+
+    ``model_dir`` holds a saved model or just a dictionary, and is only read. No labels are needed.
+    """
+    tables, (frozen, task) = Extract(spark, input_dir), saved_dictionary(spark, model_dir)
+    cells = feature_cells(tables, MORTALITY_COLUMNS if task == "mortality" else DEFAULT_COLUMNS)
+    encoded = frozen.recode(*build_matrix(cells, tables["person"].select("person_id")), "n_unknown")
+    width = F.lit(frozen.size).alias("width")
+    return encoded.rows.select("person_id", width, "feature_ids", "n_unknown")
 
 
 def infer_status_scores(
     spark: SparkSession, input_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Every person's probability of a positive status."""
+    model_dir = training.status_model_folder(Extract(spark, input_dir), model_dir)
     saved = _load_or_train(spark, input_dir, model_dir, training.train_without_selection, "status")
     return _score(spark, input_dir, saved, output_dir)
 
@@ -95,9 +117,15 @@ def _load_or_train(
 
 
 def _score(
-    spark: SparkSession, input_dir: str, saved: SavedModel, output_dir: str | None
+    spark: SparkSession,
+    input_dir: str,
+    saved: SavedModel,
+    output_dir: str | None,
+    date_rule: YearOf = year_of,
 ) -> DataFrame:
-    matrix = _encode(spark, input_dir, saved)
+    if saved.date_rule not in (None, date_rule.__name__):
+        raise ValueError(f"the model was trained under the date rule {saved.date_rule}")
+    matrix = _encode(spark, input_dir, saved, date_rule)
     carried = matrix.rows.drop(*matrix.inputs).columns
     scores = saved.model.score(matrix).rows.select(*carried, clamp("score").alias("score"))
     if saved.task == "yearly":
@@ -109,13 +137,13 @@ def _score(
     return scores
 
 
-def _encode(spark: SparkSession, input_dir: str, saved: SavedModel) -> Matrix:
+def _encode(spark: SparkSession, input_dir: str, saved: SavedModel, date_rule: YearOf) -> Matrix:
     if saved.task == "dense":
         return to_matrix(read_class_matrices(spark, input_dir, "test", saved.width), saved.width)
     tables = Extract(spark, input_dir)
     if saved.task == "demographic":
         return demographic_matrix(tables["person"], saved.dictionary)
     if saved.task == "yearly":
-        return yearly_matrix(tables, saved.dictionary)
+        return yearly_matrix(tables, saved.dictionary, date_rule)
     cells = feature_cells(tables, DEFAULT_COLUMNS if saved.task == "status" else MORTALITY_COLUMNS)
     return saved.dictionary.matrix(cells, tables["person"].select("person_id"))

@@ -1,8 +1,9 @@
 """Training jobs: compare candidates, refit the best on all records, and save it in a model folder.
 
-``families`` name the candidates (see ``learn.candidates``), which are compared on ``n_splits``
-shared random splits. With ``n_splits=0`` nothing is compared and the first candidate is fitted.
-Without a ``model_dir`` only the same application finds the model again, given the same input.
+``families`` either names families of ``learn.candidates`` or maps names to the caller's own
+learners. They are compared on ``n_splits`` shared random splits; with none, the first candidate is
+fitted. Without a ``model_dir`` only the same application finds the model again, given the same
+input.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import storage
+from wardlens.functions.dates import year_of
 from wardlens.functions.sampling import DEFAULT_TRAIN_SHARE, in_train
 from wardlens.learn.base import Learner, Model
 from wardlens.learn.bayes import NaiveBayes
-from wardlens.learn.boosting import GradientBoosting
-from wardlens.learn.candidates import candidates_of
+from wardlens.learn.candidates import Families, candidates_of
 from wardlens.learn.explain import gain_shares, mean_attributions
 from wardlens.learn.saving import SavedModel, model_folder
 from wardlens.learn.selection import (
@@ -27,12 +28,16 @@ from wardlens.learn.selection import (
     compare,
     rise_in_risk,
     select_model,
+    split_scores,
     summarize,
+    winner,
 )
+from wardlens.learn.spark_ml import SparkBoosting
 from wardlens.learn.trees import TreeEnsemble
 from wardlens.operators.concepts import describe_features
 from wardlens.operators.demographics import category_cells, demographic_matrix
-from wardlens.operators.labels import death_labels, lag_list_name
+from wardlens.operators.features import YearOf
+from wardlens.operators.labels import DatedOutcome, death_labels, lag_list_name, person_status
 from wardlens.operators.matrix import Dictionary, Matrix
 from wardlens.plans import training_sets
 from wardlens.plans.labels import LAG_LISTS
@@ -47,31 +52,57 @@ from wardlens.sources.extract import Extract
 
 # The split whose training half Shapley attributions are averaged over; selection never uses it.
 EXPLAINED_SPLIT = 1_000_000
+# Status models have two default folders, so that a quick fit never replaces a selected one.
+SELECTED_STATUS, UNSELECTED_STATUS = "status", "unselected-status"
 
 
 def train_status_model(
     spark: SparkSession,
     input_dir: str,
     model_dir: str | None = None,
-    families: Sequence[str] = ("adaboost", "gradient"),
+    families: Families = ("adaboost", "gradient"),
     n_splits: int = 1,
     train_share: float = DEFAULT_TRAIN_SHARE,
     shapley: bool = False,
+    labels: training_sets.LabelRule = person_status,
 ) -> DataFrame:
     """Learn infection status; save the winner and features.json; return each candidate's AUC.
 
     Features are weighted by their share of split gain, or with ``shapley`` by mean attribution.
+    ``labels`` replaces the rule that turns test results into a status.
     """
-    validation = CrossValidation(n_splits, train_share)
-    results, _ = _train_status(Extract(spark, input_dir), model_dir, families, validation, shapley)
+    tables, validation = Extract(spark, input_dir), CrossValidation(n_splits, train_share)
+    results, _ = _train_status(tables, model_dir, families, validation, shapley, labels)
     return results.select("candidate", "auc", "selected")
 
 
+def train_ensemble_model(
+    spark: SparkSession,
+    input_dir: str,
+    model_dir: str | None = None,
+    families: Families = ("ensembles",),
+    train_share: float = DEFAULT_TRAIN_SHARE,
+) -> DataFrame:
+    """Choose among composed status models, and save the winner with all its parts refitted.
+
+    Returns every candidate's score for every tested person, beside its held-out AUC.
+    """
+    matrix, dictionary = training_sets.status_set(Extract(spark, input_dir))
+    candidates = candidates_of(families)
+    scores = split_scores(matrix, candidates, train_share)
+    best = winner(scores)
+    grounds = CrossValidation(1, train_share).grounds(len(candidates), best.auc)
+    chosen = Selection(scores, best, candidates[best.candidate].fit(matrix), grounds)
+    model_dir = model_folder(spark, input_dir, model_dir, "ensemble")
+    _save("status", chosen, matrix, dictionary, model_dir)
+    return scores
+
+
 def train_without_selection(
     spark: SparkSession,
     input_dir: str,
     model_dir: str | None = None,
-    families: Sequence[str] = ("adaboost",),
+    families: Families = ("adaboost",),
 ) -> DataFrame:
     """Fit and save just the first status candidate; return the entries of its features.json."""
     _, described = _train_status(Extract(spark, input_dir), model_dir, families, CrossValidation(0))
@@ -83,7 +114,7 @@ def train_mortality_model(
     input_dir: str,
     model_dir: str | None = None,
     allow_list_dir: str | None = None,
-    families: Sequence[str] = ("adaboost",),
+    families: Families = ("adaboost",),
     n_splits: int = 1,
     train_share: float = DEFAULT_TRAIN_SHARE,
 ) -> DataFrame:
@@ -108,21 +139,24 @@ def train_yearly_mortality_model(
     input_dir: str,
     model_dir: str | None = None,
     lag_lists: Sequence[Sequence[int]] = ((0,),),
-    families: Sequence[str] = ("adaboost",),
+    families: Families = ("adaboost",),
     n_splits: int = 1,
     train_share: float = DEFAULT_TRAIN_SHARE,
+    outcome: DatedOutcome = DatedOutcome(),
+    date_rule: YearOf = year_of,
 ) -> DataFrame:
     """Learn the year of death from person-years; save the winner together with its lag list.
 
     Every candidate is tried with every lag list and judged per person. With several lists, a
-    candidate's name ends in ``@`` and its list.
+    candidate's name ends in ``@`` and its list. Another ``outcome`` can take the place of death,
+    and a ``date_rule`` that gives other periods can take the place of years.
     """
     model_dir = model_folder(spark, input_dir, model_dir, "yearly")
-    years, dictionary = training_sets.yearly_set(Extract(spark, input_dir))
+    years, dictionary = training_sets.yearly_set(Extract(spark, input_dir), outcome, date_rule)
     validation = CrossValidation(n_splits, train_share)
     chosen = select_model(_yearly_targets(years, lag_lists), candidates_of(families), validation)
     lags = next(list(lags) for lags in lag_lists if lag_list_name(lags) == chosen.best.target)
-    _save("yearly", chosen, years, dictionary, model_dir, lags)
+    _save("yearly", chosen, years, dictionary, model_dir, lags=lags, date_rule=date_rule.__name__)
     name = "candidate" if len(lag_lists) == 1 else "concat(candidate, '@', target) AS candidate"
     return chosen.results.selectExpr(name, "n_records", "n_positive", "auc", "selected")
 
@@ -131,7 +165,7 @@ def train_matrix_model(
     spark: SparkSession,
     input_dir: str,
     model_dir: str | None = None,
-    families: Sequence[str] = ("adaboost",),
+    families: Families = ("adaboost",),
     n_splits: int = 1,
     train_share: float = DEFAULT_TRAIN_SHARE,
     width: int = DEFAULT_WIDTH,
@@ -164,7 +198,7 @@ def net_model_selection(
 
 
 def train_demographic_baseline(
-    spark: SparkSession, input_dir: str, model_dir: str, learner: Learner = GradientBoosting()
+    spark: SparkSession, input_dir: str, model_dir: str, learner: Learner = SparkBoosting()
 ) -> DataFrame:
     """Learn death from the person table alone; save the model and return its indicators."""
     tables = Extract(spark, input_dir)
@@ -180,7 +214,7 @@ def monte_carlo_cv(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    families: Sequence[str] = ("baselines",),
+    families: Families = ("baselines",),
     n_splits: int = 5,
     train_share: float = DEFAULT_TRAIN_SHARE,
 ) -> DataFrame:
@@ -203,16 +237,26 @@ def lag_selection(
     return results.drop("candidate").withColumnRenamed("target", "lags")
 
 
+def status_model_folder(tables: Extract, model_dir: str | None) -> str:
+    """``model_dir``; or else the default folder of the selected status model, if there is one."""
+    selected = model_folder(tables.spark, tables.folder, model_dir, SELECTED_STATUS)
+    if SavedModel.exists(tables.spark, selected):
+        return selected
+    return model_folder(tables.spark, tables.folder, model_dir, UNSELECTED_STATUS)
+
+
 def _train_status(
     tables: Extract,
     model_dir: str | None,
-    families: Sequence[str],
+    families: Families,
     validation: CrossValidation,
     shapley: bool = False,
+    labels: training_sets.LabelRule = person_status,
 ) -> tuple[DataFrame, DataFrame]:
     """Train and save a status model; return the candidates' results and the described features."""
-    matrix, dictionary = training_sets.status_set(tables)
-    model_dir = model_folder(tables.spark, tables.folder, model_dir, "status")
+    matrix, dictionary = training_sets.status_set(tables, labels)
+    name = SELECTED_STATUS if validation.n_splits else UNSELECTED_STATUS
+    model_dir = model_folder(tables.spark, tables.folder, model_dir, name)
     chosen = select_model(matrix, candidates_of(families), validation)
     _save("status", chosen, matrix, dictionary, model_dir)
     explained = matrix.where(in_train(matrix.keys, EXPLAINED_SPLIT)) if shapley else None
@@ -238,10 +282,10 @@ def _save(
     matrix: Matrix,
     dictionary: Dictionary | None,
     model_dir: str,
-    lags: list[int] | None = None,
+    **settings: object,
 ) -> None:
-    saved = SavedModel(task, chosen.best.candidate, chosen.model, matrix.width, dictionary, lags)
-    saved.save(matrix.spark, model_dir)
+    fitted = (task, chosen.best.candidate, chosen.model, matrix.width, dictionary)
+    SavedModel(*fitted, selection=chosen.grounds, **settings).save(matrix.spark, model_dir)
 
 
 def _with_weights(features: DataFrame, model: Model, explained: Matrix | None = None) -> DataFrame:

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
+from wardlens.functions.dates import year_of
 from wardlens.operators.features import (
     MORTALITY_COLUMNS,
     PERSON_YEAR,
     YEARLY_COLUMNS,
     YEARLY_DEMOGRAPHICS,
+    YearOf,
     dated_cells,
     distinct_cells,
     feature_cells,
     unpivot,
 )
-from wardlens.operators.labels import death_labels, labelled_persons, lagged_label, person_status
+from wardlens.operators.labels import DatedOutcome, death_labels, lagged_label, person_status
 from wardlens.operators.matrix import Dictionary, Matrix, build_matrix
 from wardlens.sources.allow_lists import read_allow_lists
 from wardlens.sources.extract import Tables
 
+# Gives person_id and label, which is 0, 1 or null, with one row per person.
+LabelRule = Callable[[Tables], DataFrame]
+
 
-def status_set(tables: Tables) -> tuple[Matrix, Dictionary]:
+def status_set(tables: Tables, labels: LabelRule = person_status) -> tuple[Matrix, Dictionary]:
     """The tested persons with their status, over every feature in the tables."""
-    return build_matrix(feature_cells(tables), labelled_persons(tables))
+    return build_matrix(feature_cells(tables), labels(tables).where("label IS NOT NULL"))
 
 
 def population_set(tables: Tables) -> tuple[Matrix, Dictionary]:
@@ -41,23 +48,25 @@ def mortality_set(
     return dictionary.matrix(cells, labels).materialized(), dictionary
 
 
-def yearly_matrix(tables: Tables, dictionary: Dictionary) -> Matrix:
+def yearly_matrix(tables: Tables, dictionary: Dictionary, to_year: YearOf = year_of) -> Matrix:
     """One row per person-year, even if the dictionary knows none of its features."""
     person = tables["person"]
-    events = dictionary.matrix(dated_cells(tables), keys=PERSON_YEAR)
+    events = dictionary.matrix(dated_cells(tables, to_year=to_year), keys=PERSON_YEAR)
     static = dictionary.matrix(unpivot(person, YEARLY_DEMOGRAPHICS), person.select("person_id"))
     rows = events.rows.join(static.rows.toDF("person_id", "static_ids"), "person_id")
     ids = "sort_array(concat(feature_ids, static_ids)) AS feature_ids"
     return events.with_rows(rows.selectExpr(*PERSON_YEAR, ids))
 
 
-def yearly_set(tables: Tables) -> tuple[Matrix, Dictionary]:
-    """All person-years with their person's ``died`` and ``death_year``, yet without a label."""
+def yearly_set(
+    tables: Tables, outcome: DatedOutcome = DatedOutcome(), to_year: YearOf = year_of
+) -> tuple[Matrix, Dictionary]:
+    """All person-years with their person's has_outcome and outcome_year, yet without a label."""
     dictionary = Dictionary.of(feature_cells(tables, YEARLY_COLUMNS))
-    matrix = yearly_matrix(tables, dictionary)
-    deaths = death_labels(tables).withColumnRenamed("label", "died")
-    return matrix.with_rows(matrix.rows.join(deaths, "person_id")).materialized(), dictionary
+    matrix = yearly_matrix(tables, dictionary, to_year)
+    outcomes = outcome.of_persons(tables, to_year)
+    return matrix.with_rows(matrix.rows.join(outcomes, "person_id")).materialized(), dictionary
 
 
 def with_lagged_label(years: Matrix, lags: Sequence[int]) -> Matrix:
-    return years.with_column("label", lagged_label(lags))
+    return years.with_column("label", lagged_label(lags, "outcome_year"))

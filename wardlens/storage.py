@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import posixpath
-import tempfile
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "WARDLENS_LOCAL_CHECKPOINT_DIR"
 SUCCESS_MARKER = "_SUCCESS"
 COPY_BUFFER_BYTES = 1 << 16
 
@@ -23,7 +24,8 @@ join = posixpath.join
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then uses the folder that the environment
+    variable ``WARDLENS_LOCAL_CHECKPOINT_DIR`` names, or else one in its warehouse.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -34,7 +36,8 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
+        in_warehouse = join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
+        context.setCheckpointDir(os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse))
     return context.getCheckpointDir()
 
 
