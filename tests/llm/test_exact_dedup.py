@@ -31,7 +31,13 @@ def test_groups_are_exact_even_where_digests_collide(spark, chunking):
     for doc_id, text in enumerate(TEXTS):
         groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id))
     expected = [
-        (i, min(group)[1], len(group), i == min(group)[1], hashlib.sha256(text.encode()).hexdigest())
+        (
+            i,
+            min(group)[1],
+            len(group),
+            i == min(group)[1],
+            hashlib.sha256(text.encode()).hexdigest(),
+        )
         for text, group in groups.items()
         for _, i in group
     ]

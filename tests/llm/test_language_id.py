@@ -39,7 +39,9 @@ def textbook_chance(gram: str, counts: Counter) -> float:
 def identifier(spark):
     names = list(LANGUAGES) * 400
     rows = [(i, prose(i, 5 + i % 50, LANGUAGES[name]), name) for i, name in enumerate(names)]
-    rows += [rows[0], (None, "ba", "aa"), (2000, None, "aa"), (2001, "xyz", None), (2002, "1", "dd")]
+    rows += [
+        rows[0], (None, "ba", "aa"), (2000, None, "aa"), (2001, "xyz", None), (2002, "1", "dd")
+    ]
     return fit_language_identifier(documents(spark, rows, "lang STRING"))
 
 

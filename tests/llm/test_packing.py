@@ -62,7 +62,9 @@ def test_every_id_of_the_sample_lies_in_exactly_one_piece(spark, medium_dir):
 
 
 def test_odd_rows_come_back_from_their_sequences(spark):
-    rows = [*enumerate([*ODD_TEXTS, prose(1, 30_000)]), (None, "no id"), (50, "twice"), (50, "twice")]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(1, 30_000)]), (None, "no id"), (50, "twice"), (50, "twice")
+    ]
     packed = pack_documents(documents(spark, rows), window=100, end_id=7)
     pieces = packed.collect()
     assert max(sequence_lengths(pieces)) == 100

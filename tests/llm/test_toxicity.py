@@ -48,20 +48,26 @@ def test_marginals_equal_those_from_all_taggings(transition):
         pairs = tags[:, 1:] * tags[:, :-1]
         weights = np.exp(tags @ scores[first:end] + transition * pairs.sum(axis=1))
         assert posterior.inside[first:end] == pytest.approx(weights @ tags / weights.sum())
-        assert posterior.continued[first:end] == pytest.approx([0, *weights @ pairs / weights.sum()])
+        assert posterior.continued[first:end] == pytest.approx(
+            [0, *weights @ pairs / weights.sum()]
+        )
         assert posterior.log_partition[first:end].sum() == pytest.approx(np.log(weights.sum()))
 
 
 def test_spans_point_at_the_offending_words(spark, model):
     texts = ["😀 ba Grubwit, de ki snarfle", prose(7, 200_000) + " zonkhead", insulting(1000)]
     scored = sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())
-    marked = [[text[span.start : span.end] for span in row.spans] for text, row in zip(texts, scored)]
+    marked = [
+        [text[span.start : span.end] for span in row.spans] for text, row in zip(texts, scored)
+    ]
     assert marked[:2] == [["Grubwit", "snarfle"], ["zonkhead"]]
     assert set(" ".join(marked[2]).split()) <= set(INSULTS)
 
 
 def test_clean_and_odd_rows_stay_and_toxic_ones_go(spark, model):
-    clean = [*enumerate(ODD_TEXTS), (None, prose(1, 50)), (20, prose(2, 9000)), (20, prose(2, 9000))]
+    clean = [
+        *enumerate(ODD_TEXTS), (None, prose(1, 50)), (20, prose(2, 9000)), (20, prose(2, 9000))
+    ]
     docs = documents(spark, [*clean, *((i, insulting(i)) for i in range(2000, 2020))])
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
@@ -94,7 +100,9 @@ def test_held_out_documents_are_ranked_well_without_their_labels(spark, medium_d
     judged = scored.where("held_out").join(labels, "doc_id").toPandas()
     assert pairwise_auc(judged.toxic, judged.score) > 0.85
     assert (judged.toxic == judged.predicted).mean() > 0.93
-    store_table(load_table(spark, medium_dir, "documents").repartition(3), str(tmp_path), "documents")
+    store_table(
+        load_table(spark, medium_dir, "documents").repartition(3), str(tmp_path), "documents"
+    )
     flipped = labels.withColumn("toxic", labels.toxic.bitwiseXOR(held_out().cast("int")))
     store_table(flipped, str(tmp_path), "labels")
     again = rows_of(toxicity_scores(spark, str(tmp_path)).drop("spans"))

@@ -2,7 +2,8 @@
 
 Filtering is in ``toxicity`` and ``language_id``; deduplication in ``exact_dedup``, ``jaccard_join``
 and ``embedding_dedup``; sizing and layout in ``token_counts``, ``mixing``, ``packing`` and
-``sharding``; web archives in ``warc`` and ``fixity``. ``queries`` applies them to a folder of tables.
+``sharding``; web archives in ``warc`` and ``fixity``. ``queries`` applies them to a folder of
+tables.
 
 Documents are DataFrames with an integer ``doc_id`` and a string ``text``. Operators read only the
 columns that they name, so any other column may be present, whatever it is called.

@@ -14,6 +14,8 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_LOG_ODDS = 30.0
+# How a weight's step changes when its gradient turns around, is zero, or keeps its direction.
+STEP_FACTORS = np.array([0.5, 1.0, 1.2], np.float32)
 
 
 class Posterior(NamedTuple):
@@ -68,7 +70,7 @@ def fit_crf(
         gradient[-1] += posterior.continued.sum() - continued
         direction = np.sign(gradient)
         agreement = direction * previous
-        sizes = np.minimum(sizes * np.array([0.5, 1, 1.2], np.float32)[agreement.astype(int) + 1], 1)
+        sizes = np.minimum(sizes * STEP_FACTORS[agreement.astype(int) + 1], 1)
         previous = np.where(agreement < 0, 0, direction)
         parameters -= sizes * previous
     return ChainCRF(parameters[:-2], float(parameters[-2]), float(parameters[-1]))

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.sparse import in_slices
+from wardlens.learn.base import grouped
 from wardlens.llm import links
 from wardlens.llm.cluster_shards import overlapping_shards
 from wardlens.llm.frames import spill
@@ -120,7 +122,7 @@ def embedding_classes(
                 "id AS vec_id", "n_links", "root AS component_id", "id = root AS kept"
             ).withColumn("audited_recall", F.lit(recall))
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
-    raise RuntimeError(f"{search.attempts} attempts did not reach a recall of {search.target_recall}")
+    raise RuntimeError(f"{search.attempts} attempts missed a recall of {search.target_recall}")
 
 
 def _find_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
@@ -165,25 +167,20 @@ def _share_earlier_shard(left: list, right: list) -> np.ndarray:
 def _brute_force_sample(nodes: DataFrame, search: GraphSearch) -> dict[int, int]:
     """For those of ``audit_rows`` random nodes that have any: their links with other nodes."""
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(search.audit_rows).collect()
-    by_group = {}
-    for row in sample:
-        by_group.setdefault(row.group, []).append(row)
-    queries = nodes.sparkSession.sparkContext.broadcast(
-        {
-            group: (np.array([row.node for row in rows]), unit_vectors([row.vector for row in rows]))
-            for group, rows in by_group.items()
-        }
-    )
+    by_group = {
+        rows[0].group: (np.array([r.node for r in rows]), unit_vectors([r.vector for r in rows]))
+        for rows in grouped(sample, lambda row: row.group)
+    }
+    queries = nodes.sparkSession.sparkContext.broadcast(by_group)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), AUDIT_BLOCK_ROWS):
-                for group, rows in batch.slice(first, AUDIT_BLOCK_ROWS).to_pandas().groupby("group"):
-                    ids, units = queries.value[group]
-                    linked = units @ unit_vectors(rows["vector"]).T >= search.threshold
-                    linked &= ids[:, None] != rows["node"].to_numpy()
-                    weights = linked @ rows["copies"].to_numpy()
-                    yield pa.record_batch({"node": ids[weights > 0], "weight": weights[weights > 0]})
+        for block in in_slices(batches, AUDIT_BLOCK_ROWS):
+            for group, rows in block.to_pandas().groupby("group"):
+                ids, units = queries.value[group]
+                linked = units @ unit_vectors(rows["vector"]).T >= search.threshold
+                linked &= ids[:, None] != rows["node"].to_numpy()
+                weights = linked @ rows["copies"].to_numpy()
+                yield pa.record_batch({"node": ids[weights > 0], "weight": weights[weights > 0]})
 
     relevant = nodes.where(F.col("group").isin(list(by_group)))
     counts = relevant.mapInArrow(compare, "node BIGINT, weight BIGINT")

@@ -82,7 +82,8 @@ class Encoder:
         ids, lengths = [self._ids], [self._lengths]
         for first in range(0, len(words), WORDS_PER_CALL):
             some = [word.decode(errors="replace") for word in words[first : first + WORDS_PER_CALL]]
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
             lengths.append(np.fromiter(map(len, found), np.int32))
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
@@ -109,16 +110,15 @@ class Encoder:
 def _respects_word_ends(definition: dict) -> bool:
     """Whether no token of this tokenizer can span, or depend on what lies beyond, a word's end."""
     splitter = definition.get("pre_tokenizer") or {}
+    added = definition.get("added_tokens", ())
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or {*token["content"]} & {*" \n.,"}
-            for token in definition.get("added_tokens", ())
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any({*token["content"]} & {*" \n.,"} for token in added)
     )
 
 

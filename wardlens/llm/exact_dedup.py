@@ -102,7 +102,7 @@ def _grouped(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _recipes(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per row, its ``recipe``: for each chunk its digest, and which variant of that digest it is."""
+    """Per row, its ``recipe``: for each chunk its digest, and which variant of it this is."""
     chunked = docs.select(
         _row_key().alias("key"),
         F.coalesce(F.length("text"), F.lit(0)).alias("code_points"),
@@ -130,9 +130,9 @@ def _variants(chunks: DataFrame) -> DataFrame:
         return chunks.select("key", F.lit(None).cast("map<int, int>").alias("variants")).limit(0)
     affected = materialize(lookup_join(chunks, ambiguous, ["digest"], "left_semi", size).distinct())
     number = F.row_number().over(Window.partitionBy("digest").orderBy("chunk"))
-    numbered = materialize(affected.select("digest", "chunk").distinct().withColumn("number", number))
+    numbered = affected.select("digest", "chunk").distinct().withColumn("number", number)
     return (
-        affected.join(numbered, ["digest", "chunk"])
+        affected.join(materialize(numbered), ["digest", "chunk"])
         .groupBy("key")
         .agg(F.map_from_entries(F.collect_list(F.struct("position", "number"))).alias("variants"))
     )

@@ -62,7 +62,7 @@ def merkle_trees(index: DataFrame, replicas: Mapping[str, str]) -> list[DataFram
 
 
 def mismatching_leaves(levels: list[DataFrame], n_replicas: int) -> DataFrame:
-    """All copies of the leaves on which the replicas disagree, found by descending from the roots."""
+    """All copies of the leaves on which replicas disagree, found by descending from the roots."""
     differs = (F.min("digest") != F.max("digest")) | F.count("*").between(1, n_replicas - 1)
     nodes, in_open_bucket = levels[0], F.lit(True)
     for depth, children in enumerate(levels[1:]):

@@ -80,7 +80,7 @@ def drop_surplus(docs: DataFrame, key: Column, surplus: DataFrame) -> DataFrame:
     size = surplus.count()
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     unlisted = lookup_join(keyed, surplus.select("key"), ["key"], "left_anti", size)
-    thinned = lookup_join(keyed, surplus.where("keep_one").select("key"), ["key"], "left_semi", size)
+    thinned = lookup_join(keyed, surplus.where("keep_one"), ["key"], "left_semi", size)
     return unlisted.unionByName(thinned.dropDuplicates(["key"])).select("row.*")
 
 
@@ -90,9 +90,9 @@ def labelled_sample(
     """A repeatable random sample of whole texts, bounded per label in documents and in bytes.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored, and repeated
-    ones count once. The result has ``doc_id``, ``label``, ``text`` as bytes, a random ``draw``, and the label's
-    number of documents before sampling as ``population``. Ids are drawn first, so texts are read
-    once and only the chosen ones move.
+    ones count once. The result has ``doc_id``, ``label``, ``text`` as bytes, a random ``draw``, and
+    the label's number of documents before sampling as ``population``. Ids are drawn first, so texts
+    are read once and only the chosen ones move.
     """
     known = labels.select("doc_id", "label").dropna().distinct()
     known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))

@@ -96,7 +96,8 @@ def drop_near_duplicates(
 def _neighbourhoods(nodes: DataFrame, search: ChosenPath) -> DataFrame:
     """The nodes that have a candidate, each with its ``group`` and that group's ``parts``."""
     stars = links.connected_components(candidate_edges(nodes, search))
-    groups = stars.union(stars.select("root").distinct().select("root", "root")).toDF("node", "group")
+    roots = stars.select("root").distinct().select("root", "root")
+    groups = stars.union(roots).toDF("node", "group")
     members = spill(nodes.select("node", "copies", "fingerprint", "shingles").join(groups, "node"))
     load = F.greatest(F.count("*") / search.tile_rows, F.sum("shingles") / SHINGLES_PER_PART)
     large = members.groupBy("group").agg(F.ceil(load).alias("parts")).where("parts > 1")
@@ -159,8 +160,10 @@ def _verify(threshold: float, left: list, right: list) -> Iterable[tuple[int, in
     return links.summarise_links(left, right, similarity >= threshold)
 
 
-def _intersections(elements: np.ndarray, sizes: np.ndarray, these: slice, those: slice) -> np.ndarray:
-    """How many elements set ``i`` of ``these`` shares with set ``j`` of ``those``, for ``i < j``."""
+def _intersections(
+    elements: np.ndarray, sizes: np.ndarray, these: slice, those: slice
+) -> np.ndarray:
+    """How many elements each of ``these`` sets shares with each later one of ``those``."""
     order = np.argsort(elements, kind="stable")
     elements, holder = elements[order], owners(bounds_of(sizes))[order]
     column = np.concatenate([[0], np.cumsum(elements[1:] != elements[:-1])])

@@ -48,7 +48,7 @@ class CharacterModel(NamedTuple):
 
 
 def character_grams(texts: Sequence[bytes], order: int) -> Grams:
-    """The n-grams of lower-cased words with one boundary after each; none if a text has no letter."""
+    """The n-grams of lower-cased words with a boundary after each; none without a letter."""
     characters = Texts(texts)
     starts = characters.bounds[:-1]
     in_word = characters.kinds >= MARK
@@ -107,7 +107,7 @@ def estimate(texts: pa.Array, order: int, max_grams: int) -> CharacterModel | No
 
 
 def cross_entropies(models: Sequence[CharacterModel], grams: Grams) -> np.ndarray:
-    """Bits per character, with a row per text and a column per model; 0 for texts without letters."""
+    """Bits per character, with a row per text and a column per model; 0 without letters."""
     lengths = np.diff(grams.bounds)
     filled = lengths > 0
     bits = np.zeros((len(lengths), len(models)))

@@ -128,7 +128,8 @@ def fit_language_identifier(
     number = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
     sample = labelled_sample(docs, labels, max_documents, max_bytes)
     sample = materialize(sample.withColumn("set_aside", number % CALIBRATION_EVERY == 0))
-    fitted = sample.where("NOT set_aside").groupBy("label").applyInArrow(fit, from_arrow_schema(MODELS))
+    by_language = sample.where("NOT set_aside").groupBy("label")
+    fitted = by_language.applyInArrow(fit, from_arrow_schema(MODELS))
     table = fitted.limit(MAX_LANGUAGES + 1).toArrow().sort_by("label")
     if len(table) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -143,7 +144,9 @@ def fit_language_identifier(
         for row in sorted(trials)
         if row.measured.length and row.label in languages
     ]
-    return identifier.calibrated(*map(np.array, zip(*usable)), rejection_rate) if usable else identifier
+    if not usable:
+        return identifier
+    return identifier.calibrated(*map(np.array, zip(*usable)), rejection_rate)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:

@@ -1,7 +1,7 @@
 """Temperature mixing: draw a token budget from sources in flattened proportions.
 
-A source with token share ``p`` gets a weight proportional to ``p ** exponent``. Exponent 1 keeps the
-corpus as it is, and 0 makes all sources equal, at the price of repeating the small ones.
+A source with token share ``p`` gets a weight proportional to ``p ** exponent``. Exponent 1 keeps
+the corpus as it is, and 0 makes all sources equal, at the price of repeating the small ones.
 """
 
 from __future__ import annotations

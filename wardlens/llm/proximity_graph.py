@@ -54,7 +54,8 @@ def pruned_neighbours(units: np.ndarray, degree: int, alpha: float) -> np.ndarra
         best = distances.argmin(axis=1, keepdims=True)
         taken = candidates[own, best]
         neighbours[:, slot : slot + 1] = np.where(distances[own, best] < np.inf, taken, -1)
-        distances[(alpha**2 * squared[taken, candidates] <= distances) | (candidates == taken)] = np.inf
+        shadowed = alpha**2 * squared[taken, candidates] <= distances
+        distances[shadowed | (candidates == taken)] = np.inf
     return neighbours
 
 
@@ -93,7 +94,9 @@ def range_search(
     return found
 
 
-def _pair_products(a: np.ndarray, rows: np.ndarray, b: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _pair_products(
+    a: np.ndarray, rows: np.ndarray, b: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     products = np.empty(len(rows), np.float32)
     for first in range(0, len(rows), PAIRS_AT_ONCE):
         some = slice(first, first + PAIRS_AT_ONCE)

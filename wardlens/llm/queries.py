@@ -21,7 +21,7 @@ RECORD_HEADER_BYTES = 8
 
 
 def held_out() -> Column:
-    """The quarter of the documents whose labels no model may see, so that it can be judged there."""
+    """The quarter of the documents whose labels no model may see, to judge it by."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 

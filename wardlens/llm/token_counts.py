@@ -20,7 +20,9 @@ from wardlens.storage import materialize
 LENGTH_RANGE_BITS = 8
 
 
-def token_count(spark: SparkSession, text: str = "text", tokenizer_path: str | None = None) -> Column:
+def token_count(
+    spark: SparkSession, text: str = "text", tokenizer_path: str | None = None
+) -> Column:
     """The number of ids of each whole text, without special tokens; 0 if it is null or empty."""
     encoder = share_encoder(spark, tokenizer_path)
 

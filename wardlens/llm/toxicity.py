@@ -1,8 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-The field tags words by their form, beginnings and endings. Its marginals give the offending offsets,
-and a logistic curve turns their amount and density into the chance that a document is toxic.
-Fitting uses a bounded sample; scoring is one pass over whole texts, without a shuffle.
+The field tags words by their form, beginnings and endings. Its marginals give the offending
+offsets, and a logistic curve turns their amount and density into the chance that a document is
+toxic. Fitting uses a bounded sample; scoring is one pass over whole texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -72,8 +72,8 @@ def fit_toxicity(
     the toxic words. Without it they are inferred from which documents use them. If there are no
     toxic examples, the model finds nothing toxic.
     """
-    verdicts = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-    verdicts = verdicts.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+    given = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+    verdicts = given.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     sample = labelled_sample(docs, verdicts, max_documents, max_bytes).toArrow().sort_by("doc_id")
     features, tokens, words = _tokenise(sample["text"].combine_chunks())
     label = sample["label"].to_numpy()
@@ -154,7 +154,7 @@ def _marked_words(spans: DataFrame, doc_ids: list[int], words: Words) -> np.ndar
 
 
 def _aggregates(posterior: Posterior, bounds: np.ndarray) -> np.ndarray:
-    """Per text: 1, the chance of any toxic word, and the logs of their expected count and density."""
+    """Per text: 1, the chance of any toxic word, and their log expected count and density."""
     text, counts = owners(bounds), np.diff(bounds)
     expected = np.bincount(text, posterior.inside, len(counts))
     any_toxic = -np.expm1(-np.bincount(text, posterior.log_partition, len(counts)))

@@ -12,7 +12,7 @@ import hashlib
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, count, groupby
 from urllib.parse import quote
 
@@ -30,6 +30,7 @@ from wardlens.storage import uri
 
 SEGMENT_BITS = 25
 READ_BYTES = 1 << 16
+READ_AHEAD_BYTES = 1 << 20
 ROWS_PER_BATCH = 1024
 # Characters that may stand in a URI as they are.
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;=~"
@@ -108,11 +109,11 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 1 <<
             file_system.move(draft, posixpath.join(path, name))
 
     contents = pages.select(
-        F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), utf8("html").alias("html")
-    )
-    return spill(
-        contents.mapInArrow(lambda rows: _batches(write(rows), PAGE_INDEX), from_arrow_schema(PAGE_INDEX))
+        F.col("page_id").cast("long"),
+        F.make_valid_utf8("url").alias("url"),
+        utf8("html").alias("html"),
     )
+    return spill(_map_rows(contents, write, PAGE_INDEX))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +133,7 @@ def index_warc(spark: SparkSession, folder: str) -> DataFrame:
             with file_system.open_input_stream(posixpath.join(path, name), None) as stream:
                 yield from ((name, *member) for member in _gzip_members(stream))
 
-    files = list_files(spark, folder)
-    return files.mapInArrow(lambda rows: _batches(scan(rows), INDEX), from_arrow_schema(INDEX))
+    return _map_rows(list_files(spark, folder), scan, INDEX)
 
 
 def read_warc(index: DataFrame, folder: str) -> DataFrame:
@@ -154,7 +154,7 @@ def read_warc(index: DataFrame, folder: str) -> DataFrame:
 
 
 def by_segment(index: DataFrame) -> DataFrame:
-    """The index's distinct, complete entries in reading order, with large files split over tasks."""
+    """The distinct, complete entries in reading order, with large files split over tasks."""
     ship_package(index.sparkSession)
     entries = index.select("file", F.col("offset").cast("long"), F.col("length").cast("long"))
     return (
@@ -182,7 +182,8 @@ def stored_bytes(location: str, entries: pa.RecordBatch) -> Iterator[bytes]:
             for _, offset, length in records:
                 if offset < start or offset + length > start + len(ahead):
                     start = min(offset, file.size())
-                    ahead = file.read_at(min(max(length, 16 * READ_BYTES), file.size() - start), start)
+                    wanted = max(length, READ_AHEAD_BYTES)
+                    ahead = file.read_at(min(wanted, file.size() - start), start)
                 yield ahead[offset - start : offset - start + length]
 
 
@@ -200,5 +201,11 @@ def _gzip_members(stream: pa.NativeFile) -> Iterator[tuple[int, int]]:
         offset += length
 
 
-def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch(list(zip(*some)), schema=schema) for some in batched(rows, ROWS_PER_BATCH))
+def _map_rows(table: DataFrame, make_rows: Callable, schema: pa.Schema) -> DataFrame:
+    """Turn each partition's batches into the tuples that ``make_rows`` yields for them."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(make_rows(batches), ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    return table.mapInArrow(run, from_arrow_schema(schema))

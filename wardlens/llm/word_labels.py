@@ -27,14 +27,17 @@ def label_words(
     at most ``WORDS_PER_DOCUMENT`` distinct words per cue, and near copies share one vote.
     """
     n_words, document = features.shape[1], owners(bounds)
-    word, holder = np.divmod(np.unique_counts(tokens * len(positive) + document).values, len(positive))
+    distinct_uses = np.unique_counts(tokens * len(positive) + document).values
+    word, holder = np.divmod(distinct_uses, len(positive))
     holders = bounds_of(np.bincount(word, minlength=n_words))
     votes = originality(tokens, bounds) * np.array([~positive, positive])
     by_word = np.array([np.bincount(word, side[holder], n_words) for side in votes])
     exposure = by_word.sum(axis=1, keepdims=True)
     if not exposure.all():
         return np.zeros(len(tokens), bool)
-    by_feature = np.array([np.bincount(features.ravel(), np.tile(n, len(features))) for n in by_word])
+    by_feature = np.array(
+        [np.bincount(features.ravel(), np.tile(n, len(features))) for n in by_word]
+    )
     least = math.log(np.count_nonzero(by_feature.sum(axis=0) > WORDS_PER_DOCUMENT) + 2)
     promising = _evidence(by_feature, exposure) >= least
     kinds, words = np.nonzero(promising[features])
