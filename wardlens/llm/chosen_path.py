@@ -1,8 +1,9 @@
 """Chosen-path search for similar sets (Christiani, Pagh and Sivertsen, 2018).
 
-Every set is represented by a fixed number of min-wise tokens. A bucket samples a few token positions
-and splits into one child for each token found there, so similar sets tend to stay together while
-the rest scatter. A bucket that has become small is searched by brute force. All runs of the
+Every set is represented by a fixed number of min-wise tokens. A bucket samples a few token
+positions and splits into one child for each token found there, so similar sets tend to stay
+together while the rest scatter. A bucket that has become small is searched by brute force. One
+whose members are mostly alike would never shrink, so it is handed over whole. All runs of the
 recursion go through the same Spark jobs, as narrow rows of a path and a node.
 """
 
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.frames import spill
-from wardlens.llm.links import map_tiles
+from wardlens.llm.links import map_groups, map_tiles
 from wardlens.llm.text import from_binary, positions, scramble
 from wardlens.operators.joins import lookup_join
 
+DENSITY_SAMPLE_ROWS = 64
 _FORK_BITS = 24
 
 
@@ -62,7 +64,7 @@ class ChosenPath:
         return next(runs for runs in count(1) if self.recall(runs) >= self.target_recall)
 
     def recall(self, runs: int) -> float:
-        """The chance that a pair at the threshold shares a path of full depth in one of the runs."""
+        """The chance that a pair at the threshold shares a path of full depth in some run."""
         similarity = np.linspace(0, 1, self.n_tokens + 1)
         children, one_more = divmod(1 / self.threshold, 1)
         survival = np.ones_like(similarity)
@@ -76,7 +78,8 @@ class ChosenPath:
         """One row of min-wise tokens for each non-empty set of hashed ``elements``."""
         factors = np.random.default_rng(self.seed).integers(2**32, size=self.n_tokens, dtype="u4")
         odd = elements.astype(np.uint32) | 1
-        return np.column_stack([np.minimum.reduceat(odd * factor, starts) for factor in factors | 1])
+        minima = [np.minimum.reduceat(odd * factor, starts) for factor in factors | 1]
+        return np.column_stack(minima)
 
     def extend(self, levels: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Follow each set's open paths some levels down; a bucket's choices depend on its path."""
@@ -97,9 +100,7 @@ class ChosenPath:
     def connect(self, left: list, right: list) -> Iterator[tuple[int, int]]:
         """Brute force on a bucket's sketches, skipping pairs that are already connected."""
         rows = left if left is right else sorted(left + right, key=lambda row: row.node)
-        sketches = np.frombuffer(b"".join(row.sketch for row in rows), np.uint8)
-        sketches = sketches.reshape(len(rows), -1)
-        waiting = np.arange(len(rows))
+        sketches, waiting = _sketch_matrix(rows), np.arange(len(rows))
         while len(waiting) > 1:
             connected, waiting = [waiting[0]], waiting[1:]
             for member in connected:
@@ -110,6 +111,13 @@ class ChosenPath:
                 waiting = waiting[~alike]
             yield from ((rows[member].node, rows[connected[0]].node) for member in connected[1:])
 
+    def dense_path(self, sample: list) -> Iterator[tuple[int]]:
+        """A bucket's path if the average pair in a sample of its members is a candidate."""
+        sketches = _sketch_matrix(sample)
+        matches = np.count_nonzero(sketches[:, None] == sketches) - sketches.size
+        if 0 < matches >= self.least_matches * len(sample) * (len(sample) - 1):
+            yield (sample[0].path,)
+
     @cached_property
     def _match_chances(self) -> np.ndarray:
         n, p = self.n_tokens, self.threshold
@@ -126,33 +134,58 @@ def candidate_edges(sets: DataFrame, search: ChosenPath) -> DataFrame:
 
     ``sets`` has ``node``, and its ``tokens`` and ``sketch`` as packed binary.
     """
-    buckets = reduce(DataFrame.unionByName, _closed_buckets(sets.select("node", "tokens"), search))
-    members = buckets.select(
-        F.col("path").alias("group"), F.ceil(F.col("size") / search.tile_rows).alias("parts"), "node"
-    )
-    sketched = members.join(sets.select("node", "sketch"), "node")
-    return map_tiles(sketched, search.connect, "node BIGINT, root BIGINT")
-
-
-def _closed_buckets(sets: DataFrame, search: ChosenPath) -> Iterator[DataFrame]:
-    """Depth by depth, the ``node``s of buckets that are split no further, by ``path`` and ``size``."""
+    sketches = sets.select("node", "sketch")
     roots = np.random.default_rng([search.seed, 1]).integers(-(2**63), 2**63, search.runs)
     frontier = sets.withColumn("paths", F.lit(roots.tolist()).cast("array<long>"))
+    closed, edges = [], []
     for previous, depth in pairwise((0, *search.depths)):
-        is_open = (F.col("size") > search.bucket_rows) & F.lit(depth < search.depths[-1])
-        grown = frontier.mapInArrow(partial(search.extend, depth - previous), "node LONG, path LONG")
-        buckets = (
-            grown.groupBy("path")
-            .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("content"))
-            .where("size > 1")
-            # Many runs end in buckets with the very same members, of which one is enough.
-            .groupBy("size", F.when(is_open, F.col("path")).otherwise(F.col("content")))
-            .agg(F.min("path").alias("path"))
-        )
-        members = spill(lookup_join(grown, buckets.select("path", "size"), ["path"]))
-        yield members.where(~is_open)
-        crowded = members.where(is_open)
+        members = _split(frontier, depth - previous, search)
+        closed.append(members.where(F.col("size") <= search.bucket_rows))
+        crowded = members.where(F.col("size") > search.bucket_rows)
         if crowded.isEmpty():
-            return
+            break
         sets = spill(lookup_join(sets, crowded.select("node").distinct(), ["node"], "left_semi"))
-        frontier = sets.join(crowded.groupBy("node").agg(F.collect_list("path").alias("paths")), "node")
+        dense, sparse = _by_density(crowded, sets, search)
+        edges.append(dense.select("node", "root"))
+        if depth == search.depths[-1] or sparse.isEmpty():
+            closed.append(sparse)
+            break
+        open_paths = sparse.groupBy("node").agg(F.collect_list("path").alias("paths"))
+        frontier = sets.join(open_paths, "node")
+    buckets = reduce(DataFrame.unionByName, closed).select(
+        F.col("path").alias("group"),
+        F.ceil(F.col("size") / search.tile_rows).alias("parts"),
+        "node",
+    )
+    searched = map_tiles(buckets.join(sketches, "node"), search.connect, "node BIGINT, root BIGINT")
+    return reduce(DataFrame.union, edges, searched)
+
+
+def _split(frontier: DataFrame, levels: int, search: ChosenPath) -> DataFrame:
+    """The ``node``s that share a ``path`` some levels down, with its ``size`` and ``root``."""
+    grown = frontier.select("node", "tokens", "paths").mapInArrow(
+        partial(search.extend, levels), "node BIGINT, path BIGINT"
+    )
+    # Many runs end in small buckets with the very same members, of which one is enough.
+    identity = F.expr(f"if(count(*) > {search.bucket_rows}, path, bit_xor(xxhash64(node)))")
+    buckets = (
+        grown.groupBy("path")
+        .agg(F.count("*").alias("size"), F.min("node").alias("root"), identity.alias("identity"))
+        .where("size > 1")
+        .groupBy("size", "root", "identity")
+        .agg(F.min("path").alias("path"))
+    )
+    return spill(lookup_join(grown, buckets.drop("identity"), ["path"]))
+
+
+def _by_density(members: DataFrame, sets: DataFrame, search: ChosenPath) -> list[DataFrame]:
+    """The members of dense buckets, and those of the others. Either way no pair is lost."""
+    sample = members.where(F.pmod(F.xxhash64("path", "node"), F.col("size")) < DENSITY_SAMPLE_ROWS)
+    sketched = sample.join(sets.select("node", "sketch"), "node")
+    dense = spill(map_groups(sketched, ["path"], search.dense_path, "path BIGINT"))
+    size = dense.count()
+    return [lookup_join(members, dense, ["path"], how, size) for how in ("left_semi", "left_anti")]
+
+
+def _sketch_matrix(rows: list) -> np.ndarray:
+    return np.frombuffer(b"".join(row.sketch for row in rows), np.uint8).reshape(len(rows), -1)
