@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_classes, prose
 from tests.support import rows_of
+from wardlens.llm import links
 from wardlens.llm.chosen_path import ChosenPath
 from wardlens.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from wardlens.llm.links import connected_components
@@ -54,6 +55,20 @@ def test_crowds_chains_ties_and_odd_texts_equal_brute_force(spark):
     assert_equals_brute_force(found, dict(enumerate(texts)))
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    map_tiles, tile_rows = links.map_tiles, []
+
+    def counted(rows, compare, schema):
+        tile_rows.append(rows.selectExpr("sum(partners)").first()[0])
+        return map_tiles(rows, compare, schema)
+
+    monkeypatch.setattr(links, "map_tiles", counted)
+    texts = [edited(prose(0, 200), 1 if seed else 3, seed) for seed in range(1500)]
+    found = similarity_classes(documents(spark, enumerate(texts)), search=ChosenPath(tile_rows=50))
+    assert rows_of(found) == [(i, 0, 1499, i == 0) for i in range(1500)]
+    assert tile_rows == [1499 + 31]
+
+
 def test_predicted_recall_matches_the_share_of_pairs_that_meet():
     search, n_pairs = ChosenPath(), 3000
     elements = np.random.default_rng(0).integers(2**64, size=(n_pairs, 100), dtype=np.uint64)

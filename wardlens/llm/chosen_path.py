@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.frames import spill
-from wardlens.llm.links import map_groups, map_tiles
+from wardlens.llm.links import in_parts, map_groups, map_tiles
 from wardlens.llm.text import from_binary, positions, scramble
 from wardlens.operators.joins import lookup_join
 
@@ -152,12 +152,9 @@ def candidate_edges(sets: DataFrame, search: ChosenPath) -> DataFrame:
             break
         open_paths = sparse.groupBy("node").agg(F.collect_list("path").alias("paths"))
         frontier = sets.join(open_paths, "node")
-    buckets = reduce(DataFrame.unionByName, closed).select(
-        F.col("path").alias("group"),
-        F.ceil(F.col("size") / search.tile_rows).alias("parts"),
-        "node",
-    )
-    searched = map_tiles(buckets.join(sketches, "node"), search.connect, "node BIGINT, root BIGINT")
+    buckets = reduce(DataFrame.union, closed).selectExpr("path AS group", "size", "node")
+    parted = in_parts(buckets.join(sketches, "node"), F.ceil(F.col("size") / search.tile_rows))
+    searched = map_tiles(parted.drop("size"), search.connect, "node BIGINT, root BIGINT")
     return reduce(DataFrame.union, edges, searched)
 
 

@@ -127,9 +127,9 @@ def embedding_classes(
 
 def _find_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
     members = overlapping_shards(nodes, search.shard_rows, search.overlap, search.threshold)
-    members = members.withColumn("parts", F.ceil(F.col("size") / search.tile_rows))
+    members = links.in_parts(members, F.ceil(F.col("size") / search.tile_rows))
     lists = links.map_groups(
-        members.withColumn("part", links.part_of_group()),
+        members,
         ["group", "part"],
         search.build,
         "node BIGINT, size BIGINT, group BIGINT, neighbours ARRAY<BIGINT>",

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from wardlens.llm import links
 from wardlens.llm.chosen_path import ChosenPath, candidate_edges, sketches_of
 from wardlens.llm.frames import drop_surplus, spill, utf8
+from wardlens.llm.set_links import verified_links
 from wardlens.llm.text import (
     HASH_BASE,
     SYMBOL,
     Texts,
     bounds_of,
-    owners,
     positions,
     scramble,
     slices,
@@ -34,11 +34,6 @@ from wardlens.llm.text import (
 from wardlens.operators.joins import lookup_join
 from wardlens.session import ship_package
 
-SHINGLES_PER_PART = 1_000_000
-# Shingles with more holders in a tile are counted by matrix products, so many columns at a time.
-FEW_HOLDERS = 24
-COLUMNS_PER_PRODUCT = 4096
-
 
 def similarity_classes(
     docs: DataFrame, shingle_words: int = 5, search: ChosenPath = ChosenPath()
@@ -61,7 +56,7 @@ def similarity_classes(
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), utf8().alias("text"))
     signatures = texts.mapInArrow(
         partial(_signatures, shingle_words, search),
-        "id BIGINT, fingerprint BINARY, shingles BIGINT, tokens BINARY, sketch BINARY",
+        "id BIGINT, fingerprint BINARY, tokens BINARY, sketch BINARY",
     )
     collapsed = links.collapse_copies(signatures)
     candidates = _neighbourhoods(collapsed.nodes, search)
@@ -69,11 +64,11 @@ def similarity_classes(
         lookup_join(texts.withColumnRenamed("id", "node"), candidates, ["node"])
         .mapInArrow(
             partial(_shingle_sets, shingle_words),
-            "group BIGINT, parts BIGINT, node BIGINT, copies BIGINT, elements BINARY",
+            "group BIGINT, node BIGINT, copies BIGINT, size BIGINT, elements BINARY",
         )
         .dropDuplicates(["node"])
     )
-    verified = links.map_tiles(sets, partial(_verify, search.threshold), links.LINK_SUMMARY)
+    verified = verified_links(sets, search.threshold, search.tile_rows)
     return links.link_classes(collapsed, spill(verified)).selectExpr(
         "id AS doc_id", "root AS class_id", "n_links", "id = root AS kept"
     )
@@ -94,14 +89,11 @@ def drop_near_duplicates(
 
 
 def _neighbourhoods(nodes: DataFrame, search: ChosenPath) -> DataFrame:
-    """The nodes that have a candidate, each with its ``group`` and that group's ``parts``."""
+    """The nodes that have a candidate, each with the ``group`` that candidates connect it to."""
     stars = links.connected_components(candidate_edges(nodes, search))
     roots = stars.select("root").distinct().select("root", "root")
     groups = stars.union(roots).toDF("node", "group")
-    members = spill(nodes.select("node", "copies", "fingerprint", "shingles").join(groups, "node"))
-    load = F.greatest(F.count("*") / search.tile_rows, F.sum("shingles") / SHINGLES_PER_PART)
-    large = members.groupBy("group").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    return lookup_join(members.drop("shingles"), large, ["group"], "left").fillna(1, ["parts"])
+    return nodes.select("node", "copies", "fingerprint").join(groups, "node")
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -135,53 +127,19 @@ def _signatures(
         tokens = np.zeros((len(some), search.n_tokens), np.uint32)
         tokens[counts > 0] = search.tokens(shingles, bounds[:-1][counts > 0])
         yield pa.record_batch(
-            [some["id"], fingerprints, counts, to_binary(tokens), to_binary(sketches_of(tokens))],
-            ["id", "fingerprint", "shingles", "tokens", "sketch"],
+            [some["id"], fingerprints, to_binary(tokens), to_binary(sketches_of(tokens))],
+            ["id", "fingerprint", "tokens", "sketch"],
         )
 
 
 def _shingle_sets(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         shingles, bounds, fingerprints = _shingles(some["text"], size)
-        sets = [np.unique_counts(shingles[a:b]).values.tobytes() for a, b in pairwise(bounds)]
-        result = some.select(["group", "parts", "node", "copies"])
-        result = result.append_column("elements", pa.array(sets, pa.binary()))
+        sets = [np.unique_counts(shingles[a:b]).values for a, b in pairwise(bounds)]
+        result = (
+            some.select(["group", "node", "copies"])
+            .append_column("size", pa.array(map(len, sets), pa.int64()))
+            .append_column("elements", pa.array(map(np.ndarray.tobytes, sets), pa.binary()))
+        )
         # Where rows share an id, only the text that the node was made from takes part.
         yield result.filter(pc.equal(fingerprints, some["fingerprint"]))
-
-
-def _verify(threshold: float, left: list, right: list) -> Iterable[tuple[int, int, int]]:
-    rows = left if left is right else left + right
-    sizes = np.array([len(row.elements) // 8 for row in rows], np.int32)
-    elements = np.frombuffer(b"".join(row.elements for row in rows), np.uint64)
-    these, those = slice(len(left)), slice(len(rows) - len(right), None)
-    shared = _intersections(elements, sizes, these, those)
-    similarity = shared / (sizes[these, None] + sizes[those] - shared)
-    return links.summarise_links(left, right, similarity >= threshold)
-
-
-def _intersections(
-    elements: np.ndarray, sizes: np.ndarray, these: slice, those: slice
-) -> np.ndarray:
-    """How many elements each of ``these`` sets shares with each later one of ``those``."""
-    order = np.argsort(elements, kind="stable")
-    elements, holder = elements[order], owners(bounds_of(sizes))[order]
-    column = np.concatenate([[0], np.cumsum(elements[1:] != elements[:-1])])
-    n_holders = np.bincount(column)[column]
-    shared = np.zeros((len(sizes), len(sizes)), np.int32)
-
-    rare = np.flatnonzero((n_holders > 1) & (n_holders <= FEW_HOLDERS))
-    column = np.append(column, -1)
-    for gap in range(1, min(FEW_HOLDERS, len(sizes))):
-        rare = rare[column[rare + gap] == column[rare]]
-        np.add.at(shared.ravel(), holder[rare] * len(sizes) + holder[rare + gap], np.int32(1))
-
-    common = np.flatnonzero(n_holders > FEW_HOLDERS)
-    if len(common):
-        dense = np.cumsum(np.diff(column[common], prepend=-1) > 0) - 1
-        for first in range(0, dense[-1] + 1, COLUMNS_PER_PRODUCT):
-            block = slice(*np.searchsorted(dense, [first, first + COLUMNS_PER_PRODUCT]))
-            holds = np.zeros((len(sizes), dense[block][-1] - first + 1), np.float32)
-            holds[holder[common[block]], dense[block] - first] = 1
-            shared[these, those] += (holds[these] @ holds[those].T).astype(np.int32)
-    return shared[these, those]

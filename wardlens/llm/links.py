@@ -74,18 +74,23 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(run, schema)
 
 
-def part_of_group() -> Column:
-    """Which of its group's ``parts`` a ``node`` belongs to."""
-    return F.pmod(F.xxhash64("group", "node"), F.col("parts"))
+def part_among(n_parts: Column) -> Column:
+    """The part of its ``group`` that a ``node`` falls into."""
+    return F.pmod(F.xxhash64("group", "node"), n_parts)
+
+
+def in_parts(rows: DataFrame, n_parts: Column) -> DataFrame:
+    """Cut each ``group`` into parts, all of which are to meet in ``map_tiles``."""
+    return rows.withColumns({"part": part_among(n_parts), "partners": n_parts})
 
 
 def map_tiles(
     rows: DataFrame, compare: Callable[[list, list], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Cut each ``group`` into its number of ``parts``, and call ``compare`` on each two of them.
+    """Call ``compare`` on each ``part`` of a ``group`` and each of its first ``partners`` parts.
 
-    A part is also compared with itself, and is then passed as the same list twice. Every pair of
-    nodes of a group thus meets exactly once, and no task holds more than two parts.
+    Two parts meet once, and no task holds more than two. A part that meets itself is passed as the
+    same list twice.
     """
 
     def compare_parts(tile: list) -> Iterable[tuple]:
@@ -94,12 +99,9 @@ def map_tiles(
         right = left if low == high else [row for row in tile if row.part == high]
         return compare(left, right) if left and right and len(tile) > 1 else ()
 
-    tiled = (
-        rows.withColumn("part", part_of_group())
-        .withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    )
-    return map_groups(tiled.drop("parts", "other"), ["group", "low", "high"], compare_parts, schema)
+    met = rows.withColumn("other", F.expr("explode(sequence(0, partners - 1))")).drop("partners")
+    tiled = met.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    return map_groups(tiled.drop("other"), ["group", "low", "high"], compare_parts, schema)
 
 
 def summarise_links(left: list, right: list, linked: np.ndarray) -> Iterable[tuple[int, int, int]]:
