@@ -4,10 +4,22 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_ids, prose
+from tests.support import rows_of
+from wardlens.operators import joins
 from wardlens.session import small_table
 from wardlens.storage import load_table, store_table
 
 
+def test_joins_beyond_the_broadcast_limit_give_the_same_result(spark, small_dir, monkeypatch):
+    def packed_tokens():
+        return rows_of(corpus_pipeline.run(spark, small_dir).groupBy("doc_id").sum("length"))
+
+    expected = packed_tokens()
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    assert packed_tokens() == expected
+
+
 def test_every_stage_thins_the_sample_and_the_rest_is_packed(spark, medium_dir, tmp_path):
     docs = load_table(spark, medium_dir, "documents")
     *filters, (_, pack) = corpus_pipeline.STAGES

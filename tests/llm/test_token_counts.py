@@ -54,7 +54,7 @@ def test_histogram_answers_equal_those_from_all_lengths(spark):
         assert (row.total_documents, row.total_tokens) == (len(lengths), sum(lengths))
 
     shares = [0.0, 0.25, 0.5, 0.99, 1.0]
-    assert rows_of(length_quantiles(histogram, shares)) == [
+    assert sorted(length_quantiles(histogram, shares).collect()) == [
         (share, lengths[max(math.ceil(share * len(lengths)) - 1, 0)]) for share in shares
     ]
     for limit, cut, lost, kept in rows_of(truncated_totals(histogram, [0, 1, 77, 2048, 10**7])):

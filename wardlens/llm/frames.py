@@ -77,10 +77,10 @@ def drop_surplus(docs: DataFrame, key: Column, surplus: DataFrame) -> DataFrame:
     ``surplus`` has the columns ``key`` and ``keep_one``, and one row per key.
     """
     surplus = materialize(surplus)
-    size = surplus.count()
+    size, n_thinned = surplus.agg(F.count("*"), F.count_if("keep_one")).first()
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     unlisted = lookup_join(keyed, surplus.select("key"), ["key"], "left_anti", size)
-    thinned = lookup_join(keyed, surplus.where("keep_one"), ["key"], "left_semi", size)
+    thinned = lookup_join(keyed, surplus.where("keep_one"), ["key"], "left_semi", n_thinned)
     return unlisted.unionByName(thinned.dropDuplicates(["key"])).select("row.*")
 
 
@@ -90,9 +90,9 @@ def labelled_sample(
     """A repeatable random sample of whole texts, bounded per label in documents and in bytes.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored, and repeated
-    ones count once. The result has ``doc_id``, ``label``, ``text`` as bytes, a random ``draw``, and
-    the label's number of documents before sampling as ``population``. Ids are drawn first, so texts
-    are read once and only the chosen ones move.
+    ones count once. No text may take up more than a quarter of the bytes. The result has
+    ``doc_id``, ``label``, ``text`` as bytes, a random ``draw``, and the label's number of documents
+    before sampling as ``population``. Ids are drawn first, so only the chosen texts move.
     """
     known = labels.select("doc_id", "label").dropna().distinct()
     known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
@@ -109,7 +109,7 @@ def labelled_sample(
     )
     texts = (
         lookup_join(docs.select("doc_id", utf8().alias("text")), chosen, ["doc_id"])
-        .where(F.length("text") <= max_bytes)
+        .where(F.length("text") <= max_bytes // 4)
         .groupBy("doc_id", "choice")
         .agg(F.max("text").alias("text"))
         .select("doc_id", "choice.*", "text")

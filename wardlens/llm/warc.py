@@ -29,6 +29,7 @@ from wardlens.session import ship_package
 from wardlens.storage import uri
 
 SEGMENT_BITS = 25
+TASK_BYTES = 1 << 30
 READ_BYTES = 1 << 16
 READ_AHEAD_BYTES = 1 << 20
 ROWS_PER_BATCH = 1024
@@ -157,10 +158,13 @@ def by_segment(index: DataFrame) -> DataFrame:
     """The distinct, complete entries in reading order, with large files split over tasks."""
     ship_package(index.sparkSession)
     entries = index.select("file", F.col("offset").cast("long"), F.col("length").cast("long"))
+    # Spark would size tasks by the index, which is a thousand times smaller than what they read.
+    n_bytes = entries.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(n_bytes // TASK_BYTES, index.sparkSession.sparkContext.defaultParallelism)
     return (
         entries.where("file IS NOT NULL AND offset >= 0 AND length > 0")
         .withColumn("segment", F.shiftright("offset", SEGMENT_BITS))
-        .repartition("file", "segment")
+        .repartition(n_tasks, "file", "segment")
         .groupBy("file", "segment", "offset")
         .agg(F.max("length").alias("length"))
         .drop("segment")
