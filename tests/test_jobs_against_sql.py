@@ -18,6 +18,7 @@ from wardlens.plans import (
     profiles_sql,
     risk,
     risk_sql,
+    studies,
 )
 
 STATEMENTS = {
@@ -56,6 +57,7 @@ STATEMENTS = {
     bayes.naive_bayes_model: bayes_sql.NAIVE_BAYES_MODEL,
     bayes.naive_bayes_scores: bayes_sql.NAIVE_BAYES_SCORES,
     bayes.yearly_naive_bayes_risk: bayes_sql.YEARLY_NAIVE_BAYES_RISK,
+    studies.custom_outcome_risk: bayes_sql.FIRST_DEVICE_USE_RISK,
 }
 
 

@@ -1,6 +1,8 @@
 """The results of the naive Bayes jobs in DuckDB SQL."""
 
+from wardlens.operators.features import DATED_COLUMNS, YEARLY_DEMOGRAPHICS
 from wardlens.plans.common_sql import DEATHS, STATUS, YEARS, bags
+from wardlens.sources.catalogue import EVENT_TABLES
 
 
 def _fitted(records: str, features: str, keys: str) -> str:
@@ -53,3 +55,52 @@ SELECT person_id, count(score)::INT AS n_years,
         AS risk
 FROM person LEFT JOIN marked USING (person_id) GROUP BY person_id
 """
+
+
+def _quarter(date: str) -> str:
+    text, month = f"ltrim({date}, ' ')", "(0[1-9]|1[0-2])"
+    return f"""CASE
+        WHEN regexp_matches({text}, '^[0-9]{{4}}-{month}-[0-9]{{2}}')
+            THEN 4 * {text}[1:4]::INT + ({text}[6:7]::INT - 1) // 3
+        WHEN regexp_matches({text}, '^{month}/[0-9]{{2}}/[0-9]{{4}}')
+            THEN 4 * {text}[7:10]::INT + ({text}[1:2]::INT - 1) // 3
+    END"""
+
+
+_QUARTERLY_CELLS = " UNION ".join(
+    f"""SELECT person_id, {_quarter(EVENT_TABLES[table].date)} AS period,
+        '{column}' AS feature_col, {column} AS feature_val FROM {table}"""
+    for table, (column,) in DATED_COLUMNS.items()
+)
+
+FIRST_DEVICE_USE_RISK = f"""
+WITH dated AS (
+        FROM ({_QUARTERLY_CELLS}) SEMI JOIN person USING (person_id)
+        WHERE period IS NOT NULL AND feature_val IS NOT NULL
+    ),
+    outcomes AS (
+        SELECT person_id, min({_quarter("drug_exposure_start_date")}) AS outcome_period
+        FROM person LEFT JOIN device_exposure USING (person_id) GROUP BY person_id
+    ),
+    labelled AS (
+        SELECT DISTINCT person_id, period, coalesce(period = outcome_period, false)::INT AS label
+        FROM dated JOIN outcomes USING (person_id)
+    ),
+    period_bags AS (
+        FROM dated UNION ALL
+        FROM (
+            SELECT person_id, period, unnest({list(YEARLY_DEMOGRAPHICS)}),
+                unnest([{", ".join(YEARLY_DEMOGRAPHICS)}]) AS value
+            FROM labelled JOIN person USING (person_id)
+        ) WHERE value IS NOT NULL
+    ),
+    {_fitted("labelled", "period_bags", "person_id, period")},
+    marked AS (
+        SELECT person_id, {_SCORE}, period = max(period) OVER (PARTITION BY person_id) AS recent
+        FROM scored
+    )
+SELECT person_id, outcome_period, count(score)::INT AS n_periods,
+    round(greatest(0, max(score) FILTER (recent) - coalesce(max(score) FILTER (NOT recent), 0)), 6)
+        AS risk
+FROM outcomes LEFT JOIN marked USING (person_id) GROUP BY person_id, outcome_period
+"""
