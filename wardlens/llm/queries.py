@@ -15,7 +15,7 @@ from wardlens.llm.packing import pack_documents
 from wardlens.llm.sharding import assign_shards, shard_of
 from wardlens.llm.token_counts import length_histogram
 from wardlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from wardlens.storage import load_table, materialize
+from wardlens.storage import load_table
 
 RECORD_HEADER_BYTES = 8
 
@@ -82,7 +82,7 @@ def shard_manifest(spark: SparkSession, input_dir: str, shards: int = 24) -> Dat
         F.crc32(utf8()).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(materialize(records), shards)
+    placed = assign_shards(records, shards)
     return placed.withColumn("grown_shard", shard_of("doc_id", shards + 1))
 
 

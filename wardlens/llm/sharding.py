@@ -63,8 +63,10 @@ def assign_shards(
         "position": F.monotonically_increasing_id(),
     }
     keyed = rows.select(F.struct("*").alias("row"), *(v.alias(name) for name, v in order.items()))
+    # Stored first, so that a task that is run again gives its rows the same positions.
+    in_order = materialize(keyed).orderBy(*order)
     placed = materialize(
-        keyed.orderBy(*order).select("row", "shard", F.monotonically_increasing_id().alias("place"))
+        in_order.select("row", "shard", F.monotonically_increasing_id().alias("place"))
     ).withColumn("range", F.shiftright("place", _POSITION_BITS))
     # Sorted rows form at most one run per shard plus one per partition, so this table is small.
     runs = placed.groupBy("shard", "range").agg(

@@ -114,7 +114,7 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 1 <<
         F.make_valid_utf8("url").alias("url"),
         utf8("html").alias("html"),
     )
-    return spill(_map_rows(contents, write, PAGE_INDEX))
+    return spill(_map_rows(contents.sortWithinPartitions(*contents.columns), write, PAGE_INDEX))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
