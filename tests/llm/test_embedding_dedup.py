@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import cluttered, plain_classes, sql_rows
 from tests.support import rows_of
+from wardlens.llm import links
 from wardlens.llm.embedding_dedup import GraphSearch, embedding_classes
 from wardlens.llm.proximity_graph import pruned_neighbours, range_search, unit_vectors
 from wardlens.llm.queries import embedding_duplicates
@@ -60,6 +61,23 @@ def test_links_are_true_counted_once_and_nearly_all_found(spark):
     assert (expected[found[:, 2].astype(int), 2] == expected[:, 2]).all()
 
 
+def test_a_crowd_with_a_core_and_a_rim_gets_exact_counts_from_few_tiles(spark, monkeypatch):
+    map_tiles, tile_rows = links.map_tiles, []
+
+    def counted(rows, compare, schema):
+        tile_rows.append(rows.selectExpr("sum(partners)").first()[0])
+        return map_tiles(rows, compare, schema)
+
+    monkeypatch.setattr(links, "map_tiles", counted)
+    noise = np.random.default_rng(0).normal(size=(1000, 32))
+    vectors = 1 + np.repeat([0.05, 0.3], [970, 30])[:, None] * noise
+    linked = (unit_vectors(vectors) @ unit_vectors(vectors).T >= 0.93).tolist()
+    table = embeddings(spark, ((i, vector, 0) for i, vector in enumerate(vectors.tolist())))
+    found = embedding_classes(table, GraphSearch(tile_rows=50)).drop("kept", "audited_recall")
+    assert rows_of(found) == plain_classes(list(range(1000)), lambda a, b: linked[a][b])
+    assert tile_rows[0] < 2000
+
+
 def test_audit_widens_a_search_that_misses_links(spark):
     vectors = planted(300, 0)
     table = embeddings(spark, ((i, vector, 0) for i, vector in enumerate(vectors.tolist())))

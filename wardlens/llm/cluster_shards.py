@@ -8,6 +8,7 @@ must fit anywhere whole.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,10 @@ def overlapping_shards(nodes: DataFrame, shard_rows: int, overlap: int, alike: f
     ``size`` is its number of rows. A crowd with cosines above ``alike`` stays together, so a shard
     may be far larger than was aimed for.
     """
+
+    def children(units: np.ndarray, size: int) -> np.ndarray:
+        return centres(units, min(FANOUT, math.ceil(overlap * size / shard_rows)), alike)
+
     ship_package(nodes.sparkSession)
     members = nodes.withColumn("closeness", F.lit(1.0))
     sizes = _sizes(members)
@@ -41,23 +46,47 @@ def overlapping_shards(nodes: DataFrame, shard_rows: int, overlap: int, alike: f
     for _ in range(math.ceil(levels)):
         sized = lookup_join(members, sizes, ["group"])
         small = sized.where(F.col("size") <= shard_rows).drop("size")
-        split = _split(sized.where(F.col("size") > shard_rows), shard_rows, overlap, alike)
+        split = _closest_centres(sized.where(F.col("size") > shard_rows), children, overlap)
+        split = split.withColumn("group", F.xxhash64("group", "centre")).drop("centre")
         ranked = small.unionByName(split).withColumn("rank", F.row_number().over(closest_first))
         members = spill(ranked.where(F.col("rank") <= overlap).drop("rank"))
         sizes = _sizes(members)
     return lookup_join(members.drop("closeness"), sizes, ["group"])
 
 
+def crowd_cores(members: DataFrame, alike: float) -> DataFrame:
+    """``node``, ``copies`` and ``core`` of the vectors at the heart of their shard's largest crowd.
+
+    Two vectors of one core have a cosine above ``alike``. A vector lies in at most one core.
+    """
+    half_as_far = math.cos(math.acos(alike) / 2) + 1e-12
+
+    def crowd_centre(units: np.ndarray, size: int) -> np.ndarray:
+        close = units @ units.T >= alike
+        np.fill_diagonal(close, True)
+        return unit_vectors([units[close[close.sum(axis=1).argmax()]].sum(axis=0)])
+
+    return (
+        _closest_centres(members, crowd_centre, 1)
+        .where(F.col("closeness") > half_as_far)
+        .groupBy("node", "copies")
+        .agg(F.min("group").alias("core"))
+    )
+
+
 def _sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("group").agg(F.count("*").alias("size"))
 
 
-def _split(members: DataFrame, shard_rows: int, overlap: int, alike: float) -> DataFrame:
-    """Replace each row by one in each of the ``overlap`` closest children of its shard."""
+def _closest_centres(members: DataFrame, find_centres: Callable, count: int) -> DataFrame:
+    """Each row once for each of its shard's ``count`` closest ``centre``s, with its ``closeness``.
+
+    ``find_centres`` gets the unit vectors of a sample of the shard, and the shard's ``size``.
+    """
 
     def fit(sample: pa.Table) -> pa.Table:
-        children = min(FANOUT, math.ceil(overlap * sample["size"][0].as_py() / shard_rows))
-        found = centres(unit_vectors(sample.sort_by("node")["vector"].to_numpy()), children, alike)
+        units = unit_vectors(sample.sort_by("node")["vector"].to_numpy())
+        found = find_centres(units, sample["size"][0].as_py())
         return pa.table(
             {"shard": sample["group"][:1], "size": sample["size"][:1], "centres": [found.tobytes()]}
         )
@@ -68,11 +97,11 @@ def _split(members: DataFrame, shard_rows: int, overlap: int, alike: float) -> D
             units = unit_vectors(rows["vector"].to_numpy())
             found = np.frombuffer(model["centres"][0].as_py()).reshape(-1, units.shape[1])
             cosines = units @ found.T
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, :overlap]
+        best = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
         return (
             rows.take(np.repeat(np.arange(len(rows)), best.shape[1]))
             .append_column("closeness", [np.take_along_axis(cosines, best, axis=1).ravel()])
-            .append_column("child", [best.ravel()])
+            .append_column("centre", [best.ravel()])
         )
 
     n_slices = F.ceil(F.col("size") / SLICE_ROWS)
@@ -84,11 +113,6 @@ def _split(members: DataFrame, shard_rows: int, overlap: int, alike: float) -> D
     )
     sliced = members.withColumn("slice", F.pmod(F.xxhash64("node"), n_slices))
     sliced = sliced.drop("size", "closeness")
-    assigned = StructType([*sliced.schema, *StructType.fromDDL("closeness DOUBLE, child BIGINT")])
-    return (
-        sliced.groupBy("group", "slice")
-        .cogroup(fitted.groupBy("shard", "addressee"))
-        .applyInArrow(assign, assigned)
-        .withColumn("group", F.xxhash64("group", "child"))
-        .drop("slice", "child")
-    )
+    assigned = StructType([*sliced.schema, *StructType.fromDDL("closeness DOUBLE, centre BIGINT")])
+    by_slice = sliced.groupBy("group", "slice").cogroup(fitted.groupBy("shard", "addressee"))
+    return by_slice.applyInArrow(assign, assigned).drop("slice")

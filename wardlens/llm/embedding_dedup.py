@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from wardlens.functions.sparse import in_slices
 from wardlens.learn.base import grouped
 from wardlens.llm import links
-from wardlens.llm.cluster_shards import overlapping_shards
+from wardlens.llm.cluster_shards import crowd_cores, overlapping_shards
 from wardlens.llm.frames import spill
 from wardlens.llm.proximity_graph import centres, pruned_neighbours, range_search, unit_vectors
+from wardlens.operators.joins import lookup_join
 from wardlens.session import ship_package
 
 # The search works in single precision, and so looks a little beyond the threshold.
@@ -60,15 +61,15 @@ class GraphSearch:
             yield row.node, row.size, row.group, nodes[neighbours[neighbours >= 0]]
 
     def link(self, left: list, right: list) -> Iterable[tuple[int, int, int]]:
-        """Search and verify the links between two parts of a shard that no earlier shard has."""
+        """Search and verify the links between two parts of a shard that count nowhere else."""
         these, those = (unit_vectors([row.vector for row in rows]) for rows in (left, right))
         found = self._search(these, right, those, left is right)
         if left is not right:
             found |= self._search(those, left, these, False).T
         rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-        met_before = _share_earlier_shard([left[i] for i in rows], [right[j] for j in columns])
+        counted = _counted_elsewhere([left[i] for i in rows], [right[j] for j in columns])
         close = these[rows] @ those[columns].T >= self.threshold
-        found[np.ix_(rows, columns)] &= close & ~met_before
+        found[np.ix_(rows, columns)] &= close & ~counted
         return links.summarise_links(left, right, found)
 
     def _search(self, queries: np.ndarray, rows: list, units: np.ndarray, own: bool) -> np.ndarray:
@@ -127,9 +128,25 @@ def embedding_classes(
 
 def _find_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
     members = overlapping_shards(nodes, search.shard_rows, search.overlap, search.threshold)
-    members = links.in_parts(members, F.ceil(F.col("size") / search.tile_rows))
+    crowded = F.col("size") > search.tile_rows
+    if members.where(crowded).isEmpty():
+        coreless = members.withColumn("core", F.lit(None).cast("long"))
+        return _build_and_search(links.in_parts(coreless, F.lit(1)), search)
+    cores = spill(crowd_cores(members.where(crowded), search.threshold))
+    members = lookup_join(members, cores.drop("copies"), ["node"], "left", cores.count())
+    main_cores = members.where(crowded).groupBy("group").agg(F.mode("core", True).alias("main"))
+    cut = links.around_cores(
+        lookup_join(members, main_cores, ["group"]),
+        F.expr("coalesce(core = main, false)"),
+        lambda included: F.ceil(F.count_if(included) / search.tile_rows),
+    )
+    placed = links.in_parts(members.where(~crowded), F.lit(1)).unionByName(cut.drop("main"))
+    return _build_and_search(placed, search).union(links.within_cores(cores))
+
+
+def _build_and_search(placed: DataFrame, search: GraphSearch) -> DataFrame:
     lists = links.map_groups(
-        members,
+        placed,
         ["group", "part"],
         search.build,
         "node BIGINT, size BIGINT, group BIGINT, neighbours ARRAY<BIGINT>",
@@ -138,10 +155,14 @@ def _find_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
         F.sort_array(F.collect_list(F.struct("size", "group")))["group"].alias("shards"),
     )
-    # A pair counts only in the smallest shard that holds both.
-    earlier = F.expr("slice(shards, 1, int(array_position(shards, group)) - 1)")
-    searchers = members.join(graph, "node").withColumn("earlier", earlier).drop("shards", "size")
-    return links.map_tiles(searchers, search.link, links.LINK_SUMMARY)
+    # A pair counts in the core that holds both, or else in the smallest shard that does. Cores are
+    # named after shards, so their bits are inverted here to tell the two apart.
+    smaller_shards = F.expr("slice(shards, 1, int(array_position(shards, group)) - 1)")
+    elsewhere = F.array_compact(F.array_append(smaller_shards, F.bitwise_not("core")))
+    searchers = placed.join(graph, "node").withColumn("elsewhere", elsewhere)
+    return links.map_tiles(
+        searchers.drop("shards", "core", "size"), search.link, links.LINK_SUMMARY
+    )
 
 
 def _adjacency(rows: list) -> np.ndarray:
@@ -156,10 +177,10 @@ def _adjacency(rows: list) -> np.ndarray:
     return adjacent | adjacent.T
 
 
-def _share_earlier_shard(left: list, right: list) -> np.ndarray:
-    lists = [row.earlier for row in left + right]
-    shards, column = np.unique(np.concatenate([np.zeros(0, int), *lists]), return_inverse=True)
-    lies_in = np.zeros((len(lists), len(shards)), np.float32)
+def _counted_elsewhere(left: list, right: list) -> np.ndarray:
+    lists = [row.elsewhere for row in left + right]
+    places, column = np.unique(np.concatenate([np.zeros(0, int), *lists]), return_inverse=True)
+    lies_in = np.zeros((len(lists), len(places)), np.float32)
     lies_in[np.repeat(np.arange(len(lists)), np.fromiter(map(len, lists), int)), column] = 1
     return lies_in[: len(left)] @ lies_in[len(left) :].T > 0
 

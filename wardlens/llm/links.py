@@ -3,6 +3,9 @@
 Exact copies are collapsed into one weighted node. Groups of nodes are compared in tiles of bounded
 size, and a tile reports only how many links each node has and one edge per node that keeps it
 connected. Connected components of those edges are the classes.
+
+In a crowd of near copies, the nodes within half the allowed distance of its centre form a *core*.
+By the triangle inequality they are all linked, so they need not be compared with one another.
 """
 
 from __future__ import annotations
@@ -84,6 +87,33 @@ def in_parts(rows: DataFrame, n_parts: Column) -> DataFrame:
     return rows.withColumns({"part": part_among(n_parts), "partners": n_parts})
 
 
+def around_cores(
+    rows: DataFrame, in_core: Column, n_parts: Callable[[Column], Column]
+) -> DataFrame:
+    """Like ``in_parts``, but the rows of a group that are ``in_core`` meet only its other rows.
+
+    ``n_parts`` gives the aggregate that tells how many parts the rows meeting a condition need.
+    """
+    rim, core = F.col("rim_parts"), F.col("core_parts")
+    layouts = rows.groupBy("group").agg(
+        n_parts(~in_core).alias("rim_parts"), n_parts(in_core).alias("core_parts")
+    )
+    placement = {
+        "part": F.when(in_core, rim + part_among(core)).otherwise(part_among(rim)),
+        "partners": F.when(in_core, rim).otherwise(rim + core),
+    }
+    placed = lookup_join(rows, layouts.where(rim > 0), ["group"]).withColumns(placement)
+    return placed.drop("rim_parts", "core_parts")
+
+
+def within_cores(cores: DataFrame) -> DataFrame:
+    """``LINK_SUMMARY`` rows that link each ``node`` with all other ``copies`` in its ``core``."""
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return lookup_join(cores, totals, ["core"]).selectExpr(
+        "node", "total - copies AS weight", "root"
+    )
+
+
 def map_tiles(
     rows: DataFrame, compare: Callable[[list, list], Iterable[tuple]], schema: str
 ) -> DataFrame:

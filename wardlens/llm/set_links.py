@@ -1,14 +1,14 @@
 """The exact Jaccard links within groups of sets, however large a group is.
 
-In a crowd of near copies, sets that lie within half the allowed distance of the crowd's consensus
-form its *core*. Jaccard distance is a metric, so they are all linked and need not be compared with
-one another. Every other pair meets in a tile of bounded size.
+Jaccard distance is a metric, so a large group has a core around its consensus: the elements that
+most of its sets hold. Every pair outside the core meets in a tile of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -47,29 +47,14 @@ def verified_links(sets: DataFrame, threshold: float, tile_rows: int) -> DataFra
         return compare(whole)
 
     crowds = lookup_join(sets, large, ["group"], size=n_large)
-    crowds = lookup_join(crowds, _cores(crowds, threshold), ["node"], "left").drop("parts")
-    in_core = F.col("in_core").isNotNull()
-    layouts = crowds.groupBy("group").agg(
-        parts(~in_core).alias("rim_parts"),
-        parts(in_core).alias("core_parts"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(in_core, F.col("node"))).alias("core_root"),
-    )
-    crowds = lookup_join(crowds, spill(layouts), ["group"], size=n_large)
-    rim, core = F.col("rim_parts"), F.col("core_parts")
-    # The rim's parts come first and meet all parts; those of the core meet only the rim's.
-    placed = crowds.where(rim > 0).withColumns(
-        {
-            "part": F.when(in_core, rim + links.part_among(core)).otherwise(links.part_among(rim)),
-            "partners": F.when(in_core, rim).otherwise(rim + core),
-        }
-    )
-    within_cores = crowds.where(in_core).selectExpr("node", "core_copies - copies", "core_root")
-    return compare(whole.unionByName(placed.select(*whole.columns))).union(within_cores)
+    cores = spill(_cores(crowds, threshold))
+    marked = lookup_join(crowds, cores.drop("copies"), ["node"], "left", cores.count())
+    placed = links.around_cores(marked, F.col("core").isNotNull(), parts)
+    return compare(whole.union(placed.select(*whole.columns))).union(links.within_cores(cores))
 
 
 def _cores(crowds: DataFrame, threshold: float) -> DataFrame:
-    """The ``node``s that are ``in_core``. A crowd's consensus is taken from its first part."""
+    """The ``node``s that lie in a ``core``. A crowd's consensus is taken from its first part."""
 
     def consensus(rows: list) -> Iterator[tuple]:
         elements, holders = np.unique_counts(_elements(rows))
@@ -82,7 +67,7 @@ def _cores(crowds: DataFrame, threshold: float) -> DataFrame:
         sizes = np.array([row.size for row in members], int)
         shared = np.bincount(owners(bounds_of(sizes)), np.isin(_elements(members), centre))
         near = shared / (sizes + len(centre) - shared) > (1 + threshold) / 2 + 1e-12
-        return ((members[i].node, True) for i in np.flatnonzero(near))
+        return ((row.node, row.copies, row.group) for row in compress(members, near))
 
     parted = crowds.withColumn("part", links.part_among(F.col("parts")))
     centres = links.map_groups(
@@ -92,7 +77,7 @@ def _cores(crowds: DataFrame, threshold: float) -> DataFrame:
         "group BIGINT, parts BIGINT, copies BIGINT, size BIGINT, elements BINARY",
     )
     sent = centres.selectExpr("*", "0L AS node", "explode(sequence(0, parts - 1)) AS part")
-    schema = "node BIGINT, in_core BOOLEAN"
+    schema = "node BIGINT, copies BIGINT, core BIGINT"
     return links.map_groups(parted.unionByName(sent), ["group", "part"], near_consensus, schema)
 
 
