@@ -148,7 +148,7 @@ def test_models_do_not_depend_on_blocks_or_on_cached_ones_surviving(spark, monke
     learners = [GradientBoosting(4, 3, feature_share=0.5), AdaBoost(7), RandomForest(4, depth=5)]
     expected = scores_of(learners, matrix)
 
-    monkeypatch.setattr(trees, "run_passes", partial(passes.run_passes, block_entries=900))
+    monkeypatch.setattr(trees, "run_passes", partial(passes.run_passes, block_entries=400))
     sizes = {"SUMS_PER_REDUCER": 2, "PASSES_PER_CACHE": 2, "PASSES_PER_CHECKPOINT": 4}
     for name, size in sizes.items():
         monkeypatch.setattr(passes, name, size)

@@ -31,6 +31,7 @@ from wardlens.storage import materialize
 
 BLOCK_ENTRIES = 1_000_000
 BLOCKS_PER_TASK = 64
+MAX_BROADCAST_BLOCKS = 8
 SUMS_PER_REDUCER = 64
 PASSES_PER_CACHE = 25
 PASSES_PER_CHECKPOINT = 100
@@ -83,15 +84,18 @@ def run_passes(
     """The results of all ``fits``. ``prepare`` turns a block's rows into its inputs.
 
     Steps see only sums over all rows, so results don't depend on blocks, partitions or cores. A
-    pass over a single block takes less time than a Spark job takes to start; so small an input is
-    therefore broadcast, and each fit makes all its passes within a task.
+    pass over one block takes less time than a Spark job takes to start. An input of at most one
+    block per fit, and ``MAX_BROADCAST_BLOCKS`` in all, is therefore broadcast, and the fits are
+    spread over the tasks instead of the rows.
     """
     ship_package(matrix.spark)
     n_entries = matrix.rows.selectExpr("sum(size(feature_ids) + 1)").first()[0]
     if not n_entries:
         return [fit.result() for fit in fits]
-    blocks = _blocks(matrix, math.ceil(n_entries / block_entries), prepare)
-    return _fit_broadcast(blocks, fits) if n_entries <= block_entries else _fit_spread(blocks, fits)
+    n_blocks = math.ceil(n_entries / block_entries)
+    if n_blocks <= min(len(fits), MAX_BROADCAST_BLOCKS):
+        return _fit_broadcast(_blocks(matrix, 1, prepare), fits)
+    return _fit_spread(_blocks(matrix, n_blocks, prepare), fits)
 
 
 def _blocks(matrix: Matrix, n_blocks: int, prepare: Callable[[SparseRows], Any] | None) -> RDD:

@@ -21,6 +21,7 @@ from wardlens.operators.matrix import Matrix
 
 DEFAULT_BINS = 64
 REMEMBERED_CHOICES = 8
+REMEMBERED_ENTRIES = 8_000_000
 # Gains and weights that differ by no more than this count as equal.
 TIE = 1e-12
 
@@ -117,7 +118,8 @@ class Postings:
     def entries(self, choice: Choice) -> tuple[np.ndarray, np.ndarray]:
         """For each entry filed under one of the chosen tests, its row and that test's position."""
         if choice not in self._entries:
-            if len(self._entries) >= REMEMBERED_CHOICES:
+            room = min(REMEMBERED_CHOICES, REMEMBERED_ENTRIES // (len(self.rows) + 1))
+            if len(self._entries) >= room:
                 self._entries.clear()
             starts, stops = self.starts[choice.tests], self.starts[choice.tests + 1]
             slots = np.repeat(np.arange(len(starts)), stops - starts)
