@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
-from wardlens.llm.kneser_ney import ALPHABET_SIZE, character_grams, cross_entropies, estimate
+from wardlens.llm.kneser_ney import (
+    ALPHABET_SIZE,
+    add_counts,
+    character_grams,
+    cross_entropies,
+    estimate,
+)
 from wardlens.llm.language_id import fit_language_identifier, identify_languages
 from wardlens.llm.queries import document_languages, held_out
 from wardlens.storage import load_table, store_table
@@ -48,7 +54,7 @@ def identifier(spark):
 def test_cross_entropy_equals_the_textbook_recursion():
     training = [prose(seed, 12) for seed in range(4)]
     counts = Counter(gram for text in training for gram in trigrams(text))
-    model = estimate(pa.array(training, pa.binary()), 3, 10_000)
+    model = estimate(*add_counts(pa.array(training, pa.binary()), np.zeros((0, 3), "u4"), []))
     texts = [training[0], "Bade, 42 KILO!", "", "qué ñ 日本"]
     bits = cross_entropies([model], character_grams([text.encode() for text in texts], 3))[:, 0]
     expected = [

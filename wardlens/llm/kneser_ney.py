@@ -9,12 +9,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from wardlens.llm.text import HASH_BASE, LETTER, MARK, Texts, bounds_of, slices
+from wardlens.llm.text import HASH_BASE, LETTER, MARK, SLICE_BYTES, Texts, bounds_of, slices
 
 # Every model backs off to the same even spread over about as many letters as Unicode has.
 ALPHABET_SIZE = 1 << 17
 _BOUNDARY = ord(" ")
 
+Counted = tuple[np.ndarray, np.ndarray]
+
 
 class Grams(NamedTuple):
     """The distinct n-grams of some texts as rows, and which of them ends at each character."""
@@ -67,23 +69,24 @@ def character_grams(texts: Sequence[bytes], order: int) -> Grams:
     return Grams(windows[examples], sequence, bounds)
 
 
-def estimate(texts: pa.Array, order: int, max_grams: int) -> CharacterModel | None:
-    """The model of the ``max_grams`` most frequent n-grams in ``texts``; None without letters.
+def add_counts(texts: pa.Array, grams: np.ndarray, counts: np.ndarray) -> Counted:
+    """Counted n-grams, with those of some more texts added."""
+    for rows in slices(texts, 2 * SLICE_BYTES):
+        more = character_grams(texts[rows].to_pylist(), grams.shape[1])
+        grams, counts = _merge(
+            np.vstack([grams, more.distinct]), np.hstack([counts, np.bincount(more.sequence)])
+        )
+    return grams, counts
+
+
+def estimate(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
+    """The model of some counted n-grams, given as rows.
 
     The highest order counts occurrences. Each lower order counts how many different characters
     precede an n-gram, and each order has its own discount, estimated from its rare n-grams.
     """
-    grams, counts = np.zeros((0, order), np.uint32), np.zeros(0)
-    for rows in slices(texts):
-        more = character_grams(texts[rows].to_pylist(), order)
-        grams, counts = _merge(
-            np.vstack([grams, more.distinct]), np.hstack([counts, np.bincount(more.sequence)])
-        )
-    if not len(grams):
-        return None
-    frequent = np.sort(np.argsort(-counts, kind="stable")[:max_grams])
-    orders = [(grams[frequent], counts[frequent])]
-    while len(orders) < order:
+    orders = [_merge(grams, counts)]
+    while len(orders) < grams.shape[1]:
         longer = orders[-1][0]
         orders.append(_merge(longer[:, 1:], np.ones(len(longer))))
 
@@ -118,7 +121,7 @@ def cross_entropies(models: Sequence[CharacterModel], grams: Grams) -> np.ndarra
     return bits
 
 
-def _merge(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merge(grams: np.ndarray, counts: np.ndarray) -> Counted:
     """Distinct n-grams in the order of their hashes, with their summed counts."""
     _, examples, number = np.unique(_hashes(grams.T), return_index=True, return_inverse=True)
     return grams[examples], np.bincount(number, counts)

@@ -1,37 +1,42 @@
 """Language identification by one Kneser-Ney character model per language.
 
-A text gets the language whose model needs the fewest bits per character. Documents kept out of the
-fit calibrate how sure that choice is, and how many bits are too many for the language at all.
+A text gets the language whose model needs the fewest bits per character. N-grams are counted over
+the whole corpus, but for a few documents that calibrate how sure the choice is, and how many bits
+are too many for the language at all.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
-
-from wardlens.llm.frames import labelled_sample, utf8
-from wardlens.llm.kneser_ney import CharacterModel, character_grams, cross_entropies, estimate
-from wardlens.llm.text import SLICE_BYTES, slices
-from wardlens.session import ship_package
-from wardlens.storage import materialize
+from pyspark.sql.pandas.types import from_arrow_type
+
+from wardlens.llm.frames import spill, utf8
+from wardlens.llm.kneser_ney import (
+    CharacterModel,
+    add_counts,
+    character_grams,
+    cross_entropies,
+    estimate,
+)
+from wardlens.llm.text import SLICE_BYTES, from_binary, slices, to_binary
+from wardlens.session import concurrently, ship_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-CALIBRATION_EVERY = 8
+MAX_CALIBRATION_SHARE = 1 / 8
+GRAMS_PER_TASK = 1_000_000
 # Cross-entropies scatter less as texts grow longer, up to about this many characters.
 STEADY_LENGTH = 200
 
-MODELS = pa.schema(
-    {"label": pa.string()}
-    | dict(zip(CharacterModel._fields, map(pa.list_, 2 * [pa.int64(), pa.float64()])))
-)
 MEASUREMENT = pa.struct({"length": pa.int64(), "bits": pa.list_(pa.float64())})
 VERDICT = pa.struct(
     {
@@ -102,47 +107,42 @@ class LanguageIdentifier:
 def fit_language_identifier(
     docs: DataFrame,
     order: int = 4,
-    max_documents: int = 4000,
-    max_bytes: int = 8_000_000,
-    max_grams: int = 100_000,
+    max_grams: int = 250_000,
+    calibration_documents: int = 500,
     rejection_rate: float = 0.01,
 ) -> LanguageIdentifier:
-    """Learn each non-null ``lang`` from at most ``max_documents`` and ``max_bytes`` of its texts.
+    """Learn each non-null ``lang`` from the whole ``text`` of all its rows.
 
-    Languages are fitted side by side in tasks, and each keeps its ``max_grams`` most frequent
-    n-grams. Every eighth document is set aside to calibrate scores and to reject about
-    ``rejection_rate`` of genuine texts; with too few for that, none is rejected. A language whose
-    texts have no letters is not learned, and more than ``MAX_LANGUAGES`` raise ``ValueError``.
+    A model is sent to every executor, so it keeps at most its ``max_grams`` most frequent n-grams.
+    About ``calibration_documents`` per language, but no more than an eighth, are set aside to
+    calibrate scores and to reject ``rejection_rate`` of genuine texts; with too few for that, none
+    is rejected. A language whose texts have no letters is not learned, and more than
+    ``MAX_LANGUAGES`` raise ``ValueError``.
     """
     if order < 1 or not 0 < rejection_rate < 1:
         raise ValueError("the order must be positive, and the rejection rate between 0 and 1")
     ship_package(docs.sparkSession)
-
-    def fit(rows: pa.Table) -> pa.Table:
-        model = estimate(rows["text"].combine_chunks(), order, max_grams)
-        if model is None:
-            return MODELS.empty_table()
-        return pa.table([rows["label"][:1], *([array] for array in model)], schema=MODELS)
-
-    labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    number = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    sample = labelled_sample(docs, labels, max_documents, max_bytes)
-    sample = materialize(sample.withColumn("set_aside", number % CALIBRATION_EVERY == 0))
-    by_language = sample.where("NOT set_aside").groupBy("label")
-    fitted = by_language.applyInArrow(fit, from_arrow_schema(MODELS))
-    table = fitted.limit(MAX_LANGUAGES + 1).toArrow().sort_by("label")
-    if len(table) > MAX_LANGUAGES:
+    labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
+    sizes = spill(labelled.groupBy("lang").agg(F.count("*").alias("size")))
+    names = sorted(row.lang for row in sizes.take(MAX_LANGUAGES + 1))
+    if len(names) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    languages = tuple(table["label"].to_pylist())
-    models = map(CharacterModel, *(table[name].to_numpy() for name in CharacterModel._fields))
-    identifier = LanguageIdentifier(order, languages, tuple(models), np.full(len(table), np.nan))
+    # Drawing by text keeps all copies of a document on the same side.
+    drawn = labelled.withColumn("draw", F.xxhash64("text")).join(F.broadcast(sizes), "lang")
+    quota = F.least(F.floor(F.col("size") * MAX_CALIBRATION_SHARE), F.lit(calibration_documents))
+    set_aside = F.pmod("draw", "size") < quota
+    counts = _count_grams(drawn.where(~set_aside), order)
+    fitted = concurrently(docs.sparkSession, partial(_estimate_model, counts, max_grams), names)
+    models = {name: model for name, model in zip(names, fitted) if model}
+    languages, unknown = tuple(models), np.full(len(models), np.nan)
+    identifier = LanguageIdentifier(order, languages, tuple(models.values()), unknown)
 
     measured = _column(docs.sparkSession, identifier.measure, MEASUREMENT).alias("measured")
-    trials = sample.where("set_aside").select("doc_id", "label", measured).collect()
+    trials = drawn.where(set_aside).select("draw", "lang", measured).distinct().collect()
     usable = [
-        (row.measured.bits, row.measured.length, languages.index(row.label))
+        (row.measured.bits, row.measured.length, languages.index(row.lang))
         for row in sorted(trials)
-        if row.measured.length and row.label in languages
+        if row.measured.length and row.lang in languages
     ]
     if not usable:
         return identifier
@@ -164,6 +164,41 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def _count_grams(docs: DataFrame, order: int) -> DataFrame:
+    """``lang``, ``gram`` and ``count``. Tasks add up their own texts before the shuffle."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies, nothing = {}, (np.zeros((0, order), np.uint32), np.zeros(0))
+
+        def hand_over() -> Iterator[pa.RecordBatch]:
+            while tallies:
+                lang, (grams, counts) = tallies.popitem()
+                columns = [pa.repeat(lang, len(grams)), to_binary(grams), counts.astype(np.int64)]
+                yield pa.record_batch(columns, ["lang", "gram", "count"])
+
+        for batch in batches:
+            for lang in batch["lang"].unique().to_pylist():
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                tallies[lang] = add_counts(texts, *tallies.get(lang, nothing))
+            if sum(len(counts) for _, counts in tallies.values()) > GRAMS_PER_TASK:
+                yield from hand_over()
+        yield from hand_over()
+
+    texts = docs.select("lang", utf8().alias("text"))
+    by_task = texts.mapInArrow(count, "lang STRING, gram BINARY, count BIGINT")
+    return spill(by_task.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+
+
+def _estimate_model(counts: DataFrame, max_grams: int, lang: str) -> CharacterModel | None:
+    """One language's model, for which only the n-grams that it keeps are collected."""
+    own = counts.where(F.col("lang") == lang).select("gram", "count")
+    kept = own.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
+    if not len(kept):
+        return None
+    grams, _ = from_binary(kept["gram"], np.uint32)
+    return estimate(grams.reshape(len(kept), -1), kept["count"].to_numpy())
+
+
 def _column(spark: SparkSession, method: Callable, result: pa.StructType) -> Column:
     """Apply a method of an identifier to ``text``; the identifier is broadcast along with it."""
     ship_package(spark)
