@@ -45,6 +45,8 @@ def test_pages_survive_a_round_trip_and_copies_pass_the_audit(spark, tmp_path):
     assert rows_of(warc.index_warc(spark, folder)) == rows_of(index.drop("page_id"))
     with gzip.open(f"{folder}/{index.first().file}") as file:
         assert file.readline() == b"WARC/1.1\r\n"
+    with pytest.raises(FileExistsError):
+        warc.write_warc(pages(spark, []), folder, DATE)
     copy = str(shutil.copytree(folder, tmp_path / "copy"))
     assert audit_replicas(index, {"a": folder, "b": copy}).count() == 0
 

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlens.llm.frames import spill, utf8
 from wardlens.session import ship_package
-from wardlens.storage import uri
+from wardlens.storage import data_files, uri
 
 SEGMENT_BITS = 25
 TASK_BYTES = 1 << 30
@@ -90,6 +90,8 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 1 <<
     location = uri(pages.sparkSession, folder)
     file_system, path = FileSystem.from_uri(location)
     file_system.create_dir(path)
+    if data_files(pages.sparkSession, folder):
+        raise FileExistsError(f"{folder} already holds files")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         task = TaskContext.get()
