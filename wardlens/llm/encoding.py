@@ -6,17 +6,18 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cache, cached_property
-from itertools import chain, repeat
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from wardlens.llm.frames import prepare_for_texts
 from wardlens.llm.text import bounds_of, from_binary, positions, slices, to_binary
-from wardlens.session import ship_package
 from wardlens.storage import read_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -29,7 +30,7 @@ def share_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Bro
     """Send a tokenizer file to the executors; by default the one in ``$TOKENIZER_DIR``."""
     if tokenizer_path is None:
         tokenizer_path = f"file:{Path(os.environ['TOKENIZER_DIR'], DEFAULT_TOKENIZER).resolve()}"
-    ship_package(spark)
+    prepare_for_texts(spark)
     return spark.sparkContext.broadcast(Encoder(read_bytes(spark, tokenizer_path).decode()))
 
 
@@ -58,41 +59,44 @@ class Encoder:
         """The ids of each text, given as UTF-8 bytes."""
         for rows in slices(texts, ENCODED_BYTES):
             words, bounds = self._look_up(texts[rows])
-            lengths = self._lengths[words]
-            ids = self._ids[positions(self._starts[words], lengths)]
-            yield from np.split(ids, bounds_of(lengths)[bounds[1:-1]])
+            for first, end in pairwise(bounds):
+                own = words[first:end]
+                yield self._ids[positions(self._starts[own], self._lengths[own])]
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number among the remembered ones, and the bounds of each text's words."""
-        if len(self._numbers) > REMEMBERED_WORDS or len(self._ids) > 16 * REMEMBERED_WORDS:
+        if len(self._words) > REMEMBERED_WORDS or len(self._ids) > 8 * REMEMBERED_WORDS:
             self._forget()
         data, bounds = from_binary(texts, np.uint8)
         is_cut = _word_ends(data) if self.by_word else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.int32, len(distinct))
+        # Looking up all known words among this slice's takes far less memory than a standing index.
+        places = pc.index_in(self._words, words.dictionary)
+        numbers = np.full(len(words.dictionary), -1, np.int32)
+        numbers[places.drop_null()] = pc.indices_nonzero(places.is_valid())
         unknown = numbers < 0
-        numbers[unknown] = self._remember(distinct[unknown])
+        numbers[unknown] = self._remember(words.dictionary.filter(unknown))
         return numbers[words.indices.to_numpy()], np.searchsorted(cuts, bounds)
 
-    def _remember(self, words: np.ndarray) -> range:
-        numbers = range(len(self._numbers), len(self._numbers) + len(words))
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        numbers = len(self._words) + np.arange(len(words))
         ids, lengths = [self._ids], [self._lengths]
         for first in range(0, len(words), WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + WORDS_PER_CALL]]
+            some = words.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            some = [word.decode(errors="replace") for word in some]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             found = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
             lengths.append(np.fromiter(map(len, found), np.int32))
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
         self._starts = bounds_of(self._lengths)
-        self._numbers.update(zip(words, numbers))
+        self._words = pa.concat_arrays([self._words, words])
         return numbers
 
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
+        self._words = pa.array([], pa.binary())
         self._ids = np.zeros(0, "<u4")
         self._lengths = np.zeros(0, np.int32)
         self._starts = bounds_of(self._lengths)

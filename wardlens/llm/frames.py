@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup_join
+from wardlens.session import ship_package
 from wardlens.storage import materialize, new_folder, store_table
 
 SALTS = 1024
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship this package, and send texts to Python in small batches unless the session has a size.
+
+    A batch is held several times over outside the executor's heap, and Spark's default is 64 MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
 
 
 def utf8(text: str | Column = "text") -> Column:

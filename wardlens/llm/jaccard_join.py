@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import links
 from wardlens.llm.chosen_path import ChosenPath, candidate_edges, sketches_of
-from wardlens.llm.frames import drop_surplus, spill, utf8
+from wardlens.llm.frames import drop_surplus, prepare_for_texts, spill, utf8
 from wardlens.llm.set_links import verified_links
 from wardlens.llm.text import (
     HASH_BASE,
@@ -32,7 +32,6 @@ from wardlens.llm.text import (
     to_binary,
 )
 from wardlens.operators.joins import lookup_join
-from wardlens.session import ship_package
 
 
 def similarity_classes(
@@ -52,7 +51,7 @@ def similarity_classes(
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), utf8().alias("text"))
     signatures = texts.mapInArrow(
         partial(_signatures, shingle_words, search),

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardlens.llm.frames import spill, utf8
+from wardlens.llm.frames import prepare_for_texts, spill, utf8
 from wardlens.llm.kneser_ney import (
     CharacterModel,
     add_counts,
@@ -28,7 +28,7 @@ from wardlens.llm.kneser_ney import (
     estimate,
 )
 from wardlens.llm.text import SLICE_BYTES, from_binary, slices, to_binary
-from wardlens.session import concurrently, ship_package
+from wardlens.session import concurrently
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -121,7 +121,7 @@ def fit_language_identifier(
     """
     if order < 1 or not 0 < rejection_rate < 1:
         raise ValueError("the order must be positive, and the rejection rate between 0 and 1")
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     sizes = spill(labelled.groupBy("lang").agg(F.count("*").alias("size")))
     names = sorted(row.lang for row in sizes.take(MAX_LANGUAGES + 1))
@@ -201,7 +201,7 @@ def _estimate_model(counts: DataFrame, max_grams: int, lang: str) -> CharacterMo
 
 def _column(spark: SparkSession, method: Callable, result: pa.StructType) -> Column:
     """Apply a method of an identifier to ``text``; the identifier is broadcast along with it."""
-    ship_package(spark)
+    prepare_for_texts(spark)
     shared = spark.sparkContext.broadcast(method)
 
     def apply(texts: pa.Array) -> pa.Array:

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlens.llm.crf import ChainCRF, Posterior, fit_crf
-from wardlens.llm.frames import labelled_sample, utf8
+from wardlens.llm.frames import labelled_sample, prepare_for_texts, utf8
 from wardlens.llm.text import DIGIT, HASH_BASE, Texts, Words, bounds_of, owners, slices
 from wardlens.llm.word_labels import label_words, originality
-from wardlens.session import ship_package
 
 FEATURE_BITS = 21
 PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
@@ -40,7 +39,7 @@ class ToxicityModel:
 
     def column(self, spark: SparkSession, text: str = "text") -> Column:
         """A struct of each text's ``score`` and ``spans``."""
-        ship_package(spark)
+        prepare_for_texts(spark)
         shared = spark.sparkContext.broadcast(self)
 
         def assess(texts: pa.Array) -> pa.Array:
