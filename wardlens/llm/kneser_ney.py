@@ -9,10 +9,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from wardlens.llm.text import HASH_BASE, LETTER, MARK, SLICE_BYTES, Texts, bounds_of, slices
+from wardlens.llm.text import HASH_BASE, LETTER, MARK, Texts, bounds_of, slices
 
 # Every model backs off to the same even spread over about as many letters as Unicode has.
 ALPHABET_SIZE = 1 << 17
+# Each distinct n-gram of so much text is looked up only once.
+GRAM_SLICE_BYTES = 2 << 20
 _BOUNDARY = ord(" ")
 
 Counted = tuple[np.ndarray, np.ndarray]
@@ -71,7 +73,7 @@ def character_grams(texts: Sequence[bytes], order: int) -> Grams:
 
 def add_counts(texts: pa.Array, grams: np.ndarray, counts: np.ndarray) -> Counted:
     """Counted n-grams, with those of some more texts added."""
-    for rows in slices(texts, 2 * SLICE_BYTES):
+    for rows in slices(texts, GRAM_SLICE_BYTES):
         more = character_grams(texts[rows].to_pylist(), grams.shape[1])
         grams, counts = _merge(
             np.vstack([grams, more.distinct]), np.hstack([counts, np.bincount(more.sequence)])

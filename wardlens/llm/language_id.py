@@ -21,13 +21,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlens.llm.frames import prepare_for_texts, spill, utf8
 from wardlens.llm.kneser_ney import (
+    GRAM_SLICE_BYTES,
     CharacterModel,
     add_counts,
     character_grams,
     cross_entropies,
     estimate,
 )
-from wardlens.llm.text import SLICE_BYTES, from_binary, slices, to_binary
+from wardlens.llm.text import from_binary, slices, to_binary
 from wardlens.session import concurrently
 
 UNDETERMINED = "und"
@@ -205,7 +206,7 @@ def _column(spark: SparkSession, method: Callable, result: pa.StructType) -> Col
     shared = spark.sparkContext.broadcast(method)
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [shared.value(texts[rows].to_pylist()) for rows in slices(texts, 2 * SLICE_BYTES)]
+        parts = [shared.value(texts[rows].to_pylist()) for rows in slices(texts, GRAM_SLICE_BYTES)]
         return pa.chunked_array(parts, result).combine_chunks()
 
     return F.arrow_udf(apply, from_arrow_type(result))(utf8())

@@ -24,7 +24,7 @@ from wardlens.llm.frames import utf8
 
 ID_BYTES = 4
 SEQUENCE_NUMBER_BITS = 32
-TOKENS_PER_BATCH = 1 << 20
+TOKENS_PER_BATCH = 1 << 18
 PIECES = pa.schema(
     dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"), pa.int64())
     | {"token_ids": pa.binary()}

@@ -1,6 +1,6 @@
 """Array views of a batch of texts, for use inside tasks.
 
-Texts are handled a megabyte at a time and never cut, so a task's memory follows its longest text.
+Texts are handled a few at a time and never cut, so a task's memory follows its longest text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 SPACE, SYMBOL, DIGIT, MARK, LETTER = range(5)
 
