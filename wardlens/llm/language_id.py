@@ -39,7 +39,7 @@ GRAMS_PER_TASK = 1_000_000
 STEADY_LENGTH = 200
 
 MEASUREMENT = pa.struct({"length": pa.int64(), "bits": pa.list_(pa.float64())})
-VERDICT = pa.struct(
+PREDICTION = pa.struct(
     {
         "lang_pred": pa.string(),
         "score": pa.float64(),
@@ -71,7 +71,7 @@ class LanguageIdentifier:
 
     def identify(self, texts: Sequence[bytes]) -> pa.StructArray:
         if not self.models:
-            return pa.array([(UNDETERMINED, 0.0, None, True)] * len(texts), VERDICT)
+            return pa.array([(UNDETERMINED, 0.0, None, True)] * len(texts), PREDICTION)
         grams = character_grams(texts, self.order)
         bits, lengths = cross_entropies(self.models, grams), np.diff(grams.bounds)
         best, fewest, blank = bits.argmin(axis=1), bits.min(axis=1), lengths == 0
@@ -82,7 +82,7 @@ class LanguageIdentifier:
             pa.array(fewest, mask=blank),
             blank | (_excess(fewest, lengths, self.usual_bits[best]) > self.tolerance),
         )
-        return pa.StructArray.from_arrays(fields, type=VERDICT)
+        return pa.StructArray.from_arrays(fields, type=PREDICTION)
 
     def calibrated(
         self, bits: np.ndarray, lengths: np.ndarray, truth: np.ndarray, rejection_rate: float
@@ -161,8 +161,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     no language was learned. Only the text matters, so repeated rows get equal results. An empty
     table gives an empty result.
     """
-    verdict = _column(docs.sparkSession, identifier.identify, VERDICT)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    found = _column(docs.sparkSession, identifier.identify, PREDICTION)
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def _count_grams(docs: DataFrame, order: int) -> DataFrame:
