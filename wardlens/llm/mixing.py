@@ -89,41 +89,64 @@ def plan_mixture(
     tokens is not drawn. Rows that share source and id, null included, are one document whose
     sizes add up. An empty table gives an empty plan. All draws are hashes of source, id and seed.
     """
+    draws = _draws(docs, mixture, tokens)
+    derived = {"source": F.col("origin.source"), "progress": F.expr("block_start / budget")}
+    return draws.withColumns(derived).select(
+        *("doc_id", "source", "tokens", "epoch", "block", "tokens_before"),
+        *("weight", "budget", "exponent", "progress"),
+    )
+
+
+def mix_documents(
+    docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None
+) -> DataFrame:
+    """The rows of ``docs``, each as many times as ``plan_mixture`` draws its document.
+
+    A row can tell that from its source's last draw alone, so no text has to meet the plan.
+    """
+    seed = mixture.seed
+    turn = F.struct("epoch", _block_turn(seed).alias("block"), _document_turn(seed).alias("own"))
+    draws = _draws(docs, mixture, tokens)
+    last_draws = draws.groupBy("origin", "blocks").agg(F.max(turn).alias("last"))
+    rows = docs.select("doc_id", F.struct("source").alias("origin"), F.struct("*").alias("row"))
+    times = F.col("epoch") + (turn <= F.col("last")).cast("int")
+    return (
+        lookup_join(rows, last_draws, ["origin"])
+        .withColumns({"epoch": F.col("last.epoch"), "block": _block(seed)})
+        .withColumn("draw", F.explode(F.array_repeat(F.lit(0), times)))
+        .select("row.*")
+    )
+
+
+def _draws(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
     size = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
+    # As a struct, a null source matches itself in joins.
     units = materialize(
         docs.select("doc_id", F.struct("source").alias("origin"), size.alias("tokens"))
         .groupBy("origin", "doc_id")
         .agg(F.sum("tokens").alias("tokens"))
     )
     sources = _source_budgets(units, mixture)
-    dealt = F.pmod(F.xxhash64(F.lit(mixture.seed), "doc_id"), F.col("blocks"))
-    units = lookup_join(units, sources, ["origin"]).withColumn("block", dealt)
-
-    in_block = Window.partitionBy("origin", "block", "epoch").orderBy(
-        F.xxhash64(F.lit(mixture.seed), "epoch", "doc_id"), "doc_id"
-    )
+    units = lookup_join(units, sources, ["origin"]).withColumn("block", _block(mixture.seed))
+    in_block = Window.partitionBy("origin", "block", "epoch").orderBy(_document_turn(mixture.seed))
     before = F.col("block_start") + F.sum("tokens").over(in_block) - F.col("tokens")
     return (
         units.join(_block_visits(units, mixture.seed), ["origin", "block"])
         .withColumn("tokens_before", before)
         .where("tokens_before + tokens / 2 <= budget")
-        .withColumns({"source": F.col("origin.source"), "progress": F.expr("block_start / budget")})
-        .select(
-            *("doc_id", "source", "tokens", "epoch", "block", "tokens_before"),
-            *("weight", "budget", "exponent", "progress"),
-        )
     )
 
 
-def mix_documents(
-    docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None
-) -> DataFrame:
-    """The rows of ``docs``, each as many times as ``plan_mixture`` draws its document."""
-    # Sources are hashed so that the keys have a fixed width, which a row count then bounds.
-    key = F.struct("doc_id", F.xxhash64("source").alias("source")).alias("key")
-    draws = plan_mixture(docs, mixture, tokens).groupBy(key).agg(F.count("*").alias("draws"))
-    drawn = lookup_join(docs.select(key, F.struct("*").alias("row")), draws, ["key"])
-    return drawn.withColumn("draw", F.expr("explode(sequence(1, draws))")).select("row.*")
+def _block(seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("blocks"))
+
+
+def _block_turn(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "origin", "epoch", "block")
+
+
+def _document_turn(seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id")
 
 
 def _source_budgets(units: DataFrame, mixture: Mixture) -> DataFrame:
@@ -155,11 +178,9 @@ def _block_visits(units: DataFrame, seed: int) -> DataFrame:
         .agg(F.sum("tokens").alias("size"), *(F.max(c).alias(c) for c in ("available", "budget")))
         .withColumn("epoch", F.expr("explode(sequence(0, int((budget - 1) div available)))"))
     )
-    permutation = F.xxhash64(F.lit(seed), "origin", "epoch", "block")
+    epoch, sums = ["origin", "epoch"], {"before": "size"}
     return (
-        with_sums_before(
-            visits, ["origin", "epoch"], permutation, PERMUTATION_RANGE_BITS, {"before": "size"}
-        )
+        with_sums_before(visits, epoch, _block_turn(seed), PERMUTATION_RANGE_BITS, sums)
         .withColumn("block_start", F.expr("epoch * available + before"))
         .where("block_start <= budget")
         .select("origin", "block", "epoch", "block_start")
