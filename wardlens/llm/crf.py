@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_LOG_ODDS = 30.0
+TOKENS_AT_ONCE = 1 << 17
 # How a weight's step changes when its gradient turns around, is zero, or keeps its direction.
 STEP_FACTORS = np.array([0.5, 1.0, 1.2], np.float32)
 
@@ -35,10 +37,17 @@ class ChainCRF:
     bias: float
     transition: float
 
-    def posterior(self, features: np.ndarray, bounds: np.ndarray) -> Posterior:
-        """Marginals for tokens whose feature numbers are the columns of ``features``."""
-        scores = self.weights[features].sum(axis=0, dtype=np.float64) + self.bias
-        return forward_backward(scores, self.transition, bounds)
+    def posterior(
+        self, features: np.ndarray, bounds: np.ndarray, tokens: np.ndarray | slice = slice(None)
+    ) -> Posterior:
+        """Marginals for tokens whose feature numbers are the columns ``tokens`` of ``features``."""
+        scores = sum((self.weights[row] for row in features), np.float64(self.bias))[tokens]
+        marginals = np.empty((len(Posterior._fields), len(scores)))
+        firsts = np.flatnonzero(np.diff(bounds[:-1] // TOKENS_AT_ONCE, prepend=-1))
+        for first, end in pairwise([*firsts, len(bounds) - 1]):
+            some, own = slice(bounds[first], bounds[end]), bounds[first : end + 1] - bounds[first]
+            marginals[:, some] = forward_backward(scores[some], self.transition, own)
+        return Posterior(*marginals)
 
 
 def fit_crf(
@@ -58,22 +67,28 @@ def fit_crf(
     parameters[-2] = math.log((tags.sum() + 1e-6) / (len(tags) - tags.sum() + 1))
     follows = _follows(bounds)
     continued = np.count_nonzero(tags[1:] & tags[:-1] & follows[1:])
-    sizes, previous = np.full_like(parameters, 0.2), np.zeros_like(parameters)
-    for _ in range(steps if tags.any() else 0):
-        scores = parameters[features].sum(axis=0, dtype=np.float64) + parameters[-2]
-        posterior = forward_backward(scores[tokens], float(parameters[-1]), bounds)
+    sizes, previous = np.full_like(parameters, 0.2), np.zeros(len(parameters), np.int8)
+
+    def model() -> ChainCRF:
+        return ChainCRF(parameters[:-2], float(parameters[-2]), float(parameters[-1]))
+
+    def gradient() -> np.ndarray:
+        posterior = model().posterior(features, bounds, tokens)
         excess = np.bincount(tokens, posterior.inside - tags, features.shape[1])
-        gradient = l2 * parameters
+        slopes = l2 * parameters
         for row in features:
-            np.add.at(gradient, row, excess.astype(np.float32))
-        gradient[-2] = excess.sum()
-        gradient[-1] += posterior.continued.sum() - continued
-        direction = np.sign(gradient)
+            np.add.at(slopes, row, excess.astype(np.float32))
+        slopes[-2] = excess.sum()
+        slopes[-1] += posterior.continued.sum() - continued
+        return slopes
+
+    for _ in range(steps if tags.any() else 0):
+        direction = np.sign(gradient()).astype(np.int8)
         agreement = direction * previous
-        sizes = np.minimum(sizes * STEP_FACTORS[agreement.astype(int) + 1], 1)
+        sizes = np.minimum(sizes * STEP_FACTORS[agreement + 1], 1)
         previous = np.where(agreement < 0, 0, direction)
         parameters -= sizes * previous
-    return ChainCRF(parameters[:-2], float(parameters[-2]), float(parameters[-1]))
+    return model()
 
 
 def forward_backward(scores: np.ndarray, transition: float, bounds: np.ndarray) -> Posterior:

@@ -81,7 +81,7 @@ def fit_toxicity(
     else:
         tags = _marked_words(spans, sample["doc_id"].to_pylist(), words)
     tagger = fit_crf(features, tokens, tags, words.bounds, 1 << FEATURE_BITS)
-    aggregates = _aggregates(tagger.posterior(features[:, tokens], words.bounds), words.bounds)
+    aggregates = _aggregates(tagger.posterior(features, words.bounds, tokens), words.bounds)
     # Both labels are sampled up to the same bound, so weights restore their true proportions.
     weights = sample["population"].to_numpy() / np.bincount(label)[label]
     weights *= originality(tokens, words.bounds)
@@ -128,17 +128,20 @@ def _features(characters: Texts, words: Words) -> np.ndarray:
 
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
     """The features of distinct words, each token's word, and its place within its own text."""
-    parts = []
+    parts, n_forms = [], 0
     for rows in [*slices(texts), slice(0)]:
         characters = Texts(texts[rows].to_pylist())
-        words = characters.words(DIGIT)
-        origins = characters.bounds[owners(words.bounds)]
-        forms = characters.hashes(words.starts, words.ends)
-        places = (words.starts - origins, words.ends - origins, np.diff(words.bounds))
-        parts.append((_features(characters, words), forms, *places))
-    features, forms, starts, ends, counts = map(np.hstack, zip(*parts))
-    _, examples, tokens = np.unique(forms, return_index=True, return_inverse=True)
-    return features.take(examples, axis=1), tokens, Words(starts, ends, bounds_of(counts))
+        starts, ends, bounds = characters.words(DIGIT)
+        origins = characters.bounds[owners(bounds)]
+        forms, examples, tokens, _ = np.unique_all(characters.hashes(starts, ends))
+        features = _features(characters, Words(starts[examples], ends[examples], bounds))
+        places = (np.int32(starts - origins), np.int32(ends - origins), np.diff(bounds))
+        parts.append((features, forms, tokens + n_forms, *places))
+        n_forms += len(forms)
+    features, forms, tokens, starts, ends, counts = map(np.hstack, zip(*parts))
+    parts.clear()
+    _, examples, merged, _ = np.unique_all(forms)
+    return features.take(examples, axis=1), merged[tokens], Words(starts, ends, bounds_of(counts))
 
 
 def _marked_words(spans: DataFrame, doc_ids: list[int], words: Words) -> np.ndarray:

@@ -7,7 +7,7 @@ frequent in positive documents than chance allows among so many features.
 from __future__ import annotations
 
 import math
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 
@@ -35,11 +35,12 @@ def label_words(
     exposure = by_word.sum(axis=1, keepdims=True)
     if not exposure.all():
         return np.zeros(len(tokens), bool)
-    by_feature = np.array(
-        [np.bincount(features.ravel(), np.tile(n, len(features))) for n in by_word]
-    )
+    by_feature = np.zeros((2, features.max() + 1), np.float32)
+    for row, (totals, counts) in product(features, zip(by_feature, np.float32(by_word))):
+        np.add.at(totals, row, counts)
     least = math.log(np.count_nonzero(by_feature.sum(axis=0) > WORDS_PER_DOCUMENT) + 2)
-    promising = _evidence(by_feature, exposure) >= least
+    promising = by_feature[1] > 0
+    promising[promising] = _evidence(by_feature[:, promising], exposure) >= least
     kinds, words = np.nonzero(promising[features])
     cues = features[kinds, words]
     covered = np.zeros(n_words, bool)
@@ -59,8 +60,9 @@ def label_words(
 def originality(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per document, one over how often its typical run of three words occurs in all of them."""
     base = tokens.max(initial=0) + 1
-    runs = np.unique_inverse((tokens * base + np.roll(tokens, 1)) * base + np.roll(tokens, 2))
-    counts = np.bincount(runs.inverse_indices)[runs.inverse_indices]
+    runs = (tokens * base + np.roll(tokens, 1)) * base + np.roll(tokens, 2)
+    distinct, totals = np.unique_counts(runs)
+    counts = totals[np.searchsorted(distinct, runs)]
     return np.array([1 / np.median(counts[a:b]) if b > a else 1.0 for a, b in pairwise(bounds)])
 
 
