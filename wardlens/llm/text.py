@@ -66,14 +66,15 @@ class Texts:
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of ``texts`` that hold about ``limit`` bytes each.
 
-    Arrow's allocator keeps freed memory, which a worker would then hold while it lies idle, so this
-    is given back after each range.
+    Allocators keep freed memory, which a worker would then hold while it lies idle, so both
+    Arrow's and the system's are asked to give it back.
     """
     marks = bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // limit
     firsts = np.flatnonzero(np.diff(marks, prepend=-1)).tolist()
     for first, end in pairwise([*firsts, len(texts)]):
         yield slice(first, end)
         pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
