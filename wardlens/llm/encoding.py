@@ -21,8 +21,8 @@ from wardlens.llm.text import bounds_of, from_binary, positions, slices, to_bina
 from wardlens.storage import read_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 500_000
-ENCODED_BYTES = 1 << 20
+REMEMBERED_WORDS = 750_000
+ENCODED_BYTES = 2 << 20
 WORDS_PER_CALL = 4096
 
 
