@@ -1,3 +1,4 @@
+import json
 import math
 from collections import Counter
 from pathlib import Path
@@ -34,14 +35,42 @@ def test_encoding_by_words_equals_encoding_whole_texts(named_encoder, texts):
     assert encoder.lengths(column).tolist() == list(map(len, expected))
 
 
-def test_forgetting_words_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 20)
+@pytest.mark.parametrize("limit", ["REMEMBERED_WORDS", "REMEMBERED_IDS"])
+def test_forgetting_words_changes_no_ids(monkeypatch, limit):
+    monkeypatch.setattr(encoding, limit, 20)
     monkeypatch.setattr(encoding, "ENCODED_BYTES", 100)
     texts = [prose(seed, 50) for seed in range(10)]
     found = encoding.Encoder(Path(tokenizer_path()).read_text()).ids(pa.array(texts, pa.binary()))
     assert [ids.tolist() for ids in found] == list(map(plain_ids, texts))
 
 
+def test_a_common_word_is_encoded_once_however_many_rare_ones_pass(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 20)
+    encoder, encoded = encoding.Encoder(Path(tokenizer_path()).read_text()), Counter()
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: encoded.update(words) or encode(words))
+    for number in range(200):
+        encoder.lengths(pa.array([f"first{number} common last{number}"], pa.binary()))
+    assert encoded[" common"] == 1 and len(encoder._words) <= 22
+
+
+def test_broken_utf8_is_encoded_as_replacement_characters():
+    # Made up for the test: stray and cut-off byte sequences between ordinary words.
+    texts = [b"one \xff two\xe6\x97 three", b"\xf0\x9f, four.\x80\nfive"]
+    found = encoding.Encoder(Path(tokenizer_path()).read_text()).ids(pa.array(texts))
+    expected = [plain_ids(text.decode(errors="replace")) for text in texts]
+    assert [ids.tolist() for ids in found] == expected
+
+
+def test_a_vocabulary_that_lacks_a_byte_is_given_whole_texts():
+    definition = json.loads(Path(tokenizer_path()).read_text())
+    assert encoding.Encoder(json.dumps(definition)).by_word
+    definition["model"] |= {"vocab": {"a": 0, "b": 1}, "merges": []}
+    encoder = encoding.Encoder(json.dumps(definition | {"added_tokens": []}))
+    found = encoder.ids(pa.array([b"a xb ab", b"x b"]))
+    assert [ids.tolist() for ids in found] == [[0, 1, 0, 1], [1]]
+
+
 def test_histogram_answers_equal_those_from_all_lengths(spark):
     lengths = sorted(len(plain_ids(text)) for text in TEXTS)
     histogram = length_histogram(documents(spark, [(None, text) for text in TEXTS]))

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker."""
+"""Token ids from a ``tokenizers`` file, with the common words encoded once per worker."""
 
 from __future__ import annotations
 
@@ -15,15 +15,18 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlens.llm.frames import prepare_for_texts
 from wardlens.llm.text import bounds_of, from_binary, positions, slices, to_binary
 from wardlens.storage import read_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 500_000
+REMEMBERED_IDS = 4_000_000
 ENCODED_BYTES = 2 << 20
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 2048
+WORDS_PER_PHRASE = 64
 
 
 def share_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Broadcast[Encoder]:
@@ -38,14 +41,19 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer never merges across the end of a word, and most words repeat. Texts are
-    therefore cut there, and only words not seen before reach the tokenizer. Any other kind of
-    tokenizer is given whole texts.
+    therefore cut there, and only words that are not remembered reach the tokenizer. A full memory
+    gives up its rarer half. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self.by_word = _respects_word_ends(json.loads(definition))
-        self._forget()
+        parsed = json.loads(definition)
+        self.by_word = _respects_word_ends(parsed) and _spells_out_bytes(parsed)
+        self._token_bytes = _token_bytes(parsed) if self.by_word else None
+        self._words = pa.array([], pa.binary())
+        self._ids = np.zeros(0, "<u4")
+        self._lengths, self._uses = np.zeros((2, 0), np.int32)
+        self._starts = bounds_of(self._lengths)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text, given as UTF-8 bytes."""
@@ -65,8 +73,8 @@ class Encoder:
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number among the remembered ones, and the bounds of each text's words."""
-        if len(self._words) > REMEMBERED_WORDS or len(self._ids) > 8 * REMEMBERED_WORDS:
-            self._forget()
+        if len(self._words) > REMEMBERED_WORDS or len(self._ids) > REMEMBERED_IDS:
+            self._forget_rare_words()
         data, bounds = from_binary(texts, np.uint8)
         is_cut = _word_ends(data) if self.by_word else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
@@ -78,6 +86,7 @@ class Encoder:
         numbers[places.drop_null()] = pc.indices_nonzero(places.is_valid())
         unknown = numbers < 0
         numbers[unknown] = self._remember(words.dictionary.filter(unknown))
+        self._uses[numbers] += 1
         return numbers[words.indices.to_numpy()], np.searchsorted(cuts, bounds)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
@@ -85,21 +94,42 @@ class Encoder:
         ids, lengths = [self._ids], [self._lengths]
         for first in range(0, len(words), WORDS_PER_CALL):
             some = words.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            some = [word.decode(errors="replace") for word in some]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            found = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
-            lengths.append(np.fromiter(map(len, found), np.int32))
+            new_ids, new_lengths = self._encode([word.decode(errors="replace") for word in some])
+            ids.append(new_ids)
+            lengths.append(new_lengths)
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
         self._starts = bounds_of(self._lengths)
+        self._uses = np.pad(self._uses, (0, len(words)))
         self._words = pa.concat_arrays([self._words, words])
         return numbers
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = np.zeros(0, "<u4")
-        self._lengths = np.zeros(0, np.int32)
-        self._starts = bounds_of(self._lengths)
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and how many each has.
+
+        The tokenizer spends as long on starting a text as on a word. Words are thus joined into
+        phrases wherever the seam is a word's end, and told apart again by their tokens' sizes.
+        """
+        if not self.by_word:
+            return self._encode_each(words)
+        data, bounds = from_binary(pa.array(words, pa.binary()), np.uint8)
+        joinable = _word_ends(data)[bounds[:-1]]
+        joinable[::WORDS_PER_PHRASE] = False
+        phrases = pairwise([*np.flatnonzero(~joinable), len(words)])
+        ids, _ = self._encode_each(["".join(words[first:end]) for first, end in phrases])
+        return ids, np.int32(np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)))
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int32)
+
+    def _forget_rare_words(self) -> None:
+        """Keep the words met in most slices. Their counts are halved, so that old ones fade."""
+        kept = np.argsort(-self._uses, kind="stable")[: REMEMBERED_WORDS // 2]
+        kept = kept[np.cumsum(self._lengths[kept]) <= REMEMBERED_IDS // 2]
+        self._ids = self._ids[positions(self._starts[kept], self._lengths[kept])]
+        self._words, self._lengths = self._words.take(kept), self._lengths[kept]
+        self._starts, self._uses = bounds_of(self._lengths), self._uses[kept] // 2
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -126,6 +156,27 @@ def _respects_word_ends(definition: dict) -> bool:
     )
 
 
+def _spells_out_bytes(definition: dict) -> bool:
+    """Whether a text's tokens, as the vocabulary writes them, have one character for each byte."""
+    model = definition["model"]
+    return (
+        "merges" in model
+        and not model.get("continuing_subword_prefix")
+        and not model.get("end_of_word_suffix")
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
+        and all(token["content"].isascii() for token in definition.get("added_tokens", ()))
+    )
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """By id: the number of bytes that the token stands for."""
+    added = {token["content"]: token["id"] for token in definition.get("added_tokens", ())}
+    vocabulary = definition["model"]["vocab"] | added
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Mark a space or line feed after other characters, and a stop or comma after a-z."""
     is_end = np.zeros(len(data) + 1, bool)
