@@ -70,6 +70,14 @@ def test_set_search_is_exact_with_a_feature_that_everyone_has(spark):
     assert_same_rows(rows_of(found), brute_force(queries, base, 7))
 
 
+def test_a_base_of_too_few_cells_is_searched_without_clustering(spark, monkeypatch):
+    monkeypatch.delattr(Directions, "fit")
+    queries, base = clustered(30, 1), clustered(120, 2)
+    asking, offering = table(spark, queries).drop("value"), table(spark, base)
+    found = neighbours.nearest_neighbours(asking, offering, 5)
+    assert_same_rows(rows_of(found), brute_force(queries, base, 5))
+
+
 def test_a_tile_is_worked_through_in_buffers(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BUFFER_PAIRS", 300)
     queries, base = clustered(20, 1), clustered(90, 2)

@@ -35,6 +35,8 @@ ROWS_PER_PROBED_CELL = 512
 # Many rows get this many cells per square root of their number, which balances the work of finding
 # a query's cells against that of searching one.
 CELLS_PER_ROOT = 4
+# Fewer cells than this cost more to find than they can save, so such a base is searched whole.
+MIN_CELLS = 4
 # The floor is tightened after a query's closest cell, then after this many, then its square, ...
 PROBE_GROWTH = 16
 SAMPLE_ROWS_PER_CELL = 64
@@ -153,7 +155,7 @@ class _Best:
 class _Index:
     """Base rows with their ``cell``, the size of each cell that has any, and all cells' radii.
 
-    Rows that fit in one cell need no ``space``.
+    Rows that are left in one cell need no ``space``.
     """
 
     rows: DataFrame
@@ -175,7 +177,7 @@ class _Index:
         if n_rows == 0:
             return None
         n_cells = math.ceil(min(n_rows / rows_per_cell, CELLS_PER_ROOT * math.sqrt(n_rows)))
-        if n_cells == 1:
+        if n_cells < MIN_CELLS:
             return cls(_with_home(base, None), kind, {0: n_rows})
         sampled = F.pmod(random_key(["id"]), F.lit(n_rows)) < n_cells * SAMPLE_ROWS_PER_CELL
         space = kind.fit(base.where(sampled), n_cells)
