@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
+from wardlens.llm import gram_tables
 from wardlens.llm.kneser_ney import (
     ALPHABET_SIZE,
     add_counts,
@@ -64,6 +65,37 @@ def test_cross_entropy_equals_the_textbook_recursion():
     assert bits == pytest.approx(expected)
 
 
+def test_a_language_with_a_large_alphabet_keeps_every_n_gram(spark):
+    # Made up for the test: random ideographs, so that nearly every n-gram occurs once.
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x5E00, 300_000)))
+    (model,) = fit_language_identifier(documents(spark, [(0, text, "zz")], "lang STRING")).models
+    whole = estimate(*add_counts(pa.array([text], pa.binary()), np.zeros((0, 4), "u4"), []))
+    assert len(model.grams) == len(whole.grams)
+    assert all(map(np.array_equal, model, whole))
+
+
+@pytest.mark.parametrize("order", [1, 4])
+def test_models_beyond_the_broadcast_bound_give_the_same_scores(spark, monkeypatch, order):
+    monkeypatch.setattr(gram_tables, "LOOKUP_BYTES", 1500)
+    names = list(LANGUAGES) * 80
+    rows = [(i, prose(i, 5 + i % 50, LANGUAGES[name]), name) for i, name in enumerate(names)]
+    training = documents(spark, [*rows, (900, "1", "ab")], "lang STRING")
+    sent = fit_language_identifier(training, order, rejection_rate=0.2)
+    joined = fit_language_identifier(training, order, broadcast_grams=5, rejection_rate=0.2)
+    assert sent.table is None and joined.table is not None and not joined.models
+    assert joined.languages == sent.languages == tuple(LANGUAGES)
+    assert joined.tolerance == pytest.approx(sent.tolerance) and math.isfinite(sent.tolerance)
+
+    texts = [prose(5000 + i, 30, LANGUAGES[name]) for i, name in enumerate(names[:60])]
+    texts += [*ODD_TEXTS, "qué ñ 日本", prose(0, 2000, "ba de str ung да")]
+    for rows in ([*enumerate(texts), (None, "да"), (None, "да")], [(0, "日本")], [(0, None)], []):
+        docs = documents(spark, rows)
+        expected, found = (rows_of(identify_languages(docs, model)) for model in (sent, joined))
+        assert [(*row[:2], row[4]) for row in found] == [(*row[:2], row[4]) for row in expected]
+        scores = (np.array([row[2:4] for row in side], float) for side in (found, expected))
+        np.testing.assert_allclose(*scores, rtol=1e-9)
+
+
 def test_learned_languages_are_accepted_and_a_strange_one_is_rejected(spark, identifier):
     names = list(LANGUAGES) * 100
     texts = [prose(5000 + i, 30, LANGUAGES[name]) for i, name in enumerate(names)]

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wardlens.llm.text import HASH_BASE, LETTER, MARK, Texts, bounds_of, slices
 
@@ -15,6 +16,7 @@ from wardlens.llm.text import HASH_BASE, LETTER, MARK, Texts, bounds_of, slices
 ALPHABET_SIZE = 1 << 17
 # Each distinct n-gram of so much text is looked up only once.
 GRAM_SLICE_BYTES = 2 << 20
+DISCOUNT_RANGE = 0.1, 0.9
 _BOUNDARY = ord(" ")
 
 Counted = tuple[np.ndarray, np.ndarray]
@@ -96,7 +98,7 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
     keys, chances = _hashes(np.zeros((0, 1), np.uint32)), np.array([1 / ALPHABET_SIZE])
     for grams, counts in reversed(orders):
         once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)
+        discount = np.clip((once + 1) / (once + 2 * twice + 2), *DISCOUNT_RANGE)
         contexts, context = np.unique_inverse(_hashes(grams[:, :-1].T))
         totals = np.bincount(context, counts)
         backoffs = discount * np.bincount(context) / totals
@@ -123,6 +125,18 @@ def cross_entropies(models: Sequence[CharacterModel], grams: Grams) -> np.ndarra
     return bits
 
 
+def gram_keys(grams: np.ndarray) -> np.ndarray:
+    """The hash under which a model lists each row, be it an n-gram or a context."""
+    return _hashes(grams.T)
+
+
+def needed_keys(grams: np.ndarray) -> np.ndarray:
+    """All keys that ``log_chance`` may look up for these rows: their suffixes and contexts."""
+    suffixes = [grams[:, first:] for first in range(grams.shape[1])]
+    parts = suffixes + [suffix[:, :-1] for suffix in suffixes]
+    return pc.unique(pa.chunked_array([gram_keys(part) for part in parts])).to_numpy()
+
+
 def _merge(grams: np.ndarray, counts: np.ndarray) -> Counted:
     """Distinct n-grams in the order of their hashes, with their summed counts."""
     _, examples, number = np.unique(_hashes(grams.T), return_index=True, return_inverse=True)
@@ -139,5 +153,7 @@ def _hashes(columns: np.ndarray) -> np.ndarray:
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(keys):
+        return np.zeros(len(wanted), np.intp), np.zeros(len(wanted), bool)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return places, keys[places] == wanted

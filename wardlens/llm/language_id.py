@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlens.llm.frames import prepare_for_texts, spill, utf8
+from wardlens.llm.gram_tables import ModelTable, estimate_table, score_by_join
 from wardlens.llm.kneser_ney import (
     GRAM_SLICE_BYTES,
     CharacterModel,
@@ -55,6 +56,7 @@ class LanguageIdentifier:
 
     ``sharpness`` scales differences in bits into log odds. A text is rejected if its bits exceed
     the language's ``usual_bits`` by more than ``tolerance``, which is widened for short texts.
+    Models that are too large to broadcast are in ``table`` instead of ``models``.
     """
 
     order: int
@@ -63,6 +65,7 @@ class LanguageIdentifier:
     usual_bits: np.ndarray
     tolerance: float = math.inf
     sharpness: float = 1.0
+    table: ModelTable | None = None
 
     def measure(self, texts: Sequence[bytes]) -> pa.StructArray:
         grams = character_grams(texts, self.order)
@@ -108,13 +111,15 @@ class LanguageIdentifier:
 def fit_language_identifier(
     docs: DataFrame,
     order: int = 4,
-    max_grams: int = 250_000,
+    broadcast_grams: int = 1_000_000,
     calibration_documents: int = 500,
     rejection_rate: float = 0.01,
 ) -> LanguageIdentifier:
     """Learn each non-null ``lang`` from the whole ``text`` of all its rows.
 
-    A model is sent to every executor, so it keeps at most its ``max_grams`` most frequent n-grams.
+    Every n-gram is kept. Models with up to ``broadcast_grams`` distinct ones in all are sent to
+    every executor; larger ones are estimated as a table and joined, which gives the same scores.
+
     About ``calibration_documents`` per language, but no more than an eighth, are set aside to
     calibrate scores and to reject ``rejection_rate`` of genuine texts; with too few for that, none
     is rejected. A language whose texts have no letters is not learned, and more than
@@ -133,17 +138,21 @@ def fit_language_identifier(
     quota = F.least(F.floor(F.col("size") * MAX_CALIBRATION_SHARE), F.lit(calibration_documents))
     set_aside = F.pmod("draw", "size") < quota
     counts = _count_grams(drawn.where(~set_aside), order)
-    fitted = concurrently(docs.sparkSession, partial(_estimate_model, counts, max_grams), names)
-    models = {name: model for name, model in zip(names, fitted) if model}
-    languages, unknown = tuple(models), np.full(len(models), np.nan)
-    identifier = LanguageIdentifier(order, languages, tuple(models.values()), unknown)
-
-    measured = _column(docs.sparkSession, identifier.measure, MEASUREMENT).alias("measured")
-    trials = drawn.where(set_aside).select("draw", "lang", measured).distinct().collect()
+    n_grams = dict(counts.groupBy("lang").count().collect())
+    languages = tuple(name for name in names if name in n_grams)
+    identifier = LanguageIdentifier(order, languages, (), np.full(len(languages), np.nan))
+    if sum(n_grams.values()) <= broadcast_grams or not languages:
+        models = concurrently(docs.sparkSession, partial(_estimate_model, counts), languages)
+        identifier = replace(identifier, models=tuple(models))
+    else:
+        identifier = replace(identifier, table=estimate_table(counts, languages, order))
+
+    samples = drawn.where(set_aside).select("draw", "lang", "text")
+    trials = _apply(samples, identifier, LanguageIdentifier.measure, MEASUREMENT)
     usable = [
-        (row.measured.bits, row.measured.length, languages.index(row.lang))
-        for row in sorted(trials)
-        if row.measured.length and row.lang in languages
+        (row.found.bits, row.found.length, languages.index(row.lang))
+        for row in sorted(trials.distinct().collect())
+        if row.found.length and row.lang in languages
     ]
     if not usable:
         return identifier
@@ -161,8 +170,9 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     no language was learned. Only the text matters, so repeated rows get equal results. An empty
     table gives an empty result.
     """
-    found = _column(docs.sparkSession, identifier.identify, PREDICTION)
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    texts = docs.select("doc_id", "text")
+    found = _apply(texts, identifier, LanguageIdentifier.identify, PREDICTION)
+    return found.select("doc_id", "found.*")
 
 
 def _count_grams(docs: DataFrame, order: int) -> DataFrame:
@@ -190,19 +200,31 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     return spill(by_task.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
 
 
-def _estimate_model(counts: DataFrame, max_grams: int, lang: str) -> CharacterModel | None:
-    """One language's model, for which only the n-grams that it keeps are collected."""
-    own = counts.where(F.col("lang") == lang).select("gram", "count")
-    kept = own.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-    if not len(kept):
-        return None
-    grams, _ = from_binary(kept["gram"], np.uint32)
-    return estimate(grams.reshape(len(kept), -1), kept["count"].to_numpy())
+def _estimate_model(counts: DataFrame, lang: str) -> CharacterModel:
+    """One language's model from all its n-grams, which must be few enough to collect."""
+    own = counts.where(F.col("lang") == lang).select("gram", "count").toArrow()
+    grams, _ = from_binary(own["gram"], np.uint32)
+    return estimate(grams.reshape(len(own), -1), own["count"].to_numpy())
+
+
+def _apply(
+    rows: DataFrame, identifier: LanguageIdentifier, method: Callable, result: pa.StructType
+) -> DataFrame:
+    """``rows`` with ``found`` in place of ``text``: what a method of the identifier makes of it."""
+    prepare_for_texts(rows.sparkSession)
+    if identifier.table is None:
+        found = _column(rows.sparkSession, partial(method, identifier), result)
+        return rows.withColumn("found", found).drop("text")
+    calibration = replace(identifier, table=None)
+
+    def score(models: tuple[CharacterModel, ...], texts: Sequence[bytes]) -> pa.StructArray:
+        return method(replace(calibration, models=models), texts)
+
+    return score_by_join(rows, identifier.table, score, result)
 
 
 def _column(spark: SparkSession, method: Callable, result: pa.StructType) -> Column:
     """Apply a method of an identifier to ``text``; the identifier is broadcast along with it."""
-    prepare_for_texts(spark)
     shared = spark.sparkContext.broadcast(method)
 
     def apply(texts: pa.Array) -> pa.Array:
