@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import cluttered, plain_classes, sql_rows
 from tests.support import rows_of
@@ -87,6 +88,37 @@ def test_audit_widens_a_search_that_misses_links(spark):
     assert embedding_classes(table, narrow).first().audited_recall >= 0.995
 
 
+@pytest.fixture
+def blind_search(spark, monkeypatch):
+    """A search that finds nothing, so that only cores are linked."""
+    nothing = small_table(spark, [], links.LINK_SUMMARY)
+    monkeypatch.setattr(links, "map_tiles", lambda *_: nothing)
+
+
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark, blind_search):
+    rng = np.random.default_rng(0)
+    others = rng.normal(size=(100, 32))
+    vectors = np.vstack([1 + 0.01 * rng.normal(size=(300, 32)), others, others[:2] + 0.01])
+    table = embeddings(spark, ((i, vector, 0) for i, vector in enumerate(vectors.tolist())))
+    with pytest.raises(RuntimeError, match="recall"):
+        embedding_classes(table, GraphSearch(tile_rows=50, attempts=1))
+
+
+def test_audit_draws_further_blocks_to_reach_a_rare_pair(spark, blind_search):
+    others = np.random.default_rng(0).normal(size=(60, 32))
+    vectors = np.vstack([others, others[-1] + 0.01]).tolist()
+    as_drawn = spark.range(len(vectors)).orderBy(F.xxhash64("id")).collect()
+    table = embeddings(spark, ((row.id, vector, 0) for row, vector in zip(as_drawn, vectors)))
+    with pytest.raises(RuntimeError, match="recall"):
+        embedding_classes(table, GraphSearch(audit_rows=10, attempts=1))
+
+
+def test_recall_is_null_without_a_link_to_audit(spark):
+    found = embedding_classes(embeddings(spark, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)]))
+    assert rows_of(found.select("n_links", "audited_recall")) == [(0, None)] * 2
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(i, vector, 1) for i, vector in enumerate(odd * 2)]

@@ -37,8 +37,11 @@ class GraphSearch:
     A vector lies in up to ``overlap`` shards of about ``shard_rows``, and a shard beyond
     ``tile_rows`` is cut into parts that are all searched. In each it gets ``degree`` neighbours,
     pruned with slack ``alpha``. A search starts from ``medoids`` entry points with a ``beam``.
-    ``audit_rows`` vectors are compared with all others; if less than ``target_recall`` of their
-    links were found, overlap and beam are doubled, for at most ``attempts`` searches in all.
+
+    Blocks of ``audit_rows`` vectors are compared with all others, until ``audit_linked`` of them
+    have links or none is left. This is done separately inside and outside the cores of crowds. If
+    less than ``target_recall`` of either's links were found, overlap and beam are doubled, for at
+    most ``attempts`` searches in all.
     """
 
     threshold: float = 0.93
@@ -52,6 +55,7 @@ class GraphSearch:
     audit_rows: int = 2000
     target_recall: float = 0.95
     attempts: int = 4
+    audit_linked: int = 200
 
     def build(self, rows: list) -> Iterator[tuple]:
         """The adjacency lists of one shard, or of one part of a large shard."""
@@ -92,6 +96,7 @@ def embedding_classes(
     least ``search.threshold``; a tie links, and ``label=None`` compares all. ``n_links`` counts
     the other vectors linked directly. ``component_id`` is the smallest id reachable by links, and
     that vector is ``kept``. No link is false, and exact copies are always linked.
+    ``audited_recall`` is null if there is no link to audit, apart from those of exact copies.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite value, or
     has a null label. Vectors of different lengths never link. Rows that share an id are one vector,
@@ -113,25 +118,25 @@ def embedding_classes(
         )
     )
     nodes = collapsed.nodes.drop("fingerprint")
-    expected = _brute_force_sample(nodes, search)
     for _ in range(search.attempts):
-        summaries = spill(_find_links(nodes, search))
-        recall = _recall(summaries, expected)
-        if recall >= search.target_recall:
+        summaries, cores = _find_links(nodes, search)
+        recall = _audited_recall(nodes, summaries, cores, search)
+        if recall is None or recall >= search.target_recall:
             classes = links.link_classes(collapsed, summaries)
             return classes.selectExpr(
                 "id AS vec_id", "n_links", "root AS component_id", "id = root AS kept"
-            ).withColumn("audited_recall", F.lit(recall))
+            ).withColumn("audited_recall", F.lit(recall).cast("double"))
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
     raise RuntimeError(f"{search.attempts} attempts missed a recall of {search.target_recall}")
 
 
-def _find_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
+def _find_links(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, DataFrame | None]:
+    """Summaries of the links found, and the nodes in cores if any shard is crowded."""
     members = overlapping_shards(nodes, search.shard_rows, search.overlap, search.threshold)
     crowded = F.col("size") > search.tile_rows
     if members.where(crowded).isEmpty():
         coreless = members.withColumn("core", F.lit(None).cast("long"))
-        return _build_and_search(links.in_parts(coreless, F.lit(1)), search)
+        return spill(_build_and_search(links.in_parts(coreless, F.lit(1)), search)), None
     cores = spill(crowd_cores(members.where(crowded), search.threshold))
     members = lookup_join(members, cores.drop("copies"), ["node"], "left", cores.count())
     main_cores = members.where(crowded).groupBy("group").agg(F.mode("core", True).alias("main"))
@@ -141,7 +146,7 @@ def _find_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
         lambda included: F.ceil(F.count_if(included) / search.tile_rows),
     )
     placed = links.in_parts(members.where(~crowded), F.lit(1)).unionByName(cut.drop("main"))
-    return _build_and_search(placed, search).union(links.within_cores(cores))
+    return spill(_build_and_search(placed, search).union(links.within_cores(cores))), cores
 
 
 def _build_and_search(placed: DataFrame, search: GraphSearch) -> DataFrame:
@@ -185,9 +190,36 @@ def _counted_elsewhere(left: list, right: list) -> np.ndarray:
     return lies_in[: len(left)] @ lies_in[len(left) :].T > 0
 
 
-def _brute_force_sample(nodes: DataFrame, search: GraphSearch) -> dict[int, int]:
-    """For those of ``audit_rows`` random nodes that have any: their links with other nodes."""
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(search.audit_rows).collect()
+def _audited_recall(
+    nodes: DataFrame, summaries: DataFrame, cores: DataFrame | None, search: GraphSearch
+) -> float | None:
+    """The lower of the recalls outside and inside cores, or None if no node has a link.
+
+    A core is linked without a search, so its many links must not make up for missed ones.
+    """
+    strata = [nodes]
+    if cores is not None:
+        members, size = cores.select("node"), cores.count()
+        strata = [lookup_join(nodes, members, ["node"], how, size) for how in ("anti", "semi")]
+    audits = (_audit(stratum, nodes, search) for stratum in strata)
+    return min((_recall(summaries, expected) for expected in audits if expected), default=None)
+
+
+def _audit(candidates: DataFrame, nodes: DataFrame, search: GraphSearch) -> dict[int, int]:
+    """The true links of at least ``audit_linked`` random ``candidates``, or of all with any."""
+    # The hash of a single long is one-to-one, so a block can begin after the last one's draw.
+    waiting = drawn = candidates.withColumn("draw", F.xxhash64("node"))
+    expected = {}
+    while sample := waiting.orderBy("draw").limit(search.audit_rows).collect():
+        expected |= _brute_force(sample, nodes, search)
+        if len(expected) >= search.audit_linked or len(sample) < search.audit_rows:
+            break
+        waiting = drawn.where(F.col("draw") > sample[-1].draw)
+    return expected
+
+
+def _brute_force(sample: list, nodes: DataFrame, search: GraphSearch) -> dict[int, int]:
+    """For those of ``sample`` that have any: their links with other nodes."""
     by_group = {
         rows[0].group: (np.array([r.node for r in rows]), unit_vectors([r.vector for r in rows]))
         for rows in grouped(sample, lambda row: row.group)
@@ -205,13 +237,14 @@ def _brute_force_sample(nodes: DataFrame, search: GraphSearch) -> dict[int, int]
 
     relevant = nodes.where(F.col("group").isin(list(by_group)))
     counts = relevant.mapInArrow(compare, "node BIGINT, weight BIGINT")
-    return dict(counts.groupBy("node").sum("weight").collect())
+    try:
+        return dict(counts.groupBy("node").sum("weight").collect())
+    finally:
+        queries.destroy()
 
 
 def _recall(summaries: DataFrame, expected: dict[int, int]) -> float:
     """The lower of the recall over all audited links and its mean over the audited nodes."""
-    if not expected:
-        return 1.0
     audited = summaries.where(f"node IN ({', '.join(map(str, expected))})")
     found = dict(audited.groupBy("node").sum("weight").collect())
     hits, totals = np.array([(found.get(node, 0), n) for node, n in sorted(expected.items())]).T
