@@ -18,8 +18,9 @@ from wardlens.llm.queries import toxicity_model, with_checksums
 from wardlens.llm.toxicity import drop_toxic
 from wardlens.storage import load_table, new_folder, store_table
 
-# Four fifths of the words, as evenly over the sources as is possible without undoing deduplication.
-MIXTURE = Mixture(budget=0.8, target_entropy=1.0, max_epochs=1.0)
+# As many words as even sources allow without undoing deduplication. Evening out stops where it
+# would cost more than a fifth of the words, or one tiny source would shrink all others to its size.
+MIXTURE = Mixture(budget=0.8, target_entropy=1.0, max_epochs=1.0, fill=True)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw ``MIXTURE``, which thins large sources most. Null is a source like any other."""
+    """Draw ``MIXTURE``, which thins only over-weight sources. Null is a source like any other."""
     return mix_documents(docs, MIXTURE)
 
 

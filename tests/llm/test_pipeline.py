@@ -34,6 +34,23 @@ def test_every_stage_thins_the_sample_and_the_rest_is_packed(spark, medium_dir,
     assert dict(packed) == {row.doc_id: len(plain_ids(row.text)) + 1 for row in rows}
 
 
+@pytest.mark.parametrize(
+    "available, kept",
+    [
+        ({"a": 100}, {"a": 100}),
+        ({"a": 70, "b": 70, None: 70}, {"a": 70, "b": 70, None: 70}),
+        ({"a": 120, "b": 100, "c": 100}, {"a": 100, "b": 100, "c": 100}),
+        ({"a": 199, "b": 1}, {"a": 159, "b": 1}),
+    ],
+)
+def test_mixing_thins_only_over_weight_sources(spark, available, kept):
+    rows = [(i, "w " * 10, source) for i, source in enumerate(Counter(available).elements())]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows, "source STRING"), "")
+    drawn = mixed.collect()
+    assert Counter(row.source for row in drawn) == kept
+    assert len({row.doc_id for row in drawn}) == len(drawn)
+
+
 @pytest.mark.parametrize("filled", [True, False])
 def test_odd_and_empty_corpora_pass_through(spark, tmp_path, filled):
     texts = [*ODD_TEXTS, *(prose(seed, 2000) for seed in range(40)), edited(prose(0, 2000), 2, 0)]

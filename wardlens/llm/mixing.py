@@ -31,6 +31,9 @@ class Mixture:
     the entropy that the weights should reach, as a share of that of equal weights. ``max_epochs``
     limits how often a source is repeated, and wins where the two conflict. Sources are permuted
     and interleaved in blocks of about ``block_documents``.
+
+    With ``fill``, ``budget`` is only the least to draw. As much is drawn as the weights allow
+    within ``max_epochs``, so no token is left out unless the weights call for it.
     """
 
     budget: float = 1.0
@@ -38,6 +41,7 @@ class Mixture:
     max_epochs: float = 4.0
     block_documents: int = 64
     seed: int = 0
+    fill: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.budget <= self.max_epochs < math.inf:
@@ -65,6 +69,13 @@ class Mixture:
 
         return max(_bisect(even_enough, 0.0, 1.0), _bisect(fresh_enough, 1.0, 0.0))
 
+    def drawn(self, tokens: np.ndarray, sources: np.ndarray, exponent: float) -> float:
+        """The number of tokens to draw at ``exponent``, as a multiple of the corpus."""
+        if not self.fill:
+            return self.budget
+        weights = tokens**exponent / (sources @ tokens**exponent)
+        return float(self.max_epochs * (tokens / weights).min() / (sources @ tokens))
+
 
 def word_count(text: str = "text") -> Column:
     """The number of stretches between white space; 0 for null."""
@@ -163,8 +174,9 @@ def _source_budgets(units: DataFrame, mixture: Mixture) -> DataFrame:
     tokens, counts = np.array(totals, float).T
     exponent = mixture.exponent(tokens, counts)
     weight = F.pow("available", exponent) / float(counts @ tokens**exponent)
+    drawn = mixture.drawn(tokens, counts, exponent)
     budget = F.least(
-        F.round(weight * mixture.budget * float(counts @ tokens)).cast("long"),
+        F.round(weight * drawn * float(counts @ tokens)).cast("long"),
         F.floor(F.col("available") * mixture.max_epochs),
     )
     columns = {"weight": weight, "budget": budget, "exponent": F.lit(exponent)}
