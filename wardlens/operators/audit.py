@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from wardlens.sources.allow_lists import AllowLists
 from wardlens.sources.catalogue import EVENT_TABLES
 from wardlens.sources.extract import Tables
 
+EVENTS_PER_TASK = 500_000
+
 FAULTS = {
     "no_person": "person_id IS NULL OR stranger IS NOT NULL",
     "no_concept": "feature_val IS NULL",
@@ -31,7 +34,12 @@ def faulty_events(tables: Tables, allow_lists: AllowLists) -> DataFrame:
     strangers = strangers.withColumn("stranger", F.lit(True))
     checked = lookup_join(allow_lists.mark(events), strangers, ["person_id"], "left")
     flags = (F.expr(condition).alias(fault) for fault, condition in FAULTS.items())
-    copies = checked.groupBy("table_name", "row_id", *flags).agg(F.count("*").alias("n_copies"))
+    # Nearly every event is a group of its own, so tasks are sized by rows rather than by bytes.
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(events.count() / EVENTS_PER_TASK))
+    event = ("table_name", "row_id")
+    flagged = checked.select(*event, *flags).repartition(n_tasks, *event)
+    copies = flagged.groupBy(*event, *FAULTS).agg(F.count("*").alias("n_copies"))
     faults = ["repeated", *FAULTS]
     names = F.array_compact(F.array(*(F.when(F.col(fault), fault) for fault in faults)))
     return (
