@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ SHARD_ENTRIES = 4_000_000
 MAX_TILE_PAIRS = 200_000_000
 MIN_TILE_PAIRS = 2_000_000
 BUFFER_PAIRS = 1_000_000
+SORTED_ENTRIES = 250_000
 SHARDS_PER_MERGE = 64
 
 # Pairs as a << 32 | b, and their counts; without counts each pair stands for one record.
@@ -48,7 +49,7 @@ def pair_counts(matrix: Matrix, threshold: int) -> DataFrame:
         if tile := list(batches):
             records = SparseRows.from_arrow(pa.concat_batches(tile)["feature_ids"])
             in_stripe = records.columns % n_stripes == tile[0]["stripe"][0].as_py()
-            for pairs, counts in _add_up(_pairs(records, np.flatnonzero(in_stripe), buffer_pairs)):
+            for pairs, counts in _add_up(_pairs(records, in_stripe, buffer_pairs)):
                 yield _by_feature(pairs, counts, tile[0]["shard"][0].as_py())
 
     def merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,14 +102,22 @@ def _tiling(rows: DataFrame) -> tuple[int, int]:
     return n_shards, max(1, round(heaviest_shard / tile_pairs))
 
 
-def _pairs(records: SparseRows, firsts: np.ndarray, buffer_pairs: int) -> Iterator[Counted]:
-    """Pair the entries ``firsts`` with those after them in their row, a buffer at a time."""
-    firsts = firsts[np.argsort(records.columns[firsts], kind="stable")]
-    row_ends = np.repeat(records.offsets[1:], records.sizes)[firsts]
-    cuts = np.flatnonzero(np.diff(np.cumsum(row_ends - firsts - 1) // buffer_pairs)) + 1
-    for entries, ends in zip(np.split(firsts, cuts), np.split(row_ends, cuts)):
-        features = np.repeat(records.columns[entries].astype(np.int64) << 32, ends - entries - 1)
-        yield features | records.columns[spans(entries + 1, ends)], None
+def _pairs(records: SparseRows, chosen: np.ndarray, buffer_pairs: int) -> Iterator[Counted]:
+    """Pair the ``chosen`` entries with those after them in their row, a buffer at a time."""
+    for firsts in _in_feature_order(records.columns, chosen):
+        row_ends = records.offsets[np.searchsorted(records.offsets, firsts, "right")]
+        cuts = np.flatnonzero(np.diff(np.cumsum(row_ends - firsts - 1) // buffer_pairs)) + 1
+        for entries, ends in zip(np.split(firsts, cuts), np.split(row_ends, cuts)):
+            features = np.repeat(np.int64(records.columns[entries]) << 32, ends - entries - 1)
+            yield features | records.columns[spans(entries + 1, ends)], None
+
+
+def _in_feature_order(features: np.ndarray, chosen: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of the ``chosen`` entries, sorted for one range of features at a time."""
+    lowest = np.unique(np.sort(features[chosen])[::SORTED_ENTRIES]).tolist()
+    for low, high in pairwise([*lowest, int(features.max()) + 1]):
+        entries = np.flatnonzero(chosen & (features >= low) & (features < high))
+        yield entries[np.argsort(features[entries], kind="stable")]
 
 
 def _add_up(buffers: Iterable[Counted]) -> Iterator[Counted]:
