@@ -13,7 +13,7 @@ from wardlens.learn.base import Learner
 from wardlens.learn.bayes import NaiveBayes
 from wardlens.learn.candidates import Candidates, Families, candidates_of
 from wardlens.learn.saving import SavedModel, model_folder
-from wardlens.learn.spark_ml import SparkClassifier
+from wardlens.learn.spark_ml import RidgeLogistic, SparkClassifier
 from wardlens.operators.features import YearOf
 from wardlens.operators.labels import DatedOutcome, person_status
 from wardlens.plans import scoring, training, training_sets
@@ -27,7 +27,9 @@ def logistic_candidates() -> Candidates:
     """Spark ML's logistic regression on unscaled presence, under several L2 penalties."""
     settings = {"standardization": False, "maxIter": 1000, "tol": 1e-10}
     return {
-        f"logistic/{penalty}": SparkClassifier(LogisticRegression(regParam=penalty, **settings))
+        f"logistic/{penalty}": SparkClassifier(
+            RidgeLogistic(LogisticRegression(regParam=penalty, **settings))
+        )
         for penalty in LOGISTIC_PENALTIES
     }
 
