cosine_neighbours: search a whole bundle of cells in one task

Symptom: The search shuffled 99 MB for a 4 MB table of vectors.
Evidence: Queries left their task after one cell, bundles were cut in two by rounding up, and all matches were ranked after every round: 47 MB of copied rows and 39 MB of matches.
Fix: Nearby cells share a bundle that stays whole where it fits a task; the task searches it with a rising floor and returns k matches per query, which saves a ranking and, on larger bases, a round.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 966 s, shuffle 2.28 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 121 -> 71 MB; at 6 GB of input CPU 9521 -> 9344 s, shuffle 39.13 -> 24.27 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 24 s, peak JVM execution memory of a task 245 -> 336 MB; with hot keys, at 1 GB of input CPU 1060 -> 825 s, shuffle 2.28 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 121 -> 71 MB.

@@ -1,9 +1,9 @@
 """Nearest neighbours by cosine similarity or by distance, with neither side broadcast.
 
-The base rows are divided into cells, and the cells are packed into bundles. A query is sent once to
-each bundle with cells that it has to visit. There a task compares one tile of queries with their
-cells in one tile of base rows, and emits at most k matches per query and cell. Crowded bundles are
-cut into several tiles on both sides, so the work of a task is bounded.
+The base rows are divided into cells, and nearby cells are packed into bundles. A query is sent once
+to each bundle with cells that it has to visit. There a task compares one tile of queries with their
+cells in one tile of base rows, and emits at most k matches per query. Crowded bundles are cut into
+several tiles on both sides, so the work of a task is bounded.
 
 Queries have the columns ``id`` and ``vector``. Base rows also have a numeric ``value``, such as a
 label, that is handed to the queries they match. Results have the columns id, neighbour_id,
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -40,7 +40,7 @@ ROWS_PER_PROBED_CELL = 512
 CELLS_PER_ROOT = 4
 # Fewer cells than this cost more to find than they can save, so such a base is searched whole.
 MIN_CELLS = 4
-# The floor is tightened after a query's closest cell, then after this many, then its square, ...
+# The floor is tightened after a query's own bundle, then after this many times as many cells, ...
 PROBE_GROWTH = 16
 SAMPLE_ROWS_PER_CELL = 64
 TILE_ROWS = 65_536
@@ -56,6 +56,7 @@ DECIMALS = 9
 BOUND_SLACK = 1e-7
 
 MATCH_SCHEMA = "id BIGINT, neighbour_id BIGINT, similarity DOUBLE, value DOUBLE"
+RANKED_SCHEMA = f"{MATCH_SCHEMA}, neighbour_rank INT"
 
 
 def nearest_neighbours(
@@ -68,9 +69,9 @@ def nearest_neighbours(
     """The exact ``k`` nearest base rows of each query; all of them if there are fewer.
 
     A query first searches its own cell. The k-th similarity found there is a floor, and only cells
-    whose bound reaches the floor are searched next, closest first, so that the floor keeps rising.
-    How many those are depends on the data: with no structure at all the comparisons, though not the
-    output, approach queries × base rows.
+    whose bound reaches the floor are searched next: those of the same bundle in the same task, then
+    the others, closest first, so that the floor keeps rising. How many those are depends on the
+    data: with no structure the comparisons, though not the output, approach queries × base rows.
     """
     index = _Index.build(base, k, kind, ROWS_PER_CELL)
     return _no_matches(base) if index is None else index.nearest(queries, _Best(k, decimals))
@@ -118,52 +119,134 @@ class _Best:
         return F.rint(F.col("similarity") / self.step) * self.step
 
     def overall(self, matches: DataFrame) -> DataFrame:
+        """Tiles have kept k matches per id, so these are neither sorted nor rounded on the way."""
         best_first = Window.partitionBy("id").orderBy(self.rounded.desc(), "neighbour_id")
-        ranked = matches.withColumn("neighbour_rank", F.row_number().over(best_first))
+        gathered = matches.drop("neighbour_rank").repartition("id")
+        ranked = gathered.withColumn("neighbour_rank", F.row_number().over(best_first))
         return ranked.where(F.col("neighbour_rank") <= self.k)
 
-    def in_cells(self, kind: type[Space], asking: pa.Table, offering: pa.Table) -> pa.Table:
-        """Match each query with the base rows whose ``cell`` is among its ``cells``."""
-        if not (len(asking) and len(offering)):
-            return self.in_tile(kind, asking, offering)
-        visits = SparseRows.from_arrow(asking["cells"].combine_chunks())
-        asking, offering = asking.drop_columns("cells").combine_chunks(), offering.combine_chunks()
-        found, homes = [], offering["cell"].to_numpy()
-        for cell in np.unique(homes):
-            entries = np.flatnonzero(visits.columns == cell)
-            visitors = asking.take(np.searchsorted(visits.offsets, entries, "right") - 1)
-            found.append(self.in_tile(kind, visitors, offering.filter(homes == cell)))
-        return pa.concat_tables(found)
+    def floors(self, ranked: DataFrame) -> DataFrame:
+        """id and ``floor``: a similarity that k matches reach, ranked overall or within tiles."""
+        kth = ranked.where(F.col("neighbour_rank") == self.k)
+        # A window shares its sort with the join that follows; grouping would add a hash table.
+        place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity")))
+        highest = kth.withColumn("place", place).where("place = 1")
+        return highest.selectExpr("id", "similarity AS floor")
 
     def in_tile(self, kind: type[Space], asking: pa.Table, offering: pa.Table) -> pa.Table:
-        """Works through a buffer of similarities at a time."""
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(asking) and len(offering):
-            offering = offering.sort_by("id")
-            # Queries of like length share a buffer, so that little work is spent on padding.
-            asking = asking.take(pc.sort_indices(pc.list_value_length(asking["vector"])))
-            find = kind.finder(offering["vector"].combine_chunks(), self.k, 2 * self.step)
-            vectors, floors = asking["vector"].combine_chunks(), asking["floor"].to_numpy()
-            n_rows = max(1, BUFFER_PAIRS // len(offering))
-            for start in range(0, len(asking), n_rows):
-                part = slice(start, start + n_rows)
-                rows, columns, similarities = find(vectors[part], floors[part])
-                kept = self._positions(rows, similarities)
-                found.append((rows[kept] + start, columns[kept], similarities[kept]))
-        rows, columns, similarity = map(np.concatenate, zip(*found))
+        """Match each query with all base rows."""
+        tile = _Tile(self, kind, asking, offering)
+        tile.compare(np.arange(len(asking)), np.arange(len(offering)))
+        return tile.matches().drop_columns("neighbour_rank")
+
+
+class _Tile:
+    """The queries and base rows that meet in a task, and the best matches of each id so far."""
+
+    def __init__(self, best: _Best, kind: type[Space], asking: pa.Table, offering: pa.Table):
+        self.best, self.kind = best, kind
+        self.vectors, self.offering = asking["vector"].combine_chunks(), offering.sort_by("id")
+        # Queries that repeat an id share one slot, as they share one list of neighbours.
+        ids = asking["id"].combine_chunks().dictionary_encode("encode")
+        self.ids, self.slots = ids.dictionary, ids.indices.to_numpy()
+        self.given_floors = asking["floor"].to_numpy()
+        self.columns = np.full((len(self.ids), best.k), -1, np.int32)
+        self.similarities = np.full(self.columns.shape, -np.inf)
+
+    def floors(self, queries: np.ndarray | slice) -> np.ndarray:
+        return np.fmax(self.given_floors[queries], self.similarities[self.slots[queries], -1])
+
+    def visit(self, cells: pa.ListArray) -> None:
+        """Compare each query with the base rows whose ``cell`` is among its ``cells``."""
+        visits, homes = SparseRows.from_arrow(cells), self.offering["cell"].to_numpy()
+        for cell in np.unique(homes):
+            entries = np.flatnonzero(visits.columns == cell)
+            visitors = np.searchsorted(visits.offsets, entries, "right") - 1
+            self.compare(visitors, np.flatnonzero(homes == cell))
+
+    def compare(self, queries: np.ndarray, members: np.ndarray) -> None:
+        """Compare the queries and base rows at these positions, a buffer of pairs at a time."""
+        if not (len(queries) and len(members)):
+            return
+        # Queries of like length share a buffer, so that little work is spent on padding.
+        queries = queries[pc.sort_indices(self.vectors.value_lengths().take(queries)).to_numpy()]
+        base = self.offering["vector"].take(members).combine_chunks()
+        find = self.kind.finder(base, self.best.k, 2 * self.best.step)
+        n_rows = max(1, BUFFER_PAIRS // len(members))
+        for start in range(0, len(queries), n_rows):
+            part = queries[start : start + n_rows]
+            rows, columns, similarities = find(self.vectors.take(part), self.floors(part))
+            self._admit(self.slots[part][rows], members[columns], similarities)
+
+    def matches(self) -> pa.Table:
+        slots, places = np.nonzero(self.columns >= 0)
+        columns = self.columns[slots, places]
         return pa.table(
             {
-                "id": asking["id"].take(rows),
-                "neighbour_id": offering["id"].take(columns),
-                "similarity": similarity,
-                "value": offering["value"].take(columns),
+                "id": self.ids.take(slots),
+                "neighbour_id": self.offering["id"].take(columns),
+                "similarity": self.similarities[slots, places],
+                "value": self.offering["value"].take(columns),
+                "neighbour_rank": np.int32(places) + 1,
             }
         )
 
-    def _positions(self, rows: np.ndarray, similarities: np.ndarray) -> np.ndarray:
-        """Where the k best pairs of each of the ascending ``rows`` are; ties go to the first."""
-        order = np.lexsort((-np.rint(similarities / self.step), rows))
-        return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
+    def _admit(self, slots: np.ndarray, columns: np.ndarray, similarities: np.ndarray) -> None:
+        """Keep the k best of these pairs and those that their slots hold; ties go to the first."""
+        touched = np.unique(slots)
+        rows, places = np.nonzero(self.columns[touched] >= 0)
+        held = touched[rows], places
+        slots = np.append(slots, touched[rows])
+        columns = np.append(columns, self.columns[held])
+        similarities = np.append(similarities, self.similarities[held])
+        order = np.lexsort((columns, -np.rint(similarities / self.best.step), slots))
+        slots = slots[order]
+        places = np.arange(len(slots)) - np.searchsorted(slots, slots)
+        kept = places < self.best.k
+        self.columns[slots[kept], places[kept]] = columns[order[kept]]
+        self.similarities[slots[kept], places[kept]] = similarities[order[kept]]
+
+
+@dataclass(frozen=True)
+class _Router:
+    """Tells which of a query's ``n_closest`` cells may hold a match that reaches its floor."""
+
+    space: Space
+    radii: np.ndarray
+    bundle_of: np.ndarray
+    step: float
+    n_closest: int
+
+    def at_home(self, tile: _Tile, homes: np.ndarray) -> pa.ListArray:
+        """The further cells to search in the bundle of each query's own cell."""
+        cells, n_rows = [], max(1, min(ROWS_PER_CELL, BUFFER_PAIRS // self.space.n_cells))
+        for start in range(0, len(homes), n_rows):
+            part = slice(start, start + n_rows)
+            closest, visit = self._closest(tile.vectors[part], tile.floors(part), homes[part, None])
+            cells.append(_chosen(closest, visit & self._same_bundle(closest, homes[part])))
+        return pa.concat_arrays(cells)
+
+    def away(self, batch: pa.RecordBatch) -> tuple[pa.ListArray, np.ndarray]:
+        """The cells to search in other bundles, and all of the closest cells."""
+        done = from_lists(batch["done"]).astype(int)
+        closest, visit = self._closest(batch["vector"], batch["floor"].to_numpy(), done)
+        visit &= ~self._same_bundle(closest, batch["cell"].to_numpy())
+        return _chosen(closest, visit), closest
+
+    def _closest(
+        self, vectors: pa.ListArray, floors: np.ndarray, done: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The closest cells, and which of them may reach the floor and are not ``done`` yet."""
+        affinity = self.space.affinity(vectors)
+        np.put_along_axis(affinity, done, np.inf, axis=1)
+        closest = np.int32(np.argsort(-affinity, axis=1)[:, : self.n_closest])
+        reach = np.take_along_axis(self.space.bounds(vectors, self.radii), closest, axis=1)
+        visit = reach + self.step + BOUND_SLACK >= floors[:, None]
+        visit[:, : done.shape[1]] = False
+        return closest, visit
+
+    def _same_bundle(self, cells: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        return self.bundle_of[cells] == self.bundle_of[homes, None]
 
 
 @dataclass(frozen=True)
@@ -210,61 +293,51 @@ class _Index:
     def bundles(self) -> tuple[np.ndarray, list[int]]:
         """Each cell's bundle, and the bundles' sizes. A small base is spread over all cores."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        room = min(TILE_ROWS, sum(self.cell_sizes.values()) / cores)
+        share = sum(self.cell_sizes.values()) / cores
         bundle_of, sizes = np.zeros(self.space.n_cells if self.space else 1, np.int32), [0]
-        for cell, size in sorted(self.cell_sizes.items()):
-            if sizes[-1] and sizes[-1] + size > room:
+        for cell in self.space.cells_by_nearness() if self.space else [0]:
+            size = self.cell_sizes.get(cell, 0)
+            if size and sizes[-1] and (sizes[-1] >= share or sizes[-1] + size > TILE_ROWS):
                 sizes.append(0)
             bundle_of[cell] = len(sizes) - 1
             sizes[-1] += size
         return bundle_of, sizes
 
     def nearest(self, queries: DataFrame, best: _Best, n_probes: int | None = None) -> DataFrame:
-        """Search each query's own cell, then ever more of those that may hold a better match.
+        """Search each query's own bundle, then ever more of the cells that may hold a better match.
 
         With ``n_probes`` only that many of a query's closest cells are considered.
         """
-        homed = materialize(_with_home(queries, self.space))
+        homed = materialize(_with_home(queries.select("id", "vector"), self.space))
         routed = homed.selectExpr(
-            "id", "vector", "double('-inf') AS floor", "array(cell) AS cells", "array(cell) AS seen"
+            "*", "double('-inf') AS floor", "array(cell) AS cells", "array(cell) AS seen"
         )
-        found, searched = best.overall(self._search(routed, best)), 1
-        last = (n_probes or self.space.n_cells) if self.space else 1
+        bundle_of, sizes = self.bundles
+        last = n_probes or len(bundle_of)
+        if last == 1:
+            return best.overall(self._search(routed, best))
+        router = partial(_Router, self.space, self.radii, bundle_of, best.step)
+        found = self._search(routed, best, router(last))
+        tiles = sorted(math.ceil(size / TILE_ROWS) for size in sizes)
+        # The tiles' own ranks give good floors, unless bundles are too large to fit a tile.
+        if tiles[-1] > 1:
+            found = best.overall(found)
+        searched, until, n_queries = 1, len(bundle_of) // len(sizes), homed.count()
         while searched < last:
-            found, until = materialize(found), searched * PROBE_GROWTH
+            found, until = materialize(found), until * PROBE_GROWTH
             searched = until if 2 * until < last else last
-            kth = found.where(F.col("neighbour_rank") == best.k)
-            floors = kth.selectExpr("id", "similarity AS floor")
-            asking = routed.selectExpr("id", "vector", "seen AS done").join(floors, "id", "left")
-            tiles = sorted(math.ceil(size / TILE_ROWS) for size in self.bundles[1])
-            n_copies = homed.count() * sum(tiles[-searched:])
-            asking = _spread(asking.fillna(-math.inf, ["floor"]), n_copies)
-            routed = self._route(asking, searched, searched < last, best)
-            found = best.overall(found.drop("neighbour_rank").union(self._search(routed, best)))
+            asking = routed.selectExpr("id", "vector", "cell", "seen AS done")
+            asking = asking.join(best.floors(found), "id", "left").fillna(-math.inf, ["floor"])
+            asking = _spread(asking, n_queries * sum(tiles[-searched:]))
+            routed = _route(asking, router(searched), searched < last)
+            found = best.overall(found.union(self._search(routed, best)))
         return found
 
-    def _route(self, queries: DataFrame, n_closest: int, remember: bool, best: _Best) -> DataFrame:
-        """Add ``cells``: those of the closest that may reach the floor and are not ``done`` yet.
+    def _search(self, routed: DataFrame, best: _Best, router: _Router | None = None) -> DataFrame:
+        """Per tile, a query's best matches at or above its ``floor`` in its ``cells``, ranked.
 
-        With ``remember``, ``seen`` lists all of the closest, for the next search to skip.
+        With a ``router``, queries arrive for their own cell and go on to the rest of its bundle.
         """
-        space, radii = self.space, self.radii
-
-        def promising(batch: pa.RecordBatch) -> list[pa.Array]:
-            affinity, done = space.affinity(batch["vector"]), from_lists(batch["done"]).astype(int)
-            np.put_along_axis(affinity, done, np.inf, axis=1)
-            closest = np.int32(np.argsort(-affinity, axis=1)[:, :n_closest])
-            cells = closest[:, done.shape[1] :]
-            reach = np.take_along_axis(space.bounds(batch["vector"], radii), cells, axis=1)
-            visit = reach + best.step + BOUND_SLACK >= batch["floor"].to_numpy()[:, None]
-            visits = pa.ListArray.from_arrays(np.cumsum([0, *visit.sum(axis=1)]), cells[visit])
-            return [visits, to_lists(closest if remember else closest[:, :0])]
-
-        schema = "cells ARRAY<INT>, seen ARRAY<INT>"
-        return materialize(_with_columns(queries, space, schema, promising).drop("done"))
-
-    def _search(self, routed: DataFrame, best: _Best) -> DataFrame:
-        """Per tile, the best matches at or above a query's ``floor`` in each of its ``cells``."""
         spark, kind = routed.sparkSession, self.kind
         bundle_of, sizes = self.bundles
         counted = _by_bundle(routed.select("cells"), bundle_of).groupBy("bundle").count()
@@ -288,14 +361,20 @@ class _Index:
             return tiled.repartitionById(min(sum(n_tiles) or 1, n_tasks), "tile").groupBy("tile")
 
         def match_tile(asking: pa.Table, offering: pa.Table) -> pa.Table:
-            return best.in_cells(kind, asking, offering)
+            tile = _Tile(best, kind, asking, offering)
+            if len(asking) and len(offering):
+                cells = asking["cells"].combine_chunks()
+                tile.visit(cells)
+                if router:
+                    tile.visit(router.at_home(tile, cells.flatten().to_numpy()))
+            return tile.matches()
 
         visits = _by_bundle(routed.select("id", "vector", "floor", "cells"), bundle_of)
         base = _spread(self.rows, sum(sizes[bundle] * n_asking for bundle, n_asking, _ in cuts))
         packed = small_table(spark, enumerate(bundle_of.tolist()), "cell INT, bundle INT")
         base = lookup_join(base, packed, ["cell"], size=len(bundle_of))
         asking, offering = tiles(visits, "asking", "offering"), tiles(base, "offering", "asking")
-        return asking.cogroup(offering).applyInArrow(match_tile, MATCH_SCHEMA)
+        return asking.cogroup(offering).applyInArrow(match_tile, RANKED_SCHEMA)
 
     def _cuts(self, n_visits: dict[int, int], cores: int) -> tuple[list[tuple[int, int, int]], int]:
         """Per bundle, into how many parts to cut its queries and base rows; and a task count."""
@@ -303,10 +382,40 @@ class _Index:
         loads = [(bundle, visits, sizes[bundle]) for bundle, visits in n_visits.items()]
         n_pairs = sum(visits * size for _, visits, size in loads)
         side = min(TILE_ROWS, math.sqrt(max(n_pairs / cores, MIN_TILE_PAIRS)))
-        cuts = [(b, math.ceil(visits / side), math.ceil(size / side)) for b, visits, size in loads]
+        cuts = [(bundle, *_parts(visits, size, side)) for bundle, visits, size in loads]
         return cuts, min(math.ceil(2 * n_pairs / side**2) or 1, MAX_TASKS)
 
 
+def _parts(n_queries: int, n_rows: int, side: float) -> tuple[int, int]:
+    """How to cut a bundle's queries and base rows into tiles of about ``side`` squared pairs.
+
+    Each part of one side costs a copy of the other, so only ``TILE_ROWS`` makes a count round up.
+    """
+    n_tiles = round(n_queries * n_rows / side**2)
+    n_offering = max(math.ceil(n_rows / TILE_ROWS), min(n_tiles, int(n_rows / side)))
+    return max(math.ceil(n_queries / TILE_ROWS), round(n_tiles / n_offering)), n_offering
+
+
+def _route(queries: DataFrame, router: _Router, remember: bool) -> DataFrame:
+    """Add ``cells``: those that are worth a visit outside the bundle of a query's own ``cell``.
+
+    With ``remember``, ``seen`` lists all of the closest, for the next search to skip.
+    """
+
+    def promising(batch: pa.RecordBatch) -> list[pa.Array]:
+        cells, closest = router.away(batch)
+        return [cells, to_lists(closest if remember else closest[:, :0])]
+
+    schema = "cells ARRAY<INT>, seen ARRAY<INT>"
+    return materialize(_with_columns(queries, router.space, schema, promising).drop("done"))
+
+
+def _chosen(cells: np.ndarray, wanted: np.ndarray) -> pa.ListArray:
+    """Each row's ``wanted`` cells. In ascending order many lists are equal, and compress well."""
+    ascending = np.sort(np.where(wanted, cells, -1), axis=1)
+    return pa.ListArray.from_arrays(np.cumsum([0, *wanted.sum(axis=1)]), ascending[ascending >= 0])
+
+
 def _spread(rows: DataFrame, n_copies: int) -> DataFrame:
     """``rows`` over enough tasks that none has to buffer many of the ``n_copies`` made of them."""
     if n_copies <= SENT_ROWS:
@@ -334,7 +443,7 @@ def _by_bundle(routed: DataFrame, bundle_of: np.ndarray) -> DataFrame:
 
 
 def _no_matches(base: DataFrame) -> DataFrame:
-    return small_table(base.sparkSession, [], f"{MATCH_SCHEMA}, neighbour_rank INT")
+    return small_table(base.sparkSession, [], RANKED_SCHEMA)
 
 
 def _with_home(rows: DataFrame, space: Space | None) -> DataFrame:

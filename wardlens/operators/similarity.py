@@ -74,6 +74,19 @@ class _Centroids:
     def n_cells(self) -> int:
         return len(self.centroids)
 
+    def cells_by_nearness(self) -> list[int]:
+        """All cells, close ones together: they are halved again and again where they vary most."""
+
+        def ordered(cells: np.ndarray) -> list[int]:
+            if len(cells) <= 2:
+                return cells.tolist()
+            offsets = self.centroids[cells] - self.centroids[cells].mean(axis=0)
+            widest = np.linalg.svd(offsets, full_matrices=False).Vh[0]
+            lower, upper = np.array_split(cells[np.argsort(offsets @ widest)], 2)
+            return ordered(lower) + ordered(upper)
+
+        return ordered(np.arange(self.n_cells))
+
     def home(self, vectors: pa.ListArray) -> np.ndarray:
         return self.affinity(vectors).argmax(axis=1)
 
@@ -236,6 +249,9 @@ class SizeBands(_Compared):
     def n_cells(self) -> int:
         return len(self.smallest)
 
+    def cells_by_nearness(self) -> list[int]:
+        return list(range(self.n_cells))
+
     def home(self, vectors: pa.ListArray) -> np.ndarray:
         return np.searchsorted(self.smallest, vectors.value_lengths().to_numpy(), "right") - 1
 
