@@ -16,7 +16,7 @@ from wardlens.sources.catalogue import (
     TABLES,
     default_catalogue,
 )
-from wardlens.sources.csv_files import CsvDataset
+from wardlens.sources.csv_files import CsvDataset, read_layouts
 from wardlens.sources.extract import check_label_columns
 
 
@@ -38,9 +38,10 @@ def ingest(
     catalogue = default_catalogue() if catalogue is None else catalogue
     paths = {name: storage.join(input_dir, f"{name}.csv") for name in tables if name in catalogue}
     delivered = [name for name, path in paths.items() if storage.exists(spark, path)]
+    layouts = read_layouts(spark, (paths[name] for name in delivered))
 
     def ingest_table(name: str) -> DataFrame:
-        files = CsvDataset.at(spark, paths[name], name in single_line)
+        files = CsvDataset.at(spark, paths[name], name in single_line, layouts[paths[name]])
         check_label_columns(name, files)
         columns = [column for column in catalogue[name] if files.some_file_has(column)]
         types = TABLES[name].types if name in TABLES else {}
